@@ -15,6 +15,7 @@ from barlake.operators.frames import latest_per_key
 from barlake.operators.series import number_bars, with_drawdown, with_moving_averages, with_returns
 from barlake.sources.keyed_table import KeyedTable, same_keys
 from barlake.sources.schemas import BAR_KEY, TABLES, UPDATE_ORDER
+from barlake.sources.tables import read_raw
 
 _INITIAL_LOAD = "initial load"
 
@@ -110,3 +111,24 @@ class UserActivity:
     def read(self) -> DataFrame:
         """One row per user; rows without a user form one group."""
         return self.table.read()
+
+
+def load_quotes(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store the bars at ``source`` as the starting quote history and derive its analysis table."""
+    derived = DerivedBars(spark, output)
+    derived.load(read_raw(spark, source, "price_bars"))
+    return derived.read()
+
+
+def refresh_quotes(spark: SparkSession, source: str, output: str, batch: str) -> DataFrame:
+    """Merge the bar updates at ``source`` into the stored quotes and their analysis table."""
+    derived = DerivedBars(spark, output)
+    derived.apply(batch, read_raw(spark, source, "bar_updates"))
+    return derived.read()
+
+
+def refresh_user_activity(spark: SparkSession, source: str, output: str, batch: str) -> DataFrame:
+    """Merge the logs at ``source`` into the stored per-user counts."""
+    counts = UserActivity(spark, output)
+    counts.apply(batch, read_raw(spark, source, "activity_logs"))
+    return counts.read()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators.frames import split_by_arrival
-from barlake.plans.refresh import DerivedBars, QuoteHistory, UserActivity
+from barlake.plans.refresh import QuoteHistory, UserActivity, load_quotes, refresh_quotes
 from barlake.queries.sql_fragments import FINITE_PRICES, SERIES_OF_BARS
 from barlake.sources.scratch import scratch_folder
-from barlake.sources.tables import read_table
+from barlake.sources.tables import read_table, table_path
 
 BATCHES = 3
 
@@ -34,10 +34,9 @@ BARS_UPSERT_SQL = f"WITH {_CURRENT_BARS} SELECT * FROM bars"
 
 def derived_bars_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the derived table, refresh the symbols that the updates touch, and return it."""
-    derived = DerivedBars(spark, scratch_folder(spark, "derived-bars"))
-    derived.load(read_table(spark, data_dir, "price_bars"))
-    derived.apply("bar_updates", read_table(spark, data_dir, "bar_updates"))
-    return derived.read()
+    output = scratch_folder(spark, "derived-bars")
+    load_quotes(spark, table_path(data_dir, "price_bars"), output)
+    return refresh_quotes(spark, table_path(data_dir, "bar_updates"), output, batch="backlog")
 
 
 DERIVED_BARS_REFRESH_SQL = f"""

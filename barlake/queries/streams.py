@@ -14,20 +14,21 @@ from barlake.queries.sql_fragments import (
     SERIES,
 )
 from barlake.sources.scratch import scratch_folder
-from barlake.sources.tables import stream_table
+from barlake.sources.tables import table_path
 from barlake.streaming.ingest import CsvIngest, NetworkValidation
 from barlake.streaming.job import StreamJob
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
 from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, table))
+def _catch_up(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(job.follow(table_path(data_dir, job.INPUT)))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into typed tables; return each file's loaded and rejected lines."""
-    return _catch_up(CsvIngest, spark, data_dir, "csv_files")
+    return _catch_up(CsvIngest, spark, data_dir)
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -48,7 +49,7 @@ FROM csv_files LEFT JOIN checked USING (file_name) GROUP BY ALL
 
 def stream_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route connections as they arrive; return the rows of all four destinations."""
-    return _catch_up(NetworkValidation, spark, data_dir, "network_logs")
+    return _catch_up(NetworkValidation, spark, data_dir)
 
 
 STREAM_NETWORK_VALIDATION_SQL = """
@@ -66,7 +67,7 @@ FROM (SELECT * FROM network_logs EXCEPT ALL SELECT * EXCLUDE (destination) FROM
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly traffic current as logs arrive, late ones included."""
-    return _catch_up(HourlyTraffic, spark, data_dir, "activity_logs")
+    return _catch_up(HourlyTraffic, spark, data_dir)
 
 
 STREAM_HOURLY_TRAFFIC_SQL = HOURLY_TRAFFIC_SQL
@@ -74,7 +75,7 @@ STREAM_HOURLY_TRAFFIC_SQL = HOURLY_TRAFFIC_SQL
 
 def stream_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts and totals per payment mode current as payments arrive."""
-    return _catch_up(PaymentSummary, spark, data_dir, "payments")
+    return _catch_up(PaymentSummary, spark, data_dir)
 
 
 STREAM_PAYMENT_SUMMARY_SQL = f"""
@@ -86,7 +87,7 @@ FROM transactions GROUP BY ALL
 
 def stream_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top ten source addresses and ports current as connections arrive."""
-    return _catch_up(TopSources, spark, data_dir, "network_logs")
+    return _catch_up(TopSources, spark, data_dir)
 
 
 STREAM_TOP_SOURCES_SQL = f"""
@@ -98,7 +99,7 @@ SELECT 'port', place, port::VARCHAR, nb FROM ({TOP_PORTS_SQL})
 
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current quote per symbol as updates arrive."""
-    return _catch_up(LatestBar, spark, data_dir, "bar_updates")
+    return _catch_up(LatestBar, spark, data_dir)
 
 
 STREAM_LATEST_BAR_SQL = f"""
@@ -111,7 +112,7 @@ QUALIFY row_number() OVER (
 
 def stream_cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise golden and death cross alerts as bars arrive, correcting them after backfills."""
-    return _catch_up(CrossAlerts, spark, data_dir, "price_bars")
+    return _catch_up(CrossAlerts, spark, data_dir)
 
 
 STREAM_CROSS_ALERTS_SQL = f"""
@@ -122,7 +123,7 @@ SELECT symbol, trade_date, direction, close_price FROM crosses
 
 def stream_indicator_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's current RSI, MACD and drawdown up to date as bars arrive."""
-    return _catch_up(IndicatorState, spark, data_dir, "price_bars")
+    return _catch_up(IndicatorState, spark, data_dir)
 
 
 STREAM_INDICATOR_STATE_SQL = f"""

@@ -21,10 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table, with its declared schema if it has one."""
+def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read rows of the raw table ``name`` from any path, with its declared schema if it has one."""
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table from its place in a data folder."""
+    return read_raw(spark, table_path(data_dir, name), name)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -32,13 +37,13 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed.table: read_table(spark, data_dir, feed.table) for feed in FEEDS.values()}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a raw table as a stream: first the files it has, then those that are added."""
+    """Follow a Parquet file or folder as a stream: the files it has, then those that are added."""
     # The file source refuses a plain path to a single file, but takes a pattern for either kind.
-    pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, name))
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    pattern = re.sub(r"([^/]+)/?$", r"{\1}", path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
 
 
@@ -55,7 +60,7 @@ def scan_bars(
     The filters and the column list reach the Parquet scan. Non-finite prices become null;
     repeated and faulty bars are left for the caller to count or drop.
     """
-    bars = spark.read.schema(TABLES["price_bars"]).parquet(source)
+    bars = read_raw(spark, source, "price_bars")
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(list(symbols)))
     if start is not None:

@@ -23,6 +23,8 @@ class NetworkValidation(StreamJob):
     and appears in all four at the same moment. Read them through ``read`` or the sink's root.
     """
 
+    INPUT = "network_logs"
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         writer = network_rules().route(stream).writeStream.partitionBy("destination")
         return {"routing": writer.format("parquet").option("path", f"{self.output}/connections")}
@@ -41,6 +43,8 @@ class CsvIngest(StreamJob):
     doubles nothing. Its files enter the ledger last, with the counts of what was stored.
     """
 
+    INPUT = "csv_files"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "file_name string, feed string, n_loaded long, n_malformed long"

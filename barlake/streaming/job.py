@@ -2,11 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.schemas import TABLES
+from barlake.sources.tables import FILES_PER_BATCH, stream_parquet
 
 
 class StreamJob(ABC):
@@ -16,10 +19,17 @@ class StreamJob(ABC):
     No job uses a watermark: a late row counts however late it is.
     """
 
+    # The raw table whose schema the job's input has.
+    INPUT: ClassVar[str]
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
+    def follow(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The Parquet files at ``source`` as this job's input. Any stream of that schema will do."""
+        return stream_parquet(self.spark, source, TABLES[self.INPUT], files_per_batch)
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""

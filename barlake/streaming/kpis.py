@@ -17,6 +17,8 @@ from barlake.streaming.job import StreamJob, upsert_changed_groups
 class HourlyTraffic(StreamJob):
     """Log rows per calendar hour, from a stream of raw activity logs."""
 
+    INPUT = "activity_logs"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "heure string, nb_connexions long"
@@ -36,6 +38,8 @@ class PaymentSummary(StreamJob):
     Negative amounts are appended to the Parquet dataset ``archive_montants``.
     """
 
+    INPUT = "payments"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "tx_day date, payment_mode string, nb long, total double"
@@ -61,6 +65,7 @@ class TopSources(StreamJob):
     batch ranks just those, never the whole state.
     """
 
+    INPUT = "network_logs"
     KINDS = ("src_ip", "port")
 
     def __init__(self, spark: SparkSession, output: str, k: int = activity.TOP_K):

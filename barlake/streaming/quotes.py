@@ -26,6 +26,8 @@ _CLOSES = "symbol string, trade_date date, close_price double"
 class LatestBar(StreamJob):
     """Each symbol's newest version of its latest day, from a stream of bar updates."""
 
+    INPUT = "bar_updates"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/latest_bars", TABLES["bar_updates"], ["symbol"])
@@ -45,6 +47,8 @@ class CrossAlerts(StreamJob):
     those that a backfilled bar has made wrong.
     """
 
+    INPUT = "price_bars"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "symbol string, trade_date date, direction int, close_price double"
@@ -78,6 +82,7 @@ class IndicatorState(StreamJob):
     their own work. Only a symbol that receives an earlier bar is recomputed from all its closes.
     """
 
+    INPUT = "price_bars"
     INDICATORS = (Rsi(), Macd())
     RESULTS = ("close_price", "rsi", "macd", "macd_signal", "drawdown")
 
