@@ -46,7 +46,10 @@ def money_total(amount: Column) -> Column:
 
 
 def format_decimal(value: Column, places: int = 2, signed: bool = False) -> Column:
-    """The value as text with halves rounded to even; ``signed`` also writes a plus sign."""
+    """The value as text with halves rounded to even; ``signed`` also writes a plus sign.
+
+    Digits beyond a double's precision are written as zeros.
+    """
     digits = "0." + "0" * places
     pattern = f"+{digits};-{digits}" if signed else digits
     return F.call_function("format_number", value, F.lit(pattern))

@@ -28,15 +28,19 @@ _MERGE_SHARDS = 256
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """For each column, the exact number of values and an estimate of the distinct ones."""
 
-    def summary(value: Column) -> Column:
-        return F.struct(F.count(value).alias("n"), _distinct_sketch(value).alias("sketch"))
+    def summary(name: str) -> Column:
+        sketch = F.hll_sketch_agg(column(name), _HLL_PRECISION)
+        return F.struct(F.count(column(name)).alias("n"), sketch.alias("sketch")).alias(name)
 
     def measures(name: str) -> dict[str, Column]:
         estimate = F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"]))
         return {"n_values": F.zeroifnull(F.sum(column(name)["n"])), "approx_distinct": estimate}
 
-    summaries = [summary(column(name)).alias(name) for name in rows.columns]
-    shards = _by_shard(nan_as_null(rows)).agg(*summaries)
+    # Hashing admits any type, and empty text, which the sketch would ignore.
+    hashes = nan_as_null(rows).withColumns(
+        {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in rows.columns}
+    )
+    shards = _by_shard(hashes).agg(*map(summary, rows.columns))
     return shards.agg(per_column(rows.columns, measures).alias("all")).select(F.inline("all"))
 
 
@@ -48,7 +52,8 @@ def active_users(logs: DataFrame) -> DataFrame:
     day = F.col("day")
     dated = logs.withColumn("day", F.col("log_time").cast("date")).dropna(subset="day")
     shards = _by_shard(dated, "day").agg(
-        F.count("*").alias("nb_connexions"), _distinct_sketch(F.col("user_id")).alias("users")
+        F.count("*").alias("nb_connexions"),
+        F.hll_sketch_agg("user_id", _HLL_PRECISION).alias("users"),
     )
     merge = (F.sum("nb_connexions").alias("nb_connexions"), F.hll_union_agg("users").alias("users"))
     starts = {"day": day, "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
@@ -110,7 +115,8 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], share: float = 0.002) ->
         F.count("*").alias("n_total"),
         F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(slots)).alias("sketch"),
     )
-    total = shards.agg(
+    # Combining fails on no sketches at all; under a constant key, no rows give no group instead.
+    total = shards.groupBy(F.lit("all")).agg(
         F.sum("n_total").alias("n_total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
     )
@@ -127,8 +133,3 @@ def _by_shard(rows: DataFrame, *keys: str) -> GroupedData:
     """Group so that each task yields one sketch per key, and these spread over many mergers."""
     shard = F.spark_partition_id() % _MERGE_SHARDS
     return rows.withColumn("_shard", shard).groupBy("_shard", *keys)
-
-
-def _distinct_sketch(value: Column) -> Column:
-    """Hashing first admits any type, and empty text, which the sketch would ignore."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_PRECISION)

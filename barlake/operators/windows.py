@@ -8,13 +8,13 @@ Windows count bars, not days. The input column may be null only at the start of
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Beyond this many bars, sliding a block costs more than fetching another lagged one.
-_PREFERRED_BLOCK = 20
+# Fetching a lagged block costs about as much as this many steps of a sliding frame.
+_LAG_COST = 2
 
 
 def whole_series() -> WindowSpec:
@@ -108,11 +108,11 @@ def with_trailing_deviations(
     )
 
 
-def _block_size(lengths: Iterable[int]) -> int:
-    """The common divisor of the window lengths that is nearest the preferred size, by ratio."""
+def _block_size(lengths: Collection[int]) -> int:
+    """The common divisor of the window lengths that needs the least work per bar."""
     common = math.gcd(*lengths)
     divisors = (size for size in range(1, common + 1) if common % size == 0)
-    return min(divisors, key=lambda size: abs(math.log(size / _PREFERRED_BLOCK)))
+    return min(divisors, key=lambda size: size + _LAG_COST * max(lengths) / size)
 
 
 def _earlier_blocks(size: int, length: int) -> dict[str, Column]:

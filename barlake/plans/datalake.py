@@ -77,6 +77,17 @@ def run_datalake(
     return read_counts(warehouse, kpi_names, "kpi")
 
 
+def run_sql(spark: SparkSession, output: str, query: str, namespace: str = "datalake") -> DataFrame:
+    """Run SQL over the tables and views that the datalake job left under ``output``.
+
+    A session without a lasting catalog finds the tables by their folders.
+    """
+    warehouse = Warehouse(spark, namespace, f"{output}/tables")
+    warehouse.attach_stored_tables()
+    create_views(warehouse)
+    return warehouse.sql(query)
+
+
 def archive_as_csv(spark: SparkSession, quarantines: Tables, folder: str) -> dict[str, DataFrame]:
     """Replace a CSV archive per quarantine and return each as stored."""
     writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in quarantines.items()]

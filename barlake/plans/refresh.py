@@ -28,9 +28,9 @@ class QuoteHistory:
         self.table = KeyedTable(spark, path, StructType([*TABLES["price_bars"], *origin]), BAR_KEY)
 
     def load(self, bars: DataFrame) -> None:
-        """Store the starting history. This comes first; any update then beats these bars."""
+        """Store the starting history, once. Any update beats these bars, even an earlier one."""
         unversioned = distinct_bars(bars).withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
-        self.table.upsert(_INITIAL_LOAD, unversioned)
+        self.table.upsert(_INITIAL_LOAD, unversioned.join(self.read(), list(BAR_KEY), "left_anti"))
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Insert or replace whole bars, unless the stored version is already as new.

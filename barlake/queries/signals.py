@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import signals
 from barlake.operators.indicators import Atr, Macd, Rsi, with_bollinger_bands, with_indicators
-from barlake.operators.series import head_and_tail
+from barlake.operators.series import with_position_from_end
 from barlake.plans.signal_report import run_signal_report
 from barlake.queries.inputs import read_series
 from barlake.queries.sql_fragments import CROSSES, OSCILLATORS, RANGES, SERIES, TREND, trailing
@@ -116,9 +116,9 @@ SELECT symbol, trade_date, buy_votes, sell_votes, strength FROM votes
 
 def recent_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages, oscillators and bands on each symbol's last ten bars, behind its advice."""
-    indicators = signals.indicator_table(read_series(spark, data_dir, "high_price", "low_price"))
-    shown = ("close_price", *signals.INDICATOR_COLUMNS, "band_high", "band_low", "strength")
-    return head_and_tail(indicators, first=0, last=10).select(*BAR_KEY, "from_end", *shown)
+    series = with_position_from_end(read_series(spark, data_dir, "high_price", "low_price"))
+    shown = ("close_price", *signals.INDICATOR_COLUMNS, *signals.BAND_COLUMNS, "strength")
+    return signals.with_signals(series).where("from_end <= 10").select(*BAR_KEY, "from_end", *shown)
 
 
 RECENT_INDICATORS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.sources.folders import create_marker, list_folder
 from barlake.sources.tables import no_rows
 
 _DELETED = "is_deleted"
@@ -111,22 +112,12 @@ class KeyedTable:
         return f"{self.path}/{_VERSION}={commit.version}"
 
     def _commits(self) -> list[_Commit]:
-        filesystem, markers = self._locate("_commits")
-        if not filesystem.exists(markers):
-            return []
-        names = (entry.getPath().getName().split("-", 2) for entry in filesystem.listStatus(markers))
+        names = (name.split("-", 2) for name in list_folder(self.spark, f"{self.path}/_commits"))
         return sorted(_Commit(int(version), kind, unquote(batch)) for version, kind, batch in names)
 
     def _mark(self, commit: _Commit) -> None:
         name = f"{commit.version}-{commit.kind}-{quote(commit.batch, safe='')}"
-        filesystem, marker = self._locate(f"_commits/{name}")
-        filesystem.create(marker, False).close()
-
-    def _locate(self, name: str) -> tuple:
-        """A path below the table and its Hadoop file system, which may be any that Spark reads."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:

@@ -2,10 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructField, TimestampNTZType
 
-# The partition column of a clustered table. Its metadata says how it follows from the key.
+from barlake.sources.folders import list_folder
+
+# The partition column of a clustered table.
 CLUSTER = "key_cluster"
+# The entry in the key column's metadata that holds its number of buckets, or 0 for one per day.
+_BUCKETS = "cluster_buckets"
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
 
@@ -32,6 +36,15 @@ class Warehouse:
         entries = self.spark.catalog.listTables(self.namespace)
         return sorted(e.name for e in entries if not e.isTemporary and e.tableType != "VIEW")
 
+    def attach_stored_tables(self) -> None:
+        """Register the tables under ``location`` that the catalog doesn't know yet."""
+        catalog = self.spark.catalog
+        for name in list_folder(self.spark, self.location):
+            if not catalog.tableExists(self.qualified(name)):
+                path = f"{self.location}/{name}"
+                if CLUSTER in catalog.createTable(self.qualified(name), path, "parquet").columns:
+                    catalog.recoverPartitions(self.qualified(name))
+
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table."""
         self._replace(name, rows.write)
@@ -48,9 +61,9 @@ class Warehouse:
         if buckets is None:
             buckets = min(max(len(rows.inputFiles()), MIN_BUCKETS), MAX_BUCKETS)
         by_day = isinstance(rows.schema[key].dataType, TimestampNTZType)
-        layout = {"key": key} if by_day else {"key": key, "buckets": buckets}
+        keyed = rows.withMetadata(key, {_BUCKETS: 0 if by_day else buckets})
         arranged = (
-            rows.select("*", _cluster_of(F.col(key), layout).alias(CLUSTER, metadata=layout))
+            keyed.withColumn(CLUSTER, _cluster_of(F.col(key), keyed.schema[key]))
             .hint("rebalance", CLUSTER)
             .sortWithinPartitions(CLUSTER, key)
         )
@@ -61,24 +74,22 @@ class Warehouse:
 
         For a table clustered by day, ``value`` is the day. ``None`` finds the rows without a key.
         """
-        stored = self.spark.table(self.qualified(name))
-        layout = stored.schema[CLUSTER].metadata
-        key = layout["key"] if "buckets" in layout else CLUSTER
-        wanted = F.lit(value).cast(stored.schema[key].dataType)
-        in_folder = F.col(CLUSTER).eqNullSafe(_cluster_of(wanted, layout))
-        return stored.where(in_folder & F.col(key).eqNullSafe(wanted)).drop(CLUSTER)
+        stored, key = self._clustered(name)
+        compared = key.name if key.metadata[_BUCKETS] else CLUSTER
+        wanted = F.lit(value).cast(stored.schema[compared].dataType)
+        in_folder = F.col(CLUSTER).eqNullSafe(_cluster_of(wanted, key))
+        return stored.where(in_folder & F.col(compared).eqNullSafe(wanted)).drop(CLUSTER)
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a clustered table whose key occurs in the one-column frame ``keys``.
 
-        The join names the folders as well, so Spark skips the others when the keys are few.
+        The join names the folders as well, so Spark can skip the others when the keys are few.
         """
-        stored = self.spark.table(self.qualified(name))
-        layout = stored.schema[CLUSTER].metadata
-        key = layout["key"]
-        wanted = F.col(key).cast(stored.schema[key].dataType)
-        probes = keys.toDF(key).select(wanted, _cluster_of(wanted, layout).alias(CLUSTER))
-        return stored.join(probes, [CLUSTER, key], "left_semi").select(stored.drop(CLUSTER).columns)
+        stored, key = self._clustered(name)
+        wanted = F.col(key.name).cast(key.dataType)
+        probes = keys.toDF(key.name).select(wanted, _cluster_of(wanted, key).alias(CLUSTER))
+        found = stored.join(probes, [CLUSTER, key.name], "left_semi")
+        return found.select(stored.drop(CLUSTER).columns)
 
     def create_view(self, name: str, query: str) -> None:
         """Define a view unless one of that name exists. It follows replacements of its tables."""
@@ -98,6 +109,13 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(previous)
 
+    def _clustered(self, name: str) -> tuple[DataFrame, StructField]:
+        stored = self.spark.table(self.qualified(name))
+        for field in stored.schema:
+            if _BUCKETS in field.metadata:
+                return stored, field
+        raise ValueError(f"The table {name} is not clustered by a key")
+
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(
             self.qualified(name),
@@ -108,7 +126,6 @@ class Warehouse:
         )
 
 
-def _cluster_of(key: Column, layout: dict) -> Column:
-    if "buckets" in layout:
-        return F.pmod(F.hash(key), F.lit(layout["buckets"]))
-    return key.cast("date")
+def _cluster_of(value: Column, key: StructField) -> Column:
+    buckets = key.metadata[_BUCKETS]
+    return F.pmod(F.hash(value), F.lit(buckets)) if buckets else value.cast("date")
