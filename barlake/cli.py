@@ -15,7 +15,7 @@ from barlake.plans.datalake import run_datalake, run_sql
 from barlake.plans.investment import run_investment
 from barlake.plans.refresh import load_quotes, refresh_quotes, refresh_user_activity
 from barlake.plans.signal_report import run_signal_report
-from barlake.session import build_session
+from barlake.session import STREAM_SETTINGS, build_session
 from barlake.streaming.ingest import CsvIngest, NetworkValidation
 from barlake.streaming.job import StreamJob
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
@@ -71,7 +71,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name and show the first rows of its result."""
     options = vars(_build_parser().parse_args(arguments))
     name, run = options.pop("job"), options.pop("run")
-    result = run(spark or build_session(f"barlake {name}"), **options)
+    settings = STREAM_SETTINGS if name in STREAM_JOBS else None
+    result = run(spark or build_session(f"barlake {name}", settings), **options)
     if isinstance(result, DataFrame):
         result.show(truncate=60)
 
@@ -98,7 +99,11 @@ def _build_parser() -> argparse.ArgumentParser:
 
 
 def _run_stream(
-    kind: type[StreamJob], spark: SparkSession, source: str, output: str, interval: str | None = None
+    kind: type[StreamJob],
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
 ) -> DataFrame:
     job = kind(spark, output)
     if interval is None:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from barlake.forecasting.features import FEATURES, LABEL, SCALED_FEATURES, SEED,
 from barlake.forecasting.recursion import Predictor
 from barlake.forecasting.trees import LEAF, Forest
 from barlake.session import run_together
-from barlake.sources.scratch import materialize, scratch_folder
+from barlake.sources.scratch import materialize, temporary_folder
 
 DEPTH = 8
 # Bins per feature. The close says most about the next close and gets the finest grid.
@@ -41,7 +42,7 @@ _BIN_COLUMNS = [f"_bin_{name}" for name in FEATURES]
 # Bin edges are chosen among prices that lie this factor apart.
 _LOG_STEP = math.log(1.005)
 _CELLS_PER_TASK = 100_000
-_MIN_TASKS = 8
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class MarketForest:
         if scaling.means[0] is None:
             return None
         edges = [
-            np.unique((values - mean) / deviation).tolist() if deviation and values.size else [0.0]
+            np.unique((values - mean) / deviation).tolist() if deviation else [0.0]
             for values, mean, deviation in zip(
                 raw_edges, scaling.means, scaling.deviations, strict=True
             )
@@ -100,7 +101,7 @@ class MarketForest:
 
         The function carries the trees, at most ``trees * 2 ** (depth + 1)`` nodes.
         """
-        path = scratch_folder(spark, "trees")
+        path = f"{temporary_folder(spark, 'forest')}/trees"
         self.model.save(path)
         forest = _read_trees(spark, path, self.edges)
         scaling, label_range = self.scaling, self.label_range
@@ -141,19 +142,23 @@ def _choose_edges(examples: DataFrame) -> list[np.ndarray]:
 
     Bins are as dense as the cube root of the values' density, which minimises the squared rounding
     error (Panter and Dite, 1951). Quantiles would lump all dear symbols into the top bin. The
-    histogram's size is bounded by the range of a double, and is a few thousand rows for real prices.
+    histogram is bounded by the range of a double; real prices fill a few thousand steps of it.
     """
     steps = F.array([F.floor(F.log(name) / _LOG_STEP) for name in FEATURES])
     counts = examples.select(F.posexplode(steps).alias("feature", "step")).dropna()
     histogram = counts.groupBy("feature", "step").count().toArrow().to_pandas().sort_values("step")
-    edges = []
-    for index, name in enumerate(FEATURES):
-        occupied = histogram[histogram["feature"] == index]
-        mass = np.cbrt(occupied["count"].to_numpy())
-        shares = np.arange(1, BINS[name]) / BINS[name] if mass.size else []
-        last_steps = occupied["step"].to_numpy()[np.searchsorted(mass.cumsum() / mass.sum(), shares)]
-        edges.append(np.exp((last_steps + 1) * _LOG_STEP))
-    return edges
+    return [
+        _equal_mass_edges(histogram[histogram["feature"] == index], BINS[name])
+        for index, name in enumerate(FEATURES)
+    ]
+
+
+def _equal_mass_edges(histogram: pd.DataFrame, bins: int) -> np.ndarray:
+    if histogram.empty:
+        return np.zeros(1)
+    mass = np.cbrt(histogram["count"].to_numpy()).cumsum()
+    last_in_bin = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
+    return np.exp((histogram["step"].to_numpy()[last_in_bin] + 1) * _LOG_STEP)
 
 
 def _with_bins(rows: DataFrame, scaling: Scaling, edges: Sequence[Sequence[float]]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 
 from barlake.functions.numeric import finite
 
-_LEADING_BYTE_ORDER_MARK = "\\A(?:\r?\n)*+\ufeff"
-_LINE_END = "\r?\n"
+_LEADING_BYTE_ORDER_MARK = r"\A(?:\r?\n)*+\uFEFF"
+_LINE_END = r"\r?\n"
 # Possessive quantifiers keep the matcher's stack flat on fields of any length.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _INTEGER = r"\A[+-]?[0-9]++\z"

@@ -27,12 +27,14 @@ _INFERRED_TYPES = ("bigint", "double", "string")
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line: ``line_no``, ``line``, its ``fields`` and the file's ``header``.
 
-    The header is line 0.
+    The header is line 0. A file without lines gives one row of nulls.
     """
-    lines = files.withColumn("lines", split_lines(F.col("csv_text")))
+    # For a plain explode Catalyst adds a test for empty arrays, which splits each file twice more.
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
     return (
-        lines.withColumn("header", split_fields(F.get("lines", 0)))
-        .select("file_name", "feed", "header", F.posexplode("lines").alias("line_no", "line"))
+        files.withColumn("lines", split_lines(F.col("csv_text")))
+        .withColumn("header", split_fields(F.get("lines", 0)))
+        .select("file_name", "feed", "header", numbered)
         .withColumn("fields", split_fields(F.col("line")))
     )
 
@@ -87,10 +89,9 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
 
     Only lines as wide as the header count. A column without values has no type.
     """
-    cells = (
-        file_lines(files)
-        .where(F.size("fields") == F.size("header"))
-        .select("file_name", "header", "line_no", F.posexplode("fields").alias("index", "text"))
+    counted = F.when(F.size("fields") == F.size("header"), F.col("fields"))
+    cells = file_lines(files).select(
+        "file_name", "header", "line_no", F.posexplode(counted).alias("index", "text")
     )
     text = F.col("text")
     is_value = (F.col("line_no") > 0) & (text != "")

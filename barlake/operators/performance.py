@@ -139,37 +139,46 @@ def return_histogram(series: DataFrame, bins: int = 100) -> DataFrame:
     A bin includes its lower edge, and the last its upper too. Empty bins are listed. If all returns
     are equal, the range is widened by half a point each way.
     """
-    value, low, high = F.col("daily_return"), F.col("low"), F.col("high")
-    margin = F.when(low == high, 0.5).otherwise(0.0)
-
-    def edge(index: Column) -> Column:
-        inner = low - margin + index * ((high - low + 2 * margin) / bins)
-        return F.when(index == bins, high + margin).otherwise(inner)
-
-    # Division can land one bin off for a value next to an edge, so the edges have the last word.
-    guess = F.col("guess")
-    index = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1)
-    index = F.when(low == high, bins // 2).otherwise(F.least(index.otherwise(guess), F.lit(bins - 1)))
+    value = F.col("daily_return")
+    extent = {"low": F.min(value).over(whole_series()), "high": F.max(value).over(whole_series())}
     counts = (
         with_returns(series)
         .where(value.isNotNull())
-        .withColumns(
-            {"low": F.min(value).over(whole_series()), "high": F.max(value).over(whole_series())}
-        )
-        .withColumn("guess", F.floor(F.try_divide(value - low, high - low) * bins))
-        .groupBy("symbol", "low", "high", (index + 1).cast("int").alias("bin"))
+        .withColumns(extent)
+        .groupBy("symbol", *extent, _bin_of(value, bins).alias("bin"))
         .count()
-        .groupBy("symbol", "low", "high")
+        .groupBy("symbol", *extent)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
     number = F.col("bin")
     return counts.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         "symbol",
         "bin",
-        edge(number - 1).alias("bin_low"),
-        edge(number).alias("bin_high"),
-        F.coalesce(F.try_element_at("counts", number), F.lit(0)).alias("nb"),
+        _upper_edge(number - 1, bins).alias("bin_low"),
+        _upper_edge(number, bins).alias("bin_high"),
+        F.zeroifnull(F.try_element_at("counts", number)).alias("nb"),
+    )
+
+
+def _upper_edge(number: Column, bins: int) -> Column:
+    """Where a bin ends, given the extent ``low`` to ``high``. Bin 0 ends where the first starts."""
+    low, high = F.col("low"), F.col("high")
+    margin = F.when(low == high, 0.5).otherwise(0.0)
+    inner = low - margin + number * ((high - low + 2 * margin) / bins)
+    return F.when(number == bins, high + margin).otherwise(inner)
+
+
+def _bin_of(value: Column, bins: int) -> Column:
+    """Division can land one bin off for a value beside an edge, so the edges have the last word."""
+    low, high = F.col("low"), F.col("high")
+    guess = F.floor(F.try_divide(value - low, high - low) * bins) + 1
+    number = (
+        F.when(low == high, bins // 2 + 1)
+        .when(value < _upper_edge(guess - 1, bins), guess - 1)
+        .when(value < _upper_edge(guess, bins), guess)
+        .otherwise(guess + 1)
     )
+    return F.least(number, F.lit(bins)).cast("int")
 
 
 def is_year_end() -> Column:

@@ -97,14 +97,15 @@ def quantiles(
         .select(*by, F.inline("all"))
         .select(*by, "column_name", n_values.alias("n_values"), estimates.alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select(*by, "column_name", "pct", "n_values", F.get("estimates", "index").alias("estimate"))
+        .withColumn("estimate", F.get("estimates", "index"))
+        .select(*by, "column_name", "pct", "n_values", "estimate")
     )
 
 
 def heavy_hitters(rows: DataFrame, keys: Sequence[str], share: float = 0.002) -> DataFrame:
     """The keys that hold at least ``share`` of all rows, with estimated counts.
 
-    None is missed, and none under half of ``share`` is reported. ``n_total`` is the exact row count.
+    None is missed, and none under half of ``share`` is reported. ``n_total`` counts all rows.
     """
     most = math.ceil(2 / share)
     slots = _SLOTS_PER_KEY * math.ceil(1 / share)

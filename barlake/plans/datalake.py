@@ -134,7 +134,7 @@ def read_counts(warehouse: Warehouse, names: Sequence[str], name_column: str) ->
 
     def labelled(rows: DataFrame) -> DataFrame:
         key, count, *rest = rows.drop("place").columns
-        return rows.select(F.col(key).cast("string").alias("label"), F.col(count).alias("nb"), *rest)
+        return rows.select(F.col(key).cast("string"), count, *rest).toDF("label", "nb", *rest)
 
     return stack({name: labelled(warehouse.table(name)) for name in names}, name_column)
 

@@ -44,9 +44,10 @@ class QuoteHistory:
 
         offered = latest_per_key(finite_prices(updates), BAR_KEY, UPDATE_ORDER).alias("offered")
         stored = self.read().where(F.col("update_id").isNotNull()).alias("stored")
-        is_stale = version("offered") <= version("stored")
-        newer = offered.join(stored, same_keys("offered", "stored", BAR_KEY) & is_stale, "left_anti")
-        self.table.upsert(batch, newer)
+        is_stale = same_keys("offered", "stored", BAR_KEY) & (
+            version("offered") <= version("stored")
+        )
+        self.table.upsert(batch, offered.join(stored, is_stale, "left_anti"))
 
     def read(self) -> DataFrame:
         """The current bars; ``fetched_at`` and ``update_id`` are null for untouched ones."""

@@ -146,7 +146,7 @@ CLEAN_TABLE_SHAPES_SQL = f"WITH {CLEAN_TABLES}" + " UNION ALL ".join(
 
 
 def network_quarantine_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive connections with impossible ports or negative sent bytes; return them as read back."""
+    """Archive connections with bad ports or negative sent bytes; return them as read back."""
     quarantines = feeds.network_quarantines(read_table(spark, data_dir, "network_logs"))
     archives = archive_as_csv(spark, quarantines, scratch_folder(spark, "quarantine"))
     return stack(archives, "archive_name")

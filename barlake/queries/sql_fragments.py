@@ -127,7 +127,9 @@ TREND = """
          WHEN close_price < sma_50 AND sma_50 < sma_200 THEN 'BAISSIÈRE FORTE'
          ELSE 'MIXTE/CONSOLIDATION' END"""
 
-CAGR = finite("100 * (pow(close_price / first_close, 365.25 / nullif(trade_date - first_date, 0)) - 1)")
+CAGR = finite(
+    "100 * (pow(close_price / first_close, 365.25 / nullif(trade_date - first_date, 0)) - 1)"
+)
 
 KPIS = f"""
 years AS (

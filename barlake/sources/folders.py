@@ -1,11 +1,11 @@
-"""The two file operations that DataFrames don't offer, on any file system that Spark reads."""
+"""The file operations that DataFrames don't offer, on any file system that Spark reads."""
 
 from pyspark.sql import SparkSession
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
-    filesystem, folder = _resolve(spark, path)
+    filesystem, folder = hadoop_path(spark, path)
     if not filesystem.exists(folder):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(folder)]
@@ -13,11 +13,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    filesystem, marker = _resolve(spark, path)
+    filesystem, marker = hadoop_path(spark, path)
     filesystem.create(marker, False).close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

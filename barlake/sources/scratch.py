@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.folders import hadoop_path
 from barlake.sources.tables import publish
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,9 +16,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/barlake-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new scratch folder that is removed when the application ends."""
+    path = scratch_folder(spark, label)
+    filesystem, folder = hadoop_path(spark, path)
+    filesystem.mkdirs(folder)
+    filesystem.deleteOnExit(folder)
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into shared storage, for results that several actions read."""
-    return publish(rows, scratch_folder(rows.sparkSession, label))
+    return publish(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

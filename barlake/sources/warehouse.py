@@ -1,5 +1,7 @@
 """Catalog tables and views in a namespace of their own."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
@@ -13,6 +15,8 @@ _BUCKETS = "cluster_buckets"
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
 
+_CURRENT_DATABASE = threading.Lock()
+
 
 class Warehouse:
     """Parquet tables under ``location``, registered in the session's catalog as ``namespace``."""
@@ -98,16 +102,17 @@ class Warehouse:
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run SQL in which unqualified names mean this warehouse's tables.
 
-        ``parameters`` fill ``:name`` markers. The session's current database is switched while
-        the text is analysed, so call this from one thread at a time.
+        ``parameters`` fill ``:name`` markers. The session's current database is switched only
+        while the text is analysed.
         """
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.namespace)
-        try:
-            return self.spark.sql(query, args=parameters)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.namespace)
+            try:
+                return self.spark.sql(query, args=parameters)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _clustered(self, name: str) -> tuple[DataFrame, StructField]:
         stored = self.spark.table(self.qualified(name))

@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.output = output
 
     def follow(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The Parquet files at ``source`` as this job's input. Any stream of that schema will do."""
+        """The Parquet files at ``source`` as a stream with the schema of the job's input."""
         return stream_parquet(self.spark, source, TABLES[self.INPUT], files_per_batch)
 
     @abstractmethod

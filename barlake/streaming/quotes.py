@@ -119,7 +119,7 @@ class IndicatorState(StreamJob):
         return union_all([resumed.join(backfilled, "symbol", "left_anti"), rebuilt])
 
     def _advance(self, rows: DataFrame) -> DataFrame:
-        """The last row of each symbol, counting and smoothing on from a stored row if it has one."""
+        """Each symbol's last row, counting and smoothing on from its stored row if it has one."""
         skipped = F.zeroifnull(F.first("n_bars").over(so_far()) - 1)
         series = number_bars(rows).withColumns(
             {

@@ -51,10 +51,10 @@ TEXTS = (
     "return\ronly",
     "ends in return\r",
     "\n",
-    "café",
-    "café",
-    "﻿marked",
-    "～",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\ufeffmarked",
+    "\uff5e",
     "\U0001f600",
     'long, "' * 3000,
 )
@@ -106,8 +106,8 @@ def random_walk(length: int, seed: int, start: float = 50.0) -> list[float]:
 def bar_rows(symbol: str, closes: Sequence[float]) -> list[tuple]:
     """Consistent bars on consecutive weekdays."""
     return [
-        (symbol, trading_day(i), close * 0.99, close * 1.02, close * 0.97, close, close, 1000 + i % 7)
-        for i, close in enumerate(closes)
+        (symbol, trading_day(i), 0.99 * c, 1.02 * c, 0.97 * c, c, c, 1000 + i % 7)
+        for i, c in enumerate(closes)
     ]
 
 
@@ -172,7 +172,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 def _awkward_bars(chance: random.Random) -> list[tuple]:
     halted = random_walk(230, seed=2)
-    walks = bar_rows("WALK", random_walk(620, seed=1)) + bar_rows("walk ", random_walk(330, 3, 900.0))
+    walks = bar_rows("WALK", random_walk(620, seed=1))
+    walks += bar_rows("walk ", random_walk(330, seed=3, start=900.0))
     for index in chance.sample(range(1, len(walks)), 60):
         bar = list(walks[index])
         position = chance.randrange(2, 8)
@@ -230,11 +231,11 @@ def _awkward_files() -> list[tuple]:
     )
     texts = {
         "unix": ("transactions", "\n".join(payments) + "\n"),
-        "windows": ("transactions", "﻿" + "\r\n".join(payments)),
+        "windows": ("transactions", "\ufeff" + "\r\n".join(payments)),
         "header_only": ("transactions", payments[0]),
         "nothing": ("transactions", ""),
         "blank": ("logs", "\n\r\n"),
-        "late_header": ("logs", "\n\nlog_id,user_id,event,status,timestamp\n1,x,a,b,c\n2,,a,,bad\n"),
+        "gapped": ("logs", "\n\nlog_id,user_id,event,status,timestamp\n1,x,a,b,c\n2,,a,,bad\n"),
         "reordered": ("clients", 'country,"client_id",Usr-Ag\nNorland,1,30\n5,Norland,30\n'),
         "network": (
             "network",

@@ -22,9 +22,8 @@ def test_rows_left_out_add_up(spark):
 
 
 def test_range_scan_takes_symbols_and_columns_and_leaves_out_the_end(spark, awkward_dir):
-    scanned = bars_range_scan(
-        spark, awkward_dir, trading_day(1), trading_day(3), symbols=["FLAT"], columns=["close_price"]
-    )
+    start, end = trading_day(1), trading_day(3)
+    scanned = bars_range_scan(spark, awkward_dir, start, end, ["FLAT"], ["close_price"])
     expected = [("FLAT", trading_day(1), 0.1), ("FLAT", trading_day(2), 0.1)]
     assert [tuple(row) for row in sort_bars(scanned).collect()] == expected
     assert bars_range_scan(spark, awkward_dir, symbols=[]).isEmpty()

@@ -16,7 +16,8 @@ from tests.made_up import TEXTS, frame
 
 def test_any_text_survives_a_round_trip_and_empty_becomes_null(spark, tmp_path):
     texts = (*TEXTS, "nul\x00byte", "\x00", "a'b;c|d")
-    rows = frame(spark, "first string, n int, last string", [(t, i, t) for i, t in enumerate(texts)])
+    numbered = [(text, n, text) for n, text in enumerate(texts)]
+    rows = frame(spark, "first string, n int, last string", numbered)
     stored = write_csv(rows, str(tmp_path / "archive"))
     expected = [text or None for text in texts]
     assert column_of(stored, "first", "n") == expected
@@ -33,7 +34,7 @@ def test_writing_replaces_and_an_empty_archive_keeps_its_header(spark, tmp_path)
 
 def test_a_windows_file_reads_with_a_declared_or_an_inferred_schema(spark, tmp_path):
     path = tmp_path / "clients.csv"
-    path.write_bytes('﻿client_id,Usr-Ag,country\r\n1,30,"Nor, land"\r\n\r\n2,,x\r\n'.encode())
+    path.write_bytes('\ufeffclient_id,Usr-Ag,country\r\n1,30,"Nor, land"\r\n\r\n2,,x\r\n'.encode())
     expected = [(1, 30, "Nor, land"), (2, None, "x")]
     for multiline in (True, False):
         assert rows_of(scan_csv(spark, str(path), TABLES["client_profiles"], multiline)) == expected

@@ -21,20 +21,23 @@ def test_non_finite_values_become_null(spark):
 
 
 def test_ratio_is_null_for_zero_and_on_overflow(spark):
-    ratios = evaluate(spark, lambda v: numeric.ratio(F.lit(1e300), v), "double", [1e300, 0.0, 1e-300])
+    divisors = [1e300, 0.0, 1e-300]
+    ratios = evaluate(spark, lambda value: numeric.ratio(F.lit(1e300), value), "double", divisors)
     assert ratios == [1.0, None, None]
 
 
 def test_money_total_keeps_cents_that_a_plain_sum_loses(spark):
     amounts = [4e13] + [0.01] * 1001
     rows = frame(spark, "amount double", [(amount,) for amount in amounts]).coalesce(1)
-    plain, exact = rows.agg(F.round(F.sum("amount"), 2), numeric.money_total(F.col("amount"))).first()
+    totals = rows.agg(F.round(F.sum("amount"), 2), numeric.money_total(F.col("amount")))
+    plain, exact = totals.first()
     assert exact == float(sum(Decimal(str(amount)) for amount in amounts)) != plain
 
 
 def test_display_rounds_halves_to_even_and_keeps_the_sign(spark):
     values = [0.125, 0.375, 2.675, -0.001, 0.0, -3.5, 1234567.891]
-    assert evaluate(spark, numeric.format_percent, "double", values) == [f"{v:.2f}%" for v in values]
+    percents = evaluate(spark, numeric.format_percent, "double", values)
+    assert percents == [f"{value:.2f}%" for value in values]
     signed = evaluate(spark, lambda v: numeric.format_decimal(v, signed=True), "double", values)
     assert signed == [f"{value:+.2f}" for value in values]
 

@@ -118,7 +118,11 @@ def test_market_jobs_write_the_same_after_an_interrupted_run(spark, awkward_dir,
     assert run() == first
     assert len(first) == 17 and all(first.values())
     assert len(first["investment/scorecard"]) == 13 * len(first["comparison"])
-    last_steps = {step[0]: (step[2], step[-1]) for step in first["forecast/forecast"] if step[1] == 30}
+    last_steps = {
+        symbol: (day, price)
+        for symbol, step, day, *_, price in first["forecast/forecast"]
+        if step == 30
+    }
     for symbol, *_, current, forecast_date, predicted, decision in first["forecast/decisions"]:
         assert last_steps.pop(symbol) == (forecast_date, predicted)
         assert decision.startswith("Achat") == (predicted > current)

@@ -71,7 +71,8 @@ def test_a_constant_price_gives_exact_indicators_and_no_cross(spark):
 def test_recursive_indicators_match_plain_loops_across_arrow_batches(spark):
     closes = random_walk(900, seed=2)
     bars = series_of(spark, closes, "high_price", "low_price")
-    result = with_indicators(bars, Rsi(5), Macd(3, 7, 4), Atr(6)).sort("bar_no").toArrow().to_pydict()
+    indicators = with_indicators(bars, Rsi(5), Macd(3, 7, 4), Atr(6))
+    result = indicators.sort("bar_no").toArrow().to_pydict()
 
     changes = [0.0] + [now - before for before, now in zip(closes, closes[1:], strict=False)]
     rises = smoothed([max(change, 0) for change in changes], 1 / 5)
