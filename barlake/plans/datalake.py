@@ -43,11 +43,12 @@ def run_datalake(
     namespace: str = "datalake",
     multiline: bool = True,
 ) -> DataFrame:
-    """Run the whole job on ``source``, which has a folder of CSV files for each feed.
+    """Profile, clean, quarantine and store the four CSV feeds, and compute their five KPIs.
 
-    Replaces ``raw``, ``reports``, ``quarantine`` and ``tables`` under ``output`` and registers the
-    tables and views in ``namespace``. Every step overwrites its output, so a run that was stopped
-    is simply repeated. Returns the five stored KPI tables as ``(kpi, label, nb, total)``.
+    ``source`` has a folder of files for each feed. The job replaces ``raw``, ``reports``,
+    ``quarantine`` and ``tables`` under ``output``, so a run that was stopped is simply repeated,
+    and registers the tables and views in ``namespace``. Returns the stored KPI tables as
+    ``(kpi, label, nb, total)``.
     """
     # Several steps read each feed, so its text is parsed once and kept in columnar form.
     raw = publish_all(spark, scan_csv_feeds(spark, source, multiline), f"{output}/raw")

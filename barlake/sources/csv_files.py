@@ -21,10 +21,11 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files with a header. Empty text, and a value not of its column's type, is null.
 
-    A declared schema applies by position; without one, an extra pass infers the types. Pass
-    ``multiline=False`` if no value holds a line break: Spark can then split large files.
+    A file whose header differs from the declared schema is an error; without a schema, an extra
+    pass infers one. Pass ``multiline=False`` if no value holds a line break: Spark can then split
+    large files.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
@@ -32,10 +33,11 @@ def scan_csv_feeds(
     spark: SparkSession, folder: str, multiline: bool = True
 ) -> dict[str, DataFrame]:
     """The four raw tables, by table name, from a folder with one subfolder of files per feed."""
-    return {
-        feed.table: scan_csv(spark, f"{folder}/{name}", feed.schema, multiline)
-        for name, feed in FEEDS.items()
-    }
+    tables = {}
+    for name, feed in FEEDS.items():
+        rows = scan_csv(spark, f"{folder}/{name}", feed.header_schema, multiline)
+        tables[feed.table] = rows.toDF(*feed.schema.names)
+    return tables
 
 
 def stream_landed_files(

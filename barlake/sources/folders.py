@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and, if it was relative, the working directory."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     filesystem, folder = hadoop_path(spark, path)

@@ -73,6 +73,11 @@ class Feed:
     def columns_by_header(self) -> dict[str, StructField]:
         return dict(zip(self.header, self.schema.fields, strict=True))
 
+    @property
+    def header_schema(self) -> StructType:
+        """The table's types under the names in the header."""
+        return _schema(**{name: field.dataType for name, field in self.columns_by_header.items()})
+
 
 # The four operational feeds, with their headers as the senders write them.
 FEEDS = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from barlake.sources.folders import list_folder
+from barlake.sources.folders import absolute_path, list_folder
 
 # The partition column of a clustered table.
 CLUSTER = "key_cluster"
@@ -24,8 +24,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = namespace
-        self.location = location
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": namespace})
+        # The catalog would resolve a relative path against its own folder.
+        self.location = absolute_path(spark, location)
+        spark.sql(
+            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+            args={"name": namespace, "location": self.location},
+        )
 
     def qualified(self, name: str) -> str:
         """The name by which any SQL in the session finds a table or view."""

@@ -1,6 +1,7 @@
 import csv
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from barlake.functions.csv_text import split_fields
 from barlake.operators import deliveries
 from barlake.sources.csv_files import scan_csv, write_csv
-from barlake.sources.schemas import TABLES
+from barlake.sources.schemas import FEEDS
 from barlake.sources.tables import read_table
 from tests.compare import column_of, rows_of
 from tests.made_up import TEXTS, frame
@@ -33,15 +34,25 @@ def test_writing_replaces_and_an_empty_archive_keeps_its_header(spark, tmp_path)
 
 
 def test_a_windows_file_reads_with_a_declared_or_an_inferred_schema(spark, tmp_path):
-    path = tmp_path / "clients.csv"
+    path = tmp_path / "delivery.csv"
     path.write_bytes('\ufeffclient_id,Usr-Ag,country\r\n1,30,"Nor, land"\r\n\r\n2,,x\r\n'.encode())
     expected = [(1, 30, "Nor, land"), (2, None, "x")]
     for multiline in (True, False):
-        assert rows_of(scan_csv(spark, str(path), TABLES["client_profiles"], multiline)) == expected
+        declared = scan_csv(spark, str(path), FEEDS["clients"].header_schema, multiline)
+        assert rows_of(declared) == expected
+        assert rows_of(declared.select("country")) == [("Nor, land",), ("x",)]
+        assert declared.count() == 2
     inferred = scan_csv(spark, str(path))
     assert inferred.dtypes == [("client_id", "int"), ("Usr-Ag", "int"), ("country", "string")]
 
 
+def test_swapped_columns_are_refused(spark, tmp_path):
+    path = tmp_path / "delivery.csv"
+    path.write_text("Usr-Ag,client_id,country\n30,1,Norland\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(path), FEEDS["clients"].header_schema).collect()
+
+
 _FIELDS = st.lists(st.text('a1,"\\ é\U0001f600', max_size=6), min_size=1, max_size=5)
 
 

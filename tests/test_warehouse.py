@@ -1,3 +1,4 @@
+import os
 import uuid
 from datetime import date
 
@@ -63,6 +64,13 @@ def test_views_are_created_once_follow_their_tables_and_are_not_listed(spark, wa
     assert warehouse.list_tables() == ["logs"]
 
 
+def test_a_relative_location_means_the_same_folder_as_everywhere_else(spark, tmp_path):
+    location = os.path.relpath(tmp_path / "it's a lake")
+    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", location)
+    warehouse.write_table("client", frame(spark, "client_id long", [(1,)]))
+    assert rows_of(spark.read.parquet(f"{location}/client")) == [(1,)]
+
+
 def test_sql_takes_parameters_and_leaves_the_current_database(spark, warehouse):
     warehouse.write_table("client", frame(spark, "client_id long", [(1,), (2,)]))
     found = warehouse.sql("SELECT * FROM client WHERE client_id > :after", after=1)
