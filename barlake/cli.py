@@ -16,7 +16,7 @@ from barlake.plans.investment import run_investment
 from barlake.plans.refresh import load_quotes, refresh_quotes, refresh_user_activity
 from barlake.plans.signal_report import run_signal_report
 from barlake.session import STREAM_SETTINGS, build_session
-from barlake.streaming.ingest import CsvIngest, NetworkValidation
+from barlake.streaming.ingest import CsvIngest, LandedCsvIngest, NetworkValidation
 from barlake.streaming.job import StreamJob
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
 from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar
@@ -39,6 +39,7 @@ BATCH_JOBS = {
 
 STREAM_JOBS = {
     "stream-csv-ingest": CsvIngest,
+    "stream-csv-folders": LandedCsvIngest,
     "stream-network-validation": NetworkValidation,
     "stream-hourly-traffic": HourlyTraffic,
     "stream-payment-summary": PaymentSummary,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.numeric import money_total
 from barlake.functions.times import hour_bucket
-from barlake.operators.ranking import count_by, most_frequent, top_per_group
+from barlake.operators.ranking import count_by, most_frequent, top_per_group, top_rows
 
 TOP_K = 10
 HEATMAP_SIZE = 15
@@ -47,12 +47,12 @@ def payment_summary(payments: DataFrame, *within: str) -> DataFrame:
 
 def top_users(logs: DataFrame, k: int = TOP_K) -> DataFrame:
     """The most active users."""
-    return most_frequent(logs, "user_id", k, name="nb_connexions")
+    return top_rows(user_activity(logs), "nb_connexions", "user_id", k)
 
 
 def top_source_ips(network: DataFrame, k: int = TOP_K) -> DataFrame:
     """The source addresses with the most connections."""
-    return most_frequent(network, "src_ip", k)
+    return top_rows(ip_activity(network), "nb", "src_ip", k)
 
 
 def top_ports(network: DataFrame, k: int = TOP_K) -> DataFrame:

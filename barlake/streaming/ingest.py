@@ -10,9 +10,10 @@ from barlake.operators.deliveries import check_lines, feed_records
 from barlake.operators.feeds import network_rules
 from barlake.operators.frames import union_all
 from barlake.session import cached, run_together
+from barlake.sources.csv_files import stream_landed_files
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.schemas import FEEDS, TABLES
-from barlake.sources.tables import no_rows, publish
+from barlake.sources.tables import FILES_PER_BATCH, no_rows, publish
 from barlake.streaming.job import StreamJob
 
 
@@ -87,3 +88,10 @@ class CsvIngest(StreamJob):
         )
         entries = files.select("file_name", "feed").join(counts, "file_name", "left").fillna(0)
         self.ledger.upsert(str(batch_id), entries)
+
+
+class LandedCsvIngest(CsvIngest):
+    """Load CSV files into a typed table per feed as they land in that feed's folder."""
+
+    def follow(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return stream_landed_files(self.spark, source, files_per_batch)

@@ -26,12 +26,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    _assert_same(result.toArrow(), run_sql(sql, data_dir))
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Two frames have the same columns, types and rows."""
-    _assert_same(actual.toArrow(), expected.toArrow())
+    assert_same_table(actual.toArrow(), expected.toArrow())
 
 
 def column_of(frame: DataFrame, name: str, order: str = "trade_date") -> list:
@@ -44,7 +44,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
-def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Two collected results have the same columns, types and rows."""
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -7,7 +7,8 @@ import pkgutil
 import pytest
 
 import barlake.queries
-from tests.compare import assert_matches_sql
+from barlake.session import run_together
+from tests.compare import assert_same_table, run_sql
 
 
 def _queries_with_sql():
@@ -18,19 +19,9 @@ def _queries_with_sql():
                 yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@each_query
-def test_on_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_on_sample_awkward_and_empty_tables(spark, data_dir, awkward_dir, empty_dir, query, sql):
+    folders = (data_dir, awkward_dir, empty_dir)
+    runs = [lambda folder=folder: query(spark, folder).toArrow() for folder in folders]
+    for folder, result in zip(folders, run_together(spark, runs), strict=True):
+        assert_same_table(result, run_sql(sql, folder))

@@ -68,6 +68,21 @@ def test_a_constant_price_gives_exact_indicators_and_no_cross(spark):
     assert [tuple(row) for row in shown.distinct().collect()] == [(0.1, 0.1, 0.1, 0.1, 100, 0, 0)]
 
 
+def test_a_close_exactly_on_a_band_does_not_vote(spark):
+    # Four closes at one price after sixteen at another lie two deviations from the mean.
+    prices = random_walk(40, seed=5)
+    rows = [bar for price in prices for bar in bar_rows(str(price), [60.1] * 16 + [price] * 4)]
+    banded = with_bollinger_bands(series.price_series(frame(spark, "price_bars", rows)))
+    silent = dict.fromkeys(signals.INDICATOR_COLUMNS, F.lit(None).cast("double"))
+    assert signals.with_votes(banded.withColumns(silent)).where("strength <> 0").isEmpty()
+
+
+def test_rsi_holds_its_level_through_a_long_halt(spark):
+    closes = random_walk(30, seed=6)
+    levels = column_of(with_indicators(series_of(spark, closes + closes[-1:] * 2000), Rsi()), "rsi")
+    assert levels[30:] == pytest.approx([levels[29]] * 2000, rel=1e-10)
+
+
 def test_recursive_indicators_match_plain_loops_across_arrow_batches(spark):
     closes = random_walk(900, seed=2)
     bars = series_of(spark, closes, "high_price", "low_price")

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.queries import streams
-from barlake.sources.csv_files import stream_landed_files
 from barlake.sources.tables import table_path
-from barlake.streaming.ingest import CsvIngest, NetworkValidation
+from barlake.streaming.ingest import CsvIngest, LandedCsvIngest, NetworkValidation
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
 from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar
 from tests.compare import assert_matches_sql, rows_of
@@ -106,10 +105,10 @@ def test_negative_amounts_are_quarantined_once(spark, tmp_path):
 def test_files_are_ingested_from_a_landing_folder(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "clients").mkdir(parents=True)
-    job = CsvIngest(spark, str(tmp_path / "output"))
+    job = LandedCsvIngest(spark, str(tmp_path / "output"))
     for name in ("monday.csv", "resent.csv"):
         (landing / "clients" / name).write_text("client_id,Usr-Ag,country\n1,30,Norland\n2,old,\n")
-        ledger = job.catch_up(stream_landed_files(spark, str(landing)))
+        ledger = job.catch_up(job.follow(str(landing)))
     names = ["clients/monday.csv", "clients/resent.csv"]
     assert rows_of(ledger) == [(name, "clients", 1, 1) for name in names]
     assert rows_of(job.table("clients")) == [(name, 1, 30, "Norland") for name in names]
