@@ -11,15 +11,21 @@ from pyspark.sql.types import StructType
 from barlake.functions.numeric import holds
 from barlake.operators.activity import user_activity
 from barlake.operators.bars import distinct_bars, finite_prices, has_usable_close
-from barlake.operators.frames import latest_per_key
+from barlake.operators.frames import join_on_keys, latest_per_key
 from barlake.operators.series import number_bars, with_drawdown, with_moving_averages, with_returns
-from barlake.sources.keyed_table import KeyedTable, same_keys
+from barlake.session import cached
+from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.schemas import BAR_KEY, TABLES, UPDATE_ORDER
 from barlake.sources.tables import read_raw
 
 _INITIAL_LOAD = "initial load"
 
 
+def _is_updated() -> Column:
+    """Whether a stored bar came from an update. With this filter, scans skip the initial load."""
+    return F.col("update_id").isNotNull()
+
+
 class QuoteHistory:
     """The current version of every bar, with the update that it came from."""
 
@@ -35,23 +41,17 @@ class QuoteHistory:
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Insert or replace whole bars, unless the stored version is already as new.
 
-        The order of batches therefore doesn't matter. Only bars updated before are compared, and
-        their filter lets the scan skip the starting history.
+        The order of batches therefore doesn't matter.
         """
+        offered = latest_per_key(finite_prices(updates), BAR_KEY, UPDATE_ORDER)
+        version = F.struct(*UPDATE_ORDER)
+        stored = self.read().where(_is_updated()).select(*BAR_KEY, version.alias("stored_version"))
+        compared = offered.join(stored, list(BAR_KEY), "left")
+        self.table.upsert(batch, compared.where(~holds(version <= F.col("stored_version"))))
 
-        def version(side: str) -> Column:
-            return F.struct([F.col(f"{side}.{name}") for name in UPDATE_ORDER])
-
-        offered = latest_per_key(finite_prices(updates), BAR_KEY, UPDATE_ORDER).alias("offered")
-        stored = self.read().where(F.col("update_id").isNotNull()).alias("stored")
-        is_stale = same_keys("offered", "stored", BAR_KEY) & (
-            version("offered") <= version("stored")
-        )
-        self.table.upsert(batch, offered.join(stored, is_stale, "left_anti"))
-
-    def read(self) -> DataFrame:
+    def read(self, symbols: DataFrame | None = None) -> DataFrame:
         """The current bars; ``fetched_at`` and ``update_id`` are null for untouched ones."""
-        return self.table.read()
+        return self.table.read(only=symbols)
 
 
 class DerivedBars:
@@ -77,14 +77,15 @@ class DerivedBars:
         Other symbols are neither recomputed nor rewritten. A bar that lost its close is removed.
         """
         self.quotes.apply(batch, updates)
-        changes = updates.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
-        quotes = self.quotes.read().join(changes, "symbol")
+        first_change = F.min("trade_date").alias("changed_from")
         affected = F.col("trade_date") >= F.col("changed_from")
-        self.table.upsert(
-            batch,
-            self._derive(quotes).where(affected),
-            deleted=quotes.where(affected & ~holds(has_usable_close())),
-        )
+        with cached(updates.groupBy("symbol").agg(first_change)) as changes:
+            quotes = self.quotes.read(changes.select("symbol")).join(changes, "symbol")
+            self.table.upsert(
+                batch,
+                self._derive(quotes).where(affected),
+                deleted=quotes.where(_is_updated() & ~holds(has_usable_close())),
+            )
 
     def read(self) -> DataFrame:
         """One row per current bar with a usable close."""
@@ -104,10 +105,10 @@ class UserActivity:
 
     def apply(self, batch: str, logs: DataFrame) -> None:
         """Add a delivery's counts to those stored for its users; earlier logs aren't read."""
-        delivered, stored = user_activity(logs).alias("delivered"), self.read().alias("stored")
-        total = F.col("delivered.nb_connexions") + F.zeroifnull("stored.nb_connexions")
-        merged = delivered.join(stored, same_keys("delivered", "stored", ["user_id"]), "left")
-        self.table.upsert(batch, merged.select("delivered.user_id", total.alias("nb_connexions")))
+        stored = self.read().withColumnRenamed("nb_connexions", "earlier")
+        merged = join_on_keys(user_activity(logs), stored, ["user_id"], "left")
+        total = F.col("nb_connexions") + F.zeroifnull("earlier")
+        self.table.upsert(batch, merged.withColumn("nb_connexions", total))
 
     def read(self) -> DataFrame:
         """One row per user; rows without a user form one group."""

@@ -1,15 +1,14 @@
 """Upserts on plain Parquet that are safe to interrupt and to repeat."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.operators.frames import join_on_keys, latest_per_key
 from barlake.sources.folders import create_marker, list_folder
 from barlake.sources.tables import no_rows
 
@@ -53,15 +52,22 @@ class KeyedTable:
         """Whether a batch of this name is part of the table."""
         return any(commit.batch == batch for commit in self._commits())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later batches don't alter the returned frame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later batches don't alter the returned frame.
+
+        ``only`` holds wanted values of some key columns. It is applied right at the scans, so if it
+        is small, and cached for Spark to know that, the other rows are never shuffled.
+        """
         live = _since_snapshot(self._commits())
         if not live:
             return no_rows(self.spark, self.schema)
-        snapshot = self._scan(live[:1])
+        snapshot = self._scan(live[:1], only)
         if len(live) == 1:
             return snapshot.select(self.schema.names)
-        return self._overlay(snapshot, self._latest_changes(live[1:]))
+        changes = self._scan(live[1:], only)
+        if len(live) > 2:
+            changes = latest_per_key(changes, self.keys, [_VERSION])
+        return self._overlay(snapshot, changes)
 
     def upsert(self, batch: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, unless already done.
@@ -88,25 +94,16 @@ class KeyedTable:
         live = _since_snapshot(commits)
         return [self._folder(commit) for commit in commits[: len(commits) - len(live)]]
 
-    def _latest_changes(self, commits: list[_Commit]) -> DataFrame:
-        changes = self._scan(commits)
-        if len(commits) == 1:
-            return changes
-        values = F.struct(*changes.drop(*self.keys, _VERSION).columns)
-        latest = changes.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("latest"))
-        return latest.select(*self.keys, "latest.*")
-
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.alias("stored").join(
-            changes.alias("changes"), same_keys("stored", "changes", self.keys), "left_anti"
-        )
+        untouched = join_on_keys(stored, changes, self.keys, "left_anti")
         columns = self.schema.names
         return untouched.select(columns).union(changes.where(~F.col(_DELETED)).select(columns))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], only: DataFrame | None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
+        rows = reader.parquet(*map(self._folder, commits))
+        return rows if only is None else join_on_keys(rows, only, only.columns, "left_semi")
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{_VERSION}={commit.version}"
@@ -120,12 +117,6 @@ class KeyedTable:
         create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
-    """The join condition between two aliased frames under which null keys match each other."""
-    matches = (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
-    return reduce(operator.and_, matches)
-
-
 def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
     snapshots = [commit.version for commit in commits if commit.kind == _SNAPSHOT]
     return commits[max(snapshots, default=0) :]

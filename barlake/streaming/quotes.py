@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.functions.numeric import percent_change
-from barlake.operators.bars import finite_prices
+from barlake.operators.bars import finite_prices, has_usable_close
 from barlake.operators.frames import latest_per_key, union_all
 from barlake.operators.indicators import Macd, Rsi, with_indicators
 from barlake.operators.series import number_bars, usable_bars
@@ -64,15 +64,15 @@ class CrossAlerts(StreamJob):
     def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
         """Store one batch of bars and bring the alerts of its symbols up to date."""
         self.closes.upsert(str(batch_id), usable_bars(bars))
-        touched = bars.select("symbol").distinct()
-        series = number_bars(self.closes.read().join(touched, "symbol", "left_semi"))
-        stored = self.read().join(touched, "symbol", "left_semi")
-        with cached(cross_events(with_crosses(series))) as crosses:
-            self.alerts.upsert(
-                str(batch_id),
-                crosses.join(stored, [*BAR_KEY, "direction"], "left_anti"),
-                deleted=stored.join(crosses, list(BAR_KEY), "left_anti"),
-            )
+        with cached(bars.select("symbol").distinct()) as touched:
+            crosses = cross_events(with_crosses(number_bars(self.closes.read(only=touched))))
+            stored = self.alerts.read(only=touched)
+            alerted = stored.select(*BAR_KEY, F.col("direction").alias("alerted"))
+            direction = F.col("direction")
+            compared = crosses.join(alerted, list(BAR_KEY), "full")
+            with cached(compared.where(~direction.eqNullSafe(F.col("alerted")))) as changed:
+                raised = changed.where(direction.isNotNull())
+                self.alerts.upsert(str(batch_id), raised, deleted=changed.where(direction.isNull()))
 
 
 class IndicatorState(StreamJob):
@@ -104,19 +104,30 @@ class IndicatorState(StreamJob):
         """Store one batch of bars and advance or rebuild the state of its symbols."""
         arrived = usable_bars(bars)
         self.closes.upsert(str(batch_id), arrived)
-        self.state.upsert(str(batch_id), self._advance(self._rows_to_process(arrived)))
-
-    def _rows_to_process(self, arrived: DataFrame) -> DataFrame:
-        """All closes of the backfilled symbols; of the others, the stored row and the new bars."""
         state = self.state.read()
         reached = state.select("symbol", F.col("trade_date").alias("reached"))
-        compared = arrived.join(reached, "symbol", "left")
-        day = F.col("trade_date")
-        backfilled = compared.where(day < F.col("reached")).select("symbol").distinct()
-        following = compared.where(F.col("reached").isNull() | (day > F.col("reached")))
-        resumed = union_all([state.join(following, "symbol", "left_semi"), following])
-        rebuilt = self.closes.read().join(backfilled, "symbol", "left_semi")
-        return union_all([resumed.join(backfilled, "symbol", "left_anti"), rebuilt])
+        usable = bars.where(has_usable_close())
+        earliest = usable.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
+        with cached(earliest.join(reached, "symbol")) as known:
+            rows = self._rows_to_process(arrived, state, known)
+            self.state.upsert(str(batch_id), self._advance(rows))
+
+    def _rows_to_process(self, arrived: DataFrame, state: DataFrame, known: DataFrame) -> DataFrame:
+        """All closes of the backfilled symbols; of the others, the stored row and the new bars.
+
+        ``known`` has the batch's symbols that were seen before, with their ``earliest`` new date
+        and the date that their state has ``reached``.
+        """
+        in_order = F.col("earliest") >= F.col("reached")
+        is_new = F.col("reached").isNull() | (in_order & (F.col("trade_date") > F.col("reached")))
+        parts = [
+            state.join(known.where(in_order), "symbol", "left_semi"),
+            arrived.join(known, "symbol", "left").where(is_new).select(arrived.columns),
+        ]
+        backfilled = known.where(~in_order).select("symbol")
+        if not backfilled.isEmpty():
+            parts.append(self.closes.read(only=backfilled))
+        return union_all(parts)
 
     def _advance(self, rows: DataFrame) -> DataFrame:
         """Each symbol's last row, counting and smoothing on from its stored row if it has one."""

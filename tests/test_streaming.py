@@ -84,6 +84,17 @@ def test_indicators_resume_through_their_warm_up(spark, tmp_path):
         job.assert_current(job.deliver(bars[start:end]).run())
 
 
+def test_bars_in_order_never_reread_the_history(spark, tmp_path):
+    bars = bar_rows("A", random_walk(60, seed=3))
+    job = Deployment(spark, IndicatorState, tmp_path)
+    job.deliver(bars[:50]).run()
+    history = list(job.output.glob("closes/*/*.parquet"))
+    assert history
+    for part in history:
+        part.write_text("made unreadable for this test")
+    job.assert_current(job.deliver(bars[50:]).run())
+
+
 def test_a_value_that_leads_no_batch_can_still_win(spark, tmp_path):
     job = Deployment(spark, TopSources, tmp_path)
     for batch in range(3):
