@@ -5,8 +5,9 @@ share a leaf. They are therefore merged first, by an ordinary aggregation, into
 and the trees are bagged over cells. Every example counts, yet the many passes of training read a
 table that is bounded by the grid rather than by the history.
 
-The forest averages the logarithm of the next close. Prices in one market span several orders of
-magnitude, and squared error on raw prices would spend most splits on the few dearest symbols.
+Features and label enter as logarithms. Prices in one market span several orders of magnitude: on
+raw prices, most splits would go to the few dearest symbols, and one wild bar would squeeze all
+other standardised values together.
 """
 
 import math
@@ -39,8 +40,10 @@ BINS = {
 }
 
 _BIN_COLUMNS = [f"_bin_{name}" for name in FEATURES]
-# Bin edges are chosen among prices that lie this factor apart.
-_LOG_STEP = math.log(1.005)
+# Bin edges are chosen among values that lie half a percent apart.
+_LOG_STEP = 0.005
+# Zero and negative features have no logarithm; they count as this.
+_SMALLEST_FEATURE = 1e-9
 _CELLS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
@@ -59,17 +62,13 @@ class MarketForest:
         cls, examples: DataFrame, trees: int = TREES, seed: int = SEED, depth: int = DEPTH
     ) -> "MarketForest | None":
         """Train on the examples, which are read three times. No examples give no forest."""
-        scaling, raw_edges = run_together(
-            examples.sparkSession, [lambda: Scaling.fit(examples), lambda: _choose_edges(examples)]
+        logs = _with_log_features(examples)
+        scaling, histogram = run_together(
+            examples.sparkSession, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs)]
         )
-        if scaling.means[0] is None:
+        if histogram.empty:
             return None
-        edges = [
-            np.unique((values - mean) / deviation).tolist() if deviation else [0.0]
-            for values, mean, deviation in zip(
-                raw_edges, scaling.means, scaling.deviations, strict=True
-            )
-        ]
+        edges = [_choose_edges(histogram, scaling, index) for index in range(len(FEATURES))]
         cells = materialize(_merge_into_cells(_with_bins(examples, scaling, edges)), "cells")
         n_cells, *label_range = cells.agg(F.count("*"), F.min("lowest"), F.max("highest")).first()
         # Bootstrap draws follow partition and position, so fix both to make training repeatable.
@@ -90,11 +89,12 @@ class MarketForest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_close`` to rows that have all features."""
-        scored = self.model.transform(_with_vector(_with_bins(rows, self.scaling, self.edges)))
+        binned = _with_bins(rows.withColumn("_row", F.struct("*")), self.scaling, self.edges)
+        scored = self.model.transform(_with_vector(binned))
         lowest, highest = map(F.lit, self.label_range)
         # A mean of labels lies in their range; only rounding in log and exp could leave it.
         price = F.least(F.greatest(F.exp("_log_close"), lowest), highest)
-        return scored.select(*rows.columns, price.alias("predicted_close"))
+        return scored.select("_row.*", price.alias("predicted_close"))
 
     def predictor(self, spark: SparkSession) -> Predictor:
         """The same predictions as a NumPy function, for tasks that predict many steps in a row.
@@ -107,7 +107,8 @@ class MarketForest:
         scaling, label_range = self.scaling, self.label_range
 
         def predict(features: np.ndarray) -> np.ndarray:
-            return np.exp(forest.predict(scaling.scale_matrix(features))).clip(*label_range)
+            scaled = scaling.scale_matrix(np.log(np.maximum(features, _SMALLEST_FEATURE)))
+            return np.exp(forest.predict(scaled)).clip(*label_range)
 
         return predict
 
@@ -137,28 +138,31 @@ class MarketForest:
         return cls(scaling, inputs["edges"], inputs["label_range"], model)
 
 
-def _choose_edges(examples: DataFrame) -> list[np.ndarray]:
-    """Unscaled bin edges for each feature, from an exact histogram of its logarithm.
+def _with_log_features(rows: DataFrame) -> DataFrame:
+    floor = F.lit(_SMALLEST_FEATURE)
+    return rows.withColumns({name: F.log(F.greatest(name, floor)) for name in FEATURES})
+
+
+def _feature_histogram(logs: DataFrame) -> pd.DataFrame:
+    """Exact counts by feature and step. Doubles span under 150,000 steps; prices a few thousand."""
+    steps = F.array([F.floor(F.col(name) / _LOG_STEP) for name in FEATURES])
+    counts = logs.select(F.posexplode(steps).alias("feature", "step")).groupBy("feature", "step")
+    return counts.count().toArrow().to_pandas().sort_values("step")
+
+
+def _choose_edges(histogram: pd.DataFrame, scaling: Scaling, feature: int) -> list[float]:
+    """The standardised edges between one feature's bins.
 
     Bins are as dense as the cube root of the values' density, which minimises the squared rounding
-    error (Panter and Dite, 1951). Quantiles would lump all dear symbols into the top bin. The
-    histogram is bounded by the range of a double; real prices fill a few thousand steps of it.
+    error (Panter and Dite, 1951). Quantiles would lump all dear symbols into the top bin.
     """
-    steps = F.array([F.floor(F.log(name) / _LOG_STEP) for name in FEATURES])
-    counts = examples.select(F.posexplode(steps).alias("feature", "step")).dropna()
-    histogram = counts.groupBy("feature", "step").count().toArrow().to_pandas().sort_values("step")
-    return [
-        _equal_mass_edges(histogram[histogram["feature"] == index], BINS[name])
-        for index, name in enumerate(FEATURES)
-    ]
-
-
-def _equal_mass_edges(histogram: pd.DataFrame, bins: int) -> np.ndarray:
-    if histogram.empty:
-        return np.zeros(1)
-    mass = np.cbrt(histogram["count"].to_numpy()).cumsum()
+    if not scaling.deviations[feature]:
+        return [0.0]
+    occupied, bins = histogram[histogram["feature"] == feature], BINS[FEATURES[feature]]
+    mass = np.cbrt(occupied["count"].to_numpy()).cumsum()
     last_in_bin = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
-    return np.exp((histogram["step"].to_numpy()[last_in_bin] + 1) * _LOG_STEP)
+    edges = (occupied["step"].to_numpy()[last_in_bin] + 1) * _LOG_STEP
+    return np.unique((edges - scaling.means[feature]) / scaling.deviations[feature]).tolist()
 
 
 def _with_bins(rows: DataFrame, scaling: Scaling, edges: Sequence[Sequence[float]]) -> DataFrame:
@@ -167,7 +171,7 @@ def _with_bins(rows: DataFrame, scaling: Scaling, edges: Sequence[Sequence[float
         inputCols=list(SCALED_FEATURES),
         outputCols=_BIN_COLUMNS,
     )
-    return bucketizer.transform(scaling.scale(rows))
+    return bucketizer.transform(scaling.scale(_with_log_features(rows)))
 
 
 def _with_vector(binned: DataFrame) -> DataFrame:

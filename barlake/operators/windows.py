@@ -13,6 +13,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barlake.functions.numeric import finite
+
 # Fetching a lagged block costs about as much as this many steps of a sliding frame.
 _LAG_COST = 2
 
@@ -72,6 +74,7 @@ def with_trailing_means(series: DataFrame, source: str, lengths: Mapping[str, in
     return (
         blocks.withColumns({**earlier, "_run_start": run_start})
         .withColumns({name: mean(n) for name, n in lengths.items()})
+        .withColumns({name: finite(F.col(name)) for name in lengths})
         .drop("_block_0", "_seen", "_before", "_run_start", *earlier)
     )
 
@@ -104,6 +107,7 @@ def with_trailing_deviations(
         series.withColumns({"_block_0": moments, "_seen": F.count(source).over(so_far())})
         .withColumns(earlier)
         .withColumns({name: deviation(n) for name, n in lengths.items()})
+        .withColumns({name: finite(F.col(name)) for name in lengths})
         .drop("_block_0", "_seen", *earlier)
     )
 
