@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -71,11 +72,13 @@ OPTIONS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     options = vars(_build_parser().parse_args(arguments))
-    name, run = options.pop("job"), options.pop("run")
+    name, run, show = options.pop("job"), options.pop("run"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("barlake").setLevel(logging.INFO)
     settings = STREAM_SETTINGS if name in STREAM_JOBS else None
     result = run(spark or build_session(f"barlake {name}", settings), **options)
-    if isinstance(result, DataFrame):
-        result.show(truncate=60)
+    if show and isinstance(result, DataFrame):
+        result.show(show, truncate=60)
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -91,6 +94,7 @@ def _build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(run).parameters.values())[1:]:
             required = option.default is option.empty
             command.add_argument(f"--{option.name}", required=required, **OPTIONS[option.name])
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
     for name, run in BATCH_JOBS.items():
         add(name, run, run.__doc__)

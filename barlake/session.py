@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution merge the partitions of small cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The jobs run many stages that share generated code; the default cache holds 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows the building of plans.

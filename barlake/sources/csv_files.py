@@ -1,5 +1,7 @@
 """Reading and writing CSV files so that text survives unchanged."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,8 @@ from pyspark.sql.types import StructType
 from barlake.sources.schemas import FEEDS
 from barlake.sources.tables import FILES_PER_BATCH
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled rather than escaped by a backslash, and padding belongs to the value.
 _DIALECT = {
     "header": True,
@@ -62,4 +66,5 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Every part file has the header, and no rows still give one file with the header.
     """
     rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
+    logger.info("Wrote %s", path)
     return scan_csv(rows.sparkSession, path, rows.schema)

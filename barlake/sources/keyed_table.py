@@ -1,5 +1,6 @@
 """Upserts on plain Parquet that are safe to interrupt and to repeat."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -12,6 +13,8 @@ from barlake.operators.frames import join_on_keys, latest_per_key
 from barlake.sources.folders import create_marker, list_folder
 from barlake.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
 _DELETED = "is_deleted"
 _VERSION = "table_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -76,6 +79,7 @@ class KeyedTable:
         """
         commits = self._commits()
         if any(commit.batch == batch for commit in commits):
+            logger.info("Skipped the batch %r, which %s has already", batch, self.path)
             return
         content = rows.to(self.schema).withColumn(_DELETED, F.lit(False))
         if deleted is not None and commits:
@@ -87,6 +91,7 @@ class KeyedTable:
         commit = _Commit(len(commits), kind, batch)
         content.write.mode("overwrite").parquet(self._folder(commit))
         self._mark(commit)
+        logger.info("Applied the batch %r to %s as version %d", batch, self.path, commit.version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""

@@ -1,5 +1,6 @@
 """Reading and writing Parquet tables."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -13,6 +14,8 @@ from barlake.functions.numeric import finite
 from barlake.session import run_together
 from barlake.sources.schemas import BAR_KEY, BAR_VALUES, FEEDS, PRICE_COLUMNS, TABLES
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
 
 
@@ -83,6 +86,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
+    logger.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

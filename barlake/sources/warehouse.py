@@ -1,5 +1,6 @@
 """Catalog tables and views in a namespace of their own."""
 
+import logging
 import threading
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructField, TimestampNTZType
 
 from barlake.sources.folders import absolute_path, list_folder
 
+logger = logging.getLogger(__name__)
+
 # The partition column of a clustered table.
 CLUSTER = "key_cluster"
 # The entry in the key column's metadata that holds its number of buckets, or 0 for one per day.
@@ -133,6 +136,7 @@ class Warehouse:
             path=f"{self.location}/{name}",
             partitionOverwriteMode="static",
         )
+        logger.info("Replaced the table %s", self.qualified(name))
 
 
 def _cluster_of(value: Column, key: StructField) -> Column:

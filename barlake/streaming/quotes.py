@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.functions.numeric import percent_change
-from barlake.operators.bars import finite_prices, has_usable_close
+from barlake.operators.bars import finite_prices
 from barlake.operators.frames import latest_per_key, union_all
 from barlake.operators.indicators import Macd, Rsi, with_indicators
 from barlake.operators.series import number_bars, usable_bars
@@ -102,15 +102,14 @@ class IndicatorState(StreamJob):
 
     def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
         """Store one batch of bars and advance or rebuild the state of its symbols."""
-        arrived = usable_bars(bars)
-        self.closes.upsert(str(batch_id), arrived)
         state = self.state.read()
         reached = state.select("symbol", F.col("trade_date").alias("reached"))
-        usable = bars.where(has_usable_close())
-        earliest = usable.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
-        with cached(earliest.join(reached, "symbol")) as known:
-            rows = self._rows_to_process(arrived, state, known)
-            self.state.upsert(str(batch_id), self._advance(rows))
+        with cached(usable_bars(bars)) as arrived:
+            self.closes.upsert(str(batch_id), arrived)
+            earliest = arrived.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
+            with cached(reached.join(earliest, "symbol")) as known:
+                rows = self._rows_to_process(arrived, state, known)
+                self.state.upsert(str(batch_id), self._advance(rows))
 
     def _rows_to_process(self, arrived: DataFrame, state: DataFrame, known: DataFrame) -> DataFrame:
         """All closes of the backfilled symbols; of the others, the stored row and the new bars.

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from barlake.operators.performance import return_histogram, symbol_kpis
 from barlake.queries import (
     activity,
     deliveries,
@@ -16,6 +17,9 @@ from barlake.queries import (
     series,
     signals,
 )
+from barlake.queries.inputs import read_series
+from barlake.session import cached
+from barlake.sources.keyed_table import KeyedTable
 
 # Series queries shuffle twice: by symbol and date to drop copies, then by symbol for all the rest.
 SHUFFLES = {
@@ -59,6 +63,21 @@ def test_shuffle_counts_and_no_joins_or_extra_python(spark, data_dir, explain, q
     assert sum("Python" in name for name in names) == (query is signals.recent_indicators)
 
 
+def test_readers_of_a_cached_series_do_not_shuffle_again(spark, data_dir, explain):
+    with cached(read_series(spark, data_dir)) as shared:
+        for reader in (symbol_kpis, return_histogram):
+            assert "Exchange" not in explain(reader(shared)).partition("InMemoryRelation")[0]
+
+
+def test_a_few_symbols_are_read_from_a_keyed_table_without_a_shuffle(spark, tmp_path, explain):
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS symbol", "id AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["symbol"])
+    table.upsert("all", rows)
+    with cached(rows.where("value < 3").select("symbol").distinct()) as few:
+        above_cache = explain(table.read(only=few)).partition("InMemoryRelation")[0]
+    assert "BroadcastHashJoin LeftSemi" in above_cache
+
+
 def test_series_read_three_columns_and_filter_in_the_scan(spark, data_dir, explain):
     plan = explain(scorecards.kpi_scorecard(spark, data_dir))
     assert "ReadSchema: struct<symbol:string,trade_date:date,close_price:double>" in plan

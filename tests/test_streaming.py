@@ -1,5 +1,7 @@
 """Streaming jobs end with the batch result, whatever the batches, stops and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ class Deployment:
 
     def deliver(self, rows):
         self.deliveries += 1
-        write_rows(f"{self.source}/{self.deliveries}.parquet", self.kind.INPUT, rows)
+        unfinished = Path(write_rows(f"{self.source}/_arriving", self.kind.INPUT, rows))
+        unfinished.rename(f"{self.source}/{self.deliveries}.parquet")
         return self
 
     def run(self):
@@ -104,6 +107,20 @@ def test_a_value_that_leads_no_batch_can_still_win(spark, tmp_path):
     assert rows_of(leader) == [("src_ip", 1, "steady", 6)]
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    landing = Deployment(spark, HourlyTraffic, tmp_path)
+    row = (1, 7, "sign_in", "ok", "2026-03-01 10:00:00")
+    job = HourlyTraffic(spark, str(landing.output))
+    (query,) = job.start(job.follow(landing.deliver([row]).source), interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.deliver([row, row])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [("2026-03-01 10", 3)]
+
+
 def test_negative_amounts_are_quarantined_once(spark, tmp_path):
     job = Deployment(spark, PaymentSummary, tmp_path)
     job.deliver([(1, -5.0, "Wire", None), (2, 5.0, "Wire", None)]).run()
