@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# Settings that can't change once a session exists.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets adaptive execution merge the partitions of small cached results too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The jobs run many stages that share generated code; the default cache holds 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that apply unless the caller or the cluster has its own.
+TUNING_DEFAULTS = {
+    # Lets adaptive execution merge the partitions of small cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Windows and parsing do much work per byte, so even a few megabytes should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 # Streaming state grows with the number of addresses and symbols, so it is kept off the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,12 +39,18 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     app_name: str = "barlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with adaptive execution on.
+    """Return a session tuned for these jobs.
 
-    Results depend on no setting, the session time zone included, so any other session will do.
+    Any other session gives the same results, whatever its time zone. Leave adaptive execution on,
+    as it is by default: it is what splits hot partitions.
     """
-    options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in TUNING_DEFAULTS.items():
+        if name not in options and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
