@@ -1,8 +1,6 @@
-"""Market tables kept current as bars arrive, in any order.
+"""Market tables kept current as bars arrive, in any order."""
 
-A backfilled bar changes every later average of its symbol, so the jobs that need whole series keep
-the closes in a stored table rather than in per-key state, and reuse the batch operators on it.
-"""
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +10,16 @@ from barlake.functions.numeric import percent_change
 from barlake.operators.bars import finite_prices
 from barlake.operators.frames import latest_per_key, union_all
 from barlake.operators.indicators import Macd, Rsi, with_indicators
-from barlake.operators.series import number_bars, usable_bars
+from barlake.operators.series import number_bars, usable_bars, with_position_from_end
 from barlake.operators.signals import cross_events, with_crosses
 from barlake.operators.windows import next_value, so_far
 from barlake.session import cached
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.schemas import BAR_KEY, BAR_VALUES, TABLES, UPDATE_ORDER
+from barlake.sources.tables import no_rows
 from barlake.streaming.job import StreamJob, upsert_changed_groups
 
-_CLOSES = "symbol string, trade_date date, close_price double"
+_BAR_KEY_TYPES = "symbol string, trade_date date"
 
 
 class LatestBar(StreamJob):
@@ -40,104 +39,126 @@ class LatestBar(StreamJob):
         return self.table.read().select(*BAR_KEY, *BAR_VALUES, *UPDATE_ORDER)
 
 
-class CrossAlerts(StreamJob):
-    """Golden and death crosses, from a stream of raw bars.
+class SeriesJob(StreamJob):
+    """A job whose results depend on each symbol's whole series, fed by a stream of raw bars.
 
-    Each batch recomputes the symbols it touches. It stores the alerts that are new and withdraws
-    those that a backfilled bar has made wrong.
+    ``state`` has a row per symbol that sums up its series until ``trade_date``, so later bars cost
+    only their own work. A backfilled bar changes everything after it; its symbol alone is then
+    recomputed from ``closes``. That history is a table because it is too large for streaming state.
     """
 
     INPUT = "price_bars"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, state_columns: str):
         super().__init__(spark, output)
-        schema = "symbol string, trade_date date, direction int, close_price double"
-        self.closes = KeyedTable(spark, f"{output}/closes", _CLOSES, BAR_KEY)
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, BAR_KEY)
+        closes = f"{_BAR_KEY_TYPES}, close_price double"
+        state = f"{_BAR_KEY_TYPES}, {state_columns}"
+        self.closes = KeyedTable(spark, f"{output}/closes", closes, BAR_KEY)
+        self.state = KeyedTable(spark, f"{output}/state", state, ["symbol"])
+
+    @abstractmethod
+    def resume(self, state: DataFrame) -> DataFrame:
+        """The rows that stand in for the earlier bars of the symbols in ``state``."""
+
+    @abstractmethod
+    def store(self, batch: str, series: DataFrame, backfilled: DataFrame) -> None:
+        """Store what follows from the resumed or rebuilt series, and last of all the new state."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": stream.writeStream.foreachBatch(self.apply_batch)}
+        return {"series": stream.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
+        """Store one batch of bars and advance or rebuild its symbols."""
+        batch, state = str(batch_id), self.state.read()
+        if self.state.has_applied(batch):
+            return
+        reached = state.select("symbol", F.col("trade_date").alias("reached"))
+        with cached(usable_bars(bars)) as arrived:
+            self.closes.upsert(batch, arrived)
+            earliest = arrived.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
+            with cached(reached.join(earliest, "symbol")) as known:
+                self._process(batch, arrived, state, known)
+
+    def _process(self, batch: str, arrived: DataFrame, state: DataFrame, known: DataFrame) -> None:
+        """Put the series together; ``known`` holds the batch's symbols that have a state."""
+        in_order = F.col("earliest") >= F.col("reached")
+        is_new = F.col("reached").isNull() | (in_order & (F.col("trade_date") > F.col("reached")))
+        backfilled = known.where(~in_order).select("symbol")
+        if backfilled.isEmpty():
+            # Told that it is empty, the optimizer drops the scan of the history.
+            backfilled = no_rows(self.spark, backfilled.schema)
+        parts = [
+            self.resume(state.join(known.where(in_order), "symbol", "left_semi")),
+            arrived.join(known, "symbol", "left").where(is_new).select(arrived.columns),
+            self.closes.read(only=backfilled),
+        ]
+        self.store(batch, number_bars(union_all(parts)), backfilled)
+
+
+class CrossAlerts(SeriesJob):
+    """Golden and death crosses, raised as bars arrive and withdrawn if a backfill undoes them.
+
+    A symbol's state is its last 200 closes: enough for both averages, one too few to cross again.
+    """
+
+    FAST, SLOW = 50, 200
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output, "tail array<struct<trade_date date, close_price double>>")
+        schema = f"{_BAR_KEY_TYPES}, direction int, close_price double"
+        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, BAR_KEY)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
-        """Store one batch of bars and bring the alerts of its symbols up to date."""
-        self.closes.upsert(str(batch_id), usable_bars(bars))
-        with cached(bars.select("symbol").distinct()) as touched:
-            crosses = cross_events(with_crosses(number_bars(self.closes.read(only=touched))))
-            stored = self.alerts.read(only=touched)
-            alerted = stored.select(*BAR_KEY, F.col("direction").alias("alerted"))
-            direction = F.col("direction")
-            compared = crosses.join(alerted, list(BAR_KEY), "full")
-            with cached(compared.where(~direction.eqNullSafe(F.col("alerted")))) as changed:
-                raised = changed.where(direction.isNotNull())
-                self.alerts.upsert(str(batch_id), raised, deleted=changed.where(direction.isNull()))
-
-
-class IndicatorState(StreamJob):
-    """Each symbol's current RSI, MACD and drawdown, from a stream of raw bars.
-
-    A symbol's stored row holds the averages behind its indicators, so bars that follow it cost only
-    their own work. Only a symbol that receives an earlier bar is recomputed from all its closes.
+    def resume(self, state: DataFrame) -> DataFrame:
+        return state.select("symbol", F.inline("tail"))
+
+    def store(self, batch: str, series: DataFrame, backfilled: DataFrame) -> None:
+        crossed = with_position_from_end(with_crosses(series, self.FAST, self.SLOW))
+        in_tail = F.col("from_end") <= self.SLOW
+        needed = crossed.where(in_tail | (F.col("direction") != 0))
+        with cached(needed.select(*BAR_KEY, "close_price", "direction", "from_end")) as bars:
+            crosses = cross_events(bars)
+            undone = self.alerts.read(only=backfilled).join(crosses, list(BAR_KEY), "left_anti")
+            self.alerts.upsert(batch, crosses, deleted=undone)
+            tail = F.collect_list(F.struct("trade_date", "close_price")).alias("tail")
+            last_date = F.max("trade_date").alias("trade_date")
+            self.state.upsert(batch, bars.where(in_tail).groupBy("symbol").agg(last_date, tail))
+
+
+class IndicatorState(SeriesJob):
+    """Each symbol's current RSI, MACD and drawdown, kept up to date as bars arrive.
+
+    A symbol's state is its last bar with its bar count, its peak and the indicators' averages.
     """
 
-    INPUT = "price_bars"
     INDICATORS = (Rsi(), Macd())
     RESULTS = ("close_price", "rsi", "macd", "macd_signal", "drawdown")
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
         averages = [each.name for indicator in self.INDICATORS for each in indicator.smoothings()]
         numbers = ", ".join(f"{name} double" for name in (*self.RESULTS, "peak", *averages))
-        schema = f"symbol string, trade_date date, n_bars long, {numbers}"
-        self.closes = KeyedTable(spark, f"{output}/closes", _CLOSES, BAR_KEY)
-        self.state = KeyedTable(spark, f"{output}/indicators", schema, ["symbol"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"indicators": stream.writeStream.foreachBatch(self.apply_batch)}
+        super().__init__(spark, output, f"n_bars long, {numbers}")
 
     def read(self) -> DataFrame:
         return self.state.read().select(*BAR_KEY, "n_bars", *self.RESULTS)
 
-    def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
-        """Store one batch of bars and advance or rebuild the state of its symbols."""
-        state = self.state.read()
-        reached = state.select("symbol", F.col("trade_date").alias("reached"))
-        with cached(usable_bars(bars)) as arrived:
-            self.closes.upsert(str(batch_id), arrived)
-            earliest = arrived.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
-            with cached(reached.join(earliest, "symbol")) as known:
-                rows = self._rows_to_process(arrived, state, known)
-                self.state.upsert(str(batch_id), self._advance(rows))
-
-    def _rows_to_process(self, arrived: DataFrame, state: DataFrame, known: DataFrame) -> DataFrame:
-        """All closes of the backfilled symbols; of the others, the stored row and the new bars.
-
-        ``known`` has the batch's symbols that were seen before, with their ``earliest`` new date
-        and the date that their state has ``reached``.
-        """
-        in_order = F.col("earliest") >= F.col("reached")
-        is_new = F.col("reached").isNull() | (in_order & (F.col("trade_date") > F.col("reached")))
-        parts = [
-            state.join(known.where(in_order), "symbol", "left_semi"),
-            arrived.join(known, "symbol", "left").where(is_new).select(arrived.columns),
-        ]
-        backfilled = known.where(~in_order).select("symbol")
-        if not backfilled.isEmpty():
-            parts.append(self.closes.read(only=backfilled))
-        return union_all(parts)
+    def resume(self, state: DataFrame) -> DataFrame:
+        return state
 
-    def _advance(self, rows: DataFrame) -> DataFrame:
-        """Each symbol's last row, counting and smoothing on from its stored row if it has one."""
+    def store(self, batch: str, series: DataFrame, backfilled: DataFrame) -> None:
         skipped = F.zeroifnull(F.first("n_bars").over(so_far()) - 1)
-        series = number_bars(rows).withColumns(
+        continued = series.withColumns(
             {
                 "bar_no": F.col("bar_no") + skipped,
                 "peak": F.max(F.greatest("peak", "close_price")).over(so_far()),
                 "is_last": next_value("trade_date").isNull(),
             }
         )
-        drawdown = percent_change(F.col("close_price"), F.col("peak"))
-        latest = with_indicators(series, *self.INDICATORS).where("is_last")
-        return latest.withColumns({"n_bars": F.col("bar_no"), "drawdown": drawdown})
+        totals = {
+            "n_bars": F.col("bar_no"),
+            "drawdown": percent_change(F.col("close_price"), F.col("peak")),
+        }
+        latest = with_indicators(continued, *self.INDICATORS).where("is_last")
+        self.state.upsert(batch, latest.withColumns(totals))

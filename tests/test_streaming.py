@@ -1,18 +1,20 @@
 """Streaming jobs end with the batch result, whatever the batches, stops and replays."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators.signals import with_crosses
 from barlake.queries import streams
 from barlake.sources.tables import table_path
 from barlake.streaming.ingest import CsvIngest, LandedCsvIngest, NetworkValidation
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
-from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar
-from tests.compare import assert_matches_sql, rows_of
+from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar, SeriesJob
+from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.interrupts import stop_before_commit
-from tests.made_up import awkward_tables, bar_rows, random_walk, write_rows
+from tests.made_up import awkward_tables, bar_rows, random_walk, series_of, write_rows
 
 EXPECTED = {
     CsvIngest: streams.STREAM_CSV_INGEST_SQL,
@@ -63,8 +65,7 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, kind):
     job.assert_current(job.deliver(rows[0::3]).run())
     job.deliver(rows[1::3])
     if kind is not NetworkValidation:
-        last_table = {CrossAlerts: "alerts", IndicatorState: "indicators"}.get(kind, "")
-        with stop_before_commit(last_table):
+        with stop_before_commit("state" if issubclass(kind, SeriesJob) else ""):
             job.run()
     job.run()
     job.forget_last_commit()
@@ -87,15 +88,19 @@ def test_indicators_resume_through_their_warm_up(spark, tmp_path):
         job.assert_current(job.deliver(bars[start:end]).run())
 
 
-def test_bars_in_order_never_reread_the_history(spark, tmp_path):
-    bars = bar_rows("A", random_walk(60, seed=3))
-    job = Deployment(spark, IndicatorState, tmp_path)
-    job.deliver(bars[:50]).run()
-    history = list(job.output.glob("closes/*/*.parquet"))
-    assert history
-    for part in history:
-        part.write_text("made unreadable for this test")
-    job.assert_current(job.deliver(bars[50:]).run())
+@pytest.mark.parametrize("kind", [CrossAlerts, IndicatorState])
+def test_bars_in_order_never_reread_the_history(spark, tmp_path, kind):
+    closes = random_walk(600, seed=1)
+    crossed = with_crosses(series_of(spark, closes)).where("direction <> 0")
+    first, second, *_ = column_of(crossed, "bar_no")
+    bars, job = bar_rows("A", closes), Deployment(spark, kind, tmp_path)
+    # One cross is the first bar of a batch, and the next is the last bar of that batch.
+    for start, end in pairwise((0, 150, first - 1, second, len(bars))):
+        job.assert_current(job.deliver(bars[start:end]).run())
+        history = list(job.output.glob("closes/*/*.parquet"))
+        assert history
+        for part in history:
+            part.write_text("made unreadable for this test")
 
 
 def test_a_value_that_leads_no_batch_can_still_win(spark, tmp_path):
