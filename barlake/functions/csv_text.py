@@ -1,7 +1,7 @@
 """Taking apart CSV text that is held in a column.
 
-``from_csv`` needs the number of fields in advance and accepts numbers such as ``NaN`` or ``1d``.
-Delivered files need neither assumption, so they are split with regular expressions instead.
+``from_csv`` doesn't fit delivered files: it needs the number of fields in advance, and it accepts
+numbers such as ``NaN`` or ``1d``. These functions use regular expressions instead.
 """
 
 from pyspark.sql import Column
