@@ -9,6 +9,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     filesystem, folder = hadoop_path(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.frames import join_on_keys, latest_per_key
-from barlake.sources.folders import create_marker, list_folder
+from barlake.sources.folders import create_marker, exists, list_folder
 from barlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
@@ -25,6 +25,15 @@ class _Commit(NamedTuple):
     kind: str
     batch: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.version}-{self.kind}-{quote(self.batch, safe='')}"
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Commit":
+        version, kind, batch = marker.split("-", 2)
+        return cls(int(version), kind, unquote(batch))
+
 
 class KeyedTable:
     """A table with one row per key, changed by named batches. Keys may be null.
@@ -50,6 +59,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._known: list[_Commit] = []
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of this name is part of the table."""
@@ -89,15 +99,15 @@ class KeyedTable:
         if not commits or len(_since_snapshot(commits)) > self.compact_after:
             kind, content = _SNAPSHOT, self._overlay(self.read(), content)
         commit = _Commit(len(commits), kind, batch)
-        content.write.mode("overwrite").parquet(self._folder(commit))
-        self._mark(commit)
+        content.write.mode("overwrite").parquet(self._folder(commit.version))
+        create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
+        self._known = [*commits, commit]
         logger.info("Applied the batch %r to %s as version %d", batch, self.path, commit.version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         commits = self._commits()
-        live = _since_snapshot(commits)
-        return [self._folder(commit) for commit in commits[: len(commits) - len(live)]]
+        return [self._folder(n) for n in range(len(commits) - len(_since_snapshot(commits)))]
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_on_keys(stored, changes, self.keys, "left_anti")
@@ -107,19 +117,19 @@ class KeyedTable:
     def _scan(self, commits: list[_Commit], only: DataFrame | None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, commits))
+        rows = reader.parquet(*(self._folder(commit.version) for commit in commits))
         return rows if only is None else join_on_keys(rows, only, only.columns, "left_semi")
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{_VERSION}={commit.version}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}={version}"
 
     def _commits(self) -> list[_Commit]:
-        names = (name.split("-", 2) for name in list_folder(self.spark, f"{self.path}/_commits"))
-        return sorted(_Commit(int(version), kind, unquote(batch)) for version, kind, batch in names)
-
-    def _mark(self, commit: _Commit) -> None:
-        name = f"{commit.version}-{commit.kind}-{quote(commit.batch, safe='')}"
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
+        """All commits in order. Markers are listed again only if the last folder has changed."""
+        last, following = self._folder(len(self._known) - 1), self._folder(len(self._known))
+        if exists(self.spark, following) or not exists(self.spark, last):
+            markers = list_folder(self.spark, f"{self.path}/_commits")
+            self._known = sorted(map(_Commit.from_marker, markers))
+        return self._known
 
 
 def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:

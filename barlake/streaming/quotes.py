@@ -20,6 +20,8 @@ from barlake.sources.tables import no_rows
 from barlake.streaming.job import StreamJob, upsert_changed_groups
 
 _BAR_KEY_TYPES = "symbol string, trade_date date"
+# The history of closes is large and seldom read, so it is rewritten only after this many batches.
+_HISTORY_COMPACTION = 1000
 
 
 class LatestBar(StreamJob):
@@ -53,7 +55,7 @@ class SeriesJob(StreamJob):
         super().__init__(spark, output)
         closes = f"{_BAR_KEY_TYPES}, close_price double"
         state = f"{_BAR_KEY_TYPES}, {state_columns}"
-        self.closes = KeyedTable(spark, f"{output}/closes", closes, BAR_KEY)
+        self.closes = KeyedTable(spark, f"{output}/closes", closes, BAR_KEY, _HISTORY_COMPACTION)
         self.state = KeyedTable(spark, f"{output}/state", state, ["symbol"])
 
     @abstractmethod

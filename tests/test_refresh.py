@@ -14,7 +14,8 @@ from tests.made_up import bar_rows, frame, random_walk, trading_day
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     schema = "key string, value long"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
-    assert table.read().isEmpty()
+    reader = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    assert reader.read().isEmpty()
     chance, expected = random.Random(1), {}
     for step in range(8):
         gone, *changed = chance.sample([None, "", "a", "b", "c", "d"], 3)
@@ -22,7 +23,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
         table.upsert(f"a/b-c: {step}", rows, deleted=frame(spark, "key string", [(gone,)]))
         expected = {key: value for key, value in expected.items() if key != gone}
         expected |= dict.fromkeys(changed, step)
-        stored = rows_of(table.read())
+        stored = rows_of(reader.read())
         assert (len(stored), dict(stored)) == (len(expected), expected)
     assert table.has_applied("a/b-c: 0")
     assert len(table.superseded_folders()) == 6
