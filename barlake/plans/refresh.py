@@ -77,6 +77,8 @@ class DerivedBars:
         Other symbols are neither recomputed nor rewritten. A bar that lost its close is removed.
         """
         self.quotes.apply(batch, updates)
+        if self.table.has_applied(batch):
+            return
         first_change = F.min("trade_date").alias("changed_from")
         affected = F.col("trade_date") >= F.col("changed_from")
         with cached(updates.groupBy("symbol").agg(first_change)) as changes:

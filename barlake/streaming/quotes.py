@@ -162,5 +162,5 @@ class IndicatorState(SeriesJob):
             "n_bars": F.col("bar_no"),
             "drawdown": percent_change(F.col("close_price"), F.col("peak")),
         }
-        latest = with_indicators(continued, *self.INDICATORS).where("is_last")
+        latest = with_indicators(continued, *self.INDICATORS, resume=True).where("is_last")
         self.state.upsert(batch, latest.withColumns(totals))

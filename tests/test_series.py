@@ -108,6 +108,14 @@ def test_recursive_indicators_match_plain_loops_across_arrow_batches(spark):
     assert result["atr"] == pytest.approx([0] * 5 + average_ranges)
 
 
+def test_an_indicator_can_be_added_again_with_another_length(spark):
+    bars = series_of(spark, random_walk(60, seed=7))
+    short = with_indicators(bars, Rsi(5)).withColumnRenamed("rsi", "rsi_5")
+    assert_same_rows(with_indicators(short, Rsi(21)).drop("rsi_5"), with_indicators(bars, Rsi(21)))
+    with pytest.raises(ValueError, match="name of its own"):
+        with_indicators(bars, Rsi(5), Rsi(21))
+
+
 def test_a_later_filter_does_not_shorten_the_smoothed_history(spark):
     smoothed_bars = with_indicators(series_of(spark, random_walk(80, seed=3)), Rsi())
     recent = smoothed_bars.where(F.col("trade_date") >= trading_day(60))
