@@ -1,11 +1,14 @@
 """Working on Arrow batches of texts as flat NumPy arrays, inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 1024
 
@@ -34,10 +37,24 @@ def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - step * offsets[:-1], counts) + np.arange(0, step * offsets[-1], step)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], fields: str
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches both ways."""
+    schema = arrow_schema(fields)
+    return rows.mapInArrow(lambda batches: batches_of(function(rows_of(batches)), schema), fields)
+
+
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow form of a list of Spark fields."""
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of some batches, as tuples."""
     for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_BATCH)))
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

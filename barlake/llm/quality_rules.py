@@ -1,8 +1,8 @@
 """Quality rules: plain text statistics, and how much a text resembles trusted text.
 
-Resemblance is the log-likelihood ratio of a text's hashed words and word pairs under two
-multinomials, one of trusted documents and one of the whole corpus (Xie et al., 2023). It is all
-built-in expressions. The only shuffle holds one row per bucket and task.
+Resemblance is the log-likelihood ratio of a text's hashed words, word pairs and word endings under
+two multinomials, one of trusted documents and one of the whole corpus (after Xie et al., 2023). It
+is all built-in expressions. The only shuffle of the corpus holds one row per bucket and task.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from barlake.llm.documents import WORD, sample_by_id, spare_names, text_or_empty
 SYMBOL = "[#*$%&|<>]"
 # Weights are whole thousandths, so that sums and verdicts are exact on every machine.
 _WEIGHT_UNITS = 1000
+_NGRAMS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class LikelihoodRatio:
         trusted: DataFrame,
         max_trusted: int = 50_000,
         n_buckets: int = 1 << 15,
-        smoothing: float = 1.0,
+        smoothing: float = 10.0,
     ) -> "LikelihoodRatio":
         """Count the n-grams of all ``docs`` and, in the same pass, of those named in ``trusted``.
 
@@ -63,7 +64,7 @@ class LikelihoodRatio:
             return sum((table[bucket] for bucket in _buckets(pair, len(self.weights))), total)
 
         total = F.aggregate(_pairs(text_words), F.lit(0).cast("long"), add)
-        return total / _WEIGHT_UNITS / F.greatest(2 * F.size(text_words), F.lit(1))
+        return total / _WEIGHT_UNITS / F.greatest(_NGRAMS_PER_WORD * F.size(text_words), F.lit(1))
 
 
 def apply_quality_rules(
@@ -71,7 +72,7 @@ def apply_quality_rules(
     model: LikelihoodRatio,
     min_words: int = 50,
     max_repeated_percent: int = 50,
-    min_log_ratio: float = -0.2,
+    min_log_ratio: float = -0.4,
 ) -> DataFrame:
     """Add each text's statistics, its ``log_ratio`` per n-gram and the verdict ``kept``.
 
@@ -117,8 +118,10 @@ def _pairs(text_words: Column) -> Column:
 
 
 def _buckets(pair: Column, n_buckets: int) -> list[Column]:
-    hashes = F.xxhash64(pair["word"]), F.xxhash64(pair["word"], pair["following"], F.lit(2))
-    return [F.pmod(value, F.lit(n_buckets)).cast("int") for value in hashes]
+    """The buckets of a word, of it and the next, and of its last two characters."""
+    word = pair["word"]
+    ngrams = [word], [word, pair["following"], F.lit(2)], [F.substring(word, -2, 2), F.lit(3)]
+    return [F.pmod(F.xxhash64(*ngram), F.lit(n_buckets)).cast("int") for ngram in ngrams]
 
 
 def _sorted_windows(text_words: Column) -> Column:

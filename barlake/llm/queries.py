@@ -1,13 +1,19 @@
 """Named queries that apply each corpus operator to the whole ``documents`` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.compression_quality import CompressionClassifier
 from barlake.llm.documents import KEY, in_fold, read_documents
 from barlake.llm.exact_dedup import HashIndex
+from barlake.llm.fuzzy_passages import PassageFinder
+from barlake.llm.jaccard_join import JaccardJoin
 from barlake.llm.language_mixture import LanguageModel
 from barlake.llm.length_buckets import plan_batches
+from barlake.llm.maximal_repeats import find_repeats, remove_repeats
+from barlake.llm.pii import SpanClassifier
+from barlake.llm.pii_candidates import KINDS
+from barlake.llm.pii_examples import built_in_examples
 from barlake.llm.quality_rules import LikelihoodRatio, apply_quality_rules
 from barlake.llm.source_mixing import plan_mix
 from barlake.llm.tokens import Tokenizer
@@ -21,6 +27,26 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    found = SpanClassifier.fit(built_in_examples(spark)).find(read_documents(spark, sf_dir))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def n_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(n_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one that stays."""
     return HashIndex.build(read_documents(spark, sf_dir)).groups().drop(*KEY)
@@ -46,12 +72,35 @@ def language_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every string of 100 bytes stays only where it first occurs."""
+    docs = read_documents(spark, sf_dir)
+    return remove_repeats(docs, find_repeats(docs, min_bytes=100)).select(
+        *("doc_id", "n_bytes"),
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mix of one and a half times the corpus, whose sources weigh 3, 1, 2, 3, 1, 2, ..."""
     plan = plan_mix(read_documents(spark, sf_dir), weights=(3, 1, 2), scale=1.5, max_copies=2)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def copied_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that nearly repeat an earlier one."""
+    cut = PassageFinder().remove_passages(read_documents(spark, sf_dir))
+    return cut.withColumn("source_ids", F.sort_array(F.array_distinct("passages.source_id")))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: four-word shingles, a similarity of 0.85 or more."""
+    join = JaccardJoin.build(read_documents(spark, sf_dir), shingle_words=4, threshold=0.85)
+    return join.components().drop(*KEY)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it resembles those labelled good."""
     docs = read_documents(spark, sf_dir)
