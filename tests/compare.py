@@ -7,20 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barlake.sources.schemas import TABLES
-from barlake.sources.tables import table_path
-
 TOLERANCE = 1e-9
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the raw tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in (*TABLES, "watchlist_quotes"):
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
