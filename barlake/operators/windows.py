@@ -1,13 +1,13 @@
 """Windows over a symbol's bars, and trailing statistics that stay cheap on long windows.
 
 Spark recomputes a sliding frame from scratch for every row, so a 200-bar mean costs 200 steps per
-bar. Here only a short block slides, and a long window is put together from lagged blocks. Unlike
-differences of running sums, this subtracts nothing: a wild price affects only the windows it is in.
+bar. Here only a short block slides, and a long window is put together from lagged blocks and a
+short frame for the bars left over. Unlike differences of running sums, this subtracts nothing: a
+wild price affects only the windows it is in.
 
 Windows count bars, not days. The input column may be null only at the start of a series.
 """
 
-import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,8 @@ from barlake.functions.numeric import finite
 
 # Fetching a lagged block costs about as much as this many steps of a sliding frame.
 _LAG_COST = 2
+# A further frame costs about this many steps before it has summed anything.
+_FRAME_COST = 4
 
 
 def whole_series() -> WindowSpec:
@@ -57,8 +59,10 @@ def with_trailing_means(series: DataFrame, source: str, lengths: Mapping[str, in
     """
     size = _block_size(lengths.values())
     value, seen = F.col(source), F.col("_seen")
+    rests = {name: F.sum(value).over(bars) for name, bars in _leftovers(size, lengths).items()}
     blocks = series.withColumns(
         {
+            **rests,
             "_block_0": F.sum(value).over(last_bars(size)),
             "_seen": F.count(value).over(so_far()),
             "_before": previous_value(value),
@@ -69,13 +73,13 @@ def with_trailing_means(series: DataFrame, source: str, lengths: Mapping[str, in
 
     def mean(n: int) -> Column:
         is_flat = seen - F.col("_run_start") >= n - 1
-        return F.when(is_flat, value).when(seen >= n, sum(_blocks(n // size)) / n)
+        return F.when(is_flat, value).when(seen >= n, sum(part for part, _ in _parts(n, size)) / n)
 
     return (
         blocks.withColumns({**earlier, "_run_start": run_start})
         .withColumns({name: mean(n) for name, n in lengths.items()})
         .withColumns({name: finite(F.col(name)) for name in lengths})
-        .drop("_block_0", "_seen", "_before", "_run_start", *earlier)
+        .drop("_block_0", "_seen", "_before", "_run_start", *earlier, *rests)
     )
 
 
@@ -88,35 +92,40 @@ def with_trailing_deviations(
     means (Chan, Golub and LeVeque, 1983). Results are null until the window is full.
     """
     size = _block_size(lengths.values())
-    moments = F.struct(
-        F.avg(source).over(last_bars(size)).alias("mean"),
-        F.var_pop(source).over(last_bars(size)).alias("variance"),
-    )
     earlier = _earlier_blocks(size, max(lengths.values()))
 
+    def moments(bars: WindowSpec) -> Column:
+        mean, variance = F.avg(source).over(bars), F.var_pop(source).over(bars)
+        return F.struct(mean.alias("mean"), variance.alias("variance"))
+
     def deviation(n: int) -> Column:
-        blocks = _blocks(n // size)
-        offsets = [block["mean"] - blocks[0]["mean"] for block in blocks]
-        centre = sum(offsets) / len(blocks)
-        between = sum(offset * offset for offset in offsets) / len(blocks) - centre * centre
-        within = sum(block["variance"] for block in blocks) / len(blocks)
+        parts = _parts(n, size)
+        offsets = [(part["mean"] - parts[0][0]["mean"], bars) for part, bars in parts]
+        centre = sum(bars * offset for offset, bars in offsets) / n
+        between = sum(bars * offset * offset for offset, bars in offsets) / n - centre * centre
+        within = sum(bars * part["variance"] for part, bars in parts) / n
         variance = F.try_divide((within + between) * n, F.lit(n - 1 if sample else n))
         return F.when(F.col("_seen") >= n, F.sqrt(variance))
 
+    frames = {"_block_0": last_bars(size), **_leftovers(size, lengths)}
+    framed = {name: moments(bars) for name, bars in frames.items()}
     return (
-        series.withColumns({"_block_0": moments, "_seen": F.count(source).over(so_far())})
+        series.withColumns({**framed, "_seen": F.count(source).over(so_far())})
         .withColumns(earlier)
         .withColumns({name: deviation(n) for name, n in lengths.items()})
         .withColumns({name: finite(F.col(name)) for name in lengths})
-        .drop("_block_0", "_seen", *earlier)
+        .drop("_seen", *framed, *earlier)
     )
 
 
 def _block_size(lengths: Collection[int]) -> int:
-    """The common divisor of the window lengths that needs the least work per bar."""
-    common = math.gcd(*lengths)
-    divisors = (size for size in range(1, common + 1) if common % size == 0)
-    return min(divisors, key=lambda size: size + _LAG_COST * max(lengths) / size)
+    """The size with the least work per bar; it lies near the root of the longest window."""
+
+    def work(size: int) -> int:
+        leftovers = sum(_FRAME_COST + n % size for n in set(lengths) if n % size)
+        return size + _LAG_COST * (max(lengths) // size) + leftovers
+
+    return min(range(1, max(lengths) + 1), key=work)
 
 
 def _earlier_blocks(size: int, length: int) -> dict[str, Column]:
@@ -126,5 +135,13 @@ def _earlier_blocks(size: int, length: int) -> dict[str, Column]:
     }
 
 
-def _blocks(count: int) -> list[Column]:
-    return [F.col(f"_block_{index}") for index in range(count)]
+def _leftovers(size: int, lengths: Mapping[str, int]) -> dict[str, WindowSpec]:
+    """The oldest bars of each window that whole blocks don't fill."""
+    uneven = (n for n in lengths.values() if n % size)
+    return {f"_rest_{n}": by_date().rowsBetween(1 - n, n % size - n) for n in uneven}
+
+
+def _parts(n: int, size: int) -> list[tuple[Column, int]]:
+    """The columns that make up a window, each with its number of bars."""
+    blocks = [(F.col(f"_block_{index}"), size) for index in range(n // size)]
+    return [*blocks, (F.col(f"_rest_{n}"), n % size)] if n % size else blocks

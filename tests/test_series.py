@@ -29,7 +29,7 @@ def test_returns_averages_and_drawdown_by_hand(spark):
     assert column_of(derived, "sma_3") == [None, None, 103, 110]
 
 
-@pytest.mark.parametrize("lengths", [(2, 3), (20, 50, 200), (30, 90), (53,), (100,)])
+@pytest.mark.parametrize("lengths", [(2, 3), (20, 50, 200), (21, 50, 200), (30, 90), (53,), (100,)])
 def test_a_wild_price_affects_only_the_windows_it_is_in(spark, lengths):
     closes = random_walk(450, seed=1)
     closes[120] = 1e30
