@@ -77,26 +77,31 @@ def top_ports_per_source(network: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_per_group(shares, "src_ip", "nb", "port", k)
 
 
-def keep_top_keys(network: DataFrame, k: int = HEATMAP_SIZE) -> DataFrame:
-    """The connections from the ``k`` busiest addresses to the ``k`` busiest ports.
+def top_marginals(pairs: DataFrame, key: str, k: int = TOP_K, name: str = "nb") -> DataFrame:
+    """The ``k`` addresses or ports with the most connections, from ``ip_port_counts``."""
+    return top_rows(pairs.groupBy(key).agg(F.sum("nb").alias(name)), name, key, k)
+
+
+def keep_top_keys(pairs: DataFrame, k: int = HEATMAP_SIZE) -> DataFrame:
+    """The pair counts of the ``k`` busiest addresses with the ``k`` busiest ports.
 
     The two are picked independently, by the counts added as ``ip_total`` and ``port_total``. Only
-    the picks are broadcast, ``k`` rows each, and the connections are not shuffled.
+    the picks are broadcast, ``k`` rows each. ``pairs`` is read three times, so pass it stored.
     """
-    addresses = most_frequent(network.dropna(subset="src_ip"), "src_ip", k, name="ip_total")
-    ports = most_frequent(network, "port", k, name="port_total")
-    from_top = network.join(F.broadcast(addresses.drop("place")), "src_ip")
+    addresses = top_marginals(pairs.dropna(subset="src_ip"), "src_ip", k, "ip_total")
+    ports = top_marginals(pairs, "port", k, "port_total")
+    from_top = pairs.join(F.broadcast(addresses.drop("place")), "src_ip")
     return from_top.join(F.broadcast(ports.drop("place")), "port")
 
 
-def ip_port_heatmap(network: DataFrame, k: int = HEATMAP_SIZE) -> DataFrame:
+def ip_port_heatmap(pairs: DataFrame, k: int = HEATMAP_SIZE) -> DataFrame:
     """The cells of the busiest addresses by the busiest ports, with 0 where they never meet.
 
-    A pick that meets no pick of the other kind is left out, so there may be fewer than ``k * k``.
+    Takes stored ``ip_port_counts``. A pick that meets no pick of the other kind is left out, so
+    there may be fewer than ``k * k``.
     """
-    pairs = count_by(keep_top_keys(network, k), "src_ip", "ip_total", "port", "port_total")
     cell = F.struct("src_ip", "port")
-    matrix = pairs.agg(
+    matrix = keep_top_keys(pairs, k).agg(
         F.collect_set(F.struct("src_ip", "ip_total")).alias("addresses"),
         F.collect_set(F.struct("port", "port_total")).alias("ports"),
         F.map_from_entries(F.collect_list(F.struct(cell, "nb"))).alias("counts"),

@@ -10,6 +10,7 @@ from barlake.operators.frames import stack
 from barlake.operators.profiling import null_counts
 from barlake.plans.datalake import kpi_tables
 from barlake.session import run_together
+from barlake.sources.scratch import materialize
 from barlake.sources.tables import publish, publish_all, read_feeds
 
 
@@ -31,9 +32,14 @@ def run_dashboard(spark: SparkSession, source: str, output: str) -> DataFrame:
     nulls = {
         tab: null_counts(rows).select("column_name", "n_nulls") for tab, rows in inspected.items()
     }
+    pairs = store_pair_counts(clean["network_log"])
+    network_kpis = {
+        "kpi_top_ip": activity.top_marginals(pairs, "src_ip"),
+        "kpi_top_ports": activity.top_marginals(pairs, "port"),
+    }
     steps = [
-        partial(publish_heatmap, clean["network_log"], output),
-        partial(publish_all, spark, kpi_tables(clean) | nulls, output),
+        partial(publish_heatmap, pairs, output),
+        partial(publish_all, spark, kpi_tables(clean) | network_kpis | nulls, output),
     ]
     heatmap, stored = run_together(spark, steps)
     tabs = {
@@ -43,8 +49,13 @@ def run_dashboard(spark: SparkSession, source: str, output: str) -> DataFrame:
     return stack(tabs, "tab")
 
 
-def publish_heatmap(network: DataFrame, output: str) -> dict[str, DataFrame]:
+def store_pair_counts(network: DataFrame) -> DataFrame:
+    """Count connections by address and port in one scan; all network charts follow from that."""
+    return materialize(activity.ip_port_counts(network), "pair-counts")
+
+
+def publish_heatmap(pairs: DataFrame, output: str) -> dict[str, DataFrame]:
     """Replace ``heatmap`` (one row per cell) and ``heatmap_matrix``; return both as stored."""
-    cells = publish(activity.ip_port_heatmap(network), f"{output}/heatmap")
+    cells = publish(activity.ip_port_heatmap(pairs), f"{output}/heatmap")
     matrix = publish(activity.heatmap_matrix(cells), f"{output}/heatmap_matrix")
     return {"heatmap": cells, "heatmap_matrix": matrix}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import activity
-from barlake.plans.dashboard import publish_heatmap, run_dashboard
+from barlake.plans.dashboard import publish_heatmap, run_dashboard, store_pair_counts
 from barlake.queries.inputs import read_connections, read_logs, read_payments
 from barlake.queries.sql_fragments import CLEAN_TABLES
 from barlake.sources.scratch import scratch_folder
@@ -109,7 +109,8 @@ QUALIFY place <= 10
 
 
 def _heatmap(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return publish_heatmap(read_connections(spark, data_dir), scratch_folder(spark, "heatmap"))
+    pairs = store_pair_counts(read_connections(spark, data_dir))
+    return publish_heatmap(pairs, scratch_folder(spark, "heatmap"))
 
 
 def ip_port_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
