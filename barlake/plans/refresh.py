@@ -14,7 +14,7 @@ from barlake.operators.bars import distinct_bars, finite_prices, has_usable_clos
 from barlake.operators.frames import join_on_keys, latest_per_key
 from barlake.operators.series import number_bars, with_drawdown, with_moving_averages, with_returns
 from barlake.session import cached
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import SHARDS, KeyedTable
 from barlake.sources.schemas import BAR_KEY, TABLES, UPDATE_ORDER
 from barlake.sources.tables import read_raw
 
@@ -29,9 +29,10 @@ def _is_updated() -> Column:
 class QuoteHistory:
     """The current version of every bar, with the update that it came from."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shards: int = SHARDS):
         origin = [TABLES["bar_updates"][name] for name in UPDATE_ORDER]
-        self.table = KeyedTable(spark, path, StructType([*TABLES["price_bars"], *origin]), BAR_KEY)
+        schema = StructType([*TABLES["price_bars"], *origin])
+        self.table = KeyedTable(spark, path, schema, BAR_KEY, shards)
 
     def load(self, bars: DataFrame) -> None:
         """Store the starting history, once. Any update beats these bars, even an earlier one."""
@@ -45,7 +46,8 @@ class QuoteHistory:
         """
         offered = latest_per_key(finite_prices(updates), BAR_KEY, UPDATE_ORDER)
         version = F.struct(*UPDATE_ORDER)
-        stored = self.read().where(_is_updated()).select(*BAR_KEY, version.alias("stored_version"))
+        updated = self.table.read_near(updates).where(_is_updated())
+        stored = updated.select(*BAR_KEY, version.alias("stored_version"))
         compared = offered.join(stored, list(BAR_KEY), "left")
         self.table.upsert(batch, compared.where(~holds(version <= F.col("stored_version"))))
 
@@ -62,9 +64,9 @@ class DerivedBars:
         "sma_50 double, sma_200 double, drawdown double"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.quotes = QuoteHistory(spark, f"{path}/quotes")
-        self.table = KeyedTable(spark, f"{path}/derived", self.SCHEMA, BAR_KEY)
+    def __init__(self, spark: SparkSession, path: str, shards: int = SHARDS):
+        self.quotes = QuoteHistory(spark, f"{path}/quotes", shards)
+        self.table = KeyedTable(spark, f"{path}/derived", self.SCHEMA, BAR_KEY, shards)
 
     def load(self, bars: DataFrame) -> None:
         """Store the starting history and derive all of it."""
@@ -74,7 +76,8 @@ class DerivedBars:
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge updates into the quotes and rewrite each updated symbol from its first change on.
 
-        Other symbols are neither recomputed nor rewritten. A bar that lost its close is removed.
+        Other symbols are neither recomputed nor rewritten, and other shards are not even read. A
+        bar that lost its close is removed.
         """
         self.quotes.apply(batch, updates)
         if self.table.has_applied(batch):
@@ -102,12 +105,13 @@ class DerivedBars:
 class UserActivity:
     """Log rows per user, summed over all deliveries."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "user_id long, nb_connexions long", ["user_id"])
+    def __init__(self, spark: SparkSession, path: str, shards: int = SHARDS):
+        schema = "user_id long, nb_connexions long"
+        self.table = KeyedTable(spark, path, schema, ["user_id"], shards)
 
     def apply(self, batch: str, logs: DataFrame) -> None:
         """Add a delivery's counts to those stored for its users; earlier logs aren't read."""
-        stored = self.read().withColumnRenamed("nb_connexions", "earlier")
+        stored = self.table.read_near(logs).withColumnRenamed("nb_connexions", "earlier")
         merged = join_on_keys(user_activity(logs), stored, ["user_id"], "left")
         total = F.col("nb_connexions") + F.zeroifnull("earlier")
         self.table.upsert(batch, merged.withColumn("nb_connexions", total))
@@ -117,9 +121,9 @@ class UserActivity:
         return self.table.read()
 
 
-def load_quotes(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_quotes(spark: SparkSession, source: str, output: str, shards: int = SHARDS) -> DataFrame:
     """Store the bars at ``source`` as the starting quote history and derive its analysis table."""
-    derived = DerivedBars(spark, output)
+    derived = DerivedBars(spark, output, shards)
     derived.load(read_raw(spark, source, "price_bars"))
     return derived.read()
 
@@ -131,8 +135,10 @@ def refresh_quotes(spark: SparkSession, source: str, output: str, batch: str) ->
     return derived.read()
 
 
-def refresh_user_activity(spark: SparkSession, source: str, output: str, batch: str) -> DataFrame:
+def refresh_user_activity(
+    spark: SparkSession, source: str, output: str, batch: str, shards: int = SHARDS
+) -> DataFrame:
     """Merge the logs at ``source`` into the stored per-user counts."""
-    counts = UserActivity(spark, output)
+    counts = UserActivity(spark, output, shards)
     counts.apply(batch, read_raw(spark, source, "activity_logs"))
     return counts.read()

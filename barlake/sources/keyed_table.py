@@ -1,38 +1,45 @@
 """Upserts on plain Parquet that are safe to interrupt and to repeat."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.frames import join_on_keys, latest_per_key
+from barlake.operators.frames import join_on_keys, latest_per_key, union_all
 from barlake.sources.folders import create_marker, exists, list_folder
 from barlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
+# Enough for tens of gigabytes. Aim at a few gigabytes per shard.
+SHARDS = 8
+
 _DELETED = "is_deleted"
-_VERSION = "table_version"
+_VERSION, _KIND, _SHARD = "table_version", "table_part", "key_shard"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# Per shard, the folder that it starts from, and those of its changes since.
+_Folders = dict[int, list[str]]
+
 
 class _Commit(NamedTuple):
     version: int
+    shards: int
     kind: str
     batch: str
 
     @property
     def marker(self) -> str:
-        return f"{self.version}-{self.kind}-{quote(self.batch, safe='')}"
+        return f"{self.version}-{self.shards}-{self.kind}-{quote(self.batch, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Commit":
-        version, kind, batch = marker.split("-", 2)
-        return cls(int(version), kind, unquote(batch))
+        version, shards, kind, batch = marker.split("-", 3)
+        return cls(int(version), int(shards), kind, unquote(batch))
 
 
 class KeyedTable:
@@ -40,8 +47,11 @@ class KeyedTable:
 
     A batch writes only the rows it changes, into a new folder, and then an empty marker file.
     Readers see marked folders only, so a stop midway leaves the table as it was, and a batch whose
-    marker exists is never applied again. Reading lays the changes over the last full snapshot;
-    after ``compact_after`` batches the next one writes a new snapshot.
+    marker exists is never applied again.
+
+    Folders are partitioned into ``shards`` by a hash of the first key, and sorted by key; the first
+    batch fixes that number. Reading lays a shard's changes over its last snapshot, and once it has
+    over ``compact_after`` of them it gets a new one. Other shards are neither joined nor rewritten.
 
     A table takes one writer at a time. No committed folder is ever modified or removed.
     """
@@ -52,86 +62,125 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
+        shards: int = SHARDS,
         compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.shards = shards
         self.compact_after = compact_after
-        self._known: list[_Commit] = []
+        self._batches: list[str] = []
+        self._live: _Folders = {}
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of this name is part of the table."""
-        return any(commit.batch == batch for commit in self._commits())
+        self._catch_up()
+        return batch in self._batches
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now. Later batches don't alter the returned frame.
 
-        ``only`` holds wanted values of some key columns. It is applied right at the scans, so if it
-        is small, and cached for Spark to know that, the other rows are never shuffled.
+        ``only`` holds wanted values of the first key, and perhaps of others. Just their shards are
+        opened. If it is small, and cached for Spark to know that, no other row is shuffled.
         """
-        live = _since_snapshot(self._commits())
-        if not live:
-            return no_rows(self.spark, self.schema)
-        snapshot = self._scan(live[:1], only)
-        if len(live) == 1:
-            return snapshot.select(self.schema.names)
-        changes = self._scan(live[1:], only)
-        if len(live) > 2:
-            changes = latest_per_key(changes, self.keys, [_VERSION])
-        return self._overlay(snapshot, changes)
+        return self._assemble(self._folders_for(only), only)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The whole shards into which ``rows`` fall, for a caller that joins the two anyway."""
+        return self._assemble(self._folders_for(rows))
 
     def upsert(self, batch: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, unless already done.
 
         No key may occur twice in the two frames together.
         """
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+        if self.has_applied(batch):
             logger.info("Skipped the batch %r, which %s has already", batch, self.path)
             return
+        version = len(self._batches)
         content = rows.to(self.schema).withColumn(_DELETED, F.lit(False))
-        if deleted is not None and commits:
-            removals = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
-            content = content.unionByName(removals, allowMissingColumns=True)
-        kind = _CHANGES
-        if not commits or len(_since_snapshot(commits)) > self.compact_after:
-            kind, content = _SNAPSHOT, self._overlay(self.read(), content)
-        commit = _Commit(len(commits), kind, batch)
-        content.write.mode("overwrite").parquet(self._folder(commit.version))
+        if deleted is not None and version:
+            content = union_all([content, deleted.select(*self.keys, F.lit(True).alias(_DELETED))])
+        self._write(content, version, _CHANGES)
+        touched = self._with_changes(version).values()
+        due = [folders for folders in touched if len(folders[1:]) > self.compact_after]
+        if due:
+            self._write(self._assemble(due).withColumn(_DELETED, F.lit(False)), version, _SNAPSHOT)
+        commit = _Commit(version, self.shards, _SNAPSHOT if due else _CHANGES, batch)
         create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
-        self._known = [*commits, commit]
-        logger.info("Applied the batch %r to %s as version %d", batch, self.path, commit.version)
+        self._take_in(commit)
+        logger.info("Applied the batch %r to %s as version %d", batch, self.path, version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
-        commits = self._commits()
-        return [self._folder(n) for n in range(len(commits) - len(_since_snapshot(commits)))]
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_on_keys(stored, changes, self.keys, "left_anti")
-        columns = self.schema.names
-        return untouched.select(columns).union(changes.where(~F.col(_DELETED)).select(columns))
-
-    def _scan(self, commits: list[_Commit], only: DataFrame | None) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(commit.version) for commit in commits))
-        return rows if only is None else join_on_keys(rows, only, only.columns, "left_semi")
+        live = {folder for folders in self._folders_for(None) for folder in folders}
+        return [
+            folder
+            for version in range(len(self._batches))
+            for kind in (_CHANGES, _SNAPSHOT)
+            for folder in self._written(version, kind).values()
+            if folder not in live
+        ]
+
+    def _assemble(self, shards: Collection[list[str]], only: DataFrame | None = None) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
+            if not folders:
+                return no_rows(self.spark, schema)
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            return rows if only is None else join_on_keys(rows, only, only.columns, "left_semi")
+
+        parts = [scan([base for base, *later in shards if not later])]
+        if changed := [folders for folders in shards if len(folders) > 1]:
+            changes = scan([folder for folders in changed for folder in folders[1:]])
+            if any(len(folders) > 2 for folders in changed):
+                changes = latest_per_key(changes, self.keys, [_VERSION])
+            bases = scan([folders[0] for folders in changed])
+            parts += [join_on_keys(bases, changes, self.keys, "left_anti"), changes]
+        return union_all(part.where(~F.col(_DELETED)).select(self.schema.names) for part in parts)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        sharded = rows.withColumn(_SHARD, self._shard()).hint("rebalance", _SHARD)
+        writer = sharded.sortWithinPartitions(_SHARD, *self.keys).write.partitionBy(_SHARD)
+        folder = f"{self._folder(version)}/{_KIND}={kind}"
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+    def _shard(self) -> Column:
+        first_key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(first_key), F.lit(self.shards))
+
+    def _folders_for(self, rows: DataFrame | None) -> list[list[str]]:
+        self._catch_up()
+        if rows is None or not self._live:
+            return list(self._live.values())
+        wanted = sorted(row[0] for row in rows.select(self._shard()).distinct().collect())
+        return [self._live[shard] for shard in wanted if shard in self._live]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
-    def _commits(self) -> list[_Commit]:
-        """All commits in order. Markers are listed again only if the last folder has changed."""
-        last, following = self._folder(len(self._known) - 1), self._folder(len(self._known))
-        if exists(self.spark, following) or not exists(self.spark, last):
+    def _written(self, version: int, kind: str) -> dict[int, str]:
+        parent = f"{self._folder(version)}/{_KIND}={kind}"
+        names = (name for name in list_folder(self.spark, parent) if name.startswith(_SHARD))
+        return {int(name.partition("=")[2]): f"{parent}/{name}" for name in names}
+
+    def _with_changes(self, version: int) -> _Folders:
+        written = self._written(version, _CHANGES)
+        return {shard: [*self._live.get(shard, []), folder] for shard, folder in written.items()}
+
+    def _take_in(self, commit: _Commit) -> None:
+        self.shards = commit.shards
+        self._live |= self._with_changes(commit.version)
+        if commit.kind == _SNAPSHOT:
+            snapshots = self._written(commit.version, _SNAPSHOT)
+            self._live |= {shard: [folder] for shard, folder in snapshots.items()}
+        self._batches.append(commit.batch)
+
+    def _catch_up(self) -> None:
+        """Markers are listed only if there is a version that this object has not seen."""
+        if exists(self.spark, self._folder(len(self._batches))):
             markers = list_folder(self.spark, f"{self.path}/_commits")
-            self._known = sorted(map(_Commit.from_marker, markers))
-        return self._known
-
-
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [commit.version for commit in commits if commit.kind == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+            for commit in sorted(map(_Commit.from_marker, markers))[len(self._batches) :]:
+                self._take_in(commit)

@@ -1,7 +1,7 @@
 """Operational KPIs kept current by streaming aggregates.
 
 Spark holds one state row per group and combines each batch within its tasks first, so a hot key
-costs one update per task.
+costs one update per task. The stored KPIs are small, so each is a single shard.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ class HourlyTraffic(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "heure string, nb_connexions long"
-        self.table = KeyedTable(spark, f"{output}/hourly_traffic", schema, ["heure"])
+        self.table = KeyedTable(spark, f"{output}/hourly_traffic", schema, ["heure"], shards=1)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         traffic = activity.hourly_traffic(feeds.type_logs(stream))
@@ -43,7 +43,8 @@ class PaymentSummary(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "tx_day date, payment_mode string, nb long, total double"
-        self.table = KeyedTable(spark, f"{output}/summary", schema, ["tx_day", "payment_mode"])
+        keys = ["tx_day", "payment_mode"]
+        self.table = KeyedTable(spark, f"{output}/summary", schema, keys, shards=1)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         dated = feeds.clean_payments(stream).withColumn("tx_day", F.col("tx_time").cast("date"))
@@ -72,7 +73,7 @@ class TopSources(StreamJob):
         super().__init__(spark, output)
         self.k = k
         schema = "kind string, place int, label string, nb long"
-        self.table = KeyedTable(spark, f"{output}/rankings", schema, ["kind", "place"])
+        self.table = KeyedTable(spark, f"{output}/rankings", schema, ["kind", "place"], shards=1)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         labels = [F.col(kind).cast("string") for kind in self.KINDS]

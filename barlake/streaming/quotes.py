@@ -14,14 +14,13 @@ from barlake.operators.series import number_bars, usable_bars, with_position_fro
 from barlake.operators.signals import cross_events, with_crosses
 from barlake.operators.windows import next_value, so_far
 from barlake.session import cached
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import SHARDS, KeyedTable
 from barlake.sources.schemas import BAR_KEY, BAR_VALUES, TABLES, UPDATE_ORDER
-from barlake.sources.tables import no_rows
 from barlake.streaming.job import StreamJob, upsert_changed_groups
 
 _BAR_KEY_TYPES = "symbol string, trade_date date"
-# The history of closes is large and seldom read, so it is rewritten only after this many batches.
-_HISTORY_COMPACTION = 1000
+# The history is large and seldom read, so a shard is rewritten only after this many changes.
+_HISTORY_COMPACTION = 100
 
 
 class LatestBar(StreamJob):
@@ -29,9 +28,10 @@ class LatestBar(StreamJob):
 
     INPUT = "bar_updates"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, shards: int = SHARDS):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/latest_bars", TABLES["bar_updates"], ["symbol"])
+        schema = TABLES["bar_updates"]
+        self.table = KeyedTable(spark, f"{output}/latest_bars", schema, ["symbol"], shards)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         latest = latest_per_key(finite_prices(stream), ["symbol"], ["trade_date", *UPDATE_ORDER])
@@ -51,12 +51,14 @@ class SeriesJob(StreamJob):
 
     INPUT = "price_bars"
 
-    def __init__(self, spark: SparkSession, output: str, state_columns: str):
+    def __init__(self, spark: SparkSession, output: str, state_columns: str, shards: int):
         super().__init__(spark, output)
         closes = f"{_BAR_KEY_TYPES}, close_price double"
         state = f"{_BAR_KEY_TYPES}, {state_columns}"
-        self.closes = KeyedTable(spark, f"{output}/closes", closes, BAR_KEY, _HISTORY_COMPACTION)
-        self.state = KeyedTable(spark, f"{output}/state", state, ["symbol"])
+        self.closes = KeyedTable(
+            spark, f"{output}/closes", closes, BAR_KEY, shards, _HISTORY_COMPACTION
+        )
+        self.state = KeyedTable(spark, f"{output}/state", state, ["symbol"], shards)
 
     @abstractmethod
     def resume(self, state: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ class SeriesJob(StreamJob):
 
     def apply_batch(self, bars: DataFrame, batch_id: int) -> None:
         """Store one batch of bars and advance or rebuild its symbols."""
-        batch, state = str(batch_id), self.state.read()
+        batch = str(batch_id)
         if self.state.has_applied(batch):
             return
-        reached = state.select("symbol", F.col("trade_date").alias("reached"))
         with cached(usable_bars(bars)) as arrived:
+            state = self.state.read_near(arrived)
+            reached = state.select("symbol", F.col("trade_date").alias("reached"))
             self.closes.upsert(batch, arrived)
             earliest = arrived.groupBy("symbol").agg(F.min("trade_date").alias("earliest"))
             with cached(reached.join(earliest, "symbol")) as known:
@@ -86,9 +89,6 @@ class SeriesJob(StreamJob):
         in_order = F.col("earliest") >= F.col("reached")
         is_new = F.col("reached").isNull() | (in_order & (F.col("trade_date") > F.col("reached")))
         backfilled = known.where(~in_order).select("symbol")
-        if backfilled.isEmpty():
-            # Told that it is empty, the optimizer drops the scan of the history.
-            backfilled = no_rows(self.spark, backfilled.schema)
         parts = [
             self.resume(state.join(known.where(in_order), "symbol", "left_semi")),
             arrived.join(known, "symbol", "left").where(is_new).select(arrived.columns),
@@ -105,10 +105,11 @@ class CrossAlerts(SeriesJob):
 
     FAST, SLOW = 50, 200
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "tail array<struct<trade_date date, close_price double>>")
+    def __init__(self, spark: SparkSession, output: str, shards: int = SHARDS):
+        tail = "tail array<struct<trade_date date, close_price double>>"
+        super().__init__(spark, output, tail, shards)
         schema = f"{_BAR_KEY_TYPES}, direction int, close_price double"
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, BAR_KEY)
+        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, BAR_KEY, shards)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -138,10 +139,10 @@ class IndicatorState(SeriesJob):
     INDICATORS = (Rsi(), Macd())
     RESULTS = ("close_price", "rsi", "macd", "macd_signal", "drawdown")
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, shards: int = SHARDS):
         averages = [each.name for indicator in self.INDICATORS for each in indicator.smoothings()]
         numbers = ", ".join(f"{name} double" for name in (*self.RESULTS, "peak", *averages))
-        super().__init__(spark, output, f"n_bars long, {numbers}")
+        super().__init__(spark, output, f"n_bars long, {numbers}", shards)
 
     def read(self) -> DataFrame:
         return self.state.read().select(*BAR_KEY, "n_bars", *self.RESULTS)

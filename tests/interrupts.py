@@ -1,8 +1,10 @@
-"""Stopping a job at the worst moment: after it wrote a batch's rows, before it committed them."""
+"""Stopping a job just before it commits, and spoiling files that it must not read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barlake.sources import folders, keyed_table
@@ -22,3 +24,23 @@ def stop_before_commit(table: str = "") -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(keyed_table, "create_marker", create_marker)
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, reading any of the files fails. There must be some."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def other_shards(folder: Path, symbol: str) -> list[Path]:
+    """The files of the keyed tables under a folder that lie in another shard than the symbol."""
+    files = list(folder.rglob("key_shard=*/*.parquet"))
+    own = {f.parent.name for f in files if symbol in pq.ParquetFile(f).read()["symbol"].to_pylist()}
+    assert len(own) == 1
+    return [file for file in files if file.parent.name not in own]

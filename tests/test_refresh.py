@@ -1,5 +1,6 @@
 import random
 from datetime import datetime
+from pathlib import Path
 
 from barlake.operators.frames import split_by_arrival
 from barlake.plans.refresh import DerivedBars, QuoteHistory, UserActivity
@@ -7,13 +8,13 @@ from barlake.queries import refresh
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
-from tests.interrupts import stop_before_commit
+from tests.interrupts import other_shards, stop_before_commit, unreadable
 from tests.made_up import bar_rows, frame, random_walk, trading_day
 
 
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     schema = "key string, value long"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], shards=3, compact_after=2)
     reader = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert reader.read().isEmpty()
     chance, expected = random.Random(1), {}
@@ -26,7 +27,11 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
         stored = rows_of(reader.read())
         assert (len(stored), dict(stored)) == (len(expected), expected)
     assert table.has_applied("a/b-c: 0")
-    assert len(table.superseded_folders()) == 6
+    assert reader.shards == 3
+    superseded = [Path(folder) for folder in table.superseded_folders()]
+    assert len(list(tmp_path.rglob("key_shard=*"))) - len(superseded) <= 3 * 3
+    with unreadable(file for folder in superseded for file in folder.glob("*.parquet")):
+        assert dict(rows_of(KeyedTable(spark, str(tmp_path), schema, ["key"]).read())) == expected
 
 
 def test_quotes_end_the_same_after_reordered_replayed_and_stopped_batches(
@@ -65,19 +70,31 @@ def test_a_refresh_stopped_between_its_two_tables_completes(spark, awkward_dir,
     assert_matches_sql(derived.read(), refresh.DERIVED_BARS_REFRESH_SQL, awkward_dir)
 
 
-def test_a_refresh_writes_only_the_updated_symbol_from_its_change_on(spark, tmp_path):
+def test_a_refresh_reads_one_shard_and_writes_one_symbol_from_its_change_on(spark, tmp_path):
     derived = DerivedBars(spark, str(tmp_path))
-    bars = bar_rows("A", random_walk(10, seed=1)) + bar_rows("B", random_walk(10, seed=2))
+    bars = [bar for n, symbol in enumerate("ABCDEFGH") for bar in bar_rows(symbol, random_walk(10, n))]
     derived.load(frame(spark, "price_bars", bars))
     before = set(derived.read().inputFiles())
     correction = (1, "A", trading_day(7), *[42.0] * 5, 1, datetime(2024, 4, 1))
-    derived.apply("correction", frame(spark, "bar_updates", [correction]))
+    with unreadable(other_shards(tmp_path, "A")):
+        derived.apply("correction", frame(spark, "bar_updates", [correction]))
     written = spark.read.parquet(*set(derived.read().inputFiles()) - before)
     assert rows_of(written.select("symbol", "trade_date")) == [
         ("A", trading_day(index)) for index in (7, 8, 9)
     ]
 
 
+def test_only_the_touched_shard_is_compacted(spark, tmp_path):
+    schema = "symbol string, value long"
+    table = KeyedTable(spark, str(tmp_path), schema, ["symbol"], compact_after=1)
+    table.upsert("all", frame(spark, schema, [(symbol, 0) for symbol in "ABCDEFGH"]))
+    with unreadable(other_shards(tmp_path, "A")):
+        for value in (1, 2):
+            table.upsert(str(value), frame(spark, schema, [("A", value)]))
+    assert len(table.superseded_folders()) == 3
+    assert dict(rows_of(table.read())) == dict.fromkeys("BCDEFGH", 0) | {"A": 2}
+
+
 def test_each_delivery_of_logs_counts_once(spark, awkward_dir, tmp_path):
     counts = UserActivity(spark, str(tmp_path))
     logs = read_table(spark, awkward_dir, "activity_logs")
