@@ -4,16 +4,28 @@
 numbers such as ``NaN`` or ``1d``. These functions use regular expressions instead.
 """
 
+import re
+from collections import deque
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
 from barlake.functions.numeric import finite
 
+# A quote that is still open after this many lines is taken to be a mistake.
+MAX_RECORD_LINES = 1000
+
 _LEADING_BYTE_ORDER_MARK = r"\A(?:\r?\n)*+\uFEFF"
 _LINE_END = r"\r?\n"
 # Possessive quantifiers keep the matcher's stack flat on fields of any length.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_SOUND_FIELD = f'(?:{_IN_QUOTES}"|[^",][^,]*+|)'
+_WELL_QUOTED = f"(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}"
+_LEFT_OPEN = f"(?:{_SOUND_FIELD},)*+{_IN_QUOTES}"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -24,6 +36,40 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(unmarked, _LINE_END), "")
 
 
+def without_return(line: Column) -> Column:
+    """A line that was cut at LF, without the CR of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def is_badly_quoted(record: Column) -> Column:
+    """Whether a field starts with a quote but doesn't end with the one that closes it."""
+    return record.contains('"') & ~record.rlike(rf"\A{_WELL_QUOTED}\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line ends inside a quoted field, which may go on in the next line."""
+    return line.contains('"') & line.rlike(rf"\A{_LEFT_OPEN}\z")
+
+
+def join_quoted_lines(lines: Iterator[bytes], n_fields: int) -> Iterator[bytes]:
+    """One file's records, from its lines in order.
+
+    Lines are joined only if that gives a well-quoted record of the right width. Otherwise the
+    first stands alone, so an unclosed quote costs no other line.
+    """
+    is_open = re.compile(_LEFT_OPEN.encode()).fullmatch
+    is_record = re.compile(f"{','.join([_SOUND_FIELD] * n_fields)}\r?".encode()).fullmatch
+    ahead = deque(islice(lines, MAX_RECORD_LINES))
+    while ahead:
+        n_lines = 1
+        if is_open(ahead[0]):
+            following = enumerate(islice(ahead, 1, None), 2)
+            closed_at = next((n for n, line in following if not is_open(b'"' + line)), 1)
+            n_lines = closed_at if is_record(b"\n".join(islice(ahead, closed_at))) else 1
+        yield b"\n".join([ahead.popleft() for _ in range(n_lines)])
+        ahead.extend(islice(lines, n_lines))
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields. Double quotes may wrap a field and are doubled inside it.
 
@@ -44,12 +90,12 @@ def is_number(field: Column) -> Column:
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:
-    """A field as a 64-bit integer, a finite double or text; null if empty or not of that type."""
+    """A field as a value of a type; null if empty or not of that type. Doubles must be finite."""
     if isinstance(data_type, LongType):
         return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
     if isinstance(data_type, DoubleType):
         return F.when(is_number(field), finite(field.try_cast(data_type)))
-    return F.when(field != "", field)
+    return F.when(field != "", field.try_cast(data_type))
 
 
 def is_mistyped(field: Column, data_type: DataType) -> Column:

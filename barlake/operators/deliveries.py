@@ -7,16 +7,18 @@ files are read, and never fails: a line that doesn't fit is flagged as malformed
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from barlake.functions.csv_text import (
+    is_badly_quoted,
     is_mistyped,
     is_number,
     parse_field,
     split_fields,
     split_lines,
+    without_return,
 )
 from barlake.sources.schemas import FEEDS
 
@@ -39,28 +41,56 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """As ``file_lines``, for files read in splits as ``(file_name, feed, split, line)``.
+
+    Only one row per split is gathered, to find each file's header and the lines before a split.
+    """
+    filled = lines.withColumn("line", without_return(F.col("line"))).where(F.col("line") != "")
+    placed = filled.withColumn("position", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "split").agg(
+        F.count("*").alias("n_lines"), F.min(F.struct("position", "line")).alias("first")
+    )
+    so_far = Window.partitionBy("file_name").orderBy("split")
+    starts = splits.select(
+        *("file_name", "split", F.first("first.line").over(so_far).alias("header")),
+        (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first.position")).alias("shift"),
+    )
+    return placed.join(starts, ["file_name", "split"]).select(
+        *("file_name", "feed", split_fields(F.col("header")).alias("header")),
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        *("line", split_fields(F.col("line")).alias("fields")),
+    )
+
+
 def read_typed(files: DataFrame, schema: StructType) -> DataFrame:
-    """Read data lines by position into a declared schema.
+    """Read the data lines of files by position into a declared schema, as ``type_records`` does."""
+    return type_records(_data_lines(file_lines(files)), schema)
+
+
+def type_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Read ``(file_name, line)`` by position into a declared schema.
 
-    A line with the wrong number of fields or a value of the wrong type is ``malformed``: its values
-    are null and ``raw_line`` keeps its text.
+    A record with an unclosed quote, the wrong number of fields or a value of the wrong type is
+    ``malformed``: its values are null and ``raw_line`` keeps its text.
     """
     fields = [(F.get("fields", index), field) for index, field in enumerate(schema)]
     faults = [is_mistyped(text, field.dataType) for text, field in fields]
+    misshapen = (F.size("fields") != len(schema)) | is_badly_quoted(F.col("line"))
     malformed = F.col("malformed")
     values = [
         F.when(~malformed, parse_field(text, field.dataType)).alias(field.name)
         for text, field in fields
     ]
     return (
-        _data_lines(files)
-        .withColumn("malformed", reduce(operator.or_, faults, F.size("fields") != len(schema)))
+        records.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("malformed", reduce(operator.or_, faults, misshapen))
         .select("file_name", *values, malformed, F.when(malformed, F.col("line")).alias("raw_line"))
     )
 
 
-def check_lines(files: DataFrame) -> DataFrame:
-    """The data lines of files of any feed, with ``malformed`` judged by each file's own header."""
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines among ``file_lines``, with ``malformed`` judged by each file's own header."""
     numeric_columns = {
         name: field.dataType
         for feed in FEEDS.values()
@@ -68,8 +98,8 @@ def check_lines(files: DataFrame) -> DataFrame:
         if field.dataType != StringType()
     }
     faults = [is_mistyped(_field_named(name), kind) for name, kind in numeric_columns.items()]
-    wrong_width = F.size("fields") != F.size("header")
-    return _data_lines(files).withColumn("malformed", reduce(operator.or_, faults, wrong_width))
+    misshapen = (F.size("fields") != F.size("header")) | is_badly_quoted(F.col("line"))
+    return _data_lines(lines).withColumn("malformed", reduce(operator.or_, faults, misshapen))
 
 
 def feed_records(checked: DataFrame, feed: str) -> DataFrame:
@@ -108,8 +138,8 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    return file_lines(files).where(F.col("line_no") > 0)
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 0)
 
 
 def _field_named(name: str) -> Column:

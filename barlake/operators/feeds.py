@@ -2,6 +2,7 @@
 
 ``raw`` is always a mapping from raw table name to its rows: ``activity_logs``, ``network_logs``,
 ``client_profiles`` and ``payments``. Repeated rows are counted and kept, never removed.
+``records`` is the same for parsed CSV records, with ``file_name``, ``malformed`` and ``raw_line``.
 """
 
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from barlake.functions.times import parse_dayfirst, parse_timestamp
 from barlake.operators.frames import named, stack, union_all
 from barlake.operators.profiling import distinct_values, profile_table, value_ranges
 from barlake.operators.validation import Rules
+from barlake.sources.schemas import FEEDS
 
 Tables = Mapping[str, DataFrame]
 
@@ -98,6 +100,41 @@ def payment_quarantines(payments: DataFrame) -> dict[str, DataFrame]:
     return payment_rules().quarantines(type_payments(payments))
 
 
+def well_formed(records: Tables) -> dict[str, DataFrame]:
+    """The raw tables that the records fill."""
+    return {
+        feed.table: records[feed.table].where(~F.col("malformed")).select(feed.schema.names)
+        for feed in FEEDS.values()
+    }
+
+
+def all_quarantines(records: Tables) -> dict[str, DataFrame]:
+    """The three archives of faulty rows, and ``rejected_lines`` with their file and text."""
+    raw = well_formed(records)
+    rejected = (rows.where("malformed").select("file_name", "raw_line") for rows in records.values())
+    return {
+        **network_quarantines(raw["network_logs"]),
+        **payment_quarantines(raw["payments"]),
+        "rejected_lines": union_all(rejected),
+    }
+
+
+def account_for_records(records: Tables) -> DataFrame:
+    """Per file, its records as rejected, stored, archived, or unclassified for a missing value."""
+    rules = {"network_logs": network_rules(), "payments": payment_rules()}
+    fates = ("n_rejected", "n_stored", "n_archived", "n_unclassified")
+
+    def fate(own: Rules) -> Column:
+        return F.when(F.col("malformed"), 0).when(own.valid, 1).when(own.is_faulty(), 2).otherwise(3)
+
+    judged = union_all(
+        rows.select("file_name", fate(rules.get(name, Rules(F.lit(True)))).alias("fate"))
+        for name, rows in records.items()
+    )
+    counts = {name: F.count_if(F.col("fate") == index) for index, name in enumerate(fates)}
+    return judged.groupBy("file_name").agg(F.count("*").alias("n_records"), *named(counts))
+
+
 def profile_feeds(raw: Tables) -> DataFrame:
     """Shape, types, missing values and duplicate rows of every raw table."""
     return stack({name: profile_table(rows) for name, rows in raw.items()}, "table_name")

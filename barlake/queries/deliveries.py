@@ -10,6 +10,7 @@ from barlake.queries.sql_fragments import (
     IS_FINITE_NUMBER,
     IS_INTEGER,
     IS_NUMBER,
+    IS_WELL_QUOTED,
     TX_TIME,
 )
 from barlake.sources.schemas import FEEDS
@@ -29,7 +30,7 @@ CSV_READ_TYPED_SQL = f"""
 WITH {CSV_LINES},
 checked AS (
     SELECT file_name, line, fields, fields[4] AS tx_date,
-           len(fields) <> 4 OR bool_or(field <> '' AND (
+           len(fields) <> 4 OR NOT {IS_WELL_QUOTED} OR bool_or(field <> '' AND (
                ordinal = 1 AND NOT {IS_INTEGER} OR ordinal = 2 AND NOT {IS_FINITE_NUMBER}
            )) AS malformed
     FROM cells WHERE feed = 'transactions' AND line_no > 1

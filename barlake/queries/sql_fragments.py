@@ -168,6 +168,8 @@ kpis AS (
 IS_INTEGER = "(regexp_full_match(field, '[+-]?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL)"
 IS_NUMBER = r"regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 IS_FINITE_NUMBER = f"({IS_NUMBER} AND coalesce(isfinite(try_cast(field AS DOUBLE)), false))"
+_FIELD = '("([^"]|"")*"|[^",][^,]*|)'
+IS_WELL_QUOTED = f"regexp_full_match(line, '({_FIELD},)*{_FIELD}')"
 
 CSV_LINES = r"""
 files AS (

@@ -10,6 +10,7 @@ from barlake.queries.sql_fragments import (
     FINITE_PRICES,
     IS_FINITE_NUMBER,
     IS_INTEGER,
+    IS_WELL_QUOTED,
     OSCILLATORS,
     SERIES,
 )
@@ -35,7 +36,7 @@ STREAM_CSV_INGEST_SQL = f"""
 WITH {CSV_LINES},
 checked AS (
     SELECT file_name,
-           bool_or(len(fields) <> len(header) OR field <> '' AND (
+           bool_or(len(fields) <> len(header) OR NOT {IS_WELL_QUOTED} OR field <> '' AND (
                header[ordinal] = 'amount' AND NOT {IS_FINITE_NUMBER}
                OR header[ordinal] IN ('log_id', 'user_id', 'client_id', 'tX_ID', 'Usr-Ag', 'port',
                                       'bytes_sent', 'bytes_received') AND NOT {IS_INTEGER}

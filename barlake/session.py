@@ -1,5 +1,6 @@
 """Creating a Spark session and sharing work between the actions of a job."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,8 @@ STREAM_SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(
     app_name: str = "barlake", settings: Mapping[str, str] | None = None
@@ -53,6 +56,20 @@ def build_session(
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session doesn't have already."""
+    with _CHANGING_SETTINGS:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -1,12 +1,19 @@
-"""Reading and writing CSV files so that text survives unchanged."""
+"""Reading and writing CSV files so that text survives unchanged and no line is lost."""
 
 import logging
+import re
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.sources.schemas import FEEDS
+from barlake.functions.csv_text import ends_in_quotes, join_quoted_lines, without_return
+from barlake.operators.deliveries import type_records
+from barlake.sources.scratch import materialize
 from barlake.sources.tables import FILES_PER_BATCH
 
 logger = logging.getLogger(__name__)
@@ -18,46 +25,75 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_RECORDS_PER_BATCH = 4096
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+def scan_csv_records(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files with a header. Empty text, and a value not of its column's type, is null.
+    """Every record of some CSV files: ``file_name``, the values, ``malformed`` and ``raw_line``.
 
-    A file whose header differs from the declared schema is an error; without a schema, an extra
-    pass infers one. Pass ``multiline=False`` if no value holds a line break: Spark can then split
-    large files.
+    Empty text is null, and a file whose header differs from the schema is an error. Files are
+    split between tasks and parsed line by line. With ``multiline``, quoted values may hold line
+    breaks: a file in which a line ends inside quotes is first streamed, in order, through one task
+    that joins such lines. Without it, they are malformed.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
+    text = spark.read.text(path, lineSep="\n")
+    lines = _as_lines(text).withColumn("position", F.monotonically_increasing_id())
+    line = F.col("line")
+    is_header = line.rlike(r"\A" + ",".join(f'"?{re.escape(n)}"?' for n in schema.names) + r"\r?\z")
+    is_filled = ~line.isin("", "\r")
+
+    def first(condition: Column) -> Column:
+        return F.min(F.when((F.col("split") == 0) & condition, F.col("position")))
+
+    files = lines.groupBy("file_name").agg(
+        first(is_header).eqNullSafe(first(is_filled)).alias("conforms"),
+        F.bool_or(ends_in_quotes(line)).alias("has_breaks"),
+    )
+    misfits = F.when(~F.col("conforms"), F.col("file_name"))
+    misfit, any_breaks = files.agg(F.min(misfits), F.bool_or("has_breaks")).first()
+    if misfit:
+        raise ValueError(f"The header does not conform to {schema.names} in {misfit}")
+    if multiline and any_breaks:
+        broken = materialize(files.where("has_breaks").select("file_name"), "csv-files")
+        joined = _join_lines(lines.join(broken, "file_name", "semi"), len(schema))
+        lines = lines.join(broken, "file_name", "anti").select(joined.columns).union(joined)
+    records = lines.where(is_filled & ~is_header).withColumn("line", without_return(line))
+    return type_records(records, schema)
 
-def scan_csv_feeds(
-    spark: SparkSession, folder: str, multiline: bool = True
-) -> dict[str, DataFrame]:
-    """The four raw tables, by table name, from a folder with one subfolder of files per feed."""
-    tables = {}
-    for name, feed in FEEDS.items():
-        rows = scan_csv(spark, f"{folder}/{name}", feed.header_schema, multiline)
-        tables[feed.table] = rows.toDF(*feed.schema.names)
-    return tables
 
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+) -> DataFrame:
+    """The values of ``scan_csv_records``; a malformed record is an error that names its file.
 
-def stream_landed_files(
+    Looking for one takes an extra pass, and so does inferring a schema if none is given.
+    """
+    if schema is None:
+        reader = spark.read.options(**_DIALECT, multiLine=multiline)
+        schema = reader.csv(path, inferSchema=True).schema
+    values = [f"value_{index}" for index in range(len(schema))]
+    records = scan_csv_records(spark, path, schema, multiline)
+    records = records.toDF("file_name", *values, "malformed", "raw_line")
+    if fault := records.where("malformed").first():
+        raise ValueError(f"Malformed record in {fault.file_name}: {fault.raw_line}")
+    return records.select(values).toDF(*schema.names)
+
+
+def stream_landed_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow ``<folder>/<feed>/*.csv`` as a stream of ``(file_name, feed, csv_text)``.
+    """Follow ``<folder>/<feed>/*.csv`` as a stream of ``(file_name, split, line, feed)``.
 
     ``file_name`` is the path below ``folder``, so two feeds may use the same names.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    path = F.col("_metadata.file_path")
-    return reader.text(f"{folder}/*/*.csv", wholetext=True).select(
-        F.substring_index(path, "/", -2).alias("file_name"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
-        F.col("value").alias("csv_text"),
-    )
+    names = {
+        "feed": F.split_part("file_name", F.lit("/"), F.lit(-2)),
+        "file_name": F.substring_index("file_name", "/", -2),
+    }
+    return _as_lines(reader.text(f"{folder}/*/*.csv", lineSep="\n")).withColumns(names)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -67,4 +103,25 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
     logger.info("Wrote %s", path)
-    return scan_csv(rows.sparkSession, path, rows.schema)
+    reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema=rows.schema)
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    """``split`` is the offset of the part of the file that one task reads."""
+    columns = ("_metadata.file_path", "_metadata.file_block_start", "value")
+    return text.select(*columns).toDF("file_name", "split", "line")
+
+
+def _join_lines(lines: DataFrame, n_fields: int) -> DataFrame:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            records = join_quoted_lines(map(itemgetter(1), own), n_fields)
+            for some in batched(records, _RECORDS_PER_BATCH):
+                yield pa.record_batch({"file_name": [name] * len(some), "line": some})
+
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "split", "position")
+    as_bytes = ordered.select("file_name", F.col("line").cast("binary"))
+    joined = as_bytes.mapInArrow(join, "file_name string, line binary")
+    return joined.withColumn("line", F.col("line").cast("string"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barlake.operators.deliveries import check_lines, feed_records
+from barlake.operators.deliveries import check_lines, feed_records, file_lines, number_lines
 from barlake.operators.feeds import network_rules
 from barlake.operators.frames import union_all
 from barlake.session import cached, run_together
-from barlake.sources.csv_files import stream_landed_files
+from barlake.sources.csv_files import stream_landed_lines
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.schemas import FEEDS, TABLES
 from barlake.sources.tables import FILES_PER_BATCH, no_rows, publish
@@ -62,12 +62,16 @@ class CsvIngest(StreamJob):
         """The stored rows of a feed, of ``quarantine`` or of ``undeclared``."""
         return self.spark.read.parquet(f"{self.output}/tables/{name}").drop("batch_id")
 
+    def lines_of(self, batch: DataFrame) -> DataFrame:
+        """The numbered lines of a batch of the input."""
+        return file_lines(batch)
+
     def load_batch(self, files: DataFrame, batch_id: int) -> None:
         """Parse one batch of files and store its lines."""
         if self.ledger.has_applied(str(batch_id)):
             return
         malformed = F.col("malformed")
-        with cached(check_lines(files)) as lines:
+        with cached(check_lines(self.lines_of(files))) as lines:
             undeclared = lines.where(~malformed & ~F.col("feed").isin(list(FEEDS)))
             tables = {
                 "quarantine": lines.where(malformed).select("file_name", "feed", "line_no", "line"),
@@ -86,12 +90,18 @@ class CsvIngest(StreamJob):
         counts = outcomes.groupBy("file_name").agg(
             F.count_if(~malformed).alias("n_loaded"), F.count_if(malformed).alias("n_malformed")
         )
-        entries = files.select("file_name", "feed").join(counts, "file_name", "left").fillna(0)
-        self.ledger.upsert(str(batch_id), entries)
+        names = files.select("file_name", "feed").distinct()
+        self.ledger.upsert(str(batch_id), names.join(counts, "file_name", "left").fillna(0))
 
 
 class LandedCsvIngest(CsvIngest):
-    """Load CSV files into a typed table per feed as they land in that feed's folder."""
+    """Load CSV files into a typed table per feed as they land in that feed's folder.
+
+    Files are read in splits, line by line, so they may be of any size.
+    """
+
+    def lines_of(self, batch: DataFrame) -> DataFrame:
+        return number_lines(batch)
 
     def follow(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        return stream_landed_files(self.spark, source, files_per_batch)
+        return stream_landed_lines(self.spark, source, files_per_batch)

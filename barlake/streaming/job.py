@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barlake.session import STREAM_SETTINGS, default_settings
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.schemas import TABLES
 from barlake.sources.tables import FILES_PER_BATCH, stream_parquet
@@ -39,12 +40,17 @@ class StreamJob(ABC):
         """The job's result as stored so far."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Run at every ``interval``, such as "1 minute", or else until the backlog is done."""
+        """Run at every ``interval``, such as "1 minute", or else until the backlog is done.
+
+        State is kept in RocksDB, unless the session has chosen a provider.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoints/{name}")
-            for name, writer in self.writers(stream).items()
-        ]
+        checkpoints = f"{self.output}/checkpoints"
+        with default_settings(self.spark, STREAM_SETTINGS):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(stream).items()
+            ]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, then stop and return the stored result."""

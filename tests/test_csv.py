@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barlake.functions.csv_text import split_fields
+from barlake.functions.csv_text import MAX_RECORD_LINES, join_quoted_lines, split_fields
 from barlake.operators import deliveries
-from barlake.sources.csv_files import scan_csv, write_csv
+from barlake.sources.csv_files import scan_csv, scan_csv_records, write_csv
 from barlake.sources.schemas import FEEDS
 from barlake.sources.tables import read_table
 from tests.compare import column_of, rows_of
@@ -23,6 +23,7 @@ def test_any_text_survives_a_round_trip_and_empty_becomes_null(spark, tmp_path):
     expected = [text or None for text in texts]
     assert column_of(stored, "first", "n") == expected
     assert column_of(stored, "last", "n") == expected
+    assert rows_of(scan_csv(spark, str(tmp_path / "archive"), rows.schema)) == rows_of(stored)
 
 
 def test_writing_replaces_and_an_empty_archive_keeps_its_header(spark, tmp_path):
@@ -53,6 +54,32 @@ def test_swapped_columns_are_refused(spark, tmp_path):
         scan_csv(spark, str(path), FEEDS["clients"].header_schema).collect()
 
 
+def test_a_malformed_record_is_an_error_that_names_its_file(spark, tmp_path):
+    path = tmp_path / "delivery.csv"
+    path.write_text('client_id,Usr-Ag,country\n1,30,"never closed\n2,40,Norland\n')
+    with pytest.raises(Exception, match=r"Malformed record in \S+delivery.csv: 1,30,"):
+        scan_csv(spark, str(path), FEEDS["clients"].header_schema).count()
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "large.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    schema = FEEDS["clients"].header_schema
+    for country in ("Nor, land", "Nor\n\n7,7,land"):
+        lines = [f'{n},30,"{country}"\r\n' for n in range(5000)]
+        path.write_text("".join(["client_id,Usr-Ag,country\r\n", *lines]))
+        records = scan_csv_records(session, str(path), schema)
+        assert rows_of(records.select(schema.names)) == [(n, 30, country) for n in range(5000)]
+        if "\n" not in country:
+            assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_an_unclosed_quote_costs_neither_plain_nor_multiline_records():
+    records = [b'1,"open', b"2,plain", b'3,"two\nlines"', b'"4\n",""', b'5,"far']
+    records += [b"6,plain"] * MAX_RECORD_LINES + [b'away"', b'7,"end']
+    assert list(join_quoted_lines(iter(b"\n".join(records).split(b"\n")), 2)) == records
+
+
 _FIELDS = st.lists(st.text('a1,"\\ é\U0001f600', max_size=6), min_size=1, max_size=5)
 
 
@@ -72,5 +99,5 @@ def test_a_stray_quote_stays_in_its_field(spark):
 
 
 def test_feed_columns_are_found_by_header_name(spark, awkward_dir):
-    lines = deliveries.check_lines(read_table(spark, awkward_dir, "csv_files"))
+    lines = deliveries.check_lines(deliveries.file_lines(read_table(spark, awkward_dir, "csv_files")))
     assert rows_of(deliveries.feed_records(lines, "clients")) == [("reordered", 1, 30, "Norland")]

@@ -13,7 +13,7 @@ from barlake.streaming.ingest import CsvIngest, LandedCsvIngest, NetworkValidati
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
 from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar, SeriesJob
 from tests.compare import assert_matches_sql, column_of, rows_of
-from tests.interrupts import stop_before_commit
+from tests.interrupts import other_shards, stop_before_commit, unreadable
 from tests.made_up import awkward_tables, bar_rows, random_walk, series_of, write_rows
 
 EXPECTED = {
@@ -81,6 +81,29 @@ def test_a_backfill_withdraws_the_alerts_it_makes_wrong(spark, tmp_path):
     job.assert_current(final)
 
 
+@pytest.mark.parametrize("kind", [CrossAlerts, IndicatorState])
+def test_a_backfill_reads_only_the_shard_of_its_symbol(spark, tmp_path, kind):
+    late, *bars = [bar for symbol in "ABCDEFGH" for bar in bar_rows(symbol, random_walk(320, 1))]
+    job = Deployment(spark, kind, tmp_path)
+    job.deliver(bars).run()
+    with unreadable(other_shards(job.output, "A")):
+        final = job.deliver([late]).run()
+    job.assert_current(final)
+
+
+@pytest.mark.parametrize("chosen", [False, True])
+def test_state_is_kept_in_rocksdb_unless_the_session_has_chosen(spark, tmp_path, chosen):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    on_heap = session.conf.get(setting)
+    if chosen:
+        session.conf.set(setting, on_heap)
+    job = Deployment(session, HourlyTraffic, tmp_path)
+    job.deliver([(1, 7, "sign_in", "ok", "2026-03-01 10:00:00")]).run()
+    recorded = (job.output / "checkpoints" / "traffic" / "offsets" / "0").read_text()
+    assert ("RocksDBStateStoreProvider" in recorded) != chosen
+    assert session.conf.get(setting) == on_heap
+
+
 def test_indicators_resume_through_their_warm_up(spark, tmp_path):
     bars = bar_rows("A", random_walk(60, seed=2))
     job = Deployment(spark, IndicatorState, tmp_path)
@@ -97,7 +120,7 @@ def test_bars_in_order_never_reread_the_history(spark, tmp_path, kind):
     # One cross is the first bar of a batch, and the next is the last bar of that batch.
     for start, end in pairwise((0, 150, first - 1, second, len(bars))):
         job.assert_current(job.deliver(bars[start:end]).run())
-        history = list(job.output.glob("closes/*/*.parquet"))
+        history = list(job.output.glob("closes/**/*.parquet"))
         assert history
         for part in history:
             part.write_text("made unreadable for this test")
@@ -146,3 +169,16 @@ def test_files_are_ingested_from_a_landing_folder(spark, tmp_path):
     assert rows_of(ledger) == [(name, "clients", 1, 1) for name in names]
     assert rows_of(job.table("clients")) == [(name, 1, 30, "Norland") for name in names]
     assert job.table("quarantine").where(F.col("line") == "2,old,").count() == 2
+
+
+def test_a_landed_file_is_read_in_splits_with_its_own_header_and_line_numbers(spark, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    lines = ["\ufeffcountry,client_id,Usr-Ag", *(f"Norland,{n},30" for n in range(1, 3000)), "", "x"]
+    (landing / "clients").mkdir(parents=True)
+    (landing / "clients" / "large.csv").write_text("\r\n".join(lines))
+    job = LandedCsvIngest(session, str(tmp_path / "output"))
+    job.catch_up(job.follow(str(landing)))
+    assert len(job.table("clients").inputFiles()) > 3
+    assert rows_of(job.table("clients").drop("file_name")) == [(n, 30, "Norland") for n in range(1, 3000)]
+    assert rows_of(job.table("quarantine").select("line_no", "line")) == [(3000, "x")]
