@@ -4,7 +4,7 @@ Rankings order by a measure descending, then by a key ascending with null first,
 depend on row order. Counts combine within each task before the shuffle, which absorbs hot keys.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,11 @@ def count_by(rows: DataFrame, *keys: str, name: str = "nb") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def with_place(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Number the rows of an aggregated report, which one task can hold, by ``place``."""
+    return report.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
 def top_rows(rows: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     """The first ``k`` rows, numbered by ``place``. Each task passes on only its own first ``k``."""
     leaders = rows.orderBy(F.desc(measure), key).limit(k)

@@ -10,18 +10,21 @@ from barlake.operators import activity, feeds
 from barlake.operators.feeds import Tables
 from barlake.operators.frames import stack
 from barlake.operators.profiling import null_counts
-from barlake.operators.ranking import count_by
+from barlake.operators.ranking import count_by, with_place
 from barlake.session import run_together
-from barlake.sources.csv_files import scan_csv_feeds, write_csv
-from barlake.sources.tables import publish_all
-from barlake.sources.warehouse import Warehouse
+from barlake.sources.csv_files import scan_csv_records, write_csv
+from barlake.sources.schemas import FEEDS
+from barlake.sources.tables import publish, publish_all
+from barlake.sources.warehouse import BUCKETS, Warehouse
 
+# The day of ``tx_time``, which the stored transactions add so that SQL can ask for single days.
+PAYMENT_DAY = "tx_day"
 # The column by which each clean table is looked up and joined.
 TABLE_KEYS = {
     "logs": "user_id",
     "network_log": "log_id",
     "client": "client_id",
-    "transactions": "tx_time",
+    "transactions": PAYMENT_DAY,
 }
 
 # The unlimited KPI views. A view has no order; readers sort as they need.
@@ -42,30 +45,37 @@ def run_datalake(
     output: str,
     namespace: str = "datalake",
     multiline: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Profile, clean, quarantine and store the four CSV feeds, and compute their five KPIs.
 
     ``source`` has a folder of files for each feed. The job replaces ``raw``, ``reports``,
     ``quarantine`` and ``tables`` under ``output``, so a run that was stopped is simply repeated,
-    and registers the tables and views in ``namespace``. Returns the stored KPI tables as
-    ``(kpi, label, nb, total)``.
+    and registers the tables and views in ``namespace``. A malformed record costs no other: it goes
+    to ``quarantine/rejected_lines``, and ``reports/files`` accounts for every record of every file.
+    Returns the stored KPI tables as ``(kpi, place, label, nb, total)``.
     """
+
+    def parse(name: str) -> tuple[str, DataFrame]:
+        feed = FEEDS[name]
+        parsed = scan_csv_records(spark, f"{source}/{name}", feed.header_schema, multiline)
+        renamed = parsed.toDF("file_name", *feed.schema.names, "malformed", "raw_line")
+        return feed.table, publish(renamed, f"{output}/raw/{feed.table}")
+
     # Several steps read each feed, so its text is parsed once and kept in columnar form.
-    raw = publish_all(spark, scan_csv_feeds(spark, source, multiline), f"{output}/raw")
+    records = dict(run_together(spark, [partial(parse, name) for name in FEEDS]))
+    raw, quarantines = feeds.well_formed(records), feeds.all_quarantines(records)
     reports = {
         "profile": feeds.profile_feeds(raw),
         "value_ranges": feeds.feed_ranges(raw),
         "categories": feeds.feed_categories(raw),
         "audit": feeds.cleaning_audit(raw),
-    }
-    quarantines = {
-        **feeds.network_quarantines(raw["network_logs"]),
-        **feeds.payment_quarantines(raw["payments"]),
+        "files": feeds.account_for_records(records),
     }
     warehouse = Warehouse(spark, namespace, f"{output}/tables")
 
     def fill_warehouse() -> list[str]:
-        store_clean_tables(warehouse, raw)
+        store_clean_tables(warehouse, raw, buckets=buckets)
         create_views(warehouse)
         return materialize_kpis(warehouse)
 
@@ -81,12 +91,17 @@ def run_datalake(
 def run_sql(spark: SparkSession, output: str, query: str, namespace: str = "datalake") -> DataFrame:
     """Run SQL over the tables and views that the datalake job left under ``output``.
 
-    A session without a lasting catalog finds the tables by their folders.
+    Filters on ``TABLE_KEYS`` skip most files, and ``logs`` joins ``client`` without a shuffle.
     """
+    return open_lake(spark, output, namespace).sql(query)
+
+
+def open_lake(spark: SparkSession, output: str, namespace: str) -> Warehouse:
+    """The stored tables and their views. A session without a lasting catalog finds the folders."""
     warehouse = Warehouse(spark, namespace, f"{output}/tables")
     warehouse.attach_stored_tables()
     create_views(warehouse)
-    return warehouse.sql(query)
+    return warehouse
 
 
 def archive_as_csv(spark: SparkSession, quarantines: Tables, folder: str) -> dict[str, DataFrame]:
@@ -96,14 +111,21 @@ def archive_as_csv(spark: SparkSession, quarantines: Tables, folder: str) -> dic
 
 
 def store_clean_tables(
-    warehouse: Warehouse, raw: Tables, names: Sequence[str] = tuple(TABLE_KEYS)
+    warehouse: Warehouse,
+    raw: Tables,
+    names: Sequence[str] = tuple(TABLE_KEYS),
+    buckets: int = BUCKETS,
 ) -> None:
     """Create or replace the clean tables, or some of them, each clustered by its key."""
     clean = feeds.clean_tables(raw)
-    writes = [
-        partial(warehouse.write_clustered, name, clean[name], TABLE_KEYS[name]) for name in names
-    ]
-    run_together(warehouse.spark, writes)
+
+    def store(name: str) -> None:
+        if TABLE_KEYS[name] == PAYMENT_DAY:
+            warehouse.write_by_day(name, clean[name], "tx_time", PAYMENT_DAY)
+        else:
+            warehouse.write_bucketed(name, clean[name], TABLE_KEYS[name], buckets)
+
+    run_together(warehouse.spark, [partial(store, name) for name in names])
 
 
 def create_views(warehouse: Warehouse) -> None:
@@ -113,47 +135,47 @@ def create_views(warehouse: Warehouse) -> None:
 
 
 def kpi_tables(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five KPIs over the clean tables, by the names under which they are stored."""
+    """The five KPIs by the names under which they are stored; ``place`` is their display order."""
+    payments = activity.payment_summary(clean["transactions"])
     return {
         "kpi_top_users": activity.top_users(clean["logs"]),
-        "kpi_trafic_heure": activity.hourly_traffic(clean["logs"]),
+        "kpi_trafic_heure": with_place(activity.hourly_traffic(clean["logs"]), "heure"),
         "kpi_top_ip": activity.top_source_ips(clean["network_log"]),
         "kpi_top_ports": activity.top_ports(clean["network_log"]),
-        "kpi_paiements": activity.payment_summary(clean["transactions"]),
+        "kpi_paiements": with_place(payments, F.desc("nb"), "payment_mode"),
     }
 
 
 def materialize_kpis(warehouse: Warehouse) -> list[str]:
     """Replace the KPI tables from the stored clean tables and return their names."""
-    kpis = kpi_tables({name: warehouse.table(name) for name in TABLE_KEYS})
+    kpis = kpi_tables({name: warehouse.scan(name) for name in TABLE_KEYS})
     run_together(warehouse.spark, [partial(warehouse.write_table, *kpi) for kpi in kpis.items()])
     return list(kpis)
 
 
 def read_counts(warehouse: Warehouse, names: Sequence[str], name_column: str) -> DataFrame:
-    """Stack KPI tables or views: each one's name, its key as ``label``, ``nb`` and any total."""
+    """Stack KPI tables or views, with each one's key as text in ``label`` and its count as ``nb``."""
 
     def labelled(rows: DataFrame) -> DataFrame:
-        key, count, *rest = rows.drop("place").columns
-        return rows.select(F.col(key).cast("string"), count, *rest).toDF("label", "nb", *rest)
+        key, count, *_ = rows.drop("place").columns
+        as_text = rows.withColumn(key, F.col(key).cast("string"))
+        return as_text.withColumnsRenamed({key: "label", count: "nb"})
 
     return stack({name: labelled(warehouse.table(name)) for name in names}, name_column)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """Every column of every table in the catalog, with its type, rows and nulls."""
-    tables = {name: null_counts(warehouse.table(name)) for name in warehouse.list_tables()}
-    return stack(tables, "table_name")
+    """Every column of every table in the catalog, but the added day: its type, rows and nulls."""
+    tables = {name: warehouse.scan(name).drop(PAYMENT_DAY) for name in warehouse.list_tables()}
+    return stack({name: null_counts(rows) for name, rows in tables.items()}, "table_name")
 
 
 def describe_keys(warehouse: Warehouse) -> DataFrame:
-    """How the rows of each clean table spread over its key; times count by day."""
+    """How the rows of each clean table spread over its key."""
 
-    def spread(rows: DataFrame, name: str) -> DataFrame:
-        is_time = dict(rows.dtypes)[name] == "timestamp_ntz"
-        keys = rows.select((F.col(name).cast("date") if is_time else F.col(name)).alias("key"))
-        nb, has_key = F.col("nb"), F.col("key").isNotNull()
-        totals = count_by(keys, "key").agg(
+    def spread(rows: DataFrame, key: str) -> DataFrame:
+        nb, has_key = F.col("nb"), F.col(key).isNotNull()
+        totals = count_by(rows, key).agg(
             F.sum(nb).alias("n_rows"),
             F.count_if(has_key).alias("n_keys"),
             F.sum(F.when(~has_key, nb)).alias("n_null_keys"),
@@ -161,5 +183,5 @@ def describe_keys(warehouse: Warehouse) -> DataFrame:
         )
         return totals.fillna(0)
 
-    spreads = {name: spread(warehouse.table(name), key) for name, key in TABLE_KEYS.items()}
+    spreads = {name: spread(warehouse.scan(name), key) for name, key in TABLE_KEYS.items()}
     return stack(spreads, "table_name")

@@ -4,11 +4,22 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barlake.operators.frames import stack
 from barlake.plans import datalake
-from barlake.queries.sql_fragments import CLEAN_COLUMNS, CLEAN_TABLES
+from barlake.plans.datalake_refresh import add_deliveries
+from barlake.queries.sql_fragments import (
+    CLEAN_COLUMNS,
+    CLEAN_TABLES,
+    CSV_LINES,
+    IS_FINITE_NUMBER,
+    IS_INTEGER,
+    IS_WELL_QUOTED,
+    LOG_TIME,
+)
 from barlake.sources.scratch import scratch_folder
-from barlake.sources.tables import read_feeds
+from barlake.sources.tables import read_feeds, read_table
 from barlake.sources.warehouse import Warehouse
 
 # Spark SQL. Counting per user first shrinks a hot account to a row per event before the join.
@@ -20,6 +31,15 @@ FROM activity LEFT JOIN countries ON client_id = user_id
 GROUP BY country, event_name
 """
 
+# The two columns that a lookup shows of each table.
+_SHOWN = {
+    "logs": ("log_id", "event_name"),
+    "client": ("client_id", "country"),
+    "network_log": ("log_id", "src_ip"),
+    "transactions": ("transaction_id", "payment_mode"),
+}
+_KEYS_IN_SQL = datalake.TABLE_KEYS | {"transactions": "tx_time::DATE"}
+
 
 def _filled_warehouse(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(datalake.TABLE_KEYS)
@@ -59,7 +79,7 @@ CLUSTERED_TABLES_SQL = f"WITH {CLEAN_TABLES}" + " UNION ALL ".join(
            coalesce(max(nb) FILTER (key IS NOT NULL), 0) AS max_key_rows
     FROM (SELECT {key} AS key, count(*) AS nb FROM {table} GROUP BY ALL)
     """
-    for table, key in (datalake.TABLE_KEYS | {"transactions": "tx_time::DATE"}).items()
+    for table, key in _KEYS_IN_SQL.items()
 )
 
 
@@ -96,3 +116,87 @@ WITH located AS (
 SELECT country, event_name, count(*) AS nb_connexions, count(DISTINCT user_id) AS n_users
 FROM located GROUP BY ALL
 """
+
+
+def sql_indexed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain SQL that fetches each stored table's most frequent key, and joins logs to clients."""
+    warehouse, found = _filled_warehouse(spark, data_dir), {}
+    for table, (row_id, detail) in _SHOWN.items():
+        key = datalake.TABLE_KEYS[table]
+        ranking = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key}"
+        busiest = warehouse.sql(f"{ranking} ORDER BY count(*) DESC, {key} LIMIT 1").first()
+        found[table] = warehouse.sql(
+            f"SELECT string({key}), {row_id}, {detail} FROM {table} WHERE {key} = :wanted",
+            wanted=busiest[0] if busiest else None,
+        )
+    found["logs_client"] = warehouse.sql(
+        "SELECT string(user_id), log_id, country FROM logs JOIN client ON user_id = client_id"
+    )
+    shown = {name: rows.toDF("lookup_key", "row_id", "detail") for name, rows in found.items()}
+    return stack(shown, "lookup_name")
+
+
+SQL_INDEXED_LOOKUPS_SQL = f"""
+WITH {CLEAN_TABLES}
+SELECT 'logs_client' AS lookup_name, user_id::VARCHAR AS lookup_key, log_id AS row_id,
+       country AS detail
+FROM logs JOIN client ON user_id = client_id
+""" + "".join(
+    f"""
+    UNION ALL SELECT '{table}', {key}::VARCHAR, {", ".join(_SHOWN[table])} FROM {table}
+    WHERE {key} = (SELECT {key} AS key FROM {table} WHERE key IS NOT NULL
+                   GROUP BY key ORDER BY count(*) DESC, key LIMIT 1)
+    """
+    for table, key in _KEYS_IN_SQL.items()
+)
+
+
+def datalake_refresh_job(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Store the clean tables, add the CSV deliveries batch by batch, and return the KPI tables."""
+    output, namespace = scratch_folder(spark, "datalake"), f"lake_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, namespace, f"{output}/tables")
+    datalake.store_clean_tables(warehouse, read_feeds(spark, data_dir))
+    files = read_table(spark, data_dir, "csv_files")
+    for batch in range(batches):
+        in_batch = F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch
+        kpis = add_deliveries(files.where(in_batch), output, namespace)
+    return kpis
+
+
+DATALAKE_REFRESH_JOB_SQL = f"""
+WITH {CSV_LINES},
+shapes(feed, width, integers, numbers) AS (
+    VALUES ('logs', 5, [1, 2], []), ('network', 7, [1, 4, 5, 6], []), ('transactions', 4, [1], [2])),
+added AS (
+    SELECT feed, list_transform(fields, lambda field: nullif(field, '')) AS f
+    FROM cells JOIN shapes USING (feed)
+    WHERE line_no > 1 AND len(fields) = width AND {IS_WELL_QUOTED}
+    GROUP BY feed, file_name, line_no, fields
+    HAVING bool_and(field = '' OR (ordinal NOT IN integers OR {IS_INTEGER})
+                                  AND (ordinal NOT IN numbers OR {IS_FINITE_NUMBER}))),
+logs AS (
+    SELECT user_id, log_time FROM activity_logs
+    UNION ALL SELECT try_cast(f[2] AS BIGINT), f[5] FROM added WHERE feed = 'logs'),
+connections AS (
+    SELECT * FROM (
+        SELECT src_ip, port, bytes_sent FROM network_logs
+        UNION ALL SELECT f[2], try_cast(f[4] AS BIGINT), try_cast(f[5] AS BIGINT)
+        FROM added WHERE feed = 'network')
+    WHERE port BETWEEN 0 AND 65535 AND bytes_sent >= 0),
+amounts AS (
+    SELECT pmntmode, amount FROM payments
+    UNION ALL SELECT f[3], try_cast(f[2] AS DOUBLE) FROM added WHERE feed = 'transactions'),
+counts(kpi, label, number, nb, total) AS (
+    SELECT 'kpi_paiements', pmntmode, NULL, count(*), round(fsum(amount), 2)
+    FROM amounts WHERE isfinite(amount) AND amount >= 0 GROUP BY ALL
+    UNION ALL SELECT 'kpi_top_users', user_id::VARCHAR, user_id, count(*), NULL FROM logs GROUP BY ALL
+    UNION ALL SELECT 'kpi_top_ip', src_ip, NULL, count(*), NULL FROM connections GROUP BY ALL
+    UNION ALL SELECT 'kpi_top_ports', port::VARCHAR, port, count(*), NULL FROM connections GROUP BY ALL
+    UNION ALL SELECT 'kpi_trafic_heure', strftime({LOG_TIME}, '%Y-%m-%d %H'), NULL, count(*), NULL
+    FROM logs GROUP BY ALL)
+SELECT kpi, row_number() OVER shown::INT AS place, label, nb, total FROM counts
+WINDOW shown AS (
+    PARTITION BY kpi
+    ORDER BY if(kpi = 'kpi_trafic_heure', 0, nb) DESC, number NULLS FIRST, label NULLS FIRST)
+QUALIFY place <= 10 OR kpi NOT LIKE 'kpi_top%'
+"""

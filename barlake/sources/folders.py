@@ -29,6 +29,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(marker, False).close()
 
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote under one folder to the same places under another.
+
+    Their names are unique, so nothing is replaced, and a move that was stopped can be repeated.
+    """
+    for name in list_folder(spark, source):
+        if name.startswith("part-"):
+            filesystem, folder = hadoop_path(spark, target)
+            part, moved = (hadoop_path(spark, f"{side}/{name}")[1] for side in (source, target))
+            if not (filesystem.mkdirs(folder) and filesystem.rename(part, moved)):
+                raise OSError(f"Could not move {source}/{name} to {target}")
+        elif not name.startswith(("_", ".")):
+            move_parts(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path, and the path as that file system takes it."""
     context = spark.sparkContext

@@ -3,20 +3,20 @@
 import logging
 import threading
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from barlake.sources.folders import absolute_path, list_folder
+from barlake.sources.folders import absolute_path, exists, list_folder
+from barlake.sources.tables import no_rows, publish
 
 logger = logging.getLogger(__name__)
 
-# The partition column of a clustered table.
-CLUSTER = "key_cluster"
-# The entry in the key column's metadata that holds its number of buckets, or 0 for one per day.
-_BUCKETS = "cluster_buckets"
-MIN_BUCKETS = 8
-MAX_BUCKETS = 4096
+# Enough for tens of gigabytes. Aim at about one gigabyte per bucket of the largest table.
+BUCKETS = 16
+# A clustered table keeps its schema in this subfolder, for sessions without a lasting catalog. The
+# metadata of its key column holds the number of buckets, or 0 for a folder per value.
+_SCHEMA_FOLDER, _BUCKETS_ENTRY = "_schema", "buckets"
 
 _CURRENT_DATABASE = threading.Lock()
 
@@ -39,8 +39,12 @@ class Warehouse:
         return f"{self.namespace}.{name}"
 
     def table(self, name: str) -> DataFrame:
-        """A stored table or view, without the column that only serves the layout."""
-        return self.spark.table(self.qualified(name)).drop(CLUSTER)
+        """A stored table or view."""
+        return self.spark.table(self.qualified(name))
+
+    def scan(self, name: str) -> DataFrame:
+        """A table's rows in splits of even size, so that no task gets all the bucket of a hot key."""
+        return self.spark.read.schema(self.table(name).schema).parquet(self._folder(name))
 
     def list_tables(self) -> list[str]:
         """The names of the stored tables, views excluded."""
@@ -51,56 +55,53 @@ class Warehouse:
         """Register the tables under ``location`` that the catalog doesn't know yet."""
         catalog = self.spark.catalog
         for name in list_folder(self.spark, self.location):
-            if not catalog.tableExists(self.qualified(name)):
-                path = f"{self.location}/{name}"
-                if CLUSTER in catalog.createTable(self.qualified(name), path, "parquet").columns:
-                    catalog.recoverPartitions(self.qualified(name))
+            if catalog.tableExists(self.qualified(name)):
+                continue
+            if not exists(self.spark, f"{self._folder(name)}/{_SCHEMA_FOLDER}"):
+                catalog.createTable(self.qualified(name), self._folder(name), "parquet")
+                continue
+            schema, key, buckets = self.layout(name)
+            clustering = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets:d} BUCKETS"
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({schema.toDDL()}) USING parquet "
+                f"{clustering if buckets else f'PARTITIONED BY (`{key}`)'} LOCATION :folder",
+                args={"folder": self._folder(name)},
+            )
+            self.refresh(name)
+
+    def layout(self, name: str) -> tuple[StructType, str, int]:
+        """A clustered table's schema, its key, and its buckets or else 0 for a folder per day."""
+        schema = self.spark.read.parquet(f"{self._folder(name)}/{_SCHEMA_FOLDER}/part*").schema
+        (key,) = (field for field in schema if _BUCKETS_ENTRY in field.metadata)
+        return schema, key.name, key.metadata[_BUCKETS_ENTRY]
+
+    def refresh(self, name: str) -> None:
+        """Let the catalog see files that were added to a table's folder."""
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if any(column.isPartition for column in catalog.listColumns(table)):
+            catalog.recoverPartitions(table)
+        catalog.refreshTable(table)
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table."""
         self._replace(name, rows.write)
 
-    def write_clustered(
-        self, name: str, rows: DataFrame, key: str, buckets: int | None = None
-    ) -> None:
-        """Create or replace a table so that all rows of one key lie in one folder, sorted by key.
-
-        A timestamp key gets a folder per day. Any other is hashed into ``buckets`` folders, by
-        default one per input file. Folders are used rather than ``bucketBy``, which hands each
-        bucket to a single task: here the folder of a hot key is written and read by many.
-        """
-        if buckets is None:
-            buckets = min(max(len(rows.inputFiles()), MIN_BUCKETS), MAX_BUCKETS)
-        by_day = isinstance(rows.schema[key].dataType, TimestampNTZType)
-        keyed = rows.withMetadata(key, {_BUCKETS: 0 if by_day else buckets})
-        arranged = (
-            keyed.withColumn(CLUSTER, _cluster_of(F.col(key), keyed.schema[key]))
-            .hint("rebalance", CLUSTER)
-            .sortWithinPartitions(CLUSTER, key)
-        )
-        self._replace(name, arranged.write.partitionBy(CLUSTER))
-
-    def lookup(self, name: str, value: object) -> DataFrame:
-        """The rows of a clustered table under one key, read from a single folder.
+    def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int = BUCKETS) -> None:
+        """Create or replace a table whose files each hold one hash bucket of ``key``, sorted.
 
-        For a table clustered by day, ``value`` is the day. ``None`` finds the rows without a key.
+        SQL that asks for one key opens one bucket, and tables with as many buckets join on their
+        keys without a shuffle. Adaptive execution gives the bucket of a hot key several writers.
         """
-        stored, key = self._clustered(name)
-        compared = key.name if key.metadata[_BUCKETS] else CLUSTER
-        wanted = F.lit(value).cast(stored.schema[compared].dataType)
-        in_folder = F.col(CLUSTER).eqNullSafe(_cluster_of(wanted, key))
-        return stored.where(in_folder & F.col(compared).eqNullSafe(wanted)).drop(CLUSTER)
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        arranged = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        self._replace(name, arranged.write.bucketBy(buckets, key).sortBy(key))
+        self._record_layout(name, key, buckets)
 
-    def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a clustered table whose key occurs in the one-column frame ``keys``.
-
-        The join names the folders as well, so Spark can skip the others when the keys are few.
-        """
-        stored, key = self._clustered(name)
-        wanted = F.col(key.name).cast(key.dataType)
-        probes = keys.toDF(key.name).select(wanted, _cluster_of(wanted, key).alias(CLUSTER))
-        found = stored.join(probes, [CLUSTER, key.name], "left_semi")
-        return found.select(stored.drop(CLUSTER).columns)
+    def write_by_day(self, name: str, rows: DataFrame, time: str, day: str) -> None:
+        """Create or replace a table with the added column ``day``, and a folder for each day."""
+        arranged = rows.withColumn(day, F.col(time).cast("date")).hint("rebalance", day)
+        self._replace(name, arranged.sortWithinPartitions(day, time).write.partitionBy(day))
+        self._record_layout(name, day, 0)
 
     def create_view(self, name: str, query: str) -> None:
         """Define a view unless one of that name exists. It follows replacements of its tables."""
@@ -121,24 +122,19 @@ class Warehouse:
             finally:
                 catalog.setCurrentDatabase(previous)
 
-    def _clustered(self, name: str) -> tuple[DataFrame, StructField]:
-        stored = self.spark.table(self.qualified(name))
-        for field in stored.schema:
-            if _BUCKETS in field.metadata:
-                return stored, field
-        raise ValueError(f"The table {name} is not clustered by a key")
+    def _folder(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def _record_layout(self, name: str, key: str, buckets: int) -> None:
+        schema = self.table(name).withMetadata(key, {_BUCKETS_ENTRY: buckets}).schema
+        publish(no_rows(self.spark, schema), f"{self._folder(name)}/{_SCHEMA_FOLDER}")
 
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(
             self.qualified(name),
             format="parquet",
             mode="overwrite",
-            path=f"{self.location}/{name}",
+            path=self._folder(name),
             partitionOverwriteMode="static",
         )
         logger.info("Replaced the table %s", self.qualified(name))
-
-
-def _cluster_of(value: Column, key: StructField) -> Column:
-    buckets = key.metadata[_BUCKETS]
-    return F.pmod(F.hash(value), F.lit(buckets)) if buckets else value.cast("date")

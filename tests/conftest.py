@@ -33,6 +33,15 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def explain(capsys):
+    def plan_of(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return plan_of
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())

@@ -1,14 +1,16 @@
 import os
+import re
 import uuid
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.plans import datalake
+from barlake.queries.sql_fragments import CLEAN_COLUMNS
 from barlake.sources.tables import read_feeds
 from barlake.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import rows_of
+from tests.interrupts import unreadable
 from tests.made_up import frame
 
 
@@ -17,41 +19,54 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
 
 
-def test_a_lookup_opens_only_the_folder_of_its_key(spark, warehouse, tmp_path):
-    rows = spark.range(400).select("id", F.nullif(F.col("id") % 40, F.lit(0)).alias("user_id"))
-    warehouse.write_clustered("logs", rows, "user_id")
-    assert_same_rows(warehouse.lookup("logs", None), rows.where("user_id IS NULL"))
-    wanted = frame(spark, "id int", [(7,), (8,), (999,)])
-    assert_same_rows(warehouse.matching("logs", wanted), rows.where("user_id IN (7, 8)"))
+@pytest.fixture(scope="module")
+def lake(spark, data_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("lake")
+    stored = Warehouse(spark, f"test_{uuid.uuid4().hex}", str(output / "tables"))
+    datalake.store_clean_tables(stored, read_feeds(spark, data_dir), buckets=6)
+    return output
 
-    holder = warehouse.table("logs").where("user_id = 7").select(F.input_file_name()).first()[0]
-    others = [part for part in tmp_path.glob("logs/*/*.parquet") if str(part) not in holder]
-    assert len(others) > 3
-    for part in others:
-        part.write_text("made unreadable for this test")
-    assert_same_rows(warehouse.lookup("logs", 7), rows.where("user_id = 7"))
 
+def in_a_new_catalog(spark, lake, query):
+    return datalake.run_sql(spark, str(lake), query, f"test_{uuid.uuid4().hex}")
 
-def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+
+@pytest.mark.parametrize(("table", "key"), datalake.TABLE_KEYS.items())
+def test_sql_for_one_key_opens_only_its_bucket_or_day(spark, lake, table, key):
+    def cluster(path):
+        return re.search(r"tx_day=[^/]+|_\d{5}\.c000", str(path))[0]
+
+    whole = in_a_new_catalog(spark, lake, f"SELECT *, input_file_name() AS file FROM {table}")
+    rows = whole.toArrow().to_pylist()
+    first = next(row for row in rows if row[key] is not None)
+    files = list(lake.glob(f"tables/{table}/**/*.c000.*.parquet"))
+    assert len(set(map(cluster, files))) >= 6
+    with unreadable(file for file in files if cluster(file) != cluster(first["file"])):
+        found = in_a_new_catalog(spark, lake, f"SELECT * FROM {table} WHERE {key} = '{first[key]}'")
+        assert len(found.collect()) == sum(row[key] == first[key] for row in rows)
+    assert found.drop(datalake.PAYMENT_DAY).columns == list(CLEAN_COLUMNS[table])
+
+
+def test_logs_join_clients_without_a_shuffle(spark, lake, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = in_a_new_catalog(session, lake, "SELECT * FROM logs JOIN client ON user_id = client_id")
+    plan = explain(joined)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "6 out of 6" in plan
+
+
+def test_a_hot_key_is_written_and_scanned_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     user = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = session.range(0, 120_000, numPartitions=8).select("id", user.alias("user_id"))
     warehouse = Warehouse(session, f"test_{uuid.uuid4().hex}", str(tmp_path))
-    warehouse.write_clustered("logs", rows, "user_id")
-    hot = warehouse.lookup("logs", 0)
-    assert hot.count() == 40_000
-    assert hot.select(F.input_file_name()).distinct().count() > 1
-
-
-def test_payments_are_looked_up_by_day_also_from_another_catalog(spark, warehouse, awkward_dir):
-    datalake.store_clean_tables(warehouse, read_feeds(spark, awkward_dir), ["transactions"])
-    reopened = Warehouse(spark, f"test_{uuid.uuid4().hex}", warehouse.location)
-    reopened.attach_stored_tables()
-    day = date(2026, 3, 29)
-    expected = warehouse.table("transactions").where(F.col("tx_time").cast("date") == day)
-    assert not expected.isEmpty()
-    assert_same_rows(reopened.lookup("transactions", day), expected)
+    warehouse.write_bucketed("logs", rows, "user_id")
+    for whole in (warehouse.scan("logs"), warehouse.sql("SELECT * FROM logs")):
+        placed = whole.select("user_id", F.input_file_name(), F.spark_partition_id()).collect()
+        _, files, tasks = zip(*(row for row in placed if row.user_id == 0))
+        assert len(files) == 40_000 and len(set(files)) > 1 and len(set(tasks)) > 1
 
 
 def test_views_are_created_once_follow_their_tables_and_are_not_listed(spark, warehouse):
