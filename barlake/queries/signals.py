@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import signals
+from barlake.operators import backtests, signals
 from barlake.operators.indicators import Atr, Macd, Rsi, with_bollinger_bands, with_indicators
 from barlake.operators.series import with_position_from_end
 from barlake.plans.signal_report import run_signal_report
@@ -27,6 +27,11 @@ votes AS (
     FROM (SELECT *, {_BAND_WIDTH} AS width FROM oscillators))
 """
 
+_ADVICE = """
+       CASE WHEN strength >= 3 THEN 'Achat fort' WHEN strength >= 1 THEN 'Achat modéré'
+            WHEN strength = 0 THEN 'Attente' WHEN strength >= -2 THEN 'Vente modérée'
+            ELSE 'Vente forte' END"""
+
 
 def ma_cross_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a symbol's 50-bar average crosses its 200-bar average."""
@@ -157,9 +162,61 @@ sharpe AS (
     FROM series GROUP BY symbol)
 SELECT symbol, trade_date, close_price, sma_50, sma_200, rsi, macd, macd_signal, atr,
        sharpe_daily, strength,
-       CASE WHEN strength >= 3 THEN 'Achat fort' WHEN strength >= 1 THEN 'Achat modéré'
-            WHEN strength = 0 THEN 'Attente' WHEN strength >= -2 THEN 'Vente modérée'
-            ELSE 'Vente forte' END AS recommendation
+       {_ADVICE} AS recommendation
 FROM votes JOIN ranges USING (symbol, trade_date) JOIN sharpe USING (symbol)
 WHERE bar_no = n_bars
 """
+
+
+def signal_advice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What prices did over the 30 bars after each of the five recommendations, year by year."""
+    return backtests.advice_outcomes(read_series(spark, data_dir))
+
+
+SIGNAL_ADVICE_BACKTEST_SQL = f"""
+WITH {SERIES}, {OSCILLATORS}, {_VOTES},
+judged AS (
+    SELECT *, lead(close_price, 30) OVER (PARTITION BY symbol ORDER BY trade_date) AS later
+    FROM votes QUALIFY bar_no >= 200 AND later IS NOT NULL)
+SELECT year(trade_date)::INT AS cal_year, {_ADVICE} AS recommendation, count(*) AS n_bars,
+       count(*) FILTER (later > close_price) AS n_up,
+       count(*) FILTER (later < close_price) AS n_down,
+       avg(100 * (later / close_price - 1)) AS mean_return
+FROM judged GROUP BY ALL
+"""
+
+
+def action_plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From every month: buy at once or over 3, 6 or 12 months, then hold or stop at -15% or -25%."""
+    return backtests.purchase_plans(read_series(spark, data_dir))
+
+
+_STOPS = ", ".join(
+    f"""
+    min(trade_date) FILTER (close_price <= {floor} * average_cost) AS stop_{loss}_date,
+    coalesce(100 * (arg_min(close_price, trade_date) FILTER (close_price <= {floor} * average_cost)
+                    / average_cost - 1), hold_return) AS stop_{loss}_return"""
+    for loss, floor in ((15, 0.85), (25, 0.75))
+)
+
+ACTION_PLAN_BACKTEST_SQL = f"""
+WITH {SERIES},
+purchases AS (
+    SELECT symbol, min(trade_date) AS day, arg_min(close_price, trade_date) AS price,
+           row_number() OVER (PARTITION BY symbol ORDER BY day) AS number
+    FROM series GROUP BY symbol, date_trunc('month', trade_date)),
+starts AS (SELECT *, unnest([1, 3, 6, 12]) AS n_purchases FROM purchases),
+costs AS (
+    SELECT s.symbol, s.day AS start_date, n_purchases, max(p.day) AS invested_date,
+           if(min(p.price) = max(p.price), min(p.price), n_purchases / sum(1 / p.price))
+               AS average_cost
+    FROM starts AS s JOIN purchases AS p
+      ON p.symbol = s.symbol AND p.number - s.number BETWEEN 0 AND n_purchases - 1
+    GROUP BY s.symbol, s.day, n_purchases HAVING count(*) = n_purchases),
+plans AS (
+    SELECT costs.*, 100 * (close_price / average_cost - 1) AS hold_return
+    FROM costs JOIN series USING (symbol) WHERE bar_no = n_bars)
+SELECT plans.*, {_STOPS}
+FROM plans LEFT JOIN series ON series.symbol = plans.symbol AND trade_date > invested_date
+GROUP BY plans.symbol, start_date, n_purchases, invested_date, average_cost, hold_return
+"""
