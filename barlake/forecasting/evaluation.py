@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.forecasting.features import LABEL, shuffled_split
-from barlake.forecasting.market_forest import MarketForest
+from barlake.forecasting.market_forest import MarketForest, Resolution
 from barlake.operators.frames import union_all
 from barlake.session import run_together
 from barlake.sources.schemas import BAR_KEY
@@ -41,15 +41,17 @@ def last_close_baseline(examples: DataFrame) -> DataFrame:
     return regression_metrics(examples, "symbol", prediction="close_price")
 
 
-def holdout_predictions(examples: DataFrame) -> DataFrame:
+def holdout_predictions(examples: DataFrame, resolution: Resolution = Resolution()) -> DataFrame:
     """Every example with ``held_out`` and, if so, the prediction of a forest that never saw it."""
     split = materialize(shuffled_split(examples), "examples")
     train, test = split.where(~F.col("held_out")), split.where(F.col("held_out"))
-    scored = union_all([_train_and_predict(train, test), train])
+    scored = union_all([_train_and_predict(train, test, resolution), train])
     return scored.select(*BAR_KEY, LABEL, "held_out", "predicted_close")
 
 
-def walk_forward(examples: DataFrame, years: int = 3) -> DataFrame:
+def walk_forward(
+    examples: DataFrame, years: int = 3, resolution: Resolution = Resolution()
+) -> DataFrame:
     """Test on each of the latest years a forest that learnt only from labels dated before it.
 
     ``mean_mae`` and ``last_close_mae`` are the errors of predicting the mean training label and the
@@ -58,18 +60,18 @@ def walk_forward(examples: DataFrame, years: int = 3) -> DataFrame:
     stored = materialize(examples, "examples")
     latest = stored.select(F.year("trade_date").alias("year")).distinct().orderBy(F.desc("year"))
     test_years = [row["year"] for row in latest.take(years)] or [None]
-    folds = [partial(_test_year, stored, year) for year in test_years]
+    folds = [partial(_test_year, stored, year, resolution) for year in test_years]
     return union_all(run_together(examples.sparkSession, folds))
 
 
-def _test_year(examples: DataFrame, year: int | None) -> DataFrame:
+def _test_year(examples: DataFrame, year: int | None, resolution: Resolution) -> DataFrame:
     start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     train = examples.where(F.col("label_date") < start)
     day = F.col("trade_date")
     test = examples.where((day >= start) & (day < F.add_months(start, 12)))
     n_train, mean_label = train.agg(F.count("*"), F.avg(LABEL)).first()
     return (
-        _train_and_predict(train, test)
+        _train_and_predict(train, test, resolution)
         .groupBy(F.year(day).alias("test_year"))
         .agg(
             F.lit(n_train).cast("long").alias("n_train"),
@@ -82,8 +84,8 @@ def _test_year(examples: DataFrame, year: int | None) -> DataFrame:
     )
 
 
-def _train_and_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-    forest = MarketForest.fit(train)
+def _train_and_predict(train: DataFrame, test: DataFrame, resolution: Resolution) -> DataFrame:
+    forest = MarketForest.fit(train, resolution)
     if forest is None:
         return test.withColumn("predicted_close", F.lit(None).cast("double"))
     return forest.predict(test)

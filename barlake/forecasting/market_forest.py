@@ -1,13 +1,8 @@
 """One random forest for all symbols together, trained with MLlib.
 
-MLlib only splits between the bins of a feature, so examples that agree in all seven bins always
-share a leaf. They are therefore merged first, by an ordinary aggregation, into one weighted cell,
-and the trees are bagged over cells. Every example counts, yet the many passes of training read a
-table that is bounded by the grid rather than by the history.
-
-Features and label enter as logarithms. Prices in one market span several orders of magnitude: on
-raw prices, most splits would go to the few dearest symbols, and one wild bar would squeeze all
-other standardised values together.
+Every example is a row of its own in the bootstrap samples. Features and label enter on a logarithmic
+scale. Prices in one market span several orders of magnitude: on raw prices, most splits would go to
+the few dearest symbols, and one wild bar would squeeze all other standardised values together.
 """
 
 import math
@@ -18,34 +13,39 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.forecasting.features import FEATURES, LABEL, SCALED_FEATURES, SEED, TREES, Scaling
 from barlake.forecasting.recursion import Predictor
 from barlake.forecasting.trees import LEAF, Forest
 from barlake.session import run_together
-from barlake.sources.scratch import materialize, temporary_folder
-
-DEPTH = 8
-# Bins per feature. The close says most about the next close and gets the finest grid.
-BINS = {
-    "open_price": 24,
-    "high_price": 24,
-    "low_price": 24,
-    "close_price": 192,
-    "volume": 4,
-    "sma_50": 16,
-    "sma_200": 16,
-}
+from barlake.sources.schemas import BAR_KEY
+from barlake.sources.scratch import temporary_folder
 
 _BIN_COLUMNS = [f"_bin_{name}" for name in FEATURES]
-# Bin edges are chosen among values that lie half a percent apart.
-_LOG_STEP = 0.005
-# Zero and negative features have no logarithm; they count as this.
-_SMALLEST_FEATURE = 1e-9
-_CELLS_PER_TASK = 100_000
-_MIN_TASKS = 4
+# Bin edges are chosen among values that lie a fifth of a percent apart.
+_LOG_STEP = 0.002
+# Nearer to zero than this, the scale turns from logarithmic to linear, so it orders all numbers.
+_LINEAR_RANGE = 1e-9
+_EXAMPLES_PER_TASK = 250_000
+_MIN_TASKS = 8
+
+
+@dataclass(frozen=True)
+class Resolution:
+    """How finely the forest sees prices. Time grows with the bins, and doubles with each level.
+
+    MLlib splits only between bins. The close says most about the next close and has its own number.
+    """
+
+    depth: int = 10
+    close_bins: int = 1024
+    other_bins: int = 32
+
+    def bins(self, feature: str) -> int:
+        """The most bins that a feature gets."""
+        return self.close_bins if feature == "close_price" else self.other_bins
 
 
 @dataclass(frozen=True)
@@ -59,33 +59,39 @@ class MarketForest:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, trees: int = TREES, seed: int = SEED, depth: int = DEPTH
+        cls,
+        examples: DataFrame,
+        resolution: Resolution = Resolution(),
+        trees: int = TREES,
+        seed: int = SEED,
     ) -> "MarketForest | None":
-        """Train on the examples, which are read three times. No examples give no forest."""
+        """Train on the examples, which are read four times. No examples give no forest."""
         logs = _with_log_features(examples)
         scaling, histogram = run_together(
             examples.sparkSession, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs)]
         )
         if histogram.empty:
             return None
-        edges = [_choose_edges(histogram, scaling, index) for index in range(len(FEATURES))]
-        cells = materialize(_merge_into_cells(_with_bins(examples, scaling, edges)), "cells")
-        n_cells, *label_range = cells.agg(F.count("*"), F.min("lowest"), F.max("highest")).first()
+        edges = [
+            _choose_edges(histogram, scaling, index, resolution.bins(name))
+            for index, name in enumerate(FEATURES)
+        ]
+        n_examples, *label_range = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
         # Bootstrap draws follow partition and position, so fix both to make training repeatable.
-        tasks = max(_MIN_TASKS, math.ceil(n_cells / _CELLS_PER_TASK))
-        arranged = cells.repartition(tasks, *_BIN_COLUMNS).sortWithinPartitions(_BIN_COLUMNS)
+        tasks = max(_MIN_TASKS, math.ceil(n_examples / _EXAMPLES_PER_TASK))
+        arranged = examples.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+        rows = _with_vector(_with_bins(arranged, scaling, edges)).withColumn(LABEL, F.log(LABEL))
         regressor = RandomForestRegressor(
             featuresCol="_features",
-            labelCol="log_label",
-            weightCol="n_examples",
+            labelCol=LABEL,
             predictionCol="_log_close",
             numTrees=trees,
             seed=seed,
-            maxDepth=depth,
-            maxBins=max(BINS.values()),
+            maxDepth=resolution.depth,
+            maxBins=max(map(len, edges)) + 1,
             featureSubsetStrategy="all",
         )
-        return cls(scaling, edges, label_range, regressor.fit(_with_vector(arranged)))
+        return cls(scaling, edges, label_range, regressor.fit(rows))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_close`` to rows that have all features."""
@@ -107,7 +113,8 @@ class MarketForest:
         scaling, label_range = self.scaling, self.label_range
 
         def predict(features: np.ndarray) -> np.ndarray:
-            scaled = scaling.scale_matrix(np.log(np.maximum(features, _SMALLEST_FEATURE)))
+            sizes = np.log(np.abs(features) + _LINEAR_RANGE) - math.log(_LINEAR_RANGE)
+            scaled = scaling.scale_matrix(np.sign(features) * sizes)
             return np.exp(forest.predict(scaled)).clip(*label_range)
 
         return predict
@@ -139,18 +146,20 @@ class MarketForest:
 
 
 def _with_log_features(rows: DataFrame) -> DataFrame:
-    floor = F.lit(_SMALLEST_FEATURE)
-    return rows.withColumns({name: F.log(F.greatest(name, floor)) for name in FEATURES})
+    def signed_log(value: Column) -> Column:
+        return F.signum(value) * (F.log(F.abs(value) + _LINEAR_RANGE) - math.log(_LINEAR_RANGE))
+
+    return rows.withColumns({name: signed_log(F.col(name).cast("double")) for name in FEATURES})
 
 
 def _feature_histogram(logs: DataFrame) -> pd.DataFrame:
-    """Exact counts by feature and step. Doubles span under 150,000 steps; prices a few thousand."""
+    """Exact counts by feature and step. Doubles span under 750,000 steps; prices a few thousand."""
     steps = F.array([F.floor(F.col(name) / _LOG_STEP) for name in FEATURES])
     counts = logs.select(F.posexplode(steps).alias("feature", "step")).groupBy("feature", "step")
     return counts.count().toArrow().to_pandas().sort_values("step")
 
 
-def _choose_edges(histogram: pd.DataFrame, scaling: Scaling, feature: int) -> list[float]:
+def _choose_edges(histogram: pd.DataFrame, scaling: Scaling, feature: int, bins: int) -> list[float]:
     """The standardised edges between one feature's bins.
 
     Bins are as dense as the cube root of the values' density, which minimises the squared rounding
@@ -158,7 +167,7 @@ def _choose_edges(histogram: pd.DataFrame, scaling: Scaling, feature: int) -> li
     """
     if not scaling.deviations[feature]:
         return [0.0]
-    occupied, bins = histogram[histogram["feature"] == feature], BINS[FEATURES[feature]]
+    occupied = histogram[histogram["feature"] == feature]
     mass = np.cbrt(occupied["count"].to_numpy()).cumsum()
     last_in_bin = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
     edges = (occupied["step"].to_numpy()[last_in_bin] + 1) * _LOG_STEP
@@ -181,15 +190,6 @@ def _with_vector(binned: DataFrame) -> DataFrame:
     return assembler.transform(binned.withColumns(ordered))
 
 
-def _merge_into_cells(binned: DataFrame) -> DataFrame:
-    return binned.groupBy(_BIN_COLUMNS).agg(
-        F.count("*").alias("n_examples"),
-        F.avg(F.log(LABEL)).alias("log_label"),
-        F.min(LABEL).alias("lowest"),
-        F.max(LABEL).alias("highest"),
-    )
-
-
 def _read_trees(spark: SparkSession, path: str, edges: Sequence[Sequence[float]]) -> Forest:
     """The node table of a saved MLlib forest, with its cuts between bins as scaled values."""
     table = spark.read.parquet(f"{path}/data").select(
