@@ -1,22 +1,24 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.plans import forecast
+from barlake.plans.backtests import run_backtests
 from barlake.plans.comparison import run_comparison
 from barlake.plans.dashboard import run_dashboard
 from barlake.plans.datalake import run_datalake, run_sql
+from barlake.plans.datalake_refresh import refresh_datalake
 from barlake.plans.investment import run_investment
 from barlake.plans.refresh import load_quotes, refresh_quotes, refresh_user_activity
 from barlake.plans.signal_report import run_signal_report
-from barlake.session import STREAM_SETTINGS, build_session
+from barlake.session import build_session
 from barlake.streaming.ingest import CsvIngest, LandedCsvIngest, NetworkValidation
 from barlake.streaming.job import StreamJob
 from barlake.streaming.kpis import HourlyTraffic, PaymentSummary, TopSources
@@ -24,15 +26,19 @@ from barlake.streaming.quotes import CrossAlerts, IndicatorState, LatestBar
 
 BATCH_JOBS = {
     "datalake": run_datalake,
+    "refresh-datalake": refresh_datalake,
     "sql": run_sql,
     "dashboard": run_dashboard,
     "signal-report": run_signal_report,
     "signal-forecast": forecast.run_signal_forecast,
     "investment": run_investment,
     "comparison": run_comparison,
+    "backtests": run_backtests,
     "holdout-test": forecast.run_holdout_test,
     "train": forecast.train_forest,
     "score": forecast.score_latest_bars,
+    "train-symbols": forecast.train_symbol_forests,
+    "score-history": forecast.score_history,
     "load-quotes": load_quotes,
     "refresh-quotes": refresh_quotes,
     "refresh-user-activity": refresh_user_activity,
@@ -61,8 +67,13 @@ OPTIONS = {
     "namespace": {"help": "catalog namespace of the tables and views"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,
-        "help": "whether CSV values may hold line breaks; without them large files are split",
+        "help": "whether quoted CSV values may hold line breaks",
     },
+    "buckets": {"type": int, "help": "hash buckets of each table that is clustered by an id"},
+    "shards": {"type": int, "help": "hash shards of a new table; a batch touches only its own"},
+    "depth": {"type": int, "help": "levels of each tree"},
+    "close_bins": {"type": int, "help": "bins between which trees may split the close"},
+    "other_bins": {"type": int, "help": "bins of each other feature"},
     "query": {"help": "SQL text"},
     "batch": {"help": "name of this delivery; a name that was applied before changes nothing"},
     "interval": {"help": "keep running at this interval, such as '1 minute'"},
@@ -75,31 +86,33 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     name, run, show = options.pop("job"), options.pop("run"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("barlake").setLevel(logging.INFO)
-    settings = STREAM_SETTINGS if name in STREAM_JOBS else None
-    result = run(spark or build_session(f"barlake {name}", settings), **options)
+    result = run(spark or build_session(f"barlake {name}"), **options)
     if show and isinstance(result, DataFrame):
-        result.show(show, truncate=60)
+        # Results start with their keys or places; the order of a statement is its author's.
+        (result if run is run_sql else result.sort(result.columns)).show(show, truncate=60)
 
 
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlake", description="Market and operational analytics")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
 
-    def add(name: str, run: Callable, documentation: str) -> None:
+    def add(name: str, run: Callable, documentation: str, *further: Parameter) -> None:
         summary = documentation.splitlines()[0].replace("``", "")
         command = commands.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(run=run)
-        for option in list(inspect.signature(run).parameters.values())[1:]:
-            required = option.default is option.empty
-            command.add_argument(f"--{option.name}", required=required, **OPTIONS[option.name])
+        for option in [*signature(run).parameters.values(), *further]:
+            if option.name in OPTIONS:
+                flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
+                command.add_argument(flag, required=required, **OPTIONS[option.name])
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
     for name, run in BATCH_JOBS.items():
         add(name, run, run.__doc__)
     for name, job in STREAM_JOBS.items():
-        add(name, partial(_run_stream, job), job.__doc__)
+        _, _, *settings = signature(job).parameters.values()
+        add(name, partial(_run_stream, job), job.__doc__, *settings)
     return parser
 
 
@@ -109,8 +122,9 @@ def _run_stream(
     source: str,
     output: str,
     interval: str | None = None,
+    **settings: int,
 ) -> DataFrame:
-    job = kind(spark, output)
+    job = kind(spark, output, **settings)
     if interval is None:
         return job.catch_up(job.follow(source))
     job.start(job.follow(source), interval)

@@ -1,16 +1,20 @@
 """The batch jobs write all their outputs, and write the same again after an interrupted run."""
 
+import re
 import uuid
 from datetime import datetime
 
 import pytest
 
 from barlake import cli
+from barlake.plans import datalake_refresh
 from barlake.plans.comparison import compare_verdicts, run_comparison
 from barlake.plans.dashboard import run_dashboard
 from barlake.plans.datalake import run_datalake, run_sql
 from barlake.plans.investment import run_investment
 from barlake.queries.scorecards import INVESTMENT_SCORES_SQL
+from barlake.sources.csv_files import scan_csv
+from barlake.sources.folders import move_parts
 from barlake.sources.scratch import scratch_folder
 from barlake.sources.tables import table_path
 from tests.compare import assert_matches_sql, rows_of
@@ -51,26 +55,34 @@ def leave_debris(folder):
     (folder / "part-99999.parquet").write_text("cut off for this test")
 
 
+def land(folder, **changed_files):
+    for feed, text in (FEED_FILES | changed_files).items():
+        (folder / "in" / feed).mkdir(parents=True)
+        (folder / "in" / feed / "delivery.csv").write_text(text)
+    return folder / "in", folder / "out", f"test_{uuid.uuid4().hex}"
+
+
+def rejected_lines(spark, output):
+    return sorted(row.raw_line for row in scan_csv(spark, f"{output}/quarantine/rejected_lines").collect())
+
+
 def test_datalake_from_csv_to_kpis(spark, tmp_path):
-    source, output, lake = tmp_path / "in", tmp_path / "out", f"test_{uuid.uuid4().hex}"
-    for feed, text in FEED_FILES.items():
-        (source / feed).mkdir(parents=True)
-        (source / feed / "delivery.csv").write_text(text)
+    source, output, lake = land(tmp_path)
     expected = [
-        ("kpi_paiements", "Wire", 2, 10.3),
-        ("kpi_top_ip", "10.0.0.1", 1, None),
-        ("kpi_top_ports", "443", 1, None),
-        ("kpi_top_users", None, 1, None),
-        ("kpi_top_users", "7", 2, None),
-        ("kpi_trafic_heure", None, 1, None),
-        ("kpi_trafic_heure", "2026-03-29 02", 2, None),
+        ("kpi_paiements", 1, "Wire", 2, 10.3),
+        ("kpi_top_ip", 1, "10.0.0.1", 1, None),
+        ("kpi_top_ports", 1, "443", 1, None),
+        ("kpi_top_users", 1, "7", 2, None),
+        ("kpi_top_users", 2, None, 1, None),
+        ("kpi_trafic_heure", 1, None, 1, None),
+        ("kpi_trafic_heure", 2, "2026-03-29 02", 2, None),
     ]
     assert rows_of(run_datalake(spark, str(source), str(output), lake)) == expected
     leave_debris(output / "tables" / "logs")
     assert rows_of(run_datalake(spark, str(source), str(output), lake)) == expected
 
     reports = datasets(spark, output / "reports")
-    assert set(reports) == {"profile", "value_ranges", "categories", "audit"}
+    assert set(reports) == {"profile", "value_ranges", "categories", "audit", "files"}
     assert ("network_logs", 3, 1, 1, 1, 0, 1, 1, 0) in rows_of(reports["audit"])
     archives = {path.parent.name: path.read_text() for path in output.glob("quarantine/*/*.csv")}
     assert archives["archive_ports"] == archives["archive_bytes"]
@@ -88,6 +100,61 @@ def test_datalake_from_csv_to_kpis(spark, tmp_path):
     ) == [(41, 2)]
 
 
+def test_every_line_of_a_dirty_file_is_loaded_or_quarantined_and_counted(spark, tmp_path, capsys):
+    bad_logs = ['2,7,sign_in,"unclosed,2026-03-01 10:00:00', '3,7,sign_in,ok,"unclosed', "4,7,short"]
+    bad_payments = ["4,12,50,Wire,03/02/2026 10:00:00", '5,"12,50",Wire,', "6,twelve,Wire,"]
+    header, known = FEED_FILES["logs"].split("\n", 1)
+    sound = [f"{n},8,sign_in,ok,2026-03-01 10:00:00" for n in range(994)]
+    source, output, lake = land(
+        tmp_path,
+        logs="\n".join([header, *bad_logs, *sound, known]),
+        transactions=FEED_FILES["transactions"] + "\n".join(bad_payments),
+    )
+    cli.main(["datalake", f"--source={source}", f"--output={output}", f"--namespace={lake}"], spark)
+    shown = re.findall(r"kpi_top_users\| +(\d)\| +(\w+)\| *(\d+)", capsys.readouterr().out)
+    assert shown == [("1", "8", "994"), ("2", "7", "2"), ("3", "NULL", "1")]
+    assert rejected_lines(spark, output) == sorted(bad_logs + bad_payments)
+    report = {row[0].split("/")[-2]: row[1:] for row in rows_of(datasets(spark, output / "reports")["files"])}
+    assert report == {
+        "logs": (1000, 3, 997, 0, 0),
+        "network": (3, 0, 1, 1, 1),
+        "clients": (1, 0, 1, 0, 0),
+        "transactions": (6, 3, 2, 1, 0),
+    }
+    assert rows_of(spark.table(f"{lake}.kpi_paiements")) == [(1, "Wire", 2, 10.3)]
+    assert ("two\nlines",) in rows_of(spark.table(f"{lake}.logs").select("status"))
+
+
+def test_deliveries_are_added_once_through_stops_and_replays(spark, tmp_path, monkeypatch):
+    source, output, lake = land(tmp_path)
+    run_datalake(spark, str(source), str(output), lake, buckets=3)
+    sent = {"a": "logs", "same content": "logs", "b": "transactions", "c": "network"}
+    texts = {feed: text.replace("two\n", "two ") + '9,"open' for feed, text in FEED_FILES.items()}
+    rows = [(name, feed, None, texts[feed]) for name, feed in sent.items()]
+    files = frame(spark, "csv_files", [*rows, ("d", "other", None, "h\nx"), ("e", "logs", None, "")])
+
+    def stop_midway(spark, staged, target=None):
+        if target:
+            move_parts(spark, f"{staged}/tables/logs", f"{target}/tables/logs")
+        if staged.endswith("/0"):
+            raise OSError("stopped for the test")
+
+    for step in ("create_marker", "move_parts"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(datalake_refresh, step, stop_midway)
+            datalake_refresh.add_deliveries(files, str(output), lake)
+    kpis = rows_of(datalake_refresh.add_deliveries(files, str(output), f"{lake}_restarted"))
+    assert {("kpi_top_users", 1, "7", 6, None), ("kpi_paiements", 1, "Wire", 4, 20.6)} < set(kpis)
+    assert [row for row in rows_of(spark.read.parquet(f"{output}/reports/files")) if "/" not in row[0]] == [
+        *(("a", 4, 1, 3, 0, 0), ("b", 4, 1, 2, 1, 0), ("c", 4, 1, 1, 1, 1)),
+        *(("d", 1, 1, 0, 0, 0), ("e", 0, 0, 0, 0, 0), ("same content", 4, 1, 3, 0, 0)),
+    ]
+    assert rejected_lines(spark, output) == ['9,"open'] * 4 + ["x"]
+    assert scan_csv(spark, f"{output}/quarantine/archive_montants").count() == 2
+    one_user = run_sql(spark, str(output), "SELECT * FROM logs WHERE user_id = 7", f"{lake}_restarted")
+    assert one_user.count() == 6
+
+
 def test_dashboard_replaces_all_its_datasets(spark, awkward_dir, empty_dir, tmp_path):
     run_dashboard(spark, awkward_dir, str(tmp_path))
     published = datasets(spark, tmp_path)
@@ -154,6 +221,14 @@ def test_command_line_passes_symbols_and_dates(spark, awkward_dir, tmp_path, cap
     assert datasets(spark, tmp_path)["indicators"].count() == 40
 
 
+def test_command_line_runs_backtests_and_passes_shards_to_a_stream(spark, awkward_dir, tmp_path):
+    bars, updates = (table_path(awkward_dir, name) for name in ("price_bars", "bar_updates"))
+    cli.main(["backtests", f"--source={bars}", f"--output={tmp_path}"], spark)
+    assert set(datasets(spark, tmp_path)) == {"advice", "cross_trades", "purchase_plans"}
+    cli.main(["stream-latest-bar", f"--source={updates}", f"--output={tmp_path}", "--shards=1"], spark)
+    assert [folder.name for folder in tmp_path.rglob("key_shard=*")] == ["key_shard=0"]
+
+
 def test_command_line_refuses_a_job_without_its_paths(capsys):
     with pytest.raises(SystemExit):
         cli.main(["stream-latest-bar", "--source", "updates"])

@@ -4,8 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from barlake.forecasting.features import feature_bars
+from barlake.forecasting.symbol_forests import forecast_symbols
 from barlake.operators.performance import return_histogram, symbol_kpis
+from barlake.operators.series import with_moving_averages
 from barlake.queries import (
     activity,
     deliveries,
@@ -20,6 +24,7 @@ from barlake.queries import (
 from barlake.queries.inputs import read_series
 from barlake.session import cached
 from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.tables import read_table
 
 # Series queries shuffle twice: by symbol and date to drop copies, then by symbol for all the rest.
 SHUFFLES = {
@@ -33,6 +38,7 @@ SHUFFLES = {
     series.derived_bars: 2,
     signals.cross_signal_returns: 2,
     signals.recent_indicators: 2,
+    signals.action_plan_backtest: 2,
     performance.period_returns: 2,
     performance.return_histogram: 2,
     performance.risk_ratios: 2,
@@ -42,15 +48,6 @@ SHUFFLES = {
 }
 
 
-@pytest.fixture
-def explain(capsys):
-    def plan_of(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -94,3 +91,31 @@ def test_rankings_are_cut_before_they_are_gathered(spark, data_dir, explain):
     assert "TakeOrderedAndProject" in operators(explain(activity.top_ports(spark, data_dir)))
     for query in (activity.daily_top_users, scorecards.yearly_investment_ranking):
         assert operators(explain(query(spark, data_dir))).count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize("literal", [False, True])
+def test_forecast_features_are_built_once(spark, data_dir, explain, literal):
+    featured = feature_bars(read_table(spark, data_dir, "price_bars"))
+    names = operators(explain(forecast_symbols(featured, literal=literal)))
+    assert (names.count("Scan"), names.count("Exchange")) == (1, 3)
+
+
+@pytest.mark.parametrize("lengths", [(20, 50, 200), (21, 50, 200), (199,), (7, 1009)])
+def test_the_lags_of_moving_windows_grow_with_the_root_of_any_length(
+    spark, data_dir, explain, lengths
+):
+    plan = explain(with_moving_averages(read_series(spark, data_dir), lengths))
+    assert 2 < len(set(re.findall(r"_block_\d+", plan))) <= 1.5 * max(lengths) ** 0.5
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(activity.ip_port_heatmap, 1), (activity.dashboard_data_job, 2)]
+)
+def test_network_charts_share_one_count_of_the_pairs(spark, data_dir, monkeypatch, capsys, query, scans):
+    def explained(rows):
+        rows.explain("formatted")
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained))
+    query(spark, data_dir)
+    assert len(re.findall(r"Location: .*network_logs", capsys.readouterr().out)) == scans
