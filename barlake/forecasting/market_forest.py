@@ -29,7 +29,7 @@ _LOG_STEP = 0.002
 # Nearer to zero than this, the scale turns from logarithmic to linear, so it orders all numbers.
 _LINEAR_RANGE = 1e-9
 _EXAMPLES_PER_TASK = 250_000
-_MIN_TASKS = 8
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Resolution:
     """
 
     depth: int = 10
-    close_bins: int = 1024
+    close_bins: int = 512
     other_bins: int = 32
 
     def bins(self, feature: str) -> int:
