@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.staging import stage
+from barlake.llm.staging import join_summary, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,13 +28,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = join_summary(edges, least, ["root"], "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to its least one."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_summary(edges, _least_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -25,7 +25,7 @@ from barlake.llm.components import connected_components
 from barlake.llm.documents import KEY, doc_id_of, repeat_rows, take_documents
 from barlake.llm.fingerprints import ngram_hashes, word_hashes
 from barlake.llm.key_counts import CountOf, describe_with_counts
-from barlake.llm.staging import stage
+from barlake.llm.staging import join_summary, stage
 
 # A token is a shingle's place in the global order: its frequency class, then its hash.
 _CLASS_BITS = 6
@@ -87,7 +87,7 @@ class JaccardJoin:
             roots = connected_components(rest.union(roots))
         members = self._with_roots(roots).select("digest", "first", "root")
         leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-        led = self.profiles.join(members.join(leaders, "root"), "digest", "left")
+        led = self.profiles.join(join_summary(members, leaders, ["root"]), "digest", "left")
         leader = F.coalesce("leader", F.struct(*KEY))
         is_leader = (leader == F.struct(*KEY)) & (F.col("n_rows") == 0)
         return repeat_rows(led, "n_rows").select(
@@ -129,7 +129,7 @@ class JaccardJoin:
         postings = self._postings(self.sets).withColumn("band", F.explode(F.array(band, band + 1)))
         central = F.struct(F.col("rest") / F.col("n_shingles"), "set_id", "n_shingles", "rest")
         hubs = postings.groupBy("token", "band").agg(F.max(central).alias("other"))
-        met = postings.join(hubs, ["token", "band"])
+        met = join_summary(postings, hubs, ["token", "band"])
         return self._feasible(met.where(F.col("set_id") != F.col("other.set_id")))
 
     def _pairs_apart(self, sets: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ class JaccardJoin:
             F.max(F.struct("count", "root"))["root"].alias("main"),
             F.ceil(F.sum("count") / _SETS_PER_STRIPE).alias("n_stripes"),
         )
-        mixed = stage(postings.join(lists.where(F.col("n_roots") > 1), "token"), "mixed-postings")
+        mixed = join_summary(postings, lists.where(F.col("n_roots") > 1), ["token"])
+        mixed = stage(mixed, "mixed-postings")
         outsiders = mixed.where(F.col("root") != F.col("main")).select(
             "token",
             F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)).alias("stripe"),
@@ -165,7 +166,7 @@ class JaccardJoin:
         least = self.threshold
         needed = F.ceil(F.col("n_shingles") * least.numerator / least.denominator)
         prefix = F.slice("tokens", 1, (F.size("tokens") - needed + 1).cast("int"))
-        sized = sets.select("*", F.size("tokens").cast("long").alias("n_shared"), prefix.alias("prefix"))
+        sized = sets.withColumns({"n_shared": F.size("tokens").cast("long"), "prefix": prefix})
         postings = sized.select(
             *("set_id", "n_shingles", "n_shared", *carried),
             F.posexplode("prefix").alias("position", "token"),
@@ -173,9 +174,10 @@ class JaccardJoin:
         return postings.withColumn("rest", F.col("n_shared") - F.col("position"))
 
     def _feasible(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs that could link if the token they met at were their first in common."""
+        """The distinct pairs that could link if they met at their first token in common."""
         feasible = met.where(self._suffices(F.least("rest", "other.rest"), _sizes()))
-        return feasible.select("set_id", "other.set_id", _sizes()).toDF("a", "b", "sizes").distinct()
+        pairs = feasible.select("set_id", "other.set_id", _sizes())
+        return pairs.toDF("a", "b", "sizes").distinct()
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator

@@ -1,5 +1,7 @@
 """Cutting a long job into steps whose results outlive any executor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from barlake.sources.scratch import materialize
@@ -20,3 +22,14 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, so that a hot key is split between tasks.
+
+    Adaptive execution splits a skewed join only between two plain shuffles, not when one side
+    comes straight from an aggregation. Once stored, a summary can also be broadcast if it is small.
+    """
+    return rows.join(stage(summary, "summary"), list(keys), how)
