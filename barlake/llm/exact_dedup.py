@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.documents import KEY, doc_id_of, document_key, take_documents, text_or_empty
-from barlake.llm.staging import stage
+from barlake.llm.staging import join_summary, stage
 
 # Every run of ASCII white space but a lone space, which would be replaced by itself.
 _SPACING = r"\s(?:\s+|(?<! ))"
@@ -61,7 +61,8 @@ class HashIndex:
         across_pages = heads.groupBy("key", "body").agg(
             F.min(F.struct(*KEY, "page")).alias("first"), F.sum("n_on_page").alias("n_in_all")
         )
-        overflow = heads.join(across_pages, ["key", "body"]).select(*chained, "first", "n_in_all")
+        overflow = join_summary(heads, across_pages, ["key", "body"])
+        overflow = overflow.select(*chained, "first", "n_in_all")
         on_first_page = F.coalesce(F.col("first.page") == F.col("page"), F.lit(True))
         return self.entries.join(overflow, chained, "left").select(
             "doc_id",
@@ -80,7 +81,7 @@ def drop_exact_duplicates(docs: DataFrame, page_rows: int = 4096) -> DataFrame:
 
 
 def _grow_directory(keys: DataFrame, page_rows: int, key_bits: int) -> tuple[int, DataFrame]:
-    """Double the directory, from the least depth that could hold the keys, until all buckets fit."""
+    """Double the directory, from the least depth that could hold the keys, until buckets fit."""
     depth = min((keys.count() // page_rows).bit_length(), key_bits)
     slots = keys.sparkSession.range(1 << depth).toDF("slot").withColumn("local_depth", F.lit(depth))
     # One key fills half a page at most: no split would separate its rows.
@@ -90,7 +91,8 @@ def _grow_directory(keys: DataFrame, page_rows: int, key_bits: int) -> tuple[int
         loads = keys.groupBy(F.shiftright("key", key_bits - depth).alias("slot")).agg(
             F.sum(load).alias("load"), F.sum("n_rows").alias("n_rows")
         )
-        loaded = slots.withColumn("bucket", _first_slot(depth)).join(loads, "slot", "left").fillna(0)
+        loaded = slots.join(loads, "slot", "left").fillna(0)
+        loaded = loaded.withColumn("bucket", _first_slot(depth))
         n_pages = F.ceil(F.sum("n_rows").over(bucket) / page_rows).alias("n_pages")
         overfull = (F.sum("load").over(bucket) > page_rows).alias("overfull")
         directory = stage(
