@@ -71,7 +71,7 @@ def _grow(
     if best is None:
         return float(step / curvature)
     low = features[:, best[0]] <= best[1]
-    sides = (_grow(features[side], steps[side], curvatures[side], depth - 1) for side in (low, ~low))
+    sides = (_grow(features[own], steps[own], curvatures[own], depth - 1) for own in (low, ~low))
     return Split(*best, *sides)
 
 

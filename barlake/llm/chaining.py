@@ -45,8 +45,10 @@ def merge_seeds(matches: Iterable[tuple[int, int]], seed_words: int) -> list[Anc
     return sorted(anchors)
 
 
-def collinear_chains(anchors: Sequence[Anchor], seed_words: int) -> list[tuple[float, list[Anchor]]]:
-    """Divide anchors, sorted by start, into chains that advance in both texts; the best comes first.
+def collinear_chains(
+    anchors: Sequence[Anchor], seed_words: int
+) -> list[tuple[float, list[Anchor]]]:
+    """Divide anchors, sorted by start, into chains that advance in both texts, the best first.
 
     Neighbours may overlap by less than a seed. The gap cost is linear, so the best predecessor of
     an anchor is a prefix maximum over source positions, which a Fenwick tree finds in O(log n)
@@ -93,7 +95,10 @@ def align_chain(
         end, source_end = start + length, source_start + length
         if part:
             overlap = max(part.end - start, part.source_end - source_start, 0)
-            gaps = target[part.end : start + overlap], source[part.source_end : source_start + overlap]
+            gaps = (
+                target[part.end : start + overlap],
+                source[part.source_end : source_start + overlap],
+            )
             n_edits = part.n_edits + edit_distance(*gaps, _MAX_GAP_EDITS)
             if n_edits <= min(part.n_edits + _MAX_GAP_EDITS, allowance * (end - part.start)):
                 part = Alignment(part.start, end, part.source_start, source_end, n_edits)
@@ -156,7 +161,10 @@ def _extend(
     target: Sequence[int], source: Sequence[int], part: Alignment, allowance: float
 ) -> Alignment:
     start, end, source_start, source_end, n_edits = part
-    before = target[max(start - REACH, 0) : start], source[max(source_start - REACH, 0) : source_start]
+    before = (
+        target[max(start - REACH, 0) : start],
+        source[max(source_start - REACH, 0) : source_start],
+    )
     after = target[end : end + REACH], source[source_end : source_end + REACH]
     left = _best_prefixes(before[0][::-1], before[1][::-1], allowance)
     right = _best_prefixes(*after, allowance)

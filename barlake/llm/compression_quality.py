@@ -129,7 +129,7 @@ def _bytes_saved(pairs: Sequence[DictionaryPair]) -> Callable[[bytes], float]:
 
     def measure(text: bytes) -> float:
         pieces = _pieces(text)
-        saved = (len(bad(piece)) - len(good(piece)) for bad, good in compressors for piece in pieces)
+        saved = (len(bad(each)) - len(good(each)) for bad, good in compressors for each in pieces)
         return sum(saved) / max(len(pairs), 1)
 
     return measure

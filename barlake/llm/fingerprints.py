@@ -41,7 +41,7 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
 def _over_windows(
     values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Reduce every window by joining two shorter ones that cover it, doubling the span each time."""
+    """Reduce every window by joining two shorter ones that cover it, doubling their span."""
     span = 1
     while span < width:
         step = min(span, width - span)

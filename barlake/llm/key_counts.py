@@ -45,7 +45,8 @@ def describe_with_counts(
     fields = f"{KEY_SCHEMA}, n_rows long, {fields}"
     schema = arrow_schema(fields)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(n_blocks))).repartition("block")
+    its_block = F.pmod(F.xxhash64(*KEY), F.lit(n_blocks))
+    dealt = texts.withColumn("block", its_block).repartition("block")
     blocks = dealt.groupBy("block", *KEY).agg(
         F.count("*").alias("n_rows"), F.first("text").alias("text")
     )

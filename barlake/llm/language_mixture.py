@@ -161,7 +161,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang in batch["lang"].unique():
             counts = np.zeros(1 << _BUCKET_BITS, np.int64)
-            for texts in slices_of(batch["text"].filter(pc.equal(batch["lang"], lang)), _SLICE_BYTES):
+            in_language = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for texts in slices_of(in_language, _SLICE_BYTES):
                 counts += np.bincount(_trigrams(texts, letters)[0], minlength=len(counts))
             seen = np.flatnonzero(counts)
             yield pa.record_batch(

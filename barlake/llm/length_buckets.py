@@ -87,7 +87,8 @@ def plan_batches(
         }
     )
     stripe = F.shiftright("draw", 64 - _STRIPE_BITS)
-    placed = with_totals_before(bucketed, "bucket", ["draw", *identity], stripe, {"place": F.lit(1)})
+    order = ["draw", *identity]
+    placed = with_totals_before(bucketed, "bucket", order, stripe, {"place": F.lit(1)})
     return placed.select(
         *("doc_id", "copy", "token_start", "n_tokens"),
         bucket_length.alias("bucket_length"),

@@ -76,7 +76,7 @@ class SpanClassifier:
         return redacted.withColumn("spans", _by_kind(F.col("spans"))).drop(*working)
 
     def _calibrated(self, span: Column, margin: Column) -> Column:
-        """Sorted downwards, these structs go by start, then the widest, base and likeliest first."""
+        """Sorted downwards, these structs go by start, then widest, base and likeliest first."""
         slope = F.lit([line.slope for line in self.calibrations])[span["kind"]]
         intercept = F.lit([line.intercept for line in self.calibrations])[span["kind"]]
         return F.struct(
@@ -111,7 +111,8 @@ def _redact(spans: Column) -> Column:
 
     def rebuild(characters: Column, reached: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         marked = F.transform(
             spans, lambda span, i: F.concat(piece(reached[i], span["start"]), marks[span["kind"]])

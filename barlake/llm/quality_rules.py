@@ -21,7 +21,7 @@ _NGRAMS_PER_WORD = 3
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """Per bucket of hashed n-grams, log(trusted probability / corpus probability) in thousandths."""
+    """Per bucket of hashed n-grams, log(trusted / corpus probability) in thousandths."""
 
     weights: tuple[int, ...]
 

@@ -104,7 +104,7 @@ def _source_targets(
 
 
 def _sample_designs(histogram: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the probability per word (``level``) and the sample size that fit its remainder."""
+    """Per source, the probability per word (``level``) and sample size that fit its remainder."""
     n_words = F.col("n_docs") * F.col("size")
     classes = _by_source(histogram, targets).withColumns(
         {

@@ -58,7 +58,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (None, prose(910, 60)),
         (None, prose(907, 80)),
         (None, None),
-        (-5, "É \U0001f600 \x00\x1c  one"),
+        (-5, "É\u00a0\U0001f600 \x00\x1c  one"),
     ]
 
 

@@ -25,7 +25,8 @@ def small_dir(data_dir):
 
 @pytest.fixture(scope="module")
 def texts(small_dir):
-    return pd.read_parquet(f"{small_dir}/documents.parquet").set_index("doc_id")["text"].sort_index()
+    documents = pd.read_parquet(f"{small_dir}/documents.parquet")
+    return documents.set_index("doc_id")["text"].sort_index()
 
 
 def held_out_with(result, data_dir, table, fold, n_folds):
@@ -52,7 +53,8 @@ def test_the_rules_keep_good_documents_and_no_bad_one(spark, data_dir):
 
 
 def test_exact_duplicates_equal_their_sql(spark, data_dir):
-    assert_matches_sql(queries.exact_duplicates(spark, data_dir), queries.EXACT_DUPLICATES_SQL, data_dir)
+    found = queries.exact_duplicates(spark, data_dir)
+    assert_matches_sql(found, queries.EXACT_DUPLICATES_SQL, data_dir)
 
 
 def test_personal_data_has_the_digest_of_the_plain_patterns(spark, small_dir, texts):

@@ -9,7 +9,7 @@ from barlake.llm.queries import EXACT_DUPLICATES_SQL
 from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.made_up import corpus, odd_texts, prose, with_clashing_columns
 
-SPACINGS = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", " a b", "a b\n", "a b ", "a b", "A b"]
+SPACINGS = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", " a b", "a b\n", "a b ", "a\u00a0b", "A b"]
 HOT = [(n, "the hot text") for n in range(300, 500)]
 ROWS = [*enumerate(SPACINGS), *((n, prose(n % 150, 9)) for n in range(20, 300)), *HOT, *odd_texts()]
 

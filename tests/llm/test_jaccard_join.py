@@ -66,7 +66,7 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     rows = in_order([*enumerate(map(" ".join, texts)), *odd_texts()])
     sets = [shingles(text, 4) for _, text in rows]
     roots = roots_of(len(rows), links_by_brute_force(sets, 85))
-    expected = [(rows[i][0], len(sets[i]), rows[root][0], i == root) for i, root in enumerate(roots)]
+    expected = [(rows[i][0], len(sets[i]), rows[r][0], i == r) for i, r in enumerate(roots)]
     assert {(1, 17, 0, False), (2, 16, 2, True), (4, 1, 3, False), (6, 1, 6, True)} < set(expected)
     found = JaccardJoin.build(with_clashing_columns(corpus(spark, rows)), 4, 0.85).components()
     assert in_order(row[:4] for row in found.collect()) == in_order(expected)
@@ -80,7 +80,8 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
-    rows = [(n, edited(base, 201 + n % 199, f"copy{n}-")) for n in range(600)] + [(700, prose(2, 9))]
+    rows = [(n, edited(base, 201 + n % 199, f"copy{n}-")) for n in range(600)]
+    rows.append((700, prose(2, 9)))
     docs = with_clashing_columns(corpus(spark, rows))
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id IN (0, 700)"))
     assert sum(n_pairs) < 10 * len(rows)

@@ -16,7 +16,10 @@ def model(spark):
 
 def test_the_languages_and_their_shares_are_recovered(spark, model):
     recipes = [{"cc": 5}, {"aa": 3000}, {"bb": 70, "aa": 30}, {"cc": 5000, "aa": 3000, "bb": 40}]
-    texts = [" ".join(prose(99, n, lang) for lang, n in reversed(r.items())).title() for r in recipes]
+    texts = [
+        " ".join(prose(99, n, lang) for lang, n in reversed(recipe.items())).title()
+        for recipe in recipes
+    ]
     found = model.identify(corpus(spark, list(enumerate(texts)))).sort("doc_id").collect()
     for row, recipe in zip(found, recipes, strict=True):
         shares = np.array(list(recipe.values())) / sum(recipe.values())

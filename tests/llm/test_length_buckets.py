@@ -13,7 +13,9 @@ from tests.compare import assert_same_rows
 from tests.llm.made_up import corpus, in_order, odd_texts, prose, with_clashing_columns
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9), st.data())
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9), st.data()
+)
 def test_no_other_boundaries_pad_less(histogram, data):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
@@ -53,7 +55,9 @@ def test_every_token_of_every_row_is_packed_once_within_the_budget(spark, tokeni
 def test_encoding_in_stretches_changes_no_token(tokenizer):
     entries = map(bytes.split, tokenizer.rank_file.splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     text = prose(1, 9000, "bb").replace("ö ", "ö's  \n\n ")
     assert tokenizer.encoder()(text) == [*whole.encode_ordinary(text), whole.n_vocab]
     unbroken = "x" * 10_000 + " " * 10_000

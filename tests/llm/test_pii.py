@@ -50,7 +50,8 @@ def test_base_spans_equal_those_of_the_plain_patterns_also_on_odd_rows(spark, mo
     parts += ["4111 1111 1111 1111", "555 0100", "\U0001f600", "é"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=25)) for _ in range(400)]
-    texts += ["x" * 200_000 + "@y" + ".z" * 50_000, "+" + "1-" * 50_000, "é a@b.cd 10.0.0.1 " * 3000]
+    texts += ["x" * 200_000 + "@y" + ".z" * 50_000, "+" + "1-" * 50_000]
+    texts.append("é a@b.cd 10.0.0.1 " * 3000)
     rows = [*enumerate(texts), *odd_texts()]
     found = model.find(with_clashing_columns(corpus(spark, rows).repartition(4))).collect()
     assert len(found) == len(rows)
@@ -64,10 +65,12 @@ def test_the_trees_add_what_the_patterns_miss_and_leave_look_alikes(spark, model
     expected = {
         "é +1 (269) 555-0196 4111111111111111 then": "é [PHONE] [CARD] then",
         "write to jo [at] example [dot] com, please": "write to [EMAIL], please",
-        "\U0001f600 call (415) 555-0134 or host 2001:db8::1a2b:1": "\U0001f600 call [PHONE] or host [IP]",
+        "\U0001f600 call (415) 555-0134": "\U0001f600 call [PHONE]",
+        "or host 2001:db8::1a2b:1": "or host [IP]",
         "a@example.org_b@example.org": "[EMAIL][EMAIL]",
     }
-    harmless = ["on 2024-01-15 at 12:30:45", "order 415-555-0134", "ISBN 9780306406158", "Version 2.0."]
+    harmless = ["on 2024-01-15 at 12:30:45", "order 415-555-0134", "ISBN 9780306406158"]
+    harmless += ["Version 2.0.", "look at example.com"]
     expected |= {text: text for text in harmless}
     found = model.find(corpus(spark, list(enumerate(expected))))
     assert dict(found.select("text", "redacted").collect()) == expected

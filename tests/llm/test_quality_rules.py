@@ -46,7 +46,8 @@ def test_the_statistics_equal_brute_force_also_on_odd_rows(spark, model):
     distinct = [f"w{n}" for n in range(50)]
     texts = [" ".join(distinct[:n]) for n in (1, 2, 3, 49, 50)]
     texts += [" ".join(distinct[:25] + ["x"] * n) for n in (25, 26)]
-    texts += ["a a a", "a a a a", "a b a b a", "a b c\na b c\n \n \na b c\r\n#*$ %&|<>!", "ab c d a bc d"]
+    texts += ["a a a", "a a a a", "a b a b a", "ab c d a bc d"]
+    texts.append("a b c\na b c\n \n \na b c\r\n#*$ %&|<>!")
     rows = [*enumerate(texts), *odd_texts()]
     judged = apply_quality_rules(with_clashing_columns(corpus(spark, rows)).repartition(2), model)
     found = judged.select("doc_id", *STATISTICS, "kept").collect()
