@@ -104,7 +104,8 @@ def _build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in [*signature(run).parameters.values(), *further]:
             if option.name in OPTIONS:
-                flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
+                flag = f"--{option.name.replace('_', '-')}"
+                required = option.default is option.empty
                 command.add_argument(flag, required=required, **OPTIONS[option.name])
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
 

@@ -1,6 +1,6 @@
 """One random forest for all symbols together, trained with MLlib.
 
-Every example is a row of its own in the bootstrap samples. Features and label enter on a logarithmic
+Every example is a row of its own in the bootstrap samples. Features and label enter on a log
 scale. Prices in one market span several orders of magnitude: on raw prices, most splits would go to
 the few dearest symbols, and one wild bar would squeeze all other standardised values together.
 """
@@ -159,7 +159,9 @@ def _feature_histogram(logs: DataFrame) -> pd.DataFrame:
     return counts.count().toArrow().to_pandas().sort_values("step")
 
 
-def _choose_edges(histogram: pd.DataFrame, scaling: Scaling, feature: int, bins: int) -> list[float]:
+def _choose_edges(
+    histogram: pd.DataFrame, scaling: Scaling, feature: int, bins: int
+) -> list[float]:
     """The standardised edges between one feature's bins.
 
     Bins are as dense as the cube root of the values' density, which minimises the squared rounding

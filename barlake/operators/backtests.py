@@ -18,9 +18,11 @@ _FIRST_JUDGED_BAR = 200
 def advice_outcomes(series: DataFrame, horizon: int = 30) -> DataFrame:
     """Per year and recommendation, how the close had moved ``horizon`` bars later, in percent."""
     close, outcome = F.col("close_price"), F.col("outcome")
-    ahead = series.withColumn("outcome", percent_change(F.lead(close, horizon).over(by_date()), close))
+    later = F.lead(close, horizon).over(by_date())
+    ahead = series.withColumn("outcome", percent_change(later, close))
     # Bars are judged after the vote: the indicators need every bar, in order.
-    voted = with_close_votes(ahead).where((F.col("bar_no") >= _FIRST_JUDGED_BAR) & outcome.isNotNull())
+    is_judged = (F.col("bar_no") >= _FIRST_JUDGED_BAR) & outcome.isNotNull()
+    voted = with_close_votes(ahead).where(is_judged)
     advice = signal_recommendation(F.col("strength")).alias("recommendation")
     return voted.groupBy(F.year("trade_date").alias("cal_year"), advice).agg(
         F.count("*").alias("n_bars"),
@@ -54,7 +56,8 @@ def purchase_plans(
 
 def _plans(months: Column, n_purchases: int) -> Column:
     def plan(first: Column) -> Column:
-        prices = F.transform(F.slice(months, first + 1, n_purchases), lambda m: m["bars"][0]["close"])
+        own_months = F.slice(months, first + 1, n_purchases)
+        prices = F.transform(own_months, lambda month: month["bars"][0]["close"])
         shares = F.aggregate(prices, F.lit(0.0), lambda total, price: total + 1 / price)
         is_level = F.array_min(prices) == F.array_max(prices)
         return F.struct(

@@ -111,7 +111,7 @@ def well_formed(records: Tables) -> dict[str, DataFrame]:
 def all_quarantines(records: Tables) -> dict[str, DataFrame]:
     """The three archives of faulty rows, and ``rejected_lines`` with their file and text."""
     raw = well_formed(records)
-    rejected = (rows.where("malformed").select("file_name", "raw_line") for rows in records.values())
+    rejected = (own.where("malformed").select("file_name", "raw_line") for own in records.values())
     return {
         **network_quarantines(raw["network_logs"]),
         **payment_quarantines(raw["payments"]),
@@ -125,7 +125,8 @@ def account_for_records(records: Tables) -> DataFrame:
     fates = ("n_rejected", "n_stored", "n_archived", "n_unclassified")
 
     def fate(own: Rules) -> Column:
-        return F.when(F.col("malformed"), 0).when(own.valid, 1).when(own.is_faulty(), 2).otherwise(3)
+        if_parsed = F.when(own.valid, 1).when(own.is_faulty(), 2).otherwise(3)
+        return F.when(F.col("malformed"), 0).otherwise(if_parsed)
 
     judged = union_all(
         rows.select("file_name", fate(rules.get(name, Rules(F.lit(True)))).alias("fate"))

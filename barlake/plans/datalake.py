@@ -154,7 +154,7 @@ def materialize_kpis(warehouse: Warehouse) -> list[str]:
 
 
 def read_counts(warehouse: Warehouse, names: Sequence[str], name_column: str) -> DataFrame:
-    """Stack KPI tables or views, with each one's key as text in ``label`` and its count as ``nb``."""
+    """Stack KPI tables or views, each with its key as text in ``label`` and its count as ``nb``."""
 
     def labelled(rows: DataFrame) -> DataFrame:
         key, count, *_ = rows.drop("place").columns

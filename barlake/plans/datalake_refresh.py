@@ -63,9 +63,10 @@ def _write_batch(files: DataFrame, lake: Warehouse, folder: str) -> None:
     report = files.select("file_name").join(feeds.account_for_records(records), "file_name", "left")
     incoming = Warehouse(spark, f"{lake.namespace}_incoming", f"{folder}/tables")
     *_, buckets = lake.layout("logs")
+    quarantines = feeds.all_quarantines(records)
     steps = [
         partial(datalake.store_clean_tables, incoming, feeds.well_formed(records), buckets=buckets),
-        partial(datalake.archive_as_csv, spark, feeds.all_quarantines(records), f"{folder}/quarantine"),
+        partial(datalake.archive_as_csv, spark, quarantines, f"{folder}/quarantine"),
         partial(publish, report.fillna(0), f"{folder}/{_REPORT}"),
     ]
     run_together(spark, steps)

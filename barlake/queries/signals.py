@@ -187,7 +187,7 @@ FROM judged GROUP BY ALL
 
 
 def action_plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From every month: buy at once or over 3, 6 or 12 months, then hold or stop at -15% or -25%."""
+    """From every month: buy at once or over 3, 6 or 12 months; hold, or stop at -15% or -25%."""
     return backtests.purchase_plans(read_series(spark, data_dir))
 
 

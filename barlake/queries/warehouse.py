@@ -166,7 +166,8 @@ def datalake_refresh_job(spark: SparkSession, data_dir: str, batches: int = 3) -
 DATALAKE_REFRESH_JOB_SQL = f"""
 WITH {CSV_LINES},
 shapes(feed, width, integers, numbers) AS (
-    VALUES ('logs', 5, [1, 2], []), ('network', 7, [1, 4, 5, 6], []), ('transactions', 4, [1], [2])),
+    VALUES ('logs', 5, [1, 2], []), ('network', 7, [1, 4, 5, 6], []),
+           ('transactions', 4, [1], [2])),
 added AS (
     SELECT feed, list_transform(fields, lambda field: nullif(field, '')) AS f
     FROM cells JOIN shapes USING (feed)
@@ -189,9 +190,11 @@ amounts AS (
 counts(kpi, label, number, nb, total) AS (
     SELECT 'kpi_paiements', pmntmode, NULL, count(*), round(fsum(amount), 2)
     FROM amounts WHERE isfinite(amount) AND amount >= 0 GROUP BY ALL
-    UNION ALL SELECT 'kpi_top_users', user_id::VARCHAR, user_id, count(*), NULL FROM logs GROUP BY ALL
+    UNION ALL SELECT 'kpi_top_users', user_id::VARCHAR, user_id, count(*), NULL
+    FROM logs GROUP BY ALL
     UNION ALL SELECT 'kpi_top_ip', src_ip, NULL, count(*), NULL FROM connections GROUP BY ALL
-    UNION ALL SELECT 'kpi_top_ports', port::VARCHAR, port, count(*), NULL FROM connections GROUP BY ALL
+    UNION ALL SELECT 'kpi_top_ports', port::VARCHAR, port, count(*), NULL
+    FROM connections GROUP BY ALL
     UNION ALL SELECT 'kpi_trafic_heure', strftime({LOG_TIME}, '%Y-%m-%d %H'), NULL, count(*), NULL
     FROM logs GROUP BY ALL)
 SELECT kpi, row_number() OVER shown::INT AS place, label, nb, total FROM counts

@@ -43,7 +43,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def scan(self, name: str) -> DataFrame:
-        """A table's rows in splits of even size, so that no task gets all the bucket of a hot key."""
+        """A table's rows in splits of even size, so that no task gets a hot key's whole bucket."""
         return self.spark.read.schema(self.table(name).schema).parquet(self._folder(name))
 
     def list_tables(self) -> list[str]:

@@ -19,7 +19,7 @@ from barlake.queries import (
 from tests.compare import rows_of
 from tests.made_up import NAN, SCHEMAS, bar_rows, frame, trading_day, write_tables
 
-# Per scorecard line: its threshold, and the ratings just below it, on it, just above it and for null.
+# Per scorecard line: its threshold, and the ratings just below, on and above it, and for null.
 THRESHOLDS = {
     (1, "total_return"): (500, "BON", "BON", "EXCELLENT", "BON"),
     (2, "cagr"): (15, "BON", "BON", "EXCELLENT", "BON"),
@@ -55,7 +55,8 @@ def near(*rows):
 
 def test_scorecard_ratings_on_and_beside_every_threshold(spark):
     columns = ", ".join(f"{kpi} double" for _, kpi in THRESHOLDS)
-    schema = f"symbol string, {columns}, best_year int, worst_year int, trend string, technical_signal string"
+    others = "best_year int, worst_year int, trend string, technical_signal string"
+    schema = f"symbol string, {columns}, {others}"
     cases = [
         (-1e-9, "HAUSSIÈRE FORTE", "ACHAT"),
         (0.0, "HAUSSIÈRE MODÉRÉE", "ACHAT"),
@@ -180,7 +181,8 @@ def test_top_ports_share_all_valid_connections_of_their_source(run):
 
 
 def test_csv_lines_are_typed_and_their_types_inferred(run):
-    text = 'tX_ID,amount,pmntMode,date\r\n1,-2.5,"a, ""b""",01/04/2026 10:00:00\r\n\r\n2,,,\n3,1,50,x,\n'
+    text = 'tX_ID,amount,pmntMode,date\r\n1,-2.5,"a, ""b""",01/04/2026 10:00:00\r\n'
+    text += "\r\n2,,,\n3,1,50,x,\n"
     files = [("f", "transactions", datetime(2026, 4, 2), text)]
     assert run(deliveries.csv_read_typed, csv_files=files) == [
         ("f", None, None, None, None, True, "3,1,50,x,"),
@@ -195,7 +197,8 @@ def test_csv_lines_are_typed_and_their_types_inferred(run):
 
 def test_activity_counts_under_each_clients_smallest_country(run):
     logs = [(1, user, "sign_in", None, None) for user in (1, 1, 2, 3, 9, None)]
-    clients = [(1, 30, "Sudland"), (1, 30, "Norland"), (1, 30, None), (2, 1, "Norland"), (3, 1, None)]
+    clients = [(1, 30, "Sudland"), (1, 30, "Norland"), (1, 30, None)]
+    clients += [(2, 1, "Norland"), (3, 1, None)]
     assert run(warehouse.sql_activity_by_country, activity_logs=logs, client_profiles=clients) == [
         (None, "sign_in", 3, 2),
         ("Norland", "sign_in", 3, 2),

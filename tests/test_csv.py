@@ -99,5 +99,6 @@ def test_a_stray_quote_stays_in_its_field(spark):
 
 
 def test_feed_columns_are_found_by_header_name(spark, awkward_dir):
-    lines = deliveries.check_lines(deliveries.file_lines(read_table(spark, awkward_dir, "csv_files")))
+    files = read_table(spark, awkward_dir, "csv_files")
+    lines = deliveries.check_lines(deliveries.file_lines(files))
     assert rows_of(deliveries.feed_records(lines, "clients")) == [("reordered", 1, 30, "Norland")]

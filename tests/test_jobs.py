@@ -63,7 +63,8 @@ def land(folder, **changed_files):
 
 
 def rejected_lines(spark, output):
-    return sorted(row.raw_line for row in scan_csv(spark, f"{output}/quarantine/rejected_lines").collect())
+    rejected = scan_csv(spark, f"{output}/quarantine/rejected_lines")
+    return sorted(row.raw_line for row in rejected.collect())
 
 
 def test_datalake_from_csv_to_kpis(spark, tmp_path):
@@ -101,7 +102,7 @@ def test_datalake_from_csv_to_kpis(spark, tmp_path):
 
 
 def test_every_line_of_a_dirty_file_is_loaded_or_quarantined_and_counted(spark, tmp_path, capsys):
-    bad_logs = ['2,7,sign_in,"unclosed,2026-03-01 10:00:00', '3,7,sign_in,ok,"unclosed', "4,7,short"]
+    bad_logs = ['2,7,sign_in,"unclosed,2026-03-01 10:00:00', '3,7,sign_in,ok,"unclosed', "4,7,few"]
     bad_payments = ["4,12,50,Wire,03/02/2026 10:00:00", '5,"12,50",Wire,', "6,twelve,Wire,"]
     header, known = FEED_FILES["logs"].split("\n", 1)
     sound = [f"{n},8,sign_in,ok,2026-03-01 10:00:00" for n in range(994)]
@@ -114,7 +115,8 @@ def test_every_line_of_a_dirty_file_is_loaded_or_quarantined_and_counted(spark,
     shown = re.findall(r"kpi_top_users\| +(\d)\| +(\w+)\| *(\d+)", capsys.readouterr().out)
     assert shown == [("1", "8", "994"), ("2", "7", "2"), ("3", "NULL", "1")]
     assert rejected_lines(spark, output) == sorted(bad_logs + bad_payments)
-    report = {row[0].split("/")[-2]: row[1:] for row in rows_of(datasets(spark, output / "reports")["files"])}
+    files = rows_of(datasets(spark, output / "reports")["files"])
+    report = {row[0].split("/")[-2]: row[1:] for row in files}
     assert report == {
         "logs": (1000, 3, 997, 0, 0),
         "network": (3, 0, 1, 1, 1),
@@ -131,7 +133,8 @@ def test_deliveries_are_added_once_through_stops_and_replays(spark, tmp_path, mo
     sent = {"a": "logs", "same content": "logs", "b": "transactions", "c": "network"}
     texts = {feed: text.replace("two\n", "two ") + '9,"open' for feed, text in FEED_FILES.items()}
     rows = [(name, feed, None, texts[feed]) for name, feed in sent.items()]
-    files = frame(spark, "csv_files", [*rows, ("d", "other", None, "h\nx"), ("e", "logs", None, "")])
+    rows += [("d", "other", None, "h\nx"), ("e", "logs", None, "")]
+    files = frame(spark, "csv_files", rows)
 
     def stop_midway(spark, staged, target=None):
         if target:
@@ -145,13 +148,14 @@ def test_deliveries_are_added_once_through_stops_and_replays(spark, tmp_path, mo
             datalake_refresh.add_deliveries(files, str(output), lake)
     kpis = rows_of(datalake_refresh.add_deliveries(files, str(output), f"{lake}_restarted"))
     assert {("kpi_top_users", 1, "7", 6, None), ("kpi_paiements", 1, "Wire", 4, 20.6)} < set(kpis)
-    assert [row for row in rows_of(spark.read.parquet(f"{output}/reports/files")) if "/" not in row[0]] == [
+    report = rows_of(spark.read.parquet(f"{output}/reports/files"))
+    assert [row for row in report if "/" not in row[0]] == [
         *(("a", 4, 1, 3, 0, 0), ("b", 4, 1, 2, 1, 0), ("c", 4, 1, 1, 1, 1)),
         *(("d", 1, 1, 0, 0, 0), ("e", 0, 0, 0, 0, 0), ("same content", 4, 1, 3, 0, 0)),
     ]
     assert rejected_lines(spark, output) == ['9,"open'] * 4 + ["x"]
     assert scan_csv(spark, f"{output}/quarantine/archive_montants").count() == 2
-    one_user = run_sql(spark, str(output), "SELECT * FROM logs WHERE user_id = 7", f"{lake}_restarted")
+    one_user = spark.sql(f"SELECT * FROM {lake}_restarted.logs WHERE user_id = 7")
     assert one_user.count() == 6
 
 
@@ -225,7 +229,8 @@ def test_command_line_runs_backtests_and_passes_shards_to_a_stream(spark, awkwar
     bars, updates = (table_path(awkward_dir, name) for name in ("price_bars", "bar_updates"))
     cli.main(["backtests", f"--source={bars}", f"--output={tmp_path}"], spark)
     assert set(datasets(spark, tmp_path)) == {"advice", "cross_trades", "purchase_plans"}
-    cli.main(["stream-latest-bar", f"--source={updates}", f"--output={tmp_path}", "--shards=1"], spark)
+    paths = f"--source={updates}", f"--output={tmp_path}"
+    cli.main(["stream-latest-bar", *paths, "--shards=1"], spark)
     assert [folder.name for folder in tmp_path.rglob("key_shard=*")] == ["key_shard=0"]
 
 

@@ -111,7 +111,9 @@ def test_the_lags_of_moving_windows_grow_with_the_root_of_any_length(
 @pytest.mark.parametrize(
     ("query", "scans"), [(activity.ip_port_heatmap, 1), (activity.dashboard_data_job, 2)]
 )
-def test_network_charts_share_one_count_of_the_pairs(spark, data_dir, monkeypatch, capsys, query, scans):
+def test_network_charts_share_one_count_of_the_pairs(
+    spark, data_dir, monkeypatch, capsys, query, scans
+):
     def explained(rows):
         rows.explain("formatted")
         return DataFrameWriter(rows)

@@ -72,7 +72,7 @@ def test_a_refresh_stopped_between_its_two_tables_completes(spark, awkward_dir,
 
 def test_a_refresh_reads_one_shard_and_writes_one_symbol_from_its_change_on(spark, tmp_path):
     derived = DerivedBars(spark, str(tmp_path))
-    bars = [bar for n, symbol in enumerate("ABCDEFGH") for bar in bar_rows(symbol, random_walk(10, n))]
+    bars = [bar for symbol in "ABCDEFGH" for bar in bar_rows(symbol, random_walk(10, ord(symbol)))]
     derived.load(frame(spark, "price_bars", bars))
     before = set(derived.read().inputFiles())
     correction = (1, "A", trading_day(7), *[42.0] * 5, 1, datetime(2024, 4, 1))

@@ -174,11 +174,13 @@ def test_files_are_ingested_from_a_landing_folder(spark, tmp_path):
 def test_a_landed_file_is_read_in_splits_with_its_own_header_and_line_numbers(spark, tmp_path):
     session, landing = spark.newSession(), tmp_path / "landing"
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    lines = ["\ufeffcountry,client_id,Usr-Ag", *(f"Norland,{n},30" for n in range(1, 3000)), "", "x"]
+    records = [f"Norland,{n},30" for n in range(1, 3000)]
+    lines = ["﻿country,client_id,Usr-Ag", *records, "", "x"]
     (landing / "clients").mkdir(parents=True)
     (landing / "clients" / "large.csv").write_text("\r\n".join(lines))
     job = LandedCsvIngest(session, str(tmp_path / "output"))
     job.catch_up(job.follow(str(landing)))
     assert len(job.table("clients").inputFiles()) > 3
-    assert rows_of(job.table("clients").drop("file_name")) == [(n, 30, "Norland") for n in range(1, 3000)]
+    stored = rows_of(job.table("clients").drop("file_name"))
+    assert stored == [(n, 30, "Norland") for n in range(1, 3000)]
     assert rows_of(job.table("quarantine").select("line_no", "line")) == [(3000, "x")]

@@ -50,7 +50,8 @@ def test_sql_for_one_key_opens_only_its_bucket_or_day(spark, lake, table, key):
 def test_logs_join_clients_without_a_shuffle(spark, lake, explain):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = in_a_new_catalog(session, lake, "SELECT * FROM logs JOIN client ON user_id = client_id")
+    query = "SELECT * FROM logs JOIN client ON user_id = client_id"
+    joined = in_a_new_catalog(session, lake, query)
     plan = explain(joined)
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "6 out of 6" in plan
 
