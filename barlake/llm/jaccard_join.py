@@ -101,7 +101,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between different sets: ``doc_id``, ``other_id``, ``overlap``, ``jaccard``.
 
-        The smallest id with a set stands for it. The rows grow with the square of a group of near
+        The ids are those of ``representatives``. The rows grow with the square of a group of near
         copies; ``components`` does not.
         """
         links = self._verify(self._pairs_apart(self.sets.withColumn("root", F.col("set_id"))))
@@ -115,6 +115,15 @@ class JaccardJoin:
             (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("jaccard"),
         )
 
+    def representatives(self) -> DataFrame:
+        """Per document with words: ``doc_id`` and ``representative_id``, the least with its set."""
+        worded = self.profiles.where(F.col("n_shingles") > 0).select("doc_order", "digest")
+        least = worded.groupBy("digest").agg(F.min("doc_order").alias("least"))
+        return join_summary(worded, least, ["digest"]).select(
+            doc_id_of(F.col("doc_order")).alias("doc_id"),
+            doc_id_of(F.col("least")).alias("representative_id"),
+        )
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
         left, right = (self.segments.toDF(side, "fragment", f"of_{side}") for side in "ab")

@@ -68,8 +68,10 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     roots = roots_of(len(rows), links_by_brute_force(sets, 85))
     expected = [(rows[i][0], len(sets[i]), rows[r][0], i == r) for i, r in enumerate(roots)]
     assert {(1, 17, 0, False), (2, 16, 2, True), (4, 1, 3, False), (6, 1, 6, True)} < set(expected)
-    found = JaccardJoin.build(with_clashing_columns(corpus(spark, rows)), 4, 0.85).components()
-    assert in_order(row[:4] for row in found.collect()) == in_order(expected)
+    join = JaccardJoin.build(with_clashing_columns(corpus(spark, rows)), 4, 0.85)
+    assert in_order(row[:4] for row in join.components().collect()) == in_order(expected)
+    copies = join.representatives().where("NOT doc_id <=> representative_id")
+    assert rows_of(copies) == [(None, 907), (4, 3)]
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
