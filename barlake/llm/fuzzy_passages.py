@@ -5,35 +5,42 @@
    million documents thus gives a million pairs, all with its first document, not their square.
 3. The matches of each pair are chained in order, with a cost for gaps.
 4. The words along each chain are aligned. Long and close alignments are the passages.
+5. A passage can also be put together from parts that first appeared in different documents. So the
+   few windows that are still uncut, although all their seeds came earlier, are looked up exactly,
+   among all documents that have their newest seed.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.batches import map_rows, run_starts
+from barlake.llm.batches import map_rows, offsets_of, run_starts
 from barlake.llm.chaining import REACH, align_chain, collinear_chains, merge_seeds
 from barlake.llm.documents import KEY, KEY_SCHEMA, doc_id_of, document_key, text_or_empty
 from barlake.llm.fingerprints import minimizers, ngram_hashes, word_hashes
 from barlake.llm.key_counts import CountOf, describe_with_counts
-from barlake.llm.staging import stage
+from barlake.llm.spans import merge_overlaps
+from barlake.llm.staging import join_summary, stage
 
 _SOURCE_KEY = ("source_order", "source_version")
+_SEEDED = "seed array<long>, starts array<array<int>>, codes binary"
 _CHAINS = (
     f"{KEY_SCHEMA}, source_order long, source_version long, "
     "excerpt_start int, excerpt_words int, anchors binary"
 )
-_PASSAGE = "start: int, end: int, source_id: long, source_start: int, source_end: int, n_edits: int"
-_RESULTS = (
-    "doc_order long, n_words long, n_removed long, n_spans long, "
-    f"passages array<struct<{_PASSAGE}>>, text string"
+_PASSAGES = (
+    "passages array<struct<start: int, end: int, source_id: long, source_start: int, "
+    "source_end: int, n_edits: int>>"
 )
+_WINDOWS = f"{KEY_SCHEMA}, start array<int>, window array<long>"
+_RESULTS = f"doc_order long, n_words long, n_removed long, n_spans long, {_PASSAGES}, text string"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+# Between the steps, a word travels as a code of this type.
 _CODE = np.dtype("<u4")
 
 
@@ -41,10 +48,14 @@ _CODE = np.dtype("<u4")
 class PassageFinder:
     """Finds passages of ``min_words`` or more, with at most ``1 - min_identity`` edits per word.
 
-    One in every ``seed_window`` consecutive runs of ``seed_words`` words is a seed. A passage is
-    sure to be seeded wherever ``seed_words + seed_window - 1`` of its words in a row are unchanged,
-    and it is aligned once its seeds from one source span a third of ``min_words``. Words are the
-    runs between ASCII white space, compared with A to Z in lower case.
+    Every unchanged run of ``min_words`` is found. One in every ``seed_window`` consecutive runs of
+    ``seed_words`` is a seed, and an edited passage is aligned if the seeds that it shares with one
+    source span a third of ``min_words``. Words are the runs between ASCII white space, with A to Z
+    in lower case.
+
+    Whole texts of any length count, and a null text is empty. A source has a smaller id, null
+    last; repeats within a document stay. Rows equal in id and text are one document. No rows give
+    no rows, and other columns are ignored.
     """
 
     min_words: int = 50
@@ -52,59 +63,85 @@ class PassageFinder:
     seed_words: int = 8
     seed_window: int = 8
 
+    def __post_init__(self) -> None:
+        if self.min_words < self.seed_words + 3 * self.seed_window:
+            raise ValueError("min_words must be at least seed_words + 3 * seed_window")
+
+    def find(self, docs: DataFrame) -> DataFrame:
+        """A row per passage: KEY, its words from ``start`` to exclusive ``end``, and their origin.
+
+        That is ``source_id``, ``source_start``, ``source_end`` and the ``n_edits`` between the two.
+        """
+        seeded = stage(describe_with_counts(docs, self._seed_hashes, self._share, _SEEDED), "seeds")
+        seeds = seeded.select(*KEY, F.inline(F.arrays_zip("seed", "starts")))
+        codes = seeded.select(*KEY, "codes").dropna()
+        aligned = stage(self._chain_and_align(stage(_matches(seeds), "matches"), codes), "aligned")
+        passages = aligned.select(*KEY, F.inline("passages"))
+        return passages.union(self._exact_runs(aligned, seeds, codes))
+
     def remove_passages(self, docs: DataFrame) -> DataFrame:
-        """Cut from each text the passages that it shares with a document of smaller id.
+        """Cut the passages of ``find`` out; they are judged on the input, not on what is left.
 
         Returns per input row ``doc_id``, ``n_words``, ``n_removed`` (words), ``n_spans`` (maximal
-        removed runs), ``passages`` (word ranges, ends exclusive, in it and in ``source_id``) and
-        the ``text`` that is left. Passages are judged on the input, not on what is left.
-
-        Whole texts of any length count, and a null text is empty. Null ids sort last. Rows equal
-        in id and text are one document and get the same result; repeats within a document stay. No
-        rows give no rows, and other columns are ignored.
+        removed runs), its ``passages`` and the ``text`` that is left.
         """
-        fields = "seed array<long>, starts array<array<int>>"
-        described = describe_with_counts(docs, self._seed_hashes, self._shared_seeds, fields)
-        seeds = stage(described.select(*KEY, F.inline(F.arrays_zip("seed", "starts"))), "seeds")
-        chains = stage(map_rows(self._matches(seeds), self._chains, _CHAINS), "chains")
+        found = self.find(docs)
+        passage = F.struct(found.drop(*KEY).columns)
+        listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
         texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("text"))
-        work = texts.join(_with_excerpts(chains, texts), list(KEY), "left")
-        results = map_rows(work.select("doc_order", "text", "chains"), self._cut, _RESULTS)
+        work = texts.join(listed, list(KEY), "left").select("doc_order", "text", "passages")
+        results = map_rows(work, _cut, _RESULTS)
         return results.select(doc_id_of(F.col("doc_order")).alias("doc_id"), *results.columns[1:])
 
-    def _seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        runs = ngram_hashes(word_hashes(text), self.seed_words)
+    def _chain_and_align(self, matches: DataFrame, codes: DataFrame) -> DataFrame:
+        """Per document, its aligned ``passages`` and the windows that they leave in doubt."""
+        span = F.array_max("starts") - F.array_min("starts") + self.seed_words
+        chains = map_rows(matches.where(3 * span >= self.min_words), self._chains, _CHAINS)
+        by_age = F.sort_array(F.collect_list(F.struct(*_SOURCE_KEY, "starts")))["starts"]
+        matched = matches.groupBy(*KEY).agg(F.flatten(by_age).alias("matched"))
+        work = matched.join(codes, list(KEY)).join(_with_excerpts(chains, codes), list(KEY), "left")
+        return map_rows(work, self._align, f"{_WINDOWS}, seed array<long>, {_PASSAGES}")
+
+    def _exact_runs(self, aligned: DataFrame, seeds: DataFrame, codes: DataFrame) -> DataFrame:
+        """The doubtful windows that an earlier document has, merged into passages."""
+        doubtful = aligned.select(*KEY, F.inline(F.arrays_zip("start", "window", "seed")))
+        holders = seeds.join(doubtful.select("seed"), "seed", "semi").groupBy(*KEY)
+        near = holders.agg(F.flatten(F.collect_list("starts"))).join(codes, list(KEY))
+        windows = map_rows(near, self._windows_around, _WINDOWS)
+        each = windows.select(*KEY, F.inline(F.arrays_zip("start", "window")))
+        firsts = each.groupBy("window").agg(F.min(F.struct(*KEY, "start")).alias("first"))
+        firsts = firsts.select("window", "first.*").toDF("window", *_SOURCE_KEY, "source_start")
+        copies = _in_later_documents(join_summary(doubtful, firsts, ["window"])).withColumns(
+            {
+                "end": F.col("start") + self.min_words,
+                "shift": F.col("source_start") - F.col("start"),
+            }
+        )
+        return merge_overlaps(copies, [*KEY, *_SOURCE_KEY, "shift"]).select(
+            *(*KEY, "start", "end", doc_id_of(F.col("source_order"))),
+            *("source_start", F.col("end") + F.col("shift"), F.lit(0)),
+        )
+
+    def _seeds(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = _run_hashes(codes, self.seed_words).view(np.uint64)
         picked = minimizers(runs, self.seed_window)
         starts = picked[run_starts(picked)]
         return starts, runs[starts]
 
     def _seed_hashes(self, text: bytes) -> np.ndarray:
-        return self._seeds(text)[1]
+        return self._seeds(word_hashes(text).astype(_CODE))[1]
 
-    def _shared_seeds(self, text: bytes, count_of: CountOf) -> tuple[list, list]:
-        starts, hashes = self._seeds(text)
+    def _share(self, text: bytes, count_of: CountOf) -> tuple[list, list, bytes | None]:
+        """A text's shared seeds, their starts and its words, unless they span too few to matter."""
+        codes = word_hashes(text).astype(_CODE)
+        starts, hashes = self._seeds(codes)
         shared = count_of(hashes) > 1
+        if not shared.any() or 3 * (np.ptp(starts[shared]) + self.seed_words) < self.min_words:
+            return [], [], None
         places = defaultdict(list)
         for seed, start in zip(hashes[shared].view(np.int64).tolist(), starts[shared].tolist()):
             places[seed].append(start)
-        return list(places), list(places.values())
-
-    def _matches(self, seeds: DataFrame) -> DataFrame:
-        """Per document and source, the matched starts: at most one per seed of the document.
-
-        The n-th occurrence of a seed meets the source's n-th, starting over when those run out.
-        """
-        firsts = seeds.groupBy("seed").agg(F.min(F.struct(*KEY, "starts")).alias("first"))
-        firsts = firsts.select("seed", "first.*").toDF("seed", *_SOURCE_KEY, "in_source")
-        later = seeds.join(firsts, "seed").where(F.array(*KEY) != F.array(*_SOURCE_KEY))
-        each = later.select("*", F.posexplode("starts").alias("nth", "start"))
-        source_start = F.col("in_source")[F.col("nth") % F.size("in_source")].alias("source_start")
-        matched = F.collect_list(F.struct("start", source_start))
-        pairs = each.groupBy(*KEY, *_SOURCE_KEY).agg(
-            matched["start"].alias("starts"), matched["source_start"].alias("source_starts")
-        )
-        span = F.array_max("starts") - F.array_min("starts") + self.seed_words
-        return pairs.where(3 * span >= self.min_words)
+        return list(places), list(places.values()), codes.tobytes()
 
     def _chains(self, pairs: Iterable[tuple]) -> Iterator[tuple]:
         for *keys, starts, source_starts in pairs:
@@ -117,46 +154,102 @@ class PassageFinder:
                     in_excerpt = (np.array(chain) - (0, offset, 0)).astype(_CODE)
                     yield *keys, offset, n_words, in_excerpt.tobytes()
 
-    def _cut(self, documents: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_order, text, chains in documents:
-            passages = [] if chains is None else self._passages(text, chains)
-            removed = np.zeros(len(text.split()), bool)
-            for start, end, *_ in passages:
-                removed[start:end] = True
-            if passages:
-                kept = np.array(_WORD_AND_SPACE.findall(text), object)[~removed]
-                text = text[: len(text) - len(text.lstrip())] + b"".join(kept)
-            n_spans = removed[run_starts(removed)].sum()
-            yield doc_order, len(removed), removed.sum(), n_spans, passages, text
-
-    def _passages(self, text: bytes, chains: Sequence[dict]) -> list[tuple]:
-        target, found = word_hashes(text).astype(_CODE).tolist(), {}
+    def _align(self, documents: Iterable[tuple]) -> Iterator[tuple]:
+        for *key, matched, packed, chains in documents:
+            codes = np.frombuffer(packed, _CODE)
+            passages = list(self._passages(codes.tolist(), chains)) if chains else []
+            starts, seed_starts = self._doubtful_windows(matched, _covered(passages, len(codes)))
+            windows = _run_hashes(codes, self.min_words)[starts] if len(starts) else []
+            seeds = _run_hashes(codes, self.seed_words)[seed_starts] if len(starts) else []
+            yield *key, starts.tolist(), windows, seeds, passages
+
+    def _passages(self, target: list[int], chains: Iterable[dict]) -> Iterator[tuple]:
         for chain in chains:
             source, offset = np.frombuffer(chain["excerpt"], _CODE).tolist(), chain["excerpt_start"]
             anchors = np.frombuffer(chain["anchors"], _CODE).reshape(-1, 3).tolist()
             for part in align_chain(target, source, anchors, self.min_identity):
                 if part.end - part.start >= self.min_words:
                     in_source = offset + part.source_start, offset + part.source_end
-                    passage = (part.start, part.end, chain["source_id"], *in_source, part.n_edits)
-                    found[part.start, part.end, chain["source_order"], in_source] = passage
-        return [found[place] for place in sorted(found)]
+                    yield part.start, part.end, chain["source_id"], *in_source, part.n_edits
 
+    def _doubtful_windows(
+        self, matched: list[int], covered: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The uncut windows that are matched wherever winnowing picks, and their newest seeds.
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per document, its chains, each with just those words of its source that it may reach."""
+        ``matched`` lists starts from the oldest source to the newest. Seeds near a window's edges
+        are not chosen, since in a copy of the window they need not be seeds.
+        """
+        newness = np.zeros(len(covered) - self.seed_words + 1, np.uint64)
+        newness[matched] = np.arange(1, len(matched) + 1)
+        margin, n_runs = self.seed_window - 1, self.min_words - self.seed_words + 1
+        unseeded = ~_any_within(newness > 0, self.seed_window)
+        uncut = _any_within(~covered, self.min_words)
+        starts = np.flatnonzero(uncut & ~_any_within(unseeded, n_runs - margin))
+        return starts, minimizers(~(newness << 32), n_runs - 2 * margin)[starts + margin]
+
+    def _windows_around(self, documents: Iterable[tuple]) -> Iterator[tuple]:
+        for *key, seed_starts, packed in documents:
+            codes = np.frombuffer(packed, _CODE)
+            is_seed = np.bincount(seed_starts, minlength=len(codes)) > 0
+            starts = np.flatnonzero(_any_within(is_seed, self.min_words))
+            yield *key, starts.astype(np.int32), _run_hashes(codes, self.min_words)[starts]
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Per document and source, the matched starts: at most one per seed of the document.
+
+    The n-th occurrence of a seed meets the source's n-th, starting over when those run out.
+    """
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct(*KEY, "starts")).alias("first"))
+    firsts = firsts.select("seed", "first.*").toDF("seed", *_SOURCE_KEY, "in_source")
+    later = _in_later_documents(join_summary(seeds, firsts, ["seed"]))
+    each = later.select("*", F.posexplode("starts").alias("nth", "start"))
+    source_start = F.col("in_source")[F.col("nth") % F.size("in_source")].alias("source_start")
+    matched = F.collect_list(F.struct("start", source_start))
+    return each.groupBy(*KEY, *_SOURCE_KEY).agg(
+        matched["start"].alias("starts"), matched["source_start"].alias("source_starts")
+    )
 
-    def encode(sources: Iterable[tuple]) -> Iterator[tuple]:
-        for *key, text in sources:
-            yield *key, word_hashes(text).astype(_CODE).tobytes()
 
-    needed = chains.select(*_SOURCE_KEY).distinct().toDF(*KEY)
-    sources = texts.join(needed, list(KEY), "semi").dropDuplicates(list(KEY))
-    codes = stage(map_rows(sources, encode, f"{KEY_SCHEMA}, codes binary"), "source-words")
+def _in_later_documents(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.array(*KEY) > F.array(*_SOURCE_KEY))
+
+
+def _with_excerpts(chains: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per document, its chains, each with just those words of its source that it may reach."""
     first_byte, n_bytes = (_CODE.itemsize * F.col(f"excerpt_{part}") for part in ("start", "words"))
     chain = F.struct(
-        *("source_order", "source_version", "excerpt_start", "anchors"),
-        doc_id_of(F.col("source_order")).alias("source_id"),
+        *("excerpt_start", "anchors", doc_id_of(F.col("source_order")).alias("source_id")),
         F.substring("codes", first_byte + 1, n_bytes).alias("excerpt"),
     )
     sourced = chains.join(codes.toDF(*_SOURCE_KEY, "codes"), list(_SOURCE_KEY))
-    return sourced.groupBy(*KEY).agg(F.sort_array(F.collect_list(chain)).alias("chains"))
+    return sourced.groupBy(*KEY).agg(F.collect_list(chain).alias("chains"))
+
+
+def _cut(documents: Iterable[tuple]) -> Iterator[tuple]:
+    for doc_order, text, found in documents:
+        passages = [tuple(passage.values()) for passage in found or []]
+        removed = _covered(passages, len(text.split()))
+        if passages:
+            kept = np.array(_WORD_AND_SPACE.findall(text), object)[~removed]
+            text = text[: len(text) - len(text.lstrip())] + b"".join(kept)
+        n_spans = removed[run_starts(removed)].sum()
+        yield doc_order, len(removed), removed.sum(), n_spans, passages, text
+
+
+def _covered(passages: Iterable[tuple], n_words: int) -> np.ndarray:
+    covered = np.zeros(n_words, bool)
+    for start, end, *_ in passages:
+        covered[start:end] = True
+    return covered
+
+
+def _run_hashes(codes: np.ndarray, n_words: int) -> np.ndarray:
+    return ngram_hashes(codes * np.uint64(2**32 + 1), n_words).view(np.int64)
+
+
+def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` flags, whether one is set."""
+    totals = offsets_of(flags)
+    return totals[width:] > totals[:-width]

@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -36,7 +38,7 @@ def test_exact_and_edited_passages_go_and_the_rest_stays(spark):
         1: f"{prose(2, 40)} {PASSAGE} {prose(3, 40)}",
         2: within(2, PASSAGE.upper()),
         3: within(3, edited(PASSAGE, 13)),
-        4: within(4, " ".join([*WORDS[:60], "three", "new", "words", *WORDS[60:120], *WORDS[125:]])),
+        4: within(4, " ".join([*WORDS[:60], "three new words", *WORDS[60:120], *WORDS[125:]])),
         5: within(5, " ".join(WORDS[100:150])),
         6: within(6, " ".join(WORDS[100:149])),
         7: within(7, " ".join(WORDS[120:] + WORDS[:70])),
@@ -70,6 +72,25 @@ def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark):
     assert [row.passages for row in cut] == [[(1, 201, 0, 1, 201, 0)]] * 299
 
 
+def test_every_exact_run_is_cut_although_its_parts_first_appeared_apart(spark):
+    random = Random(0)
+    lines = [prose(n, random.randint(9, 30)) for n in range(6)] + ["la " * 17]
+    texts = [within(n, line) for n, line in enumerate(lines)]
+    texts += ["\n".join(random.choices(lines, k=random.randint(2, 6))) for _ in range(150)]
+    found = PassageFinder().remove_passages(corpus(spark, list(enumerate(texts)))).sort("doc_id")
+    seen, n_repeated = set(), 0
+    for row, words in zip(found.collect(), map(str.split, texts), strict=True):
+        runs = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        repeated = {start + n for start, run in enumerate(runs) if run in seen for n in range(50)}
+        assert repeated <= {n for each in row.passages for n in range(each.start, each.end)}
+        for start, end, source, source_start, source_end, n_edits in row.passages:
+            original = texts[source].split()[source_start:source_end]
+            assert source < row.doc_id and levenshtein(words[start:end], original) <= n_edits
+        seen.update(runs)
+        n_repeated += bool(repeated)
+    assert n_repeated > 30
+
+
 def test_odd_rows_get_one_result_each(spark):
     rows = [*odd_texts(), (950, "12 " * 30_000), (951, edited(prose(904, 60_000), 499))]
     cut = PassageFinder().remove_passages(with_clashing_columns(corpus(spark, rows))).collect()
