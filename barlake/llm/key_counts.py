@@ -4,6 +4,9 @@ Most fingerprints occur once, and a row for each would dwarf the texts. So docum
 *blocks* and fingerprints into *shards*, both of bounded size. A block counts its own fingerprints
 and sends each shard four bytes per distinct one. The shard sums them and answers with only those
 that repeat. A fingerprint in every document thus costs one entry per block.
+
+The packing pays while a block has more fingerprints than there are shards, which is up to a few
+terabytes of text. Beyond that the cost levels off at one short row per fingerprint and block.
 """
 
 from collections.abc import Callable
