@@ -14,7 +14,7 @@ Strings are compared by their bytes, and never across the end of a document.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -22,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ from barlake.llm.documents import KEY, KEY_SCHEMA, doc_id_of, document_key, text
 from barlake.llm.expressions import let
 from barlake.llm.fingerprints import byte_hashes, minimizers, ngram_hashes
 from barlake.llm.key_counts import CountOf, describe_with_counts
+from barlake.llm.spans import merge_overlaps
 from barlake.llm.staging import stage
 from barlake.llm.suffix_intervals import anchored_repeats
 
@@ -39,75 +40,91 @@ _PROBES_PER_WINDOW = 7
 # them by one byte multiplies that *layout* by _RADIX, so it can be told apart from where they lie.
 _RADIX = 0xD1342543DE82EF95
 _MODULUS = 1 << 64
-_FRAGMENT_FIELDS = (
+_FRAGMENTS = (
     "anchor array<long>, lead array<int>, bytes array<binary>, starts array<array<int>>, "
     "layout array<long>"
 )
-_PIECES = (
+_GROUPS = (
     f"{KEY_SCHEMA}, start int, end int, n_occurrences long, layout long, anchor long, "
-    "fragment_id array<long>, offset array<int>"
+    "fragment_id array<long>, offset array<int>, is_cut array<boolean>"
 )
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, max_fragments: int = 4096) -> DataFrame:
-    """One row per occurrence of each maximal repeat of at least ``min_bytes`` UTF-8 bytes.
-
-    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``, ``is_first`` (by
-    id, null last, then by start) and KEY. A repeat extends as far as all its occurrences agree.
-    Only where a stretch of it is a repeat in its own right, with further occurrences, may it be
-    reported as the parts on either side; every repeated window is in a group with all its copies.
+@dataclass(frozen=True)
+class Repeats:
+    """The repeats of a corpus, as ``groups`` of fragments and the ``places`` of those fragments.
 
-    An anchor with over ``max_fragments`` distinct fragments is searched window by window, so no
-    task holds more; the same bytes are found. Null, empty and short texts have no repeats. Rows
-    equal in id and text are one document. No rows give no rows; other columns are ignored.
+    Whole texts count, as UTF-8 bytes; null, empty and short ones have no repeats. Occurrences are
+    ordered by id, null last, then by start. Rows equal in id and text are one document. No rows
+    give no rows, and other columns are ignored.
     """
-    sampling = _Sampling(min_bytes)
-    described = describe_with_counts(docs, sampling.probes, sampling.fragments, _FRAGMENT_FIELDS)
-    fields = StructType.fromDDL(_FRAGMENT_FIELDS).names
-    fragments = stage(described.select(*KEY, F.inline(F.arrays_zip(*fields))), "fragments")
-    fragments = _split_crowded(fragments, min_bytes, max_fragments)
-    fragments = fragments.withColumn("fragment_id", F.xxhash64("bytes"))
-    pieces = _search(fragments, min_bytes)
-    repeats = stage(_merge_overlaps(pieces, [*KEY, "n_occurrences", "layout"]), "repeats")
-
-    members = repeats.select(
-        F.xxhash64(*KEY, "start", "end", "layout").alias("repeat_id"),
-        (F.col("end") - F.col("start")).alias("length"),
-        F.struct(*KEY, "start").alias("first"),
-        *("n_occurrences", "anchor", F.inline(F.arrays_zip("fragment_id", "offset"))),
-    )
-    places = fragments.select(*KEY, "anchor", "fragment_id", F.explode("starts").alias("start"))
-    found = places.join(members, ["anchor", "fragment_id"])
-    return found.withColumn("start", F.col("start") + F.col("offset")).select(
-        *("repeat_id", "length", "n_occurrences"),
-        *(doc_id_of(F.col("doc_order")).alias("doc_id"), "start"),
-        (F.struct(*KEY, "start") == F.col("first")).alias("is_first"),
-        *KEY,
-    )
-
 
-def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Cut all but the first occurrence of each repeat of ``find_repeats`` out of the texts.
+    groups: DataFrame
+    places: DataFrame
+
+    @classmethod
+    def find(cls, docs: DataFrame, min_bytes: int = 100, max_fragments: int = 4096) -> "Repeats":
+        """Search for repeats of at least ``min_bytes``.
+
+        An anchor with over ``max_fragments`` distinct fragments is searched window by window, so
+        that no task holds more at once. The same bytes are found.
+        """
+        sampling = _Sampling(min_bytes)
+        described = describe_with_counts(docs, sampling.probes, sampling.fragments, _FRAGMENTS)
+        each = F.inline(F.arrays_zip(*StructType.fromDDL(_FRAGMENTS).names))
+        fragments = stage(described.select(*KEY, each), "fragments")
+        fragments = _split_crowded(fragments, min_bytes, max_fragments)
+        places = fragments.select(*KEY, "anchor", _fragment_id(), "starts")
+        return cls(stage(_search(fragments, min_bytes), "repeats"), places)
+
+    def occurrences(self) -> DataFrame:
+        """One row per occurrence of each maximal repeat.
+
+        Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``, ``is_first``
+        and KEY. A repeat extends as far as all its occurrences agree. Only where a stretch of it
+        has further occurrences may it be reported as the parts on either side of that stretch.
+        Every repeated window is in a group with all its copies.
+        """
+        stitched = merge_overlaps(self.groups, [*KEY, "n_occurrences", "layout"])
+        return self._occurrences(stitched).drop("is_cut")
+
+    def remove_from(self, docs: DataFrame) -> DataFrame:
+        """Cut all but the first occurrence of each repeat out of the texts that were searched.
+
+        Returns per input row ``doc_id``, ``n_bytes``, ``spans`` (maximal removed runs, ``start``
+        to exclusive ``end``) and ``kept_bytes``, which may be cut inside a character.
+        """
+        later = self._occurrences(self.groups).where(F.col("is_cut") & ~F.col("is_first"))
+        end = (F.col("start") + F.col("length")).alias("end")
+        runs = merge_overlaps(later.select(*KEY, "start", end), KEY)
+        cuts = runs.groupBy(*KEY).agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")
+        )
+        content = text_or_empty().cast("binary").alias("bytes")
+        texts = docs.select("doc_id", *document_key(), content)
+        kept = let(F.col("bytes"), lambda text: _without(text, F.col("cuts")))
+        return texts.join(cuts, list(KEY), "left").select(
+            "doc_id",
+            F.length("bytes").cast("long").alias("n_bytes"),
+            F.coalesce("cuts", F.array().cast(cuts.schema["cuts"].dataType)).alias("spans"),
+            F.coalesce(kept, "bytes").alias("kept_bytes"),
+        )
 
-    Returns per input row ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as ``start``
-    and exclusive ``end``) and ``kept_bytes``, which may end or start inside a character. A null
-    text is empty, and repeated rows get the same result. Other columns are ignored.
-    """
-    end = (F.col("start") + F.col("length")).alias("end")
-    runs = _merge_overlaps(repeats.where(~F.col("is_first")).select(*KEY, "start", end), KEY)
-    cuts = runs.groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    )
-    texts = docs.select("doc_id", *document_key(), text_or_empty().cast("binary").alias("bytes"))
-    spans = F.coalesce("spans", F.array().cast(cuts.schema["spans"].dataType))
-    return texts.join(cuts, list(KEY), "left").select(
-        "doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        spans.alias("spans"),
-        F.when(F.isnull("spans"), F.col("bytes"))
-        .otherwise(let(F.col("bytes"), lambda text: _without(text, F.col("spans"))))
-        .alias("kept_bytes"),
-    )
+    def _occurrences(self, groups: DataFrame) -> DataFrame:
+        members = groups.select(
+            F.xxhash64(*KEY, "start", "end", "layout").alias("repeat_id"),
+            (F.col("end") - F.col("start")).alias("length"),
+            F.struct(*KEY, "start").alias("first"),
+            *("n_occurrences", "anchor", F.inline(F.arrays_zip("fragment_id", "offset", "is_cut"))),
+        )
+        found = self.places.join(members, ["anchor", "fragment_id"])
+        each = found.withColumn("start", F.explode("starts"))
+        return each.withColumn("start", F.col("start") + F.col("offset")).select(
+            *("repeat_id", "length", "n_occurrences"),
+            *(doc_id_of(F.col("doc_order")).alias("doc_id"), "start"),
+            (F.struct(*KEY, "start") == F.col("first")).alias("is_first"),
+            *(*KEY, "is_cut"),
+        )
 
 
 @dataclass(frozen=True)
@@ -132,7 +149,7 @@ class _Sampling:
         return kmers[self.is_probe(kmers)]
 
     def fragments(self, text: bytes, count_of: CountOf) -> tuple:
-        """The distinct fragments of the windows that may repeat, as ``_FRAGMENT_FIELDS``."""
+        """The distinct fragments of the windows that may repeat, as ``_FRAGMENTS``."""
         kmers = ngram_hashes(byte_hashes(text), self.k)
         probes = np.flatnonzero(self.is_probe(kmers))
         unique = np.concatenate([[-1], probes[count_of(kmers[probes]) == 1], [len(kmers)]])
@@ -182,47 +199,46 @@ def _split_crowded(fragments: DataFrame, window: int, max_fragments: int) -> Dat
 
 def _search(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """The maximal repeats among each anchor's fragments, placed at their first occurrence."""
-    distinct = fragments.groupBy("anchor", "fragment_id", "bytes", "lead").agg(
+    distinct = fragments.groupBy("anchor", "bytes", "lead").agg(
         F.sum(F.size("starts")).alias("count"),
         _wrapped(F.sum(_wide(F.col("layout")))).alias("layout"),
         F.min(F.struct(*KEY, F.col("starts")[0].alias("start"))).alias("first"),
     )
-    flat = distinct.select(*distinct.columns[:-1], "first.*")
-    by_anchor = flat.repartition("anchor").sortWithinPartitions("anchor")
-    return map_rows(by_anchor, partial(_pieces, min_bytes=min_bytes), _PIECES)
+    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    flat = by_anchor.select("anchor", _fragment_id(), "bytes", "lead", "count", "layout", "first.*")
+    return map_rows(flat, partial(_groups, min_bytes=min_bytes), _GROUPS)
 
 
-def _pieces(fragments: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+def _groups(fragments: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    """Repeats nest, so a member ``is_cut`` only if no wider repeat removes those bytes already."""
     forward = [pow(_RADIX, offset, _MODULUS) for offset in range(min_bytes)]
     backward = np.uint64(pow(_RADIX, -1, _MODULUS))
-    for anchor, group in groupby(fragments, itemgetter(0)):
-        _, ids, strings, leads, counts, layouts, orders, versions, starts = zip(*group)
-        if counts == (1,):
-            continue
-        for length, places in anchored_repeats(strings, leads, counts, min_bytes):
-            order, version, start = min((orders[i], versions[i], starts[i] + at) for i, at in places)
+    for anchor, own in groupby(fragments, itemgetter(0)):
+        _, ids, strings, leads, counts, layouts, orders, versions, starts = zip(*own)
+        repeats = anchored_repeats(strings, leads, counts, min_bytes)
+        cut_until = [0] * len(ids)
+        for lead, length, members in sorted(repeats, reverse=True):
+            offsets = [leads[i] - lead for i in members]
+            places = list(zip(members, offsets))
+            firsts = ((orders[i], versions[i], starts[i] + at, i) for i, at in places)
+            *key, start, first = min(firsts)
+            is_cut = []
+            for i, at in places:
+                if i == first:
+                    is_cut.append(counts[i] > 1 and length == len(strings[i]))
+                else:
+                    is_cut.append(at + length > cut_until[i])
+                    cut_until[i] = max(cut_until[i], at + length)
             layout = sum(layouts[i] * forward[at] for i, at in places)
+            layout *= int(np.power(backward, start))
             yield (
-                *(order, version, start, start + length),
-                sum(counts[i] for i, _ in places),
-                _signed(layout * int(np.power(backward, start))),
-                anchor,
-                [ids[i] for i, _ in places],
-                [at for _, at in places],
+                *(*key, start, start + length, sum(counts[i] for i in members), _signed(layout)),
+                *(anchor, [ids[i] for i in members], offsets, is_cut),
             )
 
 
-def _merge_overlaps(spans: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Keep the first of each run of touching spans of a document, stretched to the run's ``end``."""
-    in_order = Window.partitionBy(*group).orderBy("start")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = spans.withColumns(
-        {"reached": F.max("end").over(so_far), "last_end": F.max("end").over(whole)}
-    )
-    heads = reached.where(F.isnull("reached") | (F.col("start") > F.col("reached")))
-    end = F.coalesce(F.lead("reached").over(in_order), "last_end")
-    return heads.withColumn("end", end).drop("reached", "last_end")
+def _fragment_id() -> Column:
+    return F.xxhash64("bytes").alias("fragment_id")
 
 
 def _without(text: Column, spans: Column) -> Column:

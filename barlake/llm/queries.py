@@ -10,7 +10,7 @@ from barlake.llm.fuzzy_passages import PassageFinder
 from barlake.llm.jaccard_join import JaccardJoin
 from barlake.llm.language_mixture import LanguageModel
 from barlake.llm.length_buckets import plan_batches
-from barlake.llm.maximal_repeats import find_repeats, remove_repeats
+from barlake.llm.maximal_repeats import Repeats
 from barlake.llm.pii import SpanClassifier
 from barlake.llm.pii_candidates import KINDS
 from barlake.llm.pii_examples import built_in_examples
@@ -75,7 +75,7 @@ def language_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every string of 100 bytes stays only where it first occurs."""
     docs = read_documents(spark, sf_dir)
-    return remove_repeats(docs, find_repeats(docs, min_bytes=100)).select(
+    return Repeats.find(docs, min_bytes=100).remove_from(docs).select(
         *("doc_id", "n_bytes"),
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),

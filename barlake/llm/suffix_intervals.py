@@ -8,8 +8,6 @@ can't be extended to the right. It is a maximal repeat if the bytes before it di
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise, starmap
 
-Place = tuple[int, int]
-
 
 def prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """Walk the common-prefix interval tree of sorted strings bottom-up, with one stack.
@@ -28,13 +26,17 @@ def prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]
 
 def anchored_repeats(
     strings: Sequence[bytes], anchors: Sequence[int], counts: Sequence[int], min_length: int
-) -> Iterator[tuple[int, set[Place]]]:
-    """Each maximal repeat of ``min_length`` or more: its length, and all its (string, start).
+) -> Iterator[tuple[int, int, list[int]]]:
+    """Each maximal repeat of ``min_length`` or more: bytes before the anchor, length, all holders.
 
     ``strings[i]`` stands for ``counts[i]`` copies. Repeats must line up the strings' ``anchors``,
     so the suffix array can be sparse: it holds only suffixes that start where the bytes before the
     anchors part. The start of a string differs from any byte.
     """
+    if len(strings) == 1:
+        if counts[0] > 1 and len(strings[0]) >= min_length:
+            yield anchors[0], len(strings[0]), [0]
+        return
     starts = [(index, 0) for index, count in enumerate(counts) if count > 1] * 2
     backwards = sorted((strings[i][:anchor][::-1], i) for i, anchor in enumerate(anchors))
     for length, first, last in prefix_intervals([context for context, _ in backwards]):
@@ -50,7 +52,8 @@ def anchored_repeats(
     for length, first, last in prefix_intervals([suffix for suffix, _ in suffixes]):
         left_diverse = changes[last] > changes[first]
         if left_diverse and length >= min_length:
-            yield length, set(places[first : last + 1])
+            index, start = places[first]
+            yield anchors[index] - start, length, list(dict(places[first : last + 1]))
 
 
 def _common_prefix(a: bytes, b: bytes) -> int:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barlake.llm.maximal_repeats import find_repeats, remove_repeats
+from barlake.llm.maximal_repeats import Repeats
 from barlake.llm.suffix_intervals import prefix_intervals
 from tests.llm.made_up import corpus, edited, in_order, odd_texts, prose, with_clashing_columns
 
@@ -28,7 +28,7 @@ def removed_by_brute_force(rows, window):
 
 def groups_of(repeats):
     groups = defaultdict(list)
-    for row in repeats.collect():
+    for row in repeats.occurrences().collect():
         groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
     assert all(len(set(places)) == n for (_, _, n), places in groups.items())
     return sorted((length, sorted(places)) for (_, length, _), places in groups.items())
@@ -40,17 +40,17 @@ def test_prose_and_odd_rows_lose_exactly_the_repeated_bytes(spark):
     rows += [(8, f"ж{cyrillic}д"), (9, f"ö{cyrillic}е"), (10, f"{prose(4, 40)} " * 3)]
     rows += [(11, passage[:99]), (12, passage[99:199]), (13, passage[:50]), (14, passage[50:100])]
     docs = with_clashing_columns(corpus(spark, rows + odd_texts()))
-    cut = remove_repeats(docs, find_repeats(docs)).collect()
+    cut = Repeats.find(docs).remove_from(docs).collect()
     assert in_order(cut) == removed_by_brute_force(rows + odd_texts(), 100)
 
 
 @pytest.mark.parametrize(("window", "max_fragments"), [(13, 4096), (13, 40), (16, 1)])
-def test_a_tiny_alphabet_matches_brute_force_however_anchors_are_split(spark, window, max_fragments):
+def test_two_letters_match_brute_force_however_anchors_are_split(spark, window, max_fragments):
     random = Random(window)
     texts = ["".join(random.choices("ab", [2, 1], k=random.randrange(200))) for _ in range(25)]
     docs = corpus(spark, list(enumerate(texts)))
-    repeats = find_repeats(docs, window, max_fragments)
-    cut = remove_repeats(docs, repeats).collect()
+    repeats = Repeats.find(docs, window, max_fragments)
+    cut = repeats.remove_from(docs).collect()
     assert in_order(cut) == removed_by_brute_force(list(enumerate(texts)), window)
     for length, places in groups_of(repeats):
         (string,) = {texts[doc][start : start + length] for doc, start in places}
@@ -66,14 +66,14 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     passage = prose(1, 400)
     texts = [f"A{passage}1", f"BB{passage}2{passage}", passage, prose(2, 400)]
     expected = [(0, 1), (1, 2), (1, 3 + len(passage)), (2, 0)]
-    assert groups_of(find_repeats(corpus(spark, list(enumerate(texts))))) == [
+    assert groups_of(Repeats.find(corpus(spark, list(enumerate(texts))))) == [
         (len(passage), expected)
     ]
 
 
 def test_no_rows_give_no_rows(spark):
     docs = corpus(spark, [])
-    assert remove_repeats(docs, find_repeats(docs)).collect() == []
+    assert Repeats.find(docs).remove_from(docs).collect() == []
 
 
 @given(st.lists(st.text("ab\x00", max_size=5).map(str.encode), max_size=10).map(sorted))
