@@ -7,11 +7,16 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.csv_text import ends_in_quotes, join_quoted_lines, without_return
+from barlake.functions.csv_text import (
+    MAX_RECORD_LINES,
+    ends_in_quotes,
+    join_quoted_lines,
+    without_return,
+)
 from barlake.operators.deliveries import type_records
 from barlake.sources.scratch import materialize
 from barlake.sources.tables import FILES_PER_BATCH
@@ -26,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _RECORDS_PER_BATCH = 4096
+_SPLIT = ["file_name", "split"]
 
 
 def scan_csv_records(
@@ -35,8 +41,8 @@ def scan_csv_records(
 
     Empty text is null, and a file whose header differs from the schema is an error. Files are
     split between tasks and parsed line by line. With ``multiline``, quoted values may hold line
-    breaks: a file in which a line ends inside quotes is first streamed, in order, through one task
-    that joins such lines. Without it, they are malformed.
+    breaks: the splits in which a line ends inside quotes are first shuffled to tasks that join such
+    lines. Without it, they are malformed.
     """
     text = spark.read.text(path, lineSep="\n")
     lines = _as_lines(text).withColumn("position", F.monotonically_increasing_id())
@@ -56,9 +62,9 @@ def scan_csv_records(
     if misfit:
         raise ValueError(f"The header does not conform to {schema.names} in {misfit}")
     if multiline and any_breaks:
-        broken = materialize(files.where("has_breaks").select("file_name"), "csv-files")
-        joined = _join_lines(lines.join(broken, "file_name", "semi"), len(schema))
-        lines = lines.join(broken, "file_name", "anti").select(joined.columns).union(joined)
+        broken = materialize(_stretches_with_breaks(lines), "csv-splits")
+        joined = _join_lines(lines.join(broken, _SPLIT), len(schema))
+        lines = lines.join(broken, _SPLIT, "anti").select(joined.columns).union(joined)
     records = lines.where(is_filled & ~is_header).withColumn("line", without_return(line))
     return type_records(records, schema)
 
@@ -113,15 +119,37 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(*columns).toDF("file_name", "split", "line")
 
 
+def _stretches_with_breaks(lines: DataFrame) -> DataFrame:
+    """The splits whose lines may need joining, numbered by the ``stretch`` that they belong to.
+
+    A stretch ends with a split that no record can leave: after its last open quote, one line would
+    close any quote, or too many lines follow.
+    """
+    line, position = F.col("line"), F.col("position")
+    closes = line.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), line))
+    last_open = F.max(F.when(ends_in_quotes(line), position))
+    open_from = F.coalesce(last_open, F.min(position) - 1)
+    closed_after = F.greatest(F.max(F.when(closes, position)), F.max(position) - MAX_RECORD_LINES)
+    splits = lines.groupBy(_SPLIT).agg(
+        last_open.isNotNull().alias("has_breaks"), (closed_after > open_from).alias("is_sealed")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("split")
+    stretch = F.count_if("is_sealed").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    needed = F.bool_or("has_breaks").over(Window.partitionBy("file_name", "stretch"))
+    numbered = splits.withColumn("stretch", stretch).withColumn("needed", needed)
+    return numbered.where("needed").select(*_SPLIT, "stretch")
+
+
 def _join_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, own in groupby(rows, itemgetter(0)):
-            records = join_quoted_lines(map(itemgetter(1), own), n_fields)
+        for (name, _), own in groupby(rows, itemgetter(0, 1)):
+            records = join_quoted_lines(map(itemgetter(2), own), n_fields)
             for some in batched(records, _RECORDS_PER_BATCH):
                 yield pa.record_batch({"file_name": [name] * len(some), "line": some})
 
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "split", "position")
-    as_bytes = ordered.select("file_name", F.col("line").cast("binary"))
+    stretch = ["file_name", "stretch"]
+    ordered = lines.repartition(*stretch).sortWithinPartitions(*_SPLIT, "position")
+    as_bytes = ordered.select(*stretch, F.col("line").cast("binary"))
     joined = as_bytes.mapInArrow(join, "file_name string, line binary")
     return joined.withColumn("line", F.col("line").cast("string"))

@@ -1,3 +1,5 @@
+"""Every file here is made up for the test, the corrupted ones too."""
+
 import csv
 import io
 
@@ -61,17 +63,20 @@ def test_a_malformed_record_is_an_error_that_names_its_file(spark, tmp_path):
         scan_csv(spark, str(path), FEEDS["clients"].header_schema).count()
 
 
-def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("country", ["Nor, land", "Nor\nland", "Nor\n\n7,7,land"])
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, country):
     session, path = spark.newSession(), tmp_path / "large.csv"
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [f'{n},30,"{country}"\r\n' for n in range(5000)]
+    path.write_text("".join(["client_id,Usr-Ag,country\r\n", '1,2,"unclosed\n', *lines]))
     schema = FEEDS["clients"].header_schema
-    for country in ("Nor, land", "Nor\n\n7,7,land"):
-        lines = [f'{n},30,"{country}"\r\n' for n in range(5000)]
-        path.write_text("".join(["client_id,Usr-Ag,country\r\n", *lines]))
-        records = scan_csv_records(session, str(path), schema)
-        assert rows_of(records.select(schema.names)) == [(n, 30, country) for n in range(5000)]
-        if "\n" not in country:
-            assert records.select(F.spark_partition_id()).distinct().count() > 3
+    records = scan_csv_records(session, str(path), schema)
+    assert rows_of(records.select(*schema.names, "raw_line")) == [
+        (None, None, None, '1,2,"unclosed'),
+        *((n, 30, country, None) for n in range(5000)),
+    ]
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_an_unclosed_quote_costs_neither_plain_nor_multiline_records():

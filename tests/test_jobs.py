@@ -102,6 +102,7 @@ def test_datalake_from_csv_to_kpis(spark, tmp_path):
 
 
 def test_every_line_of_a_dirty_file_is_loaded_or_quarantined_and_counted(spark, tmp_path, capsys):
+    # Lines corrupted on purpose for this test.
     bad_logs = ['2,7,sign_in,"unclosed,2026-03-01 10:00:00', '3,7,sign_in,ok,"unclosed', "4,7,few"]
     bad_payments = ["4,12,50,Wire,03/02/2026 10:00:00", '5,"12,50",Wire,', "6,twelve,Wire,"]
     header, known = FEED_FILES["logs"].split("\n", 1)
