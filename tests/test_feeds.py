@@ -36,7 +36,8 @@ def test_ties_favour_null_and_then_the_smaller_key(spark):
 def test_a_top_address_that_uses_no_top_port_is_left_out(spark):
     scanner = [("scanner", port) for port in range(1000, 1009)]
     rows = scanner + [("a", 80)] * 4 + [("b", 22)] * 3 + [(None, 22)] * 2 + [("c", 23)] * 2
-    cells = activity.ip_port_heatmap(frame(spark, "src_ip string, port long", rows), k=3)
+    pairs = activity.ip_port_counts(frame(spark, "src_ip string, port long", rows))
+    cells = activity.ip_port_heatmap(pairs, k=3)
     assert rows_of(cells) == [
         ("a", 22, 0, 4, 5),
         ("a", 80, 4, 4, 4),
