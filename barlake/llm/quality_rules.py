@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.documents import WORD, sample_by_id, spare_names, text_or_empty, words
+from barlake.llm.expressions import let
 
 SYMBOL = "[#*$%&|<>]"
 # Weights are whole thousandths, so that sums and verdicts are exact on every machine.
 _WEIGHT_UNITS = 1000
-_NGRAMS_PER_WORD = 3
+_POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,10 @@ class LikelihoodRatio:
         flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left")
         split = flagged.select("trusted", words(text_or_empty()).alias("words"))
         pairs = split.select("trusted", F.explode_outer(_pairs(F.col("words"))).alias("pair"))
-        buckets = F.explode(F.array(*_buckets(F.col("pair"), n_buckets))).alias("bucket")
-        ngrams = pairs.where(F.col("pair").isNotNull()).select("trusted", buckets)
+        word, following = F.col("pair.word"), F.col("pair.following")
+        hashes = F.hash(word), _chained(F.hash(word), F.hash(following)), _ending_hash(word)
+        buckets = F.explode(F.array(*(F.pmod(each, F.lit(n_buckets)) for each in hashes)))
+        ngrams = pairs.where(F.col("pair").isNotNull()).select("trusted", buckets.alias("bucket"))
         counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect()
         trusted_share = sum(row[2] for row in counts) / max(sum(row[1] for row in counts), 1)
         weights = [0] * n_buckets
@@ -55,16 +58,16 @@ class LikelihoodRatio:
             weights[bucket] = round(_WEIGHT_UNITS * log(ratio))
         return cls(tuple(weights))
 
-    def per_ngram(self, text_words: Column) -> Column:
-        """The mean weight of the n-grams of an array of words; 0 if there are none."""
+    def per_ngram(self, ngram_hashes: Column) -> Column:
+        """The mean weight of an array of hashed n-grams; 0 if there are none."""
         # One string that Spark folds into a constant array; a literal per bucket would swamp it.
         table = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
 
-        def add(total: Column, pair: Column) -> Column:
-            return sum((table[bucket] for bucket in _buckets(pair, len(self.weights))), total)
+        def add(total: Column, ngram: Column) -> Column:
+            return total + table[F.pmod(ngram, F.lit(len(self.weights)))]
 
-        total = F.aggregate(_pairs(text_words), F.lit(0).cast("long"), add)
-        return total / _WEIGHT_UNITS / F.greatest(_NGRAMS_PER_WORD * F.size(text_words), F.lit(1))
+        total = F.aggregate(ngram_hashes, F.lit(0).cast("long"), add)
+        return total / _WEIGHT_UNITS / F.greatest(F.size(ngram_hashes), F.lit(1))
 
 
 def apply_quality_rules(
@@ -86,10 +89,18 @@ def apply_quality_rules(
     no care. A null or empty text has zeros and fails. Columns of the same names are replaced.
     """
     text = text_or_empty()
-    working = spare_names(docs, "words", "lines", "windows")
-    text_words, lines, windows = map(F.col, working)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = docs.withColumns({working[0]: words(text), working[1]: worded_lines})
+    working = spare_names(docs, "words", "lines", "hashes", "pairs", "ngrams", "windows")
+    text_words, lines, hashes, pair_hashes, ngram_hashes, windows = map(F.col, working)
+    steps = [
+        words(text),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        F.transform(text_words, lambda word: F.hash(word)),
+        _one_word_longer(hashes, hashes),
+        F.concat(hashes, pair_hashes, F.transform(text_words, _ending_hash)),
+        _sorted_windows(text_words, _places_of_repeats(_one_word_longer(hashes, pair_hashes))),
+    ]
+    for name, step in zip(working, steps, strict=True):
+        docs = docs.withColumn(name, step)
     counts = {
         "n_words": F.size(text_words),
         "word_chars": F.length(F.array_join(text_words, "")),
@@ -98,9 +109,8 @@ def apply_quality_rules(
         "n_repeat_words": _n_words_in_repeats(windows),
     }
     measured = (
-        split.withColumn(working[2], _sorted_windows(text_words))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("log_ratio", model.per_ngram(text_words))
+        docs.withColumns({name: count.cast("long") for name, count in counts.items()})
+        .withColumn("log_ratio", model.per_ngram(ngram_hashes))
         .drop(*working)
     )
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
@@ -108,27 +118,56 @@ def apply_quality_rules(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
 
 
-def _from(text_words: Column, position: int) -> Column:
-    return F.slice(text_words, position, F.size(text_words))
-
-
 def _pairs(text_words: Column) -> Column:
     """Each word with the one that follows it, which is null for the last."""
-    return F.arrays_zip(text_words.alias("word"), _from(text_words, 2).alias("following"))
+    following = F.slice(text_words, 2, F.size(text_words))
+    return F.arrays_zip(text_words.alias("word"), following.alias("following"))
+
+
+def _ending_hash(word: Column) -> Column:
+    """The hash of the last two characters, inverted to differ from that of such a word."""
+    return F.bitwise_not(F.hash(F.substring(word, -2, 2)))
+
+
+def _chained(word_hash: Column, rest_hash: Column) -> Column:
+    """The hash of a word followed by more, so that each word's bytes are hashed only once."""
+    return word_hash.bitwiseXOR(F.shiftrightunsigned(rest_hash, 3))
+
+
+def _one_word_longer(word_hashes: Column, ngram_hashes: Column) -> Column:
+    """Chain each word to the n-gram that starts after it. Null follows the last word."""
+    padded = F.concat(ngram_hashes, F.array(F.hash(F.lit(None))))
+    return F.zip_with(word_hashes, F.slice(padded, 2, F.size(word_hashes)), _chained)
+
+
+def _places_of_repeats(hashes: Column) -> Column:
+    """The positions of the hashes that occur more than once, found by sorting plain numbers."""
+
+    def packed(value: Column, position: Column) -> Column:
+        # An array that can't hold null is sorted without boxing its numbers.
+        return F.coalesce(F.shiftleft(value.cast("long"), _POSITION_BITS) + position, F.lit(0))
+
+    def in_runs(keys: Column) -> Column:
+        def both_if_alike(key: Column, following: Column) -> Column:
+            alike = F.shiftright(key.bitwiseXOR(following), _POSITION_BITS) == 0
+            return F.when(alike, F.array(key, following))
+
+        pairs = F.zip_with(keys, F.slice(keys, 2, F.size(keys)), both_if_alike)
+        return F.flatten(F.array_compact(pairs))
+
+    repeats = let(F.sort_array(F.transform(hashes, packed)), in_runs)
+    positions = F.transform(repeats, lambda key: key.bitwiseAND(2**_POSITION_BITS - 1).cast("int"))
+    return F.array_distinct(positions)
 
 
-def _buckets(pair: Column, n_buckets: int) -> list[Column]:
-    """The buckets of a word, of it and the next, and of its last two characters."""
-    word = pair["word"]
-    ngrams = [word], [word, pair["following"], F.lit(2)], [F.substring(word, -2, 2), F.lit(3)]
-    return [F.pmod(F.xxhash64(*ngram), F.lit(n_buckets)).cast("int") for ngram in ngrams]
+def _sorted_windows(text_words: Column, positions: Column) -> Column:
+    """The three-word windows at some positions, sorted so that equal ones are neighbours."""
 
+    def window(position: Column) -> Column:
+        members = (F.get(text_words, position + n - 1).alias(f"word{n}") for n in (1, 2, 3))
+        return F.struct(*members, position.alias("position"))
 
-def _sorted_windows(text_words: Column) -> Column:
-    """The three-word windows with their positions, sorted so that equal ones are neighbours."""
-    columns = [_from(text_words, position).alias(f"word{position}") for position in (1, 2, 3)]
-    positions = F.sequence(F.lit(1), F.size(text_words)).alias("position")
-    return F.sort_array(F.arrays_zip(*columns, positions))
+    return F.sort_array(F.transform(positions, window))
 
 
 def _n_words_in_repeats(windows: Column) -> Column:
