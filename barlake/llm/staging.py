@@ -1,10 +1,13 @@
 """Cutting a long job into steps whose results outlive any executor."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.folders import create_marker, exists, list_folder
 from barlake.sources.scratch import materialize
+from barlake.sources.tables import publish
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,13 +18,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     Nothing needs those files once the rows are stored, so a job takes the local disk of its
     largest step, not of all steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def join_summary(
@@ -33,3 +31,41 @@ def join_summary(
     comes straight from an aggregation. Once stored, a summary can also be broadcast if it is small.
     """
     return rows.join(stage(summary, "summary"), list(keys), how)
+
+
+class ResumableSteps:
+    """The steps of one job, kept in subfolders of ``folder`` so that they outlive the application.
+
+    Runs are numbered, and a run marks each step that it finishes. ``resume`` continues the latest
+    run, so it never takes what an earlier run left in the same subfolders for finished work.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, resume: bool = False):
+        self.spark, self.folder = spark, folder
+        self.results: dict[str, DataFrame] = {}
+        run = max(map(int, list_folder(spark, f"{folder}/runs")), default=0)
+        if not (resume and run):
+            run += 1
+            create_marker(spark, f"{folder}/runs/{run}/started")
+        self._markers = f"{folder}/runs/{run}/finished"
+
+    def store(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows of a step; ``compute`` is called unless this run has finished it."""
+        path, marker = f"{self.folder}/{name}", f"{self._markers}/{name}"
+        if exists(self.spark, marker):
+            self.results[name] = self.spark.read.parquet(path)
+        else:
+            with _releasing_shuffles(self.spark):
+                self.results[name] = publish(compute(), path)
+            create_marker(self.spark, marker)
+        return self.results[name]
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
