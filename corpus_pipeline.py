@@ -3,18 +3,27 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` holds ``documents.parquet`` and
 ``labels.parquet``. All but the last return rows of their input, with all columns unchanged, so
 extra columns of any name pass through. No rows give no rows.
+
+``run`` returns the last stage's result. ``export``, which is what running this file does, keeps
+every stage's result and adds the token batches and an account of what each stage kept.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.llm.compression_quality import CompressionClassifier
-from barlake.llm.documents import KEY, read_documents
+from barlake.llm.documents import read_documents
 from barlake.llm.exact_dedup import drop_exact_duplicates
 from barlake.llm.jaccard_join import drop_near_duplicates
-from barlake.llm.length_buckets import plan_batches
+from barlake.llm.length_buckets import fill_batches, plan_batches
+from barlake.llm.reports import funnel, padding_by_bucket
 from barlake.llm.source_mixing import apply_mix, plan_mix
-from barlake.llm.staging import stage
+from barlake.llm.staging import ResumableSteps, stage
 from barlake.llm.tokens import Tokenizer
+from barlake.session import build_session
 from barlake.sources.tables import read_table
 
 
@@ -55,8 +64,9 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Give every sequence of tokens a batch and a slot.
 
     Each repeated row is packed, long texts are cut, and a null or empty text is one end token.
+    ``fill_batches`` turns the result and the same ``docs`` into padded token arrays.
     """
-    return plan_batches(docs, Tokenizer.load()).drop(*KEY)
+    return plan_batches(docs, Tokenizer.load())
 
 
 STAGES = [
@@ -74,3 +84,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def export(
+    spark: SparkSession, sf_dir: str, output: str, resume: bool = False
+) -> dict[str, DataFrame]:
+    """Write each stage, ``batches``, ``funnel`` and ``padding`` to subfolders of ``output``.
+
+    Returns them by name. With ``resume``, a run that was stopped goes on after its last finished
+    step; the inputs must be those that it had.
+    """
+    steps = ResumableSteps(spark, output, resume)
+    corpora = {"documents": read_documents(spark, sf_dir)}
+    *selections, (packing, pack) = STAGES
+    docs = corpora["documents"]
+    for name, function in selections:
+        docs = corpora[name] = steps.store(name, partial(function, spark, docs, sf_dir))
+    plan = steps.store(packing, partial(pack, spark, docs, sf_dir))
+    steps.store("batches", partial(fill_batches, docs, plan, Tokenizer.load()))
+    steps.store("funnel", partial(funnel, corpora))
+    steps.store("padding", partial(padding_by_bucket, plan))
+    return steps.results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Export the corpus named on the command line and show what each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the stages and batches")
+    parser.add_argument("--resume", action="store_true", help="go on with a run that was stopped")
+    options = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    written = export(spark, options.source, options.output, options.resume)
+    totals = written["funnel"].groupBy("position", "stage").sum("n_rows", "n_bytes")
+    totals.toDF("position", "stage", "n_rows", "n_bytes").sort("position").show()
+    written["padding"].sort("bucket_length").show()
+
+
+if __name__ == "__main__":
+    main()
