@@ -4,6 +4,7 @@ from math import log
 
 import pytest
 
+from barlake.llm import quality_rules
 from barlake.llm.quality_rules import LikelihoodRatio, apply_quality_rules
 from tests.llm.made_up import (
     corpus,
@@ -55,6 +56,13 @@ def test_the_statistics_equal_brute_force_also_on_odd_rows(spark, model):
     assert not any(row.kept for row in found if row.base_failed)
 
 
+def test_repeats_stay_exact_when_all_hashes_collide(spark, model, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_chained", lambda word, rest: word.bitwiseAND(0))
+    texts = [prose(1, 300), "a b c x a b c", "a b x a b", "a a"]
+    judged = apply_quality_rules(corpus(spark, list(enumerate(texts))), model).collect()
+    assert all(row.n_repeat_words == statistics(row.text)[4] for row in judged)
+
+
 def test_junk_that_passes_the_base_rules_fails_by_its_ratio(spark, model):
     docs = corpus(spark, [(1, prose(500, 80)), (2, junk(501, 80))])
     judged = apply_quality_rules(docs, model).sort("doc_id").select("base_failed", "kept")
