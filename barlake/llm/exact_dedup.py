@@ -47,7 +47,9 @@ class HashIndex:
         routed = rows.withColumn("slot", F.shiftright("key", key_bits - depth)).join(
             directory.select("slot", "bucket", "n_pages"), "slot"
         )
-        paged = routed.withColumn("page", F.pmod(F.xxhash64(*KEY), "n_pages"))
+        # The partition tells even identical rows apart, and is the same when a task is repeated.
+        salt = F.xxhash64(*KEY, F.spark_partition_id())
+        paged = routed.withColumn("page", F.pmod(salt, "n_pages"))
         return cls(depth, directory, stage(_fill_pages(paged), "hash-pages"))
 
     def groups(self) -> DataFrame:

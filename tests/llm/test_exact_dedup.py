@@ -35,6 +35,14 @@ def test_the_directory_doubles_for_overfull_buckets_and_pages_a_hot_key(spark):
     assert pages.agg(F.max("count")).first()[0] < len(HOT) / 5
 
 
+def test_rows_equal_in_id_and_text_are_spread_over_pages_too(spark):
+    docs = corpus(spark, [*[(None, None)] * 400, *[(7, "again")] * 400]).repartition(20)
+    index = HashIndex.build(docs, page_rows=16)
+    assert_groups_are_right(index, docs)
+    pages = index.entries.groupBy("bucket", "page").count()
+    assert pages.agg(F.max("count")).first()[0] < 400 / 3
+
+
 def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark):
     docs = corpus(spark, ROWS)
     index = HashIndex.build(docs, page_rows=64, key_bits=2)
