@@ -3,19 +3,21 @@
 Most fingerprints occur once, and a row for each would dwarf the texts. So documents are dealt into
 *blocks* and fingerprints into *shards*, both of bounded size. A block counts its own fingerprints
 and sends each shard four bytes per distinct one. The shard sums them and answers with only those
-that repeat. A fingerprint in every document thus costs one entry per block.
+that repeat.
 
-The packing pays while a block has more fingerprints than there are shards, which is up to a few
-terabytes of text. Beyond that the cost levels off at one short row per fingerprint and block.
+With millions of shards, such messages would hold one fingerprint each, and the shard of a common
+fingerprint would hear from every block. So they pass through as many levels of *relays* as it takes
+for nobody to have more than a few thousand partners. A relay sums the messages of some senders
+about a range of shards, asks on in their name, and hands the answers back.
 """
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import arrow_schema, batches_of, rows_of, run_starts
@@ -28,7 +30,9 @@ Describe = Callable[[bytes, CountOf], tuple]
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_SHARD = 2
 _BYTES_PER_ROW = 64
-_MESSAGES = "block long, shard long, slots binary, counts binary"
+# Up to 32 GiB of text need no relay, and up to 128 TiB one level of them.
+_MAX_FAN_OUT = 4096
+_MESSAGES = "sender long, range long, slots binary, counts binary"
 
 
 def describe_with_counts(
@@ -44,7 +48,8 @@ def describe_with_counts(
     texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 0
     n_blocks = max(ceil(n_bytes / _BLOCK_BYTES), 4 * spark.sparkContext.defaultParallelism)
-    n_slots = ceil(n_blocks / _BLOCKS_PER_SHARD) << 32
+    n_shards = ceil(n_blocks / _BLOCKS_PER_SHARD)
+    n_slots, hop = np.uint64(n_shards << 32), _Hop.first(n_shards)
     fields = f"{KEY_SCHEMA}, n_rows long, {fields}"
     schema = arrow_schema(fields)
 
@@ -56,62 +61,119 @@ def describe_with_counts(
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.concatenate([keys_of(text) for text in block["text"].to_pylist()])
-        slots, counts = np.unique(keys % np.uint64(n_slots), return_counts=True)
-        return _pack(np.full(len(slots), block["block"][0].as_py()), slots, counts)
+        slots, counts = np.unique(keys % n_slots, return_counts=True)
+        return hop.pack(np.full(len(slots), block["block"][0].as_py()), slots, counts)
 
     def hand_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, slots, totals = _unpack(answers.sort_by("shard"))
-        count_of = partial(_look_up, np.append(slots, np.uint64(n_slots)), np.append(totals, 1))
+        total_of = hop.totals(answers)
+
+        def count_of(keys: np.ndarray) -> np.ndarray:
+            return total_of(keys % n_slots)
+
         members = rows_of(block.select([*KEY, "n_rows", "text"]).to_batches())
         rows = ((*head, *describe(text, count_of)) for *head, text in members)
         return pa.Table.from_batches(batches_of(rows, schema), schema)
 
-    questions = blocks.groupBy("block").applyInArrow(ask, _MESSAGES)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _MESSAGES)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(hand_out, fields)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    blocks, slots, counts = _unpack(questions)
-    _, distinct = np.unique(slots, return_inverse=True)
-    totals = np.bincount(distinct, counts)[distinct]
-    repeated = totals > 1
-    return _pack(blocks[repeated], slots[repeated], totals[repeated])
-
-
-def _look_up(slots: np.ndarray, totals: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The totals of some keys. ``slots`` rise, and end with the number of all slots."""
-    wanted = keys % slots[-1]
-    found = np.searchsorted(slots, wanted)
-    return np.where(slots[found] == wanted, totals[found], 1)
-
-
-def _pack(blocks: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row per run of equal block and shard. The shard is the upper half of a slot."""
-    shards = (slots >> 32).astype(np.int64)
-    starts = np.union1d(run_starts(blocks), run_starts(shards))
-    offsets = pa.py_buffer((4 * np.append(starts, len(slots))).astype(np.int32))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        content = pa.py_buffer(values.astype("<u4"))
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, content])
-
-    return pa.table(
-        {
-            "block": blocks[starts],
-            "shard": shards[starts],
-            "slots": packed(slots),
-            "counts": packed(np.minimum(counts, 2**32 - 1)),
-        }
-    )
-
-
-def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    packed = messages["slots"].to_pylist()
-    sizes = np.array([len(slots) // 4 for slots in packed], np.int64)
-    shards = np.repeat(messages["shard"].to_numpy().astype(np.uint64), sizes)
-    return (
-        np.repeat(messages["block"].to_numpy(), sizes),
-        (shards << 32) | np.frombuffer(b"".join(packed), "<u4"),
-        np.frombuffer(b"".join(messages["counts"].to_pylist()), "<u4"),
-    )
+    answers = hop.answer(blocks.groupBy("block").applyInArrow(ask, _MESSAGES))
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(hand_out, fields)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One level of the exchange. Each of its messages is about a range of ``n_shards`` shards."""
+
+    n_shards: int
+    fan_out: int
+
+    @classmethod
+    def first(cls, all_shards: int) -> "_Hop":
+        """All hops have the same fan-out, so a relay handles about as many slots as a block."""
+        n_hops = 1
+        while _MAX_FAN_OUT**n_hops < all_shards:
+            n_hops += 1
+        fan_out = ceil(all_shards ** (1 / n_hops))
+        return cls(fan_out ** (n_hops - 1), fan_out)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The same messages with only the slots that repeat, and their counts in the corpus."""
+        if self.n_shards > 1:
+            return self._relay(questions)
+
+        def add_up(messages: pa.Table) -> pa.Table:
+            senders, slots, counts = self.unpack(messages)
+            _, distinct = np.unique(slots, return_inverse=True)
+            return self._pack_repeated(senders, slots, np.bincount(distinct, counts)[distinct])
+
+        return questions.groupBy("range").applyInArrow(add_up, _MESSAGES)
+
+    def totals(self, answers: pa.Table) -> CountOf:
+        """A function from slots to their totals, given the answers to one sender."""
+        _, slots, totals = self.unpack(answers.sort_by("range"))
+        slots, totals = np.append(slots, ~np.uint64(0)), np.append(totals, 1)
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            found = slots.searchsorted(wanted)
+            return np.where(slots[found] == wanted, totals[found], 1)
+
+        return look_up
+
+    def pack(self, senders: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One message per run of equal sender and range. The upper half of a slot is its shard."""
+        ranges, places = np.divmod(slots, np.uint64(self.n_shards << 32))
+        starts = np.union1d(run_starts(senders), run_starts(ranges))
+
+        def packed(values: np.ndarray) -> pa.Array:
+            offsets = (values.itemsize * np.append(starts, len(values))).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+            return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+        return pa.table(
+            {
+                "sender": senders[starts],
+                "range": ranges[starts].astype(np.int64),
+                "slots": packed(places.astype(self._place_type)),
+                "counts": packed(np.minimum(counts, 2**32 - 1).astype("<u4")),
+            }
+        )
+
+    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sender, slot and count of every entry."""
+        packed = messages["slots"].to_pylist()
+        sizes = np.array([len(places) for places in packed], np.int64) // self._place_type.itemsize
+        bases = messages["range"].to_numpy().astype(np.uint64) * np.uint64(self.n_shards << 32)
+        return (
+            np.repeat(messages["sender"].to_numpy(), sizes),
+            np.repeat(bases, sizes) + np.frombuffer(b"".join(packed), self._place_type),
+            np.frombuffer(b"".join(messages["counts"].to_pylist()), "<u4"),
+        )
+
+    @property
+    def _place_type(self) -> np.dtype:
+        return np.dtype("<u4" if self.n_shards == 1 else "<u8")
+
+    def _relay(self, questions: DataFrame) -> DataFrame:
+        onward = _Hop(self.n_shards // self.fan_out, self.fan_out)
+
+        def ask_on(messages: pa.Table) -> pa.Table:
+            _, slots, counts = self.unpack(messages)
+            slots, distinct = np.unique(slots, return_inverse=True)
+            relay = np.full(len(slots), messages["relay"][0].as_py())
+            return onward.pack(relay, slots, np.bincount(distinct, counts))
+
+        def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+            senders, slots, _ = self.unpack(messages)
+            return self._pack_repeated(senders, slots, onward.totals(answers)(slots))
+
+        def coarser(name: str) -> Column:
+            return F.floor(F.col(name) / self.fan_out)
+
+        relays = questions.withColumn("relay", coarser("sender")).groupBy("relay", "range")
+        answers = onward.answer(relays.applyInArrow(ask_on, _MESSAGES))
+        returning = answers.withColumn("asked", coarser("range")).groupBy("sender", "asked")
+        return relays.cogroup(returning).applyInArrow(hand_back, _MESSAGES)
+
+    def _pack_repeated(
+        self, senders: np.ndarray, slots: np.ndarray, totals: np.ndarray
+    ) -> pa.Table:
+        repeated = totals > 1
+        return self.pack(senders[repeated], slots[repeated], totals[repeated])

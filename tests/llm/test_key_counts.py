@@ -1,20 +1,54 @@
 from collections import Counter
+from math import ceil
+
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from barlake.llm import key_counts
 from barlake.llm.fingerprints import word_hashes
 from tests.llm.made_up import corpus, prose
 
 
-def test_every_document_learns_the_corpus_wide_counts_of_its_keys(spark, monkeypatch):
-    monkeypatch.setattr(key_counts, "_BLOCK_BYTES", 1000)
-    texts = [prose(n, n % 50) for n in range(300)]
-    described = key_counts.describe_with_counts(
-        corpus(spark, [*enumerate(texts), (7, texts[7])]),
+def word_counts(docs):
+    return key_counts.describe_with_counts(
+        docs,
         word_hashes,
         lambda text, count_of: (count_of(word_hashes(text)).tolist(),),
         "counts array<long>",
     )
+
+
+@pytest.mark.parametrize("max_fan_out", [4096, 8, 4])
+def test_every_document_learns_the_corpus_wide_counts_of_its_keys(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr(key_counts, "_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(key_counts, "_MAX_FAN_OUT", max_fan_out)
+    texts = [prose(n, n % 50) for n in range(300)]
+    described = word_counts(corpus(spark, [*enumerate(texts), (7, texts[7])]))
     totals = Counter(" ".join(texts).split())
     assert described.sort("doc_order").select("n_rows", "counts").collect() == [
         (1 + (n == 7), [totals[word] for word in text.split()]) for n, text in enumerate(texts)
     ]
+
+
+def test_the_shard_of_a_key_in_every_document_hears_from_few_senders(spark, monkeypatch):
+    monkeypatch.setattr(key_counts, "_BLOCK_BYTES", 300)
+    monkeypatch.setattr(key_counts, "_MAX_FAN_OUT", 8)
+    answer, most_senders = key_counts._Hop.answer, []
+
+    def recording(self, questions):
+        most_senders.append(max(n for _, n in questions.groupBy("range").count().collect()))
+        return answer(self, questions)
+
+    monkeypatch.setattr(key_counts._Hop, "answer", recording)
+    described = word_counts(corpus(spark, [(n, f"everywhere once{n}") for n in range(400)]))
+    assert [row.counts for row in described.collect()] == [[400, 1]] * 400
+    n_blocks, n_relays = most_senders
+    assert n_blocks > 100 and n_relays <= 2 * 8
+
+
+@given(st.integers(1, 2**31))
+def test_no_corpus_size_gives_a_relay_many_partners_or_much_more_than_a_block(n_shards):
+    hop = key_counts._Hop.first(n_shards)
+    assert ceil(n_shards / hop.n_shards) <= hop.fan_out <= key_counts._MAX_FAN_OUT
+    assert hop.fan_out * hop.n_shards / n_shards < 1.05
