@@ -21,6 +21,14 @@ def slices_of(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts, uncopied, and where each starts, followed by their end."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a value differs from the one before."""
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))

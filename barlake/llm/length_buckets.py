@@ -20,7 +20,8 @@ from barlake.llm.staging import stage
 from barlake.llm.tokens import Tokenizer
 
 _STRIPE_BITS = 14
-_SLICE_BYTES = 1 << 20
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 8 << 20
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -108,10 +109,7 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder()
-        for batch in batches:
-            for texts in slices_of(batch, _SLICE_BYTES):
-                yield pa.array([encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
+        return _encoded(batches, tokenizer)
 
     texts = docs.select(*document_key(), text_or_empty().alias("text")).dropDuplicates(list(KEY))
     cuts = plan.groupBy(*KEY).agg(F.collect_set(F.struct("token_start", "n_tokens")).alias("cuts"))
@@ -134,12 +132,16 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     )
 
 
+def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.ListArray]:
+    encode = tokenizer.batch_encoder()
+    for batch in batches:
+        yield from map(encode, slices_of(batch, _SLICE_BYTES))
+
+
 def _cut_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder()
-        for batch in batches:
-            yield pa.array([len(encode(text.as_py())) for text in batch], pa.int64())
+        return (ids.value_lengths().cast(pa.int64()) for ids in _encoded(batches, tokenizer))
 
     counted = docs.select("doc_id", *document_key(), count_tokens(text_or_empty()).alias("total"))
     copies = repeat_rows(counted.groupBy(counted.columns).agg(F.count("*").alias("copy")), "copy")

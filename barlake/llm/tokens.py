@@ -3,13 +3,17 @@
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from barlake.llm.batches import bytes_of, offsets_of
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How this family of tokenizers splits text before merging bytes.
@@ -17,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging is quadratic in an unbroken run, so text is encoded in stretches that end with a word.
 # That changes no token, except in runs of over 4,096 characters, which are cut.
 _STRETCH = re.compile(r".{1,4096}(?:(?<=\S)(?=[ \n])|\Z)|.{1,4096}", re.DOTALL)
+_LONG_WORD_BYTES = 4096
+# The first bytes of all white space in UTF-8. No token runs on into a space before any other byte.
+_MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 @dataclass(frozen=True)
@@ -39,10 +46,59 @@ class Tokenizer:
 
     def encoder(self) -> Callable[[str], list[int]]:
         """A function from a text to its ids and the end token. Build one per task."""
+        encode, end_token = self._encoding().encode_ordinary, self.end_token
+        return lambda text: [*chain.from_iterable(map(encode, _STRETCH.findall(text))), end_token]
+
+    def batch_encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """Like ``encoder``, for an array of non-null texts. Each distinct word is encoded once.
+
+        A text's ids don't depend on the other texts of the array.
+        """
+        encoding, end_token = self._encoding(), self.end_token
+        token_sizes = np.fromiter(map(len, encoding.decode_tokens_bytes(range(end_token))), int)
+
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            content, bounds = bytes_of(words)
+            runs = map(encoding.encode_to_numpy, _runs_of_words(content, bounds))
+            ids = np.concatenate([np.zeros(0, np.uint32), *runs]).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets_of(token_sizes[ids]).searchsorted(bounds), ids)
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            content, bounds = bytes_of(texts)
+            is_edge = _word_starts(content, bounds)
+            is_edge[bounds] = True
+            edges = np.flatnonzero(is_edge)
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
+            words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+            coded = words.dictionary_encode()
+            by_word = encode_words(coded.dictionary).take(coded.indices)
+            offsets = by_word.offsets.to_numpy()[edges.searchsorted(bounds)]
+            ids = np.insert(by_word.flatten().to_numpy(), offsets[1:], end_token)
+            return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
+
+        return encode
+
+    def _encoding(self) -> tiktoken.Encoding:
         entries = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-        encode = tiktoken.Encoding(
+        return tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        end_token = self.end_token
-        return lambda text: [*chain.from_iterable(map(encode, _STRETCH.findall(text))), end_token]
+        )
+
+
+def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is a space before a word of the same string."""
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[spaces] = ~_MAY_BE_SPACE[content[spaces + 1]]
+    is_start[bounds - 1] = False
+    return is_start
+
+
+def _runs_of_words(content: np.ndarray, bounds: np.ndarray) -> Iterator[str]:
+    """Words joined into as few texts as leave each word the tokens that it has alone."""
+    is_long = np.diff(bounds) > _LONG_WORD_BYTES
+    is_apart = ~_word_starts(content, bounds)[bounds[1:-1]] | is_long[1:] | is_long[:-1]
+    for first, end in pairwise(np.unique([0, *(np.flatnonzero(is_apart) + 1), len(is_long)])):
+        run = content[bounds[first] : bounds[end]].tobytes().decode()
+        yield from _STRETCH.findall(run) if is_long[first] else [run]

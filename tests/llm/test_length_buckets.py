@@ -2,9 +2,10 @@ import base64
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlake.llm.length_buckets import fill_batches, optimal_boundaries, plan_batches
@@ -64,6 +65,27 @@ def test_encoding_in_stretches_changes_no_token(tokenizer):
     assert whole.decode(tokenizer.encoder()(unbroken)[:-1]) == unbroken
 
 
+def test_encoding_each_distinct_word_once_changes_no_token(tokenizer):
+    encode, encode_all = tokenizer.encoder(), tokenizer.batch_encoder()
+    spaces = " \n\t\r\x0b\x85\xa0\u1680\u2003\u2028\u3000"
+    parts = [*spaces, *" \x1c\x00«“。é日\U0001f600a1.'s", " a"]
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=20).map("".join), min_size=1))
+    def check(texts):
+        assert encode_all(pa.array(["skipped ", *texts])[1:]).to_pylist() == [*map(encode, texts)]
+
+    check()
+
+
+def test_the_ids_of_unbroken_runs_do_not_depend_on_the_batch(tokenizer):
+    encode_all = tokenizer.batch_encoder()
+    texts = [f"one  {'xy' * 5000} two", "", "é" * 9000, " two" + "\nline" * 3000, "a\t " * 3000]
+    alone = [encode_all(pa.array([text]))[0].as_py() for text in texts]
+    assert encode_all(pa.array(texts)).to_pylist() == alone
+    assert encode_all(pa.array(texts[::-1])).to_pylist() == alone[::-1]
+
+
 def test_no_rows_give_no_batches_and_a_sequence_must_fit_one(spark, tokenizer):
     docs = corpus(spark, [])
     assert fill_batches(docs, plan_batches(docs, tokenizer), tokenizer).collect() == []
