@@ -104,7 +104,7 @@ class JaccardJoin:
         The ids are those of ``representatives``. The rows grow with the square of a group of near
         copies; ``components`` does not.
         """
-        links = self._verify(self._pairs_apart(self.sets.withColumn("root", F.col("set_id"))))
+        links = self._all_links()
         for side in "ab":
             names = self.sets.select("set_id", "first.doc_order").toDF(side, f"order_{side}")
             links = links.join(names, side)
@@ -115,6 +115,25 @@ class JaccardJoin:
             (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("jaccard"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id``, ``n_links`` (the other rows that it links with) and KEY.
+
+        Equal sets are counted, never paired; near copies cost as much as in ``links``.
+        """
+        worded = self.profiles.where(F.col("n_shingles") > 0)
+        copies = worded.groupBy("digest").agg(F.sum("n_rows").alias("n_copies"))
+        copies, digests = stage(copies, "copies"), self.sets.select("set_id", "digest")
+        both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("own_id", "set_id")
+        ends = self._all_links().select(both_ways)
+        partners = join_summary(ends, digests.join(copies, "digest"), ["set_id"])
+        near = partners.groupBy("own_id").agg(F.sum("n_copies")).toDF("set_id", "n_near")
+        n_links = (F.col("n_copies") - 1 + F.zeroifnull("n_near")).alias("n_links")
+        totals = copies.join(near.join(digests, "set_id"), "digest", "left")
+        totals = totals.select("digest", n_links).where(F.col("n_links") > 0)
+        counted = join_summary(self.profiles, totals, ["digest"], "left").fillna({"n_links": 0})
+        doc_id = doc_id_of(F.col("doc_order")).alias("doc_id")
+        return repeat_rows(counted, "n_rows").select(doc_id, "n_links", *KEY)
+
     def representatives(self) -> DataFrame:
         """Per document with words: ``doc_id`` and ``representative_id``, the least with its set."""
         worded = self.profiles.where(F.col("n_shingles") > 0).select("doc_order", "digest")
@@ -124,6 +143,9 @@ class JaccardJoin:
             doc_id_of(F.col("least")).alias("representative_id"),
         )
 
+    def _all_links(self) -> DataFrame:
+        return self._verify(self._pairs_apart(self.sets.withColumn("root", F.col("set_id"))))
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
         left, right = (self.segments.toDF(side, "fragment", f"of_{side}") for side in "ab")

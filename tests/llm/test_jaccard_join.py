@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
@@ -74,6 +75,18 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     assert rows_of(copies) == [(None, 907), (4, 3)]
 
 
+def test_link_counts_include_copies_and_repeated_rows(spark):
+    texts = drifting_texts(3)[:60]
+    rows = [*enumerate(texts + texts[:20] + texts[:5]), (0, texts[0]), *odd_texts()]
+    rows += [(950, "the same row twice")] * 2
+    links = links_by_brute_force([shingles(text, 5) for _, text in rows], 80)
+    expected = Counter(end for *ends, _ in links for end in ends)
+    counted = JaccardJoin.build(with_clashing_columns(corpus(spark, rows))).link_counts()
+    assert in_order(counted.select("doc_id", "n_links").collect()) == in_order(
+        (doc_id, expected[n]) for n, (doc_id, _) in enumerate(rows)
+    )
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     base, verify, n_pairs = prose(1, 400), JaccardJoin._verify, []
 
