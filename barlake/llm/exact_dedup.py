@@ -5,7 +5,8 @@ is overfull. A bucket is thus a range of keys. One task owns each of its *pages*
 different texts under a key and compares their bytes, so a hash collision never merges two texts.
 Splitting can't divide the copies of one text; their bucket gets overflow pages instead.
 
-It is all built-in expressions. Texts are shuffled once, to their owners.
+It is all built-in expressions. Texts are shuffled once, to their owners, and once more if Spark
+finds the directory too large to broadcast. Larger pages make it smaller.
 """
 
 from dataclasses import dataclass
