@@ -20,8 +20,8 @@ from barlake.llm.staging import stage
 from barlake.llm.tokens import Tokenizer
 
 _STRIPE_BITS = 14
-# The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 8 << 20
+# A larger slice has more repeated words, but encoding takes about twenty times its size in memory.
+_SLICE_BYTES = 2 << 20
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
