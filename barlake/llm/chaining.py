@@ -117,6 +117,15 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int:
     return limit + 1
 
 
+def matched_prefix(a: Sequence[int], b: Sequence[int], n_edits: int) -> int:
+    """The length of a prefix of ``b``, known to exist, that ends like ``a`` and is so close to it."""
+    if not a:
+        return 0
+    front = next(islice(_wavefronts(a, b), n_edits, None))
+    lengths = (len(a) + diagonal for diagonal, reached in front.items() if reached == len(a))
+    return max(n for n in lengths if n and b[n - 1] == a[-1])
+
+
 class _PrefixMaxima:
     """A Fenwick tree of (value, owner) pairs."""
 

@@ -8,6 +8,8 @@
 5. A passage can also be put together from parts that first appeared in different documents. So the
    few windows that are still uncut, although all their seeds came earlier, are looked up exactly,
    among all documents that have their newest seed.
+6. That settles most copies cheaply. For the words that are left, ``HolderSearch`` aligns against all
+   earlier documents that could be their source.
 """
 
 import re
@@ -23,7 +25,9 @@ from barlake.llm.batches import map_rows, offsets_of, run_starts
 from barlake.llm.chaining import REACH, align_chain, collinear_chains, merge_seeds
 from barlake.llm.documents import KEY, KEY_SCHEMA, doc_id_of, document_key, text_or_empty
 from barlake.llm.fingerprints import minimizers, ngram_hashes, word_hashes
+from barlake.llm.holder_search import HolderSearch
 from barlake.llm.key_counts import CountOf, describe_with_counts
+from barlake.llm.seed_extension import PassageRule
 from barlake.llm.spans import merge_overlaps
 from barlake.llm.staging import join_summary, stage
 
@@ -77,7 +81,9 @@ class PassageFinder:
         codes = seeded.select(*KEY, "codes").dropna()
         aligned = stage(self._chain_and_align(stage(_matches(seeds), "matches"), codes), "aligned")
         passages = aligned.select(*KEY, F.inline("passages"))
-        return passages.union(self._exact_runs(aligned, seeds, codes))
+        known = stage(passages.union(self._exact_runs(aligned, seeds, codes)), "passages")
+        rule = PassageRule(self.min_words, self.min_identity, self.seed_words)
+        return known.union(HolderSearch(rule).find(docs, known))
 
     def remove_passages(self, docs: DataFrame) -> DataFrame:
         """Cut the passages of ``find`` out; they are judged on the input, not on what is left.

@@ -91,6 +91,26 @@ def test_every_exact_run_is_cut_although_its_parts_first_appeared_apart(spark):
     assert n_repeated > 30
 
 
+def test_an_edited_copy_meets_its_source_although_others_had_its_seeds_first(spark):
+    # The changed word is made up for the test.
+    texts = [WORDS[:45], WORDS[15:60], WORDS[:60], [*WORDS[:29], "changed", *WORDS[30:60]]]
+    docs = corpus(spark, list(enumerate(map(" ".join, texts), 1)))
+    cut = PassageFinder().remove_passages(docs).sort("doc_id").collect()
+    assert [row.passages for row in cut] == [[], [], [], [(0, 60, 3, 0, 60, 1)]]
+
+
+def test_edited_copies_are_cut_although_their_parts_first_appeared_apart(spark):
+    random = Random(0)
+    lines = [prose(n, random.randint(20, 30)) for n in range(8)]
+    originals = [" ".join(random.sample(lines, 3)).split() for _ in range(40)]
+    # The changed words are made up for the test.
+    copies = [[*words[:29], f"changed{n}", *words[30:]] for n, words in enumerate(originals)]
+    texts = [within(n, line) for n, line in enumerate(lines)]
+    texts += map(" ".join, originals + copies)
+    found = PassageFinder().remove_passages(corpus(spark, list(enumerate(texts)))).sort("doc_id")
+    assert [row.n_removed for row in found.tail(len(copies))] == list(map(len, copies))
+
+
 def test_odd_rows_get_one_result_each(spark):
     rows = [*odd_texts(), (950, "12 " * 30_000), (951, edited(prose(904, 60_000), 499))]
     cut = PassageFinder().remove_passages(with_clashing_columns(corpus(spark, rows))).collect()
