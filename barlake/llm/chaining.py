@@ -118,7 +118,7 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int:
 
 
 def matched_prefix(a: Sequence[int], b: Sequence[int], n_edits: int) -> int:
-    """The length of a prefix of ``b``, known to exist, that ends like ``a`` and is so close to it."""
+    """The length of a prefix of ``b`` that ends like ``a``, within ``n_edits``. One must exist."""
     if not a:
         return 0
     front = next(islice(_wavefronts(a, b), n_edits, None))

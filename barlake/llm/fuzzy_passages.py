@@ -8,8 +8,8 @@
 5. A passage can also be put together from parts that first appeared in different documents. So the
    few windows that are still uncut, although all their seeds came earlier, are looked up exactly,
    among all documents that have their newest seed.
-6. That settles most copies cheaply. For the words that are left, ``HolderSearch`` aligns against all
-   earlier documents that could be their source.
+6. That settles most copies cheaply. For the words left, ``HolderSearch`` aligns against all
+   earlier documents that could be their source, with seeds so short that no passage lacks one.
 """
 
 import re
@@ -52,10 +52,10 @@ _CODE = np.dtype("<u4")
 class PassageFinder:
     """Finds passages of ``min_words`` or more, with at most ``1 - min_identity`` edits per word.
 
-    Every unchanged run of ``min_words`` is found. One in every ``seed_window`` consecutive runs of
-    ``seed_words`` is a seed, and an edited passage is aligned if the seeds that it shares with one
-    source span a third of ``min_words``. Words are the runs between ASCII white space, with A to Z
-    in lower case.
+    Every unchanged run of ``min_words`` is cut whole, and no passage that meets ``PassageRule``
+    goes unnoticed, wherever its edits lie. ``seed_words`` and ``seed_window`` tune the quick first
+    pass, which takes one in every ``seed_window`` consecutive runs of ``seed_words`` as a seed.
+    Words are the runs between ASCII white space, with A to Z in lower case.
 
     Whole texts of any length count, and a null text is empty. A source has a smaller id, null
     last; repeats within a document stay. Rows equal in id and text are one document. No rows give
@@ -82,7 +82,7 @@ class PassageFinder:
         aligned = stage(self._chain_and_align(stage(_matches(seeds), "matches"), codes), "aligned")
         passages = aligned.select(*KEY, F.inline("passages"))
         known = stage(passages.union(self._exact_runs(aligned, seeds, codes)), "passages")
-        rule = PassageRule(self.min_words, self.min_identity, self.seed_words)
+        rule = PassageRule(self.min_words, self.min_identity)
         return known.union(HolderSearch(rule).find(docs, known))
 
     def remove_passages(self, docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,6 +36,8 @@ _NO_SOURCE_WORD, _NO_WORD = 0, 1
 _PROBES_PER_STRIPE = 512
 _HOLDERS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 4096
+# Fewer pairs than this are aligned sooner than tested.
+_PAIRS_WORTH_TESTING = 256
 
 
 @dataclass(slots=True)
@@ -140,7 +142,7 @@ class HolderSearch:
                     yield seed, stripe, is_holder, *key, start, before, words
 
     def _align(self, excerpts: Iterable[tuple]) -> Iterator[tuple]:
-        for probes, holders, pairs in _gathered(_pairs(excerpts, self._seed_offset)):
+        for probes, holders, pairs in _gathered(_pairs(excerpts, self.rule, self._seed_offset)):
             for some in np.array_split(pairs, max(pairs.shape[1] // _PAIRS_AT_ONCE, 1), axis=1):
                 yield from self._passages(probes, holders, some)
 
@@ -185,13 +187,16 @@ def _places_to_compare(probes: DataFrame, shared: DataFrame) -> DataFrame:
 
     def as_places(rows: DataFrame, is_holder: bool) -> DataFrame:
         role = F.lit(is_holder).alias("is_holder")
-        return rows.select(*KEY, F.struct("seed", "n_stripes", role, "start", before).alias("place"))
+        place = F.struct("seed", "n_stripes", role, "start", before)
+        return rows.select(*KEY, place.alias("place"))
 
     places = as_places(asking, False).union(as_places(holders, True))
     return places.groupBy(*KEY).agg(F.collect_list("place").alias("places"))
 
 
-def _pairs(excerpts: Iterable[tuple], seed_offset: int) -> Iterator[tuple[list, list, np.ndarray]]:
+def _pairs(
+    excerpts: Iterable[tuple], rule: PassageRule, seed_offset: int
+) -> Iterator[tuple[list, list, np.ndarray]]:
     """The probes of a stripe, its next few holders, and which of them to align.
 
     Of consecutive probes that a holder shares, the first stands for all. So a probe that has its
@@ -216,9 +221,14 @@ def _pairs(excerpts: Iterable[tuple], seed_offset: int) -> Iterator[tuple[list,
                     for words in {probe.to_share for probe in probes}
                 }
                 is_wanted = np.array([having[probe.to_share] for probe in probes]).T
-                pairs = np.array(np.nonzero(is_later & is_wanted & (before != held[2]))[::-1])
-                if pairs.size:
-                    yield probes, holders, pairs
+                is_wanted = is_wanted & is_later & (before != held[2])
+                if is_wanted.sum() >= _PAIRS_WORTH_TESTING:
+                    asking = is_wanted.any(axis=0)
+                    targets = _as_matrix(probes)[asking]
+                    is_wanted[:, asking] &= rule.may_align(targets, _as_matrix(holders)).T
+                if (asking := is_wanted.any(axis=0)).any():
+                    pairs = np.array(np.nonzero(is_wanted[:, asking])[::-1])
+                    yield list(compress(probes, asking)), holders, pairs
 
 
 def _gathered(parts: Iterable[tuple]) -> Iterator[tuple[list, list, np.ndarray]]:

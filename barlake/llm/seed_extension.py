@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
 from barlake.llm.chaining import Alignment, matched_prefix
 
 _ROWS_PER_STEP = 8
+_WORD_BUCKETS = 1 << 13
 # 1 - 0.8 is just under 0.2, which would allow 50 words only 9 edits.
 _ROUNDING = 1e-9
 
@@ -24,7 +26,11 @@ class PassageRule:
 
     min_words: int
     min_identity: float
-    seed_words: int
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The unchanged run that every passage has, however evenly its edits are spread."""
+        return min(int(n_words) // n_runs for n_runs, n_words in enumerate(self.words_needed, 1))
 
     @cached_property
     def longest(self) -> int:
@@ -60,6 +66,24 @@ class PassageRule:
         furthest = (ends * (ends - starts >= self.words_needed[:, None])).max(axis=0)
         return np.maximum.accumulate(furthest) >= starts + self.seed_words
 
+    def may_align(self, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """A quick test of all pairs of excerpts, which never rules out one that has a passage.
+
+        A word needs an edit if the source lacks it nearby. Short passages stray less, so they get a
+        stricter test of their own.
+        """
+        possible = np.zeros((len(targets), len(sources)), bool)
+        allowance = np.float32(1 - self.min_identity + 1e-3)
+        middle = min(self.min_words * 4 // 3, self.longest)
+        for shortest, longest in ((self.min_words, middle), (middle + 1, self.longest)):
+            band = self.words_needed.searchsorted(longest, "right") - 1
+            around = slice(self.longest - longest, self.reach + longest)
+            lacking = _lacks(targets[:, around], sources[:, around], band)
+            margins = list(accumulate((allowance - each for each in lacking), initial=0))
+            for least, margin in zip(accumulate(margins, np.minimum), margins[shortest:]):
+                possible |= margin >= least
+        return possible
+
     def passages(
         self,
         targets: np.ndarray,
@@ -106,6 +130,17 @@ class PassageRule:
         return np.where(is_earned, furthest, -self.longest)
 
 
+def _lacks(targets: np.ndarray, sources: np.ndarray, band: int) -> Iterator[np.ndarray]:
+    """Per position, target and source: 1 if the word is surely not within ``band`` of there."""
+    own, other = targets.T % _WORD_BUCKETS, sources.T % _WORD_BUCKETS
+    is_absent, each = np.ones((_WORD_BUCKETS, len(sources)), np.uint8), np.arange(len(sources))
+    for first in range(0, len(own), _ROWS_PER_STEP):
+        nearby = other[max(first - band, 0) : first + _ROWS_PER_STEP + band]
+        is_absent[nearby, each] = 0
+        yield from is_absent.take(own[first : first + _ROWS_PER_STEP], axis=0)
+        is_absent[nearby, each] = 1
+
+
 def _furthest(
     targets: np.ndarray, sources: np.ndarray, pairs: np.ndarray, limit: int
 ) -> np.ndarray:

@@ -1,11 +1,13 @@
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from barlake.llm.chaining import GAP_COST, Anchor, align_chain, collinear_chains, edit_distance
 from barlake.llm.fuzzy_passages import PassageFinder
+from barlake.llm.seed_extension import PassageRule
 from tests.llm.made_up import (
     corpus,
     edited,
@@ -111,6 +113,51 @@ def test_edited_copies_are_cut_although_their_parts_first_appeared_apart(spark):
     assert [row.n_removed for row in found.tail(len(copies))] == list(map(len, copies))
 
 
+def with_edits(random, words, n_edits):
+    """Words replaced, added and dropped, away from both ends. The new ones are made up."""
+    words = list(words)
+    for at in sorted(random.sample(range(4, len(words) - 4), n_edits), reverse=True):
+        words[at : at + 1] = random.choice([["changed"], ["added", words[at]], []])
+    return words
+
+
+def test_planted_passages_are_cut_if_brute_force_finds_them_close_enough(spark):
+    random = Random(0)
+    originals = [prose(1000 + n, random.randint(50, 100)).split() for n in range(160)]
+    rates = [0.05, 0.1, 0.15, 0.2] * 40
+    copies = [with_edits(random, w, int(rate * len(w))) for w, rate in zip(originals, rates)]
+    for every in range(5, 11):
+        originals.append(prose(every, 50).split())
+        copies.append(["changed" if n % every == 2 else w for n, w in enumerate(originals[-1])])
+    docs = corpus(spark, list(enumerate(map(" ".join, originals + copies))))
+    found = PassageFinder().remove_passages(docs).sort("doc_id").tail(len(copies))
+    left_over = []
+    for row, original, copy in zip(found, originals, copies, strict=True):
+        if len(copy) >= max(50, 5 * levenshtein(copy, original)):
+            left_over.append(len(copy) - row.n_removed)
+        for start, end, source, source_start, source_end, n_edits in row.passages:
+            distance = levenshtein(copy[start:end], originals[source][source_start:source_end])
+            assert distance <= n_edits and end - start >= max(50, 5 * n_edits)
+    assert left_over.count(0) == len(left_over) > 120
+
+
+def test_the_quick_test_rules_out_no_pair_that_has_a_passage():
+    rule, random = PassageRule(50, 0.8), np.random.default_rng(0)
+
+    def side(words):
+        kept = np.delete(words, random.choice(len(words), random.integers(60), replace=False))
+        changed = random.random(len(kept)) < 0.25 * random.random()
+        return np.where(changed, random.integers(2, 2**32, len(kept)), kept)[: rule.reach]
+
+    left, right = random.integers(2, 2**32, (2, 300))
+    excerpts = np.array([[*side(left)[::-1], 2, 3, 4, 5, *side(right)] for _ in range(60)], "<u4")
+    targets, sources = excerpts[:30], excerpts[30:]
+    pairs = np.indices((30, 30)).reshape(2, -1)
+    found = [each[:2] for each in rule.passages(targets, sources, pairs, lambda *_: True)]
+    possible = rule.may_align(targets, sources)
+    assert len(found) > 30 and all(possible[pair] for pair in found) and not possible.all()
+
+
 def test_odd_rows_get_one_result_each(spark):
     rows = [*odd_texts(), (950, "12 " * 30_000), (951, edited(prose(904, 60_000), 499))]
     cut = PassageFinder().remove_passages(with_clashing_columns(corpus(spark, rows))).collect()
