@@ -9,13 +9,14 @@ from barlake.llm.exact_dedup import HashIndex
 from barlake.llm.fuzzy_passages import PassageFinder
 from barlake.llm.jaccard_join import JaccardJoin
 from barlake.llm.language_mixture import LanguageModel
-from barlake.llm.length_buckets import plan_batches
+from barlake.llm.length_buckets import fill_batches, plan_batches
 from barlake.llm.maximal_repeats import Repeats
 from barlake.llm.pii import SpanClassifier
 from barlake.llm.pii_candidates import KINDS
 from barlake.llm.pii_examples import built_in_examples
 from barlake.llm.quality_rules import LikelihoodRatio, apply_quality_rules
 from barlake.llm.source_mixing import plan_mix
+from barlake.llm.staging import stage
 from barlake.llm.tokens import Tokenizer
 from barlake.sources.tables import read_table
 
@@ -112,5 +113,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of tokens."""
-    return plan_batches(read_documents(spark, sf_dir), Tokenizer.load()).drop(*KEY)
+    """The batch and slot of every sequence, with a digest of that batch's padded token ids."""
+    docs, tokenizer = read_documents(spark, sf_dir), Tokenizer.load()
+    plan = stage(plan_batches(docs, tokenizer), "plan")
+    batches = fill_batches(docs, plan, tokenizer)
+    digests = batches.select("batch_id", F.xxhash64("token_ids").alias("batch_digest"))
+    filled = plan.join(stage(digests, "digests"), "batch_id")
+    return filled.select(*plan.drop(*KEY).columns, "batch_digest")

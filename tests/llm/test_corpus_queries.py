@@ -97,6 +97,19 @@ def test_the_mix_and_the_batches_cover_every_document(spark, small_dir, texts, t
     assert packed.tolist() == list(map(len, map(tokenizer.encoder(), texts)))
 
 
+def test_each_batch_has_the_digest_of_its_padded_tokens(spark, small_dir, texts, tokenizer):
+    packed = queries.packed_batches(spark, small_dir)
+    ids, batches = texts.map(tokenizer.encoder()), {}
+    for row in packed.sort("slot").collect():
+        own = ids[row.doc_id][row.token_start :][: row.n_tokens]
+        padded = [*map(int, own), *[tokenizer.end_token] * row.padding]
+        batches.setdefault(row.batch_id, []).append(padded)
+    expected = spark.createDataFrame(list(batches.items()), "batch_id long, ids array<array<int>>")
+    assert rows_of(packed.select("batch_id", "batch_digest").distinct()) == rows_of(
+        expected.selectExpr("batch_id", "xxhash64(ids) AS batch_digest")
+    )
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled, tmp_path):
     base, labels = labelled
     labels.write.parquet(f"{tmp_path}/labels.parquet")
