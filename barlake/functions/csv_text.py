@@ -5,9 +5,8 @@ numbers such as ``NaN`` or ``1d``. These functions use regular expressions inste
 """
 
 import re
-from collections import deque
 from collections.abc import Iterator
-from itertools import islice
+from tempfile import SpooledTemporaryFile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 
 from barlake.functions.numeric import finite
 
-# A quote that is still open after this many lines is taken to be a mistake.
-MAX_RECORD_LINES = 1000
+# Beyond this size, the lines after an open quote wait on disk, as it may never be closed.
+_BYTES_IN_MEMORY = 8 << 20
 
 _LEADING_BYTE_ORDER_MARK = r"\A(?:\r?\n)*+\uFEFF"
 _LINE_END = r"\r?\n"
@@ -55,19 +54,40 @@ def join_quoted_lines(lines: Iterator[bytes], n_fields: int) -> Iterator[bytes]:
     """One file's records, from its lines in order.
 
     Lines are joined only if that gives a well-quoted record of the right width. Otherwise the
-    first stands alone, so an unclosed quote costs no other line.
+    first stands alone, so an unclosed quote costs no other line. A record may have any length.
     """
     is_open = re.compile(_LEFT_OPEN.encode()).fullmatch
     is_record = re.compile(f"{','.join([_SOUND_FIELD] * n_fields)}\r?".encode()).fullmatch
-    ahead = deque(islice(lines, MAX_RECORD_LINES))
-    while ahead:
-        n_lines = 1
-        if is_open(ahead[0]):
-            following = enumerate(islice(ahead, 1, None), 2)
-            closed_at = next((n for n, line in following if not is_open(b'"' + line)), 1)
-            n_lines = closed_at if is_record(b"\n".join(islice(ahead, closed_at))) else 1
-        yield b"\n".join([ahead.popleft() for _ in range(n_lines)])
-        ahead.extend(islice(lines, n_lines))
+    unread = [lines]
+
+    def next_line() -> bytes | None:
+        while unread:
+            if (line := next(unread[-1], None)) is not None:
+                return line
+            unread.pop()
+        return None
+
+    for record in iter(next_line, None):
+        if is_open(record):
+            # Only lines with an undoubled quote decide the record's shape; each ends a field.
+            ahead, shaping = SpooledTemporaryFile(_BYTES_IN_MEMORY), [record]
+            for line in iter(next_line, None):
+                ahead.write(line + b"\n")
+                if b'"' in line.replace(b'""', b""):
+                    shaping.append(line)
+                    if len(shaping) > n_fields or not is_open(b'"' + line):
+                        break
+            if is_record(b"\n".join(shaping)):
+                record = b"\n".join([record, *_read_back(ahead)])
+            else:
+                unread.append(_read_back(ahead))
+        yield record
+
+
+def _read_back(lines: SpooledTemporaryFile) -> Iterator[bytes]:
+    with lines:
+        lines.seek(0)
+        yield from (line[:-1] for line in lines)
 
 
 def split_fields(line: Column) -> Column:

@@ -11,12 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.csv_text import (
-    MAX_RECORD_LINES,
-    ends_in_quotes,
-    join_quoted_lines,
-    without_return,
-)
+from barlake.functions.csv_text import ends_in_quotes, join_quoted_lines, without_return
 from barlake.operators.deliveries import type_records
 from barlake.sources.scratch import materialize
 from barlake.sources.tables import FILES_PER_BATCH
@@ -122,18 +117,26 @@ def _as_lines(text: DataFrame) -> DataFrame:
 def _stretches_with_breaks(lines: DataFrame) -> DataFrame:
     """The splits whose lines may need joining, numbered by the ``stretch`` that they belong to.
 
-    A stretch ends with a split that no record can leave: after its last open quote, one line would
-    close any quote, or too many lines follow.
+    A stretch ends with a split that no record can leave: since the file's last open quote so far,
+    one line would close any quote, or no line of a later split would.
     """
     line, position = F.col("line"), F.col("position")
     closes = line.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), line))
-    last_open = F.max(F.when(ends_in_quotes(line), position))
-    open_from = F.coalesce(last_open, F.min(position) - 1)
-    closed_after = F.greatest(F.max(F.when(closes, position)), F.max(position) - MAX_RECORD_LINES)
     splits = lines.groupBy(_SPLIT).agg(
-        last_open.isNotNull().alias("has_breaks"), (closed_after > open_from).alias("is_sealed")
+        F.max(F.when(ends_in_quotes(line), position)).alias("last_open"),
+        F.max(F.when(closes, position)).alias("last_close"),
     )
     earlier = Window.partitionBy("file_name").orderBy("split")
+    opened, closed = (
+        F.when(F.col(name).isNotNull(), F.array("split", name))
+        for name in ("last_open", "last_close")
+    )
+    open_at, closed_at = F.max(opened).over(earlier), F.max(closed).over(earlier)
+    is_open = F.coalesce(open_at >= closed_at, open_at.isNotNull())
+    closes_later = F.max(closed).over(Window.partitionBy("file_name"))[0] > F.col("split")
+    splits = splits.withColumns(
+        {"has_breaks": opened.isNotNull(), "is_sealed": ~(is_open & closes_later).eqNullSafe(True)}
+    )
     stretch = F.count_if("is_sealed").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     needed = F.bool_or("has_breaks").over(Window.partitionBy("file_name", "stretch"))
     numbered = splits.withColumn("stretch", stretch).withColumn("needed", needed)

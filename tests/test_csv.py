@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barlake.functions.csv_text import MAX_RECORD_LINES, join_quoted_lines, split_fields
+from barlake.functions.csv_text import join_quoted_lines, split_fields
 from barlake.operators import deliveries
 from barlake.sources.csv_files import scan_csv, scan_csv_records, write_csv
 from barlake.sources.schemas import FEEDS
@@ -81,10 +81,25 @@ def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, country):
 
 def test_an_unclosed_quote_costs_neither_plain_nor_multiline_records():
     records = [b'1,"open', b"2,plain", b'3,"two\nlines"', b'"4\n",""', b'5,"far']
-    records += [b"6,plain"] * MAX_RECORD_LINES + [b'away"', b'7,"end']
+    records += [b"6,plain"] * 1000 + [b'away",too wide']
+    records += [b'5,"far\n' + b"6,plain\n" * 1000 + b'away"', b'7,"end']
     assert list(join_quoted_lines(iter(b"\n".join(records).split(b"\n")), 2)) == records
 
 
+def test_a_quoted_value_may_span_any_number_of_lines_and_splits(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "long.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    country, plain = "Nor\n" + "7,7,land\n" * 9000 + "end", "2,40,plain\n" * 4000
+    path.write_text(f'client_id,Usr-Ag,country\n{plain}1,30,"{country}"\n3,4,"unclosed\n{plain}')
+    schema = FEEDS["clients"].header_schema
+    records = scan_csv_records(session, str(path), schema)
+    assert rows_of(records.groupBy(*schema.names, "raw_line").count()) == [
+        (None, None, None, '3,4,"unclosed', 1),
+        (1, 30, country, None, 1),
+        (2, 40, "plain", None, 8000),
+    ]
+
+
 _FIELDS = st.lists(st.text('a1,"\\ é\U0001f600', max_size=6), min_size=1, max_size=5)
 
 
