@@ -1,27 +1,31 @@
-"""One random forest for all symbols together, trained with MLlib.
+"""One random forest for all symbols together, which MLlib stores and applies.
 
 Every example is a row of its own in the bootstrap samples. Features and label enter on a log
 scale. Prices in one market span several orders of magnitude: on raw prices, most splits would go to
 the few dearest symbols, and one wild bar would squeeze all other standardised values together.
 """
 
+import json
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.forecasting.binned_trees import grow_binned_forest, largest_label
 from barlake.forecasting.features import FEATURES, LABEL, SCALED_FEATURES, SEED, TREES, Scaling
 from barlake.forecasting.recursion import Predictor
 from barlake.forecasting.trees import LEAF, Forest
 from barlake.session import run_together
 from barlake.sources.schemas import BAR_KEY
-from barlake.sources.scratch import temporary_folder
+from barlake.sources.scratch import materialize, temporary_folder
 
 _BIN_COLUMNS = [f"_bin_{name}" for name in FEATURES]
 # Bin edges are chosen among values that lie a fifth of a percent apart.
@@ -29,14 +33,13 @@ _LOG_STEP = 0.002
 # Nearer to zero than this, the scale turns from logarithmic to linear, so it orders all numbers.
 _LINEAR_RANGE = 1e-9
 _EXAMPLES_PER_TASK = 250_000
-_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
 class Resolution:
     """How finely the forest sees prices. Time grows with the bins, and doubles with each level.
 
-    MLlib splits only between bins. The close says most about the next close and has its own number.
+    Trees split only between bins. The close says most about the next close and has its own number.
     """
 
     depth: int = 10
@@ -65,10 +68,10 @@ class MarketForest:
         trees: int = TREES,
         seed: int = SEED,
     ) -> "MarketForest | None":
-        """Train on the examples, which are read four times. No examples give no forest."""
-        logs = _with_log_features(examples)
+        """Train on the examples, which are read five times. No examples give no forest."""
+        spark, logs = examples.sparkSession, _with_log_features(examples)
         scaling, histogram = run_together(
-            examples.sparkSession, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs)]
+            spark, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs)]
         )
         if histogram.empty:
             return None
@@ -77,21 +80,23 @@ class MarketForest:
             for index, name in enumerate(FEATURES)
         ]
         n_examples, *label_range = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
-        # Bootstrap draws follow partition and position, so fix both to make training repeatable.
-        tasks = max(_MIN_TASKS, math.ceil(n_examples / _EXAMPLES_PER_TASK))
-        arranged = examples.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        rows = _with_vector(_with_bins(arranged, scaling, edges)).withColumn(LABEL, F.log(LABEL))
-        regressor = RandomForestRegressor(
-            featuresCol="_features",
-            labelCol=LABEL,
-            predictionCol="_log_close",
-            numTrees=trees,
-            seed=seed,
-            maxDepth=resolution.depth,
-            maxBins=max(map(len, edges)) + 1,
-            featureSubsetStrategy="all",
+        lowest, highest = map(math.log, label_range)
+        unit = max(highest - lowest, 1.0) / largest_label(n_examples)
+        rows = _with_bins(examples, scaling, edges).select(
+            *(F.col(name).cast("int") for name in _BIN_COLUMNS),
+            F.xxhash64(F.lit(seed), *BAR_KEY).alias("key"),
+            ((F.log(LABEL) - lowest) / unit).cast("long").alias("label"),
         )
-        return cls(scaling, edges, label_range, regressor.fit(rows))
+        # Most splits are on the close, so examples with like closes meet few nodes.
+        order = dict.fromkeys(["_bin_close_price", *_BIN_COLUMNS, "key"])
+        tasks = max(spark.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
+        arranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        binned = materialize(arranged, "bins")
+        nodes = grow_binned_forest(binned, _BIN_COLUMNS, resolution.depth, trees, seed)
+        # A tree that drew no example at all answers with the middle of the range.
+        means = (unit * nodes["total"] / nodes["draws"]).fillna((highest - lowest) / 2)
+        nodes = nodes.assign(prediction=lowest + means, gain=nodes["gain"] * unit**2)
+        return cls(scaling, edges, label_range, _as_model(spark, nodes, resolution.depth, seed))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_close`` to rows that have all features."""
@@ -192,6 +197,56 @@ def _with_vector(binned: DataFrame) -> DataFrame:
     return assembler.transform(binned.withColumns(ordered))
 
 
+def _as_model(
+    spark: SparkSession, nodes: pd.DataFrame, depth: int, seed: int
+) -> RandomForestRegressionModel:
+    """Hand grown nodes to MLlib as a saved forest. Their impurity is not measured."""
+    ids, trees = nodes.groupby("tree").cumcount().to_numpy(), nodes["tree"].nunique()
+    numbered = nodes.assign(id=ids, left=np.where(nodes["feature"] == LEAF, -1, ids[nodes["left"]]))
+    numbered = numbered.astype(dict.fromkeys(["tree", "id", "left", "feature"], np.int32))
+    left, draws, unknown = F.col("left"), F.col("draws"), F.lit(math.nan)
+    split = F.struct(
+        F.col("feature").alias("featureIndex"),
+        F.array(F.col("cut") + 0.5).alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    node = F.struct(
+        *("id", "prediction", unknown.alias("impurity")),
+        F.array(draws, draws * F.col("prediction"), unknown).alias("impurityStats"),
+        *(draws.alias("rawCount"), "gain", left.alias("leftChild")),
+        F.when(left < 0, left).otherwise(left + 1).alias("rightChild"),
+        split.alias("split"),
+    )
+
+    def metadata(kind: str, **params: int) -> Column:
+        columns = {"featuresCol": "_features", "predictionCol": "_log_close"}
+        described = {
+            "class": f"org.apache.spark.ml.regression.{kind}RegressionModel",
+            "uid": f"{kind}_{uuid.uuid4().hex}",
+            "timestamp": 0,
+            "sparkVersion": spark.version,
+            "paramMap": {**columns, "impurity": "variance", "maxDepth": depth, **params},
+            "defaultParamMap": {},
+            "numFeatures": len(FEATURES),
+            "numTrees": trees,
+        }
+        return F.lit(json.dumps(described)).alias("metadata")
+
+    path = temporary_folder(spark, "forest")
+    whole = spark.range(0, 1, 1, 1).select(metadata("RandomForest", numTrees=trees, seed=seed))
+    each = spark.range(0, trees, 1, 1).select(
+        F.col("id").cast("int").alias("treeID"),
+        metadata("DecisionTree"),
+        F.lit(1.0).alias("weights"),
+    )
+    table = spark.createDataFrame(pa.Table.from_pandas(numbered))
+    table = table.select(F.col("tree").alias("treeID"), node.alias("nodeData"))
+    whole.write.text(f"{path}/metadata")
+    each.write.parquet(f"{path}/treesMetadata")
+    table.write.parquet(f"{path}/data")
+    return RandomForestRegressionModel.load(path)
+
+
 def _read_trees(spark: SparkSession, path: str, edges: Sequence[Sequence[float]]) -> Forest:
     """The node table of a saved MLlib forest, with its cuts between bins as scaled values."""
     table = spark.read.parquet(f"{path}/data").select(
