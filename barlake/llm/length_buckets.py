@@ -6,20 +6,22 @@ Every sequence is padded to the length of its bucket. The histogram of all lengt
 
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.batches import offsets_of, slices_of
+from barlake.llm.batches import arrow_schema, map_rows, offsets_of, rows_of, slices_of
 from barlake.llm.documents import KEY, document_key, repeat_rows, text_or_empty
 from barlake.llm.running_totals import with_totals_before
 from barlake.llm.staging import stage
 from barlake.llm.tokens import Tokenizer
 
 _STRIPE_BITS = 14
+_COPIES_AT_ONCE = 64
 # A larger slice has more repeated words, but encoding takes about twenty times its size in memory.
 _SLICE_BYTES = 2 << 20
 
@@ -106,30 +108,49 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     Returns ``batch_id``, ``bucket_length`` and, slot by slot, the arrays ``doc_ids``, ``lengths``
     and ``token_ids``, the last padded with the end token.
     """
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoded(batches, tokenizer)
-
-    texts = docs.select(*document_key(), text_or_empty().alias("text")).dropDuplicates(list(KEY))
-    cuts = plan.groupBy(*KEY).agg(F.collect_set(F.struct("token_start", "n_tokens")).alias("cuts"))
-    encoded = texts.join(cuts, list(KEY)).select(*KEY, "cuts", token_ids("text").alias("ids"))
-    pieces = F.transform(
-        "cuts",
-        lambda cut: F.struct(
-            cut["token_start"].alias("token_start"),
-            F.slice("ids", cut["token_start"] + 1, cut["n_tokens"]).alias("ids"),
-        ),
+    # Only ids are shuffled, never texts, and each in the fewest bytes that hold the vocabulary.
+    end_token = tokenizer.end_token
+    id_type = np.min_scalar_type(end_token).newbyteorder("<")
+
+    @F.arrow_udf("binary")
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, tokenizer):
+            parts = ids.offsets.to_numpy() * id_type.itemsize, ids.values.to_numpy().astype(id_type)
+            yield pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, parts)])
+
+    def cut(documents: Iterator[tuple]) -> Iterator[tuple]:
+        for ids, places in documents:
+            for start, n_tokens, *place in map(dict.values, places):
+                first = start * id_type.itemsize
+                yield n_tokens, *place, ids[first : first + n_tokens * id_type.itemsize]
+
+    def pad(sequences: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (batch_id, length), rows in groupby(rows_of(sequences), itemgetter(0, 1)):
+            _, _, doc_ids, lengths, packed = zip(*rows)
+            ids = np.full((len(packed), length), end_token, np.int32)
+            for row, own, n_tokens in zip(ids, packed, lengths):
+                row[:n_tokens] = np.frombuffer(own, id_type)
+            batch = batch_id, length, doc_ids, lengths, list(ids)
+            yield pa.record_batch([[value] for value in batch], schema=schema)
+
+    doc_id = plan.schema["doc_id"].dataType.simpleString()
+    fields = (
+        f"batch_id long, bucket_length long, doc_ids array<{doc_id}>, lengths array<long>, "
+        "token_ids array<array<int>>"
     )
-    sequences = plan.join(encoded.select(*KEY, F.inline_outer(pieces)), [*KEY, "token_start"])
-    padding = F.array_repeat(F.lit(tokenizer.end_token), F.col("padding").cast("int"))
-    row = F.struct("slot", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
-    rows = F.sort_array(F.collect_list(row))
-    return sequences.groupBy("batch_id", "bucket_length").agg(
-        rows["doc_id"].alias("doc_ids"),
-        rows["n_tokens"].alias("lengths"),
-        rows["ids"].alias("token_ids"),
+    schema = arrow_schema(fields)
+    encoded = docs.select(*document_key(), packed_ids(text_or_empty()).alias("ids"))
+    place = F.struct("token_start", "n_tokens", "batch_id", "bucket_length", "slot", "doc_id")
+    some_copies = F.floor(F.col("copy") / _COPIES_AT_ONCE)
+    places = plan.groupBy(*KEY, some_copies).agg(F.collect_list(place).alias("places"))
+    sequences = map_rows(
+        encoded.dropDuplicates(list(KEY)).join(places, list(KEY)).select("ids", "places"),
+        cut,
+        f"n_tokens long, batch_id long, bucket_length long, slot long, doc_id {doc_id}, ids binary",
     )
+    ordered = sequences.repartition("batch_id").sortWithinPartitions("batch_id", "slot")
+    rows = ordered.select("batch_id", "bucket_length", "doc_id", "n_tokens", "ids")
+    return rows.mapInArrow(pad, fields)
 
 
 def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.ListArray]:

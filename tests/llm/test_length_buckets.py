@@ -1,4 +1,5 @@
 import base64
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -53,6 +54,16 @@ def test_every_token_of_every_row_is_packed_once_within_the_budget(spark, tokeni
     assert_same_rows(plan_batches(docs.repartition(5), tokenizer, 256, 4, 1000), plan)
 
 
+def test_texts_are_encoded_before_any_shuffle_and_all_copies_are_filled(spark, tokenizer, explain):
+    docs = corpus(spark, [(1, prose(1, 40))] * 150)
+    plan = plan_batches(docs, tokenizer, max_length=16, n_buckets=2, token_budget=64)
+    batches = fill_batches(docs, plan, tokenizer)
+    operators = re.findall(r"^\(\d+\) (\w+)", explain(batches), re.MULTILINE)
+    assert operators.index("ArrowEvalPython") < operators.index("SortAggregate")
+    n_tokens = sum(sum(batch.lengths) for batch in batches.collect())
+    assert n_tokens == 150 * len(tokenizer.encoder()(prose(1, 40)))
+
+
 def test_encoding_in_stretches_changes_no_token(tokenizer):
     entries = map(bytes.split, tokenizer.rank_file.splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
