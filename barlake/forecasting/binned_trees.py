@@ -4,6 +4,10 @@ No split can part examples that agree in all their bins. Each example is drawn i
 bootstrap sample on its own, but the draws of such a *cell* are summed before they go down the
 trees. Each task adds them up by node, feature and bin; a shuffle by node then finds the best cuts.
 
+Most splits are on one *lead* feature, and those keep each of its bins whole. So these sums are
+stored once for every lead bin and tree. A depth returns to the examples only for the trees that
+have parted their lead bin, by a split on another feature.
+
 Draws depend only on an example's ``key``, and all sums are whole numbers. So neither row order nor
 partitioning nor a retried task changes the forest.
 """
@@ -11,13 +15,17 @@ partitioning nor a retried task changes the forest.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.forecasting.trees import LEAF
+from barlake.sources.scratch import materialize
 
 _SUMS = "node long, slots array<long>, draws array<long>, totals array<long>"
 _CUTS = (
@@ -26,6 +34,8 @@ _CUTS = (
 )
 # A slot is one number for a node, a feature and a bin, and sorts in that order.
 _SLOTS = (1 << 32, 1 << 6, 1 << 24)
+_SLOTS_PER_NODE = math.prod(_SLOTS[1:])
+_NO_NODE = -1
 # Examples are drawn, and cells sent down the trees, in groups of this many pairs with a tree.
 _DRAWS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
@@ -55,12 +65,13 @@ def tree_factors(trees: int, seed: int) -> np.ndarray:
 
 
 def grow_binned_forest(
-    examples: DataFrame, bins: Sequence[str], depth: int, trees: int, seed: int
+    examples: DataFrame, bins: Sequence[str], depth: int, trees: int, seed: int, lead: int = 0
 ) -> pd.DataFrame:
-    """The nodes of a forest, parents first. The examples are read once per depth.
+    """The nodes of a forest, parents first. The examples are read several times.
 
     They need the ``bins``, a whole-numbered ``label`` and a well-mixed 64-bit ``key``. Any order
-    gives the same forest, but examples sorted by their bins give it much sooner.
+    and any ``lead`` give the same forest. It comes much sooner if most splits are on
+    ``bins[lead]``, and if the examples are sorted by that bin and then by the others.
 
     A node has its ``tree``, its ``draws`` and their labels' ``total``. Unless its ``feature`` is
     ``LEAF``, bins up to ``cut`` go to the node at ``left`` and the others to the one after it,
@@ -68,11 +79,26 @@ def grow_binned_forest(
     """
     context, factors = examples.sparkSession.sparkContext, tree_factors(trees, seed)
     nodes, n_closed = _leaves(np.arange(trees), 0, 0), 0
+    n_lead_bins = (examples.agg(F.max(bins[lead])).first()[0] or 0) + 1
+    # The stored sums are those of a leaf for each lead bin and tree.
+    own_leaves = np.arange(n_lead_bins * trees).reshape(n_lead_bins, trees)
+
+    def add_up(rows: DataFrame, nodes: pd.DataFrame, n_closed: int, at: np.ndarray) -> DataFrame:
+        routes = nodes[["feature", "cut", "left"]]
+        sums_of = partial(_node_sums, routes, n_closed, at, bins, lead, factors)
+        return rows.mapInArrow(sums_of, _SUMS)
+
+    stored = materialize(add_up(examples, _leaves(own_leaves.ravel(), 0, 0), 0, own_leaves), "sums")
     for _ in range(max(depth, 1)):
-        add_up = partial(_node_sums, nodes[["feature", "cut", "left"]], n_closed, bins, factors)
+        at = _last_whole_nodes(nodes, lead, n_lead_bins, trees)
+        is_parted = nodes["feature"].to_numpy()[at] != LEAF
+        open_leaves = np.where(at >= n_closed, at, _NO_NODE).ravel()
+        sums = stored.mapInArrow(partial(_moved_sums, open_leaves), _SUMS)
+        if parted_bins := np.flatnonzero(is_parted.any(axis=1)).tolist():
+            parted = examples.where(F.col(bins[lead]).isin(parted_bins))
+            sums = add_up(parted, nodes, n_closed, np.where(is_parted, at, _NO_NODE)).union(sums)
         tasks = min(context.defaultParallelism, math.ceil(len(nodes) / _NODES_PER_TASK))
-        sums = examples.mapInArrow(add_up, _SUMS).repartition(tasks, "node")
-        best = sums.mapInArrow(_best_cuts, _CUTS).toArrow().to_pandas()
+        best = sums.repartition(tasks, "node").mapInArrow(_best_cuts, _CUTS).toArrow().to_pandas()
         best = best.set_index("node").sort_index()
         nodes.loc[best.index, ["draws", "total"]] = best[["draws", "total"]]
         splits, n_closed = best[best["gain"] > 0], len(nodes)
@@ -98,19 +124,71 @@ def _with_children(nodes: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([nodes, children], ignore_index=True)
 
 
+def _last_whole_nodes(nodes: pd.DataFrame, lead: int, n_lead_bins: int, trees: int) -> np.ndarray:
+    """Per lead bin and tree, the node that its examples reach by splits on the lead alone."""
+    feature, cut, left = (nodes[name].to_numpy() for name in ("feature", "cut", "left"))
+    lead_bin, node = np.indices((n_lead_bins, trees))
+    while (goes_on := feature[node] == lead).any():
+        node = np.where(goes_on, left[node] + (lead_bin > cut[node]), node)
+    return node
+
+
+def _moved_sums(to: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each node ``n`` added to the node ``to[n]``, unless that is ``_NO_NODE``."""
+
+    def moved(sums: np.ndarray) -> np.ndarray:
+        node, rest = np.divmod(sums[0], _SLOTS_PER_NODE)
+        node = to.take(node)
+        sums[0] = node * _SLOTS_PER_NODE + rest
+        return sums.compress(node != _NO_NODE, axis=1)
+
+    yield _by_node(_added(map(moved, map(_by_slot, batches))))
+
+
 def _node_sums(
     routes: pd.DataFrame,
     n_closed: int,
+    at: np.ndarray,
     bins: Sequence[str],
+    lead: int,
     factors: np.ndarray,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """What a task's examples add to the slots of each node after the first ``n_closed``."""
-    cells = _gathered(_cells(batches, bins, factors))
-    sums = _added(part for some in cells for part in _slot_sums(routes, n_closed, *some))
-    node, starts = np.unique(np.unravel_index(sums[0], _SLOTS)[0], return_index=True)
+    """What a task's examples add to the slots of each node after the first ``n_closed``.
+
+    They enter each tree at the node ``at[lead bin, tree]``, unless that is ``_NO_NODE``.
+    """
+    feature, cut, left = (routes[name].to_numpy() for name in routes)
+    is_leaf = feature == LEAF
+    # A leaf sends every cell to itself.
+    steps = feature, np.where(is_leaf, _SLOTS[-1], cut), np.where(is_leaf, routes.index, left)
+
+    def parts() -> Iterator[np.ndarray]:
+        for lead_bin, pieces in groupby(_split_by(batches, bins[lead]), itemgetter(0)):
+            enters = at[lead_bin] != _NO_NODE
+            for cells in _gathered(_cells(map(itemgetter(1), pieces), bins, factors[enters])):
+                yield from _slot_sums(steps, n_closed, at[lead_bin, enters], *cells)
+
+    yield _by_node(_added(parts()))
+
+
+def _by_node(sums: np.ndarray) -> pa.RecordBatch:
+    node, starts = np.unique(sums[0] // _SLOTS_PER_NODE, return_index=True)
     lists = (pa.ListArray.from_arrays(np.r_[starts, len(row)], row) for row in sums)
-    yield pa.record_batch([node, *lists], names=["node", "slots", "draws", "totals"])
+    return pa.record_batch([node, *lists], names=["node", "slots", "draws", "totals"])
+
+
+def _by_slot(batch: pa.RecordBatch) -> np.ndarray:
+    return np.vstack([each.flatten() for each in batch.columns[1:]])
+
+
+def _split_by(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple]:
+    """Each batch's values in a column, and the rows that have them, in their order."""
+    for batch in batches:
+        column = batch[name].to_numpy()
+        order = column.argsort(kind="stable")
+        values, starts = np.unique(column[order], return_index=True)
+        yield from zip(values, map(batch.take, np.split(order, starts[1:])))
 
 
 def _cells(
@@ -145,20 +223,21 @@ def _gathered(parts: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _slot_sums(
-    routes: pd.DataFrame, n_closed: int, bins: np.ndarray, draws: np.ndarray, totals: np.ndarray
+    steps: tuple[np.ndarray, ...],
+    n_closed: int,
+    entries: np.ndarray,
+    bins: np.ndarray,
+    draws: np.ndarray,
+    totals: np.ndarray,
 ) -> Iterator[np.ndarray]:
     """Per feature, three rows: the slots that some cells fall into, their draws and totals."""
-    feature, cut, left = (routes[name].to_numpy() for name in routes)
-    is_leaf = feature == LEAF
-    # A leaf sends every cell to itself.
-    cut, left = np.where(is_leaf, bins.max(), cut), np.where(is_leaf, routes.index, left)
+    feature, cut, left = steps
     drawn = np.flatnonzero(draws)
-    cell, node = np.divmod(drawn, draws.shape[1])
-    first_bin = cell * bins.shape[1]
-    while not is_leaf.take(node).all():
-        node = left.take(node) + (bins.take(first_bin + feature.take(node)) > cut.take(node))
-    is_reached = np.bincount(node) > 0
-    reached, place = np.flatnonzero(is_reached), (is_reached.cumsum() - 1).take(node)
+    cell, tree = np.divmod(drawn, draws.shape[1])
+    node, first_bin = entries.take(tree), cell * bins.shape[1]
+    while ((split_on := feature.take(node)) != LEAF).any():
+        node = left.take(node) + (bins.take(first_bin + split_on) > cut.take(node))
+    place, reached = pd.factorize(node, sort=True, size_hint=len(entries))
     amounts = draws.take(drawn), totals.take(drawn)
     for index, column in enumerate(bins.T):
         occupied, rank = np.unique(column, return_inverse=True)
@@ -191,7 +270,7 @@ def _added(parts: Iterable[np.ndarray]) -> np.ndarray:
 
 def _best_cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per node, the cut that lowers the squared error most; of equals, the first."""
-    sums = _added(np.vstack([each.flatten() for each in batch.columns[1:]]) for batch in batches)
+    sums = _added(map(_by_slot, batches))
     node, feature, cut = np.unravel_index(sums[0], _SLOTS)
     starts = np.flatnonzero(np.diff(sums[0] - cut, prepend=-1))
     whole = np.add.reduceat(sums[1:], starts, axis=1)

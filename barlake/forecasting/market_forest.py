@@ -88,11 +88,12 @@ class MarketForest:
             ((F.log(LABEL) - lowest) / unit).cast("long").alias("label"),
         )
         # Most splits are on the close, so examples with like closes meet few nodes.
-        order = dict.fromkeys(["_bin_close_price", *_BIN_COLUMNS, "key"])
+        lead = FEATURES.index("close_price")
+        order = dict.fromkeys([_BIN_COLUMNS[lead], *_BIN_COLUMNS, "key"])
         tasks = max(spark.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
         arranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         binned = materialize(arranged, "bins")
-        nodes = grow_binned_forest(binned, _BIN_COLUMNS, resolution.depth, trees, seed)
+        nodes = grow_binned_forest(binned, _BIN_COLUMNS, resolution.depth, trees, seed, lead)
         # A tree that drew no example at all answers with the middle of the range.
         means = (unit * nodes["total"] / nodes["draws"]).fillna((highest - lowest) / 2)
         nodes = nodes.assign(prediction=lowest + means, gain=nodes["gain"] * unit**2)

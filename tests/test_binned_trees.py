@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from barlake.forecasting import binned_trees
 from barlake.forecasting.binned_trees import bootstrap_draws, grow_binned_forest, tree_factors
 from barlake.forecasting.trees import LEAF
 
@@ -36,3 +37,33 @@ def test_summed_cells_give_the_trees_that_mllib_grows_on_single_examples(spark):
         while node["feature"] != LEAF:
             node = nodes.loc[node["left"] + (bins[int(node["feature"])] > node["cut"])]
         assert node["total"] / node["draws"] == pytest.approx(expected, rel=1e-9)
+
+
+def random_examples(spark, label):
+    chance = np.random.default_rng(2)
+    rows = pd.DataFrame(chance.integers(0, 8, (2000, 3)), columns=BINS)
+    rows["key"] = chance.integers(-(2**63), 2**63, len(rows))
+    return spark.createDataFrame(rows.assign(label=label)).coalesce(2)
+
+
+def test_more_splits_on_the_lead_read_no_more_examples(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    examples = random_examples(spark, lambda rows: rows["a"])
+    examples = examples.mapInArrow(counted, examples.schema)
+    stumps = grow_binned_forest(examples, BINS, depth=1, trees=5, seed=42)
+    for_stumps = n_read.value
+    assert len(grow_binned_forest(examples, BINS, depth=3, trees=5, seed=42)) > 3 * len(stumps)
+    assert n_read.value - for_stumps == for_stumps
+
+
+def test_every_lead_gives_the_same_forest(spark):
+    examples = random_examples(spark, lambda rows: rows["a"] * rows["b"] + 3 * rows["c"])
+    first, *others = (grow_binned_forest(examples, BINS, 4, 5, 42, lead) for lead in range(3))
+    assert set(first["feature"]) == {LEAF, 0, 1, 2}
+    assert all(first.equals(other) for other in others)
