@@ -33,6 +33,8 @@ _LOG_STEP = 0.002
 # Nearer to zero than this, the scale turns from logarithmic to linear, so it orders all numbers.
 _LINEAR_RANGE = 1e-9
 _EXAMPLES_PER_TASK = 250_000
+# Most splits are on the close, so examples with like closes meet few nodes.
+_LEAD = FEATURES.index("close_price")
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,11 @@ class MarketForest:
         trees: int = TREES,
         seed: int = SEED,
     ) -> "MarketForest | None":
-        """Train on the examples, which are read five times. No examples give no forest."""
+        """Train on the examples, which are read four times. No examples give no forest."""
         spark, logs = examples.sparkSession, _with_log_features(examples)
-        scaling, histogram = run_together(
-            spark, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs)]
+        labels = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL))
+        scaling, histogram, (n_examples, *label_range) = run_together(
+            spark, [lambda: Scaling.fit(logs), lambda: _feature_histogram(logs), labels.first]
         )
         if histogram.empty:
             return None
@@ -79,7 +82,6 @@ class MarketForest:
             _choose_edges(histogram, scaling, index, resolution.bins(name))
             for index, name in enumerate(FEATURES)
         ]
-        n_examples, *label_range = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
         lowest, highest = map(math.log, label_range)
         unit = max(highest - lowest, 1.0) / largest_label(n_examples)
         rows = _with_bins(examples, scaling, edges).select(
@@ -87,13 +89,9 @@ class MarketForest:
             F.xxhash64(F.lit(seed), *BAR_KEY).alias("key"),
             ((F.log(LABEL) - lowest) / unit).cast("long").alias("label"),
         )
-        # Most splits are on the close, so examples with like closes meet few nodes.
-        lead = FEATURES.index("close_price")
-        order = dict.fromkeys([_BIN_COLUMNS[lead], *_BIN_COLUMNS, "key"])
-        tasks = max(spark.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
-        arranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        binned = materialize(arranged, "bins")
-        nodes = grow_binned_forest(binned, _BIN_COLUMNS, resolution.depth, trees, seed, lead)
+        dealt = _dealt_by_lead(rows, _lead_bin_sizes(histogram, scaling, edges[_LEAD]))
+        binned = materialize(dealt.sortWithinPartitions(_cell_number(edges)), "bins")
+        nodes = grow_binned_forest(binned, _BIN_COLUMNS, resolution.depth, trees, seed, _LEAD)
         # A tree that drew no example at all answers with the middle of the range.
         means = (unit * nodes["total"] / nodes["draws"]).fillna((highest - lowest) / 2)
         nodes = nodes.assign(prediction=lowest + means, gain=nodes["gain"] * unit**2)
@@ -191,6 +189,41 @@ def _with_bins(rows: DataFrame, scaling: Scaling, edges: Sequence[Sequence[float
     return bucketizer.transform(scaling.scale(_with_log_features(rows)))
 
 
+def _lead_bin_sizes(
+    histogram: pd.DataFrame, scaling: Scaling, edges: Sequence[float]
+) -> np.ndarray:
+    occupied = histogram[histogram["feature"] == _LEAD]
+    centres = (occupied["step"].to_numpy() + 0.5) * _LOG_STEP
+    bins = np.searchsorted(edges, scaling.scale_matrix(centres[:, None])[:, _LEAD], "right")
+    return np.bincount(bins, occupied["count"], len(edges) + 1).astype(np.int64)
+
+
+def _dealt_by_lead(rows: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Equal shares of the examples, in ranges of lead bins. A crowded bin is split by ``key``.
+
+    As the bins' ``sizes`` are known, the examples need not be read to sample the ranges.
+    """
+
+    def of_its_bin(numbers: np.ndarray) -> Column:
+        return F.expr(f"array({', '.join(map(str, numbers))})")[F.col(_BIN_COLUMNS[_LEAD])]
+
+    n_examples = int(sizes.sum())
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
+    rank = of_its_bin(sizes.cumsum() - sizes) + F.pmod("key", of_its_bin(sizes.clip(1)))
+    return rows.repartitionById(tasks, (rank / n_examples * tasks).cast("int"))
+
+
+def _cell_number(edges: Sequence[Sequence[float]]) -> Column:
+    """The bins as the digits of one number, the lead first, which sorts far sooner than they do.
+
+    A double can't overflow. With very many bins it drops the last digits, which costs only time.
+    """
+    number = F.lit(0.0)
+    for feature in dict.fromkeys([_LEAD, *range(len(FEATURES))]):
+        number = number * (len(edges[feature]) + 1) + F.col(_BIN_COLUMNS[feature])
+    return number
+
+
 def _with_vector(binned: DataFrame) -> DataFrame:
     """Casting drops the bucketizer's mark of the bins as categories: they are ordered."""
     ordered = {name: F.col(name).cast("int") for name in _BIN_COLUMNS}
