@@ -6,7 +6,9 @@ from barlake.llm.fuzzy_passages import PassageFinder
 from barlake.llm.holder_search import HolderSearch
 from barlake.llm.run_index import RunIndex
 from barlake.llm.seed_extension import PassageRule
-from tests.llm.made_up import corpus, prose
+from barlake.sources import scratch
+from tests.compare import assert_same_rows
+from tests.llm.made_up import corpus, edited, prose
 
 RULE = PassageRule(50, 0.8)
 
@@ -83,3 +85,86 @@ def test_seeds_that_no_probe_has_stay_out_of_the_join(spark, monkeypatch):
     texts = [f"{prose(n, 60, 'bb')} {prose(1, 5)} {prose(n, 60, 'cc')}" for n in range(40)]
     assert PassageFinder().find(corpus(spark, list(enumerate(texts)))).collect() == []
     assert n_joined == [0]
+
+
+def test_seeds_that_only_later_copies_have_stay_out_of_the_join(spark, monkeypatch):
+    n_joined, places_to_compare = [], holder_search._places_to_compare
+
+    def counted(probes, shared):
+        n_joined.append((probes.count(), shared.count()))
+        return places_to_compare(probes, shared)
+
+    monkeypatch.setattr(holder_search, "_places_to_compare", counted)
+    docs = corpus(spark, [(n, prose(n % 10, 120)) for n in range(30)])
+    found = PassageFinder().find(docs).select("doc_order", "start", "end", "source_id")
+    assert sorted(found.collect()) == [(n, 0, 120, n % 10) for n in range(10, 30)]
+    assert n_joined == [(0, 0)]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_an_edited_copy_is_found_between_texts_with_one_id(spark, doc_id):
+    words = prose(1, 60).split()
+    # The changed words are made up for the test.
+    copy = ["changed" if n % 6 == 2 else word for n, word in enumerate(words)]
+    docs = corpus(spark, [(doc_id, " ".join(text)) for text in (words, copy)])
+    cut = PassageFinder().remove_passages(docs).sort("n_removed").collect()
+    assert [row.passages for row in cut] == [[], [(0, 60, doc_id, 0, 60, 10)]]
+
+
+def test_waves_and_stripes_change_no_passage(spark, monkeypatch):
+    texts = [prose(n, 90) for n in range(3)]
+    texts += [edited(text, every) for text in texts for every in (5, 6, 7)]
+    docs, finder = corpus(spark, list(enumerate(texts))), PassageFinder()
+    known = finder.find(corpus(spark, []))
+    at_once = HolderSearch(RULE).find(docs, known)
+    waves, search = [], HolderSearch._search
+
+    def recorded(self, work, wave, n_waves):
+        waves.append(wave)
+        return search(self, work, wave, n_waves)
+
+    monkeypatch.setattr(HolderSearch, "_search", recorded)
+    monkeypatch.setattr(holder_search, "_MIN_WAVE_BYTES", 400_000)
+    monkeypatch.setattr(holder_search, "_PROBES_PER_STRIPE", 1)
+    monkeypatch.setattr(holder_search, "_PROBES_AT_ONCE", 1)
+    assert_same_rows(HolderSearch(RULE).find(docs, known), at_once)
+    assert len(waves) > 1 and at_once.select("doc_order").distinct().count() == 9
+
+
+def test_only_small_results_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    docs = corpus(spark, [(n, prose(n % 40, 2000)) for n in range(80)])
+    assert PassageFinder().find(docs).count() == 40
+    n_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < n_bytes < 80 * 2000
+
+
+@pytest.mark.parametrize("line_words", [4, 13, 30, 45])
+def test_the_subsequence_test_rules_out_no_pair_that_has_a_passage(line_words):
+    random = np.random.default_rng(line_words)
+    targets, sources = (around_a_line(random, 600, line_words) for _ in range(2))
+    for target, source in zip(targets, sources):
+        plant_copy(random, target, source, line_words)
+    targets[::3, :100] = 1
+    pairs = np.tile(np.arange(600), (2, 1))
+    found = {each[0] for each in RULE.passages(targets, sources, pairs, lambda *_: True)}
+    assert len(found) > 50 and found <= set(RULE.hopeful(targets, sources, pairs)[0])
+
+
+@pytest.mark.parametrize("line_words", [4, 13, 30])
+def test_pairs_that_share_only_a_line_are_not_worth_aligning(line_words):
+    random = np.random.default_rng(line_words)
+    targets, sources = (around_a_line(random, 30, line_words) for _ in range(2))
+    assert RULE.hopeful(targets, sources, np.indices((30, 30)).reshape(2, -1)).shape[1] < 9
+
+
+@pytest.mark.parametrize("rule", [PassageRule(12, 0.75), PassageRule(33, 0.87), RULE])
+def test_neither_quick_test_loses_a_passage_among_few_different_words(rule):
+    random = np.random.default_rng(0)
+    shape = (2, 40, rule.longest + rule.reach)
+    targets, sources = 1 + random.geometric(rule.min_identity, shape).astype("<u4")
+    targets[:, rule.reach : rule.longest] = sources[:, rule.reach : rule.longest] = 2
+    pairs = np.indices((40, 40)).reshape(2, -1)
+    found = {each[:2] for each in rule.passages(targets, sources, pairs, lambda *_: True)}
+    assert len(found) > 50 and found <= set(zip(*rule.hopeful(targets, sources, pairs)))
+    assert found <= set(zip(*rule.may_align(targets, sources).nonzero()))
