@@ -5,7 +5,7 @@ Every sequence is padded to the length of its bucket. The histogram of all lengt
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -22,8 +22,8 @@ from barlake.llm.tokens import Tokenizer
 
 _STRIPE_BITS = 14
 _COPIES_AT_ONCE = 64
-# A larger slice has more repeated words, but encoding takes about twenty times its size in memory.
-_SLICE_BYTES = 2 << 20
+# Texts of this size share one table of distinct words, which takes a few times as much memory.
+_SHARED_BYTES = 32 << 20
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -110,11 +110,11 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     """
     # Only ids are shuffled, never texts, and each in the fewest bytes that hold the vocabulary.
     end_token = tokenizer.end_token
-    id_type = np.min_scalar_type(end_token).newbyteorder("<")
+    id_type = tokenizer.id_type.newbyteorder("<")
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in _encoded(batches, tokenizer):
+        for ids in _applied(tokenizer.batch_encoder(), batches):
             parts = ids.offsets.to_numpy() * id_type.itemsize, ids.values.to_numpy().astype(id_type)
             yield pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, parts)])
 
@@ -130,8 +130,9 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
             ids = np.full((len(packed), length), end_token, np.int32)
             for row, own, n_tokens in zip(ids, packed, lengths):
                 row[:n_tokens] = np.frombuffer(own, id_type)
-            batch = batch_id, length, doc_ids, lengths, list(ids)
-            yield pa.record_batch([[value] for value in batch], schema=schema)
+            slots = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, length), ids.ravel())
+            token_ids = pa.ListArray.from_arrays([0, len(slots)], slots)
+            yield pa.record_batch([[batch_id], [length], [doc_ids], [lengths], token_ids], schema)
 
     doc_id = plan.schema["doc_id"].dataType.simpleString()
     fields = (
@@ -153,16 +154,18 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     return rows.mapInArrow(pad, fields)
 
 
-def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.ListArray]:
-    encode = tokenizer.batch_encoder()
+def _applied(
+    function: Callable[[pa.Array], pa.ChunkedArray], batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
     for batch in batches:
-        yield from map(encode, slices_of(batch, _SLICE_BYTES))
+        for texts in slices_of(batch, _SHARED_BYTES):
+            yield from function(texts).chunks
 
 
 def _cut_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (ids.value_lengths().cast(pa.int64()) for ids in _encoded(batches, tokenizer))
+        return _applied(tokenizer.batch_counter(), batches)
 
     counted = docs.select("doc_id", *document_key(), count_tokens(text_or_empty()).alias("total"))
     copies = repeat_rows(counted.groupBy(counted.columns).agg(F.count("*").alias("copy")), "copy")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from barlake.llm.batches import bytes_of, offsets_of
+from barlake.llm.batches import bytes_of, offsets_of, slices_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -24,6 +24,8 @@ _STRETCH = re.compile(r".{1,4096}(?:(?<=\S)(?=[ \n])|\Z)|.{1,4096}", re.DOTALL)
 _LONG_WORD_BYTES = 4096
 # The first bytes of all white space in UTF-8. No token runs on into a space before any other byte.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+# Splitting takes many times a text's size in memory, so a batch is split a slice at a time.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,39 +46,63 @@ class Tokenizer:
         """The first id after the ranks. It ends each document and pads sequences."""
         return len(self.rank_file.splitlines())
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The smallest type that holds every id."""
+        return np.min_scalar_type(self.end_token)
+
     def encoder(self) -> Callable[[str], list[int]]:
         """A function from a text to its ids and the end token. Build one per task."""
         encode, end_token = self._encoding().encode_ordinary, self.end_token
         return lambda text: [*chain.from_iterable(map(encode, _STRETCH.findall(text))), end_token]
 
-    def batch_encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+    def batch_encoder(self) -> Callable[[pa.Array], pa.ChunkedArray]:
         """Like ``encoder``, for an array of non-null texts. Each distinct word is encoded once.
 
-        A text's ids don't depend on the other texts of the array.
+        A text's ids don't depend on the other texts of the array. They are of ``id_type``.
         """
-        encoding, end_token = self._encoding(), self.end_token
-        token_sizes = np.fromiter(map(len, encoding.decode_tokens_bytes(range(end_token))), int)
+        encode_words, end_token = self._word_encoder(), self.end_token
+        list_type = pa.list_(pa.from_numpy_dtype(self.id_type))
+
+        def spell_out(by_word: pa.ListArray, numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
+            each = by_word.take(numbers)
+            offsets = each.offsets.to_numpy()[firsts]
+            ids = np.insert(each.flatten().to_numpy(), offsets[1:], end_token)
+            return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
+
+        def encode(texts: pa.Array) -> pa.ChunkedArray:
+            words, slices = _distinct_words(texts)
+            by_word = encode_words(words)
+            return pa.chunked_array([spell_out(by_word, *each) for each in slices], list_type)
+
+        return encode
+
+    def batch_counter(self) -> Callable[[pa.Array], pa.ChunkedArray]:
+        """The lengths of what ``batch_encoder`` returns, without building any text's ids."""
+        encode_words = self._word_encoder()
+
+        def count(texts: pa.Array) -> pa.ChunkedArray:
+            words, slices = _distinct_words(texts)
+            sizes = encode_words(words).value_lengths().to_numpy()
+            totals = [np.diff(offsets_of(sizes[numbers])[firsts]) + 1 for numbers, firsts in slices]
+            return pa.chunked_array(totals, pa.int64())
 
-        def encode_words(words: pa.Array) -> pa.ListArray:
+        return count
+
+    def _word_encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        encoding, id_type = self._encoding(), self.id_type
+        tokens = encoding.decode_tokens_bytes(range(self.end_token))
+        token_sizes = np.fromiter(map(len, tokens), np.int32)
+
+        def encode(words: pa.Array) -> pa.ListArray:
             content, bounds = bytes_of(words)
             runs = map(encoding.encode_to_numpy, _runs_of_words(content, bounds))
-            ids = np.concatenate([np.zeros(0, np.uint32), *runs]).astype(np.int32)
+            ids = np.concatenate([np.zeros(0, np.uint32), *runs]).astype(id_type)
             return pa.ListArray.from_arrays(offsets_of(token_sizes[ids]).searchsorted(bounds), ids)
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            content, bounds = bytes_of(texts)
-            is_edge = _word_starts(content, bounds)
-            is_edge[bounds] = True
-            edges = np.flatnonzero(is_edge)
-            buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
-            words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-            coded = words.dictionary_encode()
-            by_word = encode_words(coded.dictionary).take(coded.indices)
-            offsets = by_word.offsets.to_numpy()[edges.searchsorted(bounds)]
-            ids = np.insert(by_word.flatten().to_numpy(), offsets[1:], end_token)
-            return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
-
-        return encode
+        return lambda words: pa.concat_arrays(
+            [encode(some) for some in (words[:0], *slices_of(words, _SLICE_BYTES))]
+        )
 
     def _encoding(self) -> tiktoken.Encoding:
         entries = map(bytes.split, self.rank_file.splitlines())
@@ -86,6 +112,23 @@ class Tokenizer:
         )
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct words, and per slice of texts, its words' numbers and where each text starts."""
+    dictionaries, slices = [pa.array([], pa.binary())], []
+    for some in slices_of(texts, _SLICE_BYTES):
+        content, bounds = bytes_of(some)
+        is_edge = _word_starts(content, bounds)
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
+        coded = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers).dictionary_encode()
+        dictionaries.append(coded.dictionary)
+        slices.append((coded.indices.to_numpy(), edges.searchsorted(bounds)))
+    merged = pa.concat_arrays(dictionaries).dictionary_encode()
+    numbers, firsts = merged.indices.to_numpy(), np.cumsum([*map(len, dictionaries)])
+    return merged.dictionary, [(numbers[n:][own], at) for n, (own, at) in zip(firsts, slices)]
+
+
 def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether it is a space before a word of the same string."""
     spaces = np.flatnonzero(content[:-1] == ord(" "))

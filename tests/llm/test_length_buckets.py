@@ -9,6 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barlake.llm import tokens
 from barlake.llm.length_buckets import fill_batches, optimal_boundaries, plan_batches
 from barlake.llm.tokens import SPLIT_PATTERN
 from tests.compare import assert_same_rows
@@ -97,6 +98,30 @@ def test_the_ids_of_unbroken_runs_do_not_depend_on_the_batch(tokenizer):
     assert encode_all(pa.array(texts[::-1])).to_pylist() == alone[::-1]
 
 
+def test_a_word_is_encoded_once_for_all_slices_of_a_batch(tokenizer, monkeypatch):
+    texts = [prose(n % 5, 200) for n in range(50)]
+    expected, encoded = [*map(tokenizer.encoder(), texts)], []
+    encode = tiktoken.Encoding.encode_to_numpy
+
+    def recorded(encoding, text):
+        encoded.extend(re.findall(" ?[^ ]+", text))
+        return encode(encoding, text)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recorded)
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 1000)
+    ids = tokenizer.batch_encoder()(pa.array(texts))
+    assert ids.to_pylist() == expected and ids.num_chunks > 10
+    assert len(encoded) == len(set(encoded)) > 0
+
+
+def test_counting_agrees_with_encoding(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 1000)
+    count, encode_all = tokenizer.batch_counter(), tokenizer.batch_encoder()
+    for texts in ([text or "" for _, text in odd_texts()], ["", ""], []):
+        array = pa.array(texts, pa.string())
+        assert count(array).to_pylist() == [*map(len, encode_all(array).to_pylist())]
+
+
 def test_no_rows_give_no_batches_and_a_sequence_must_fit_one(spark, tokenizer):
     docs = corpus(spark, [])
     assert fill_batches(docs, plan_batches(docs, tokenizer), tokenizer).collect() == []
